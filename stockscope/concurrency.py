@@ -9,17 +9,19 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-T = TypeVar("T")
+Item = TypeVar("Item")
+Result = TypeVar("Result")
 
 MAX_ACTIONS = 8
 
 
-def for_each(spark: SparkSession, action: Callable[[T], object], items: Iterable[T]) -> None:
+def side_by_side(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
     """Run ``action`` on all items at once, so that small jobs don't leave the cluster idle.
 
     The jobs keep the caller's job group and pool. The first failure is raised once all have ended.
     """
     with ThreadPoolExecutor(MAX_ACTIONS) as pool:
         runs = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-    for run in runs:
-        run.result()
+    return [run.result() for run in runs]

@@ -16,12 +16,13 @@ def month_id(day: Column | str) -> Column:
     return F.year(day) * 100 + F.month(day)
 
 
-def within_months(month_text: Column, start: Column | str, months: int) -> Column:
-    """Whether a ``yyyyMM`` text lies in the ``months`` months that begin with ``start``'s."""
+def within_months(column: str, start: Column | str, months: int) -> Column:
+    """Whether a column's ``yyyyMM`` text lies in the ``months`` months from ``start``'s on."""
+    text = F.col(column)
     first, last = month_id(start), month_id(F.add_months(start, months - 1))
-    return F.when(
-        month_text.rlike(WHOLE_NUMBER), month_text.cast("long").between(first, last)
-    ).otherwise(to_number(month_text).between(first, last))
+    return F.when(text.rlike(WHOLE_NUMBER), text.try_cast("long").between(first, last)).otherwise(
+        to_number(column).between(first, last)
+    )
 
 
 def delay_days() -> Column:

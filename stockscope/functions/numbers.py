@@ -4,20 +4,17 @@ A value is *readable* if it is a finite double or, apart from surrounding spaces
 literal in ASCII digits with optional sign and exponent. ``1,200``, ``12F``, ``NaN``, empty text
 and null are unreadable, as is anything of size 10^18 or more. Numbers carry six decimals and add
 up exactly, so that 0.1 + 0.2 - 0.3 is 0 and the order of rows never decides whether a key is live.
+
+The readers take the name of a text or double column.
 """
 
 from __future__ import annotations
 
-import operator
-from decimal import Decimal
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
-NUMBER = DecimalType(24, 6)
-TOTAL = DecimalType(34, 6)
+NUMBER = "DECIMAL(24, 6)"
+TOTAL = "DECIMAL(34, 6)"
 
 WHOLE_NUMBER = r"^[0-9]{1,18}\z"
 _MANTISSA = r"^ *+[+-]?(?=\.?[0-9])[0-9]*+\.?[0-9]*+"
@@ -28,30 +25,42 @@ _SHORT_LITERAL = r"^-?[0-9]{1,9}+(?:\.[0-9]{1,6}+)?\z"
 _HALF_BITS = 25
 
 
-def _column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
+def to_number(column: str) -> Column:
+    """The value as an exact number, or null if it is unreadable."""
+    return F.expr(_number(column))
 
 
-def to_number(value: Column | str) -> Column:
-    """The value as an exact number, or null if it is unreadable.
-
-    Literals such as ``1e-999999999`` go through a double, because Spark's decimal cast tries to
-    write out all their zeros.
-    """
-    value = _column(value)
-    text = value.cast("string")
-    return (
-        F.when(F.typeof(value) != "string", value.try_cast(NUMBER))
-        .when(text.rlike(WHOLE_NUMBER), text.cast("long").cast(NUMBER))
-        .when(text.rlike(_LITERAL), text.try_cast(NUMBER))
-        .when(text.rlike(_LITERAL_WITH_FAR_EXPONENT), text.cast("double").try_cast(NUMBER))
-    )
+def to_double(column: str) -> Column:
+    """The double nearest to ``to_number``, for ranking and comparing but not for adding."""
+    direct = f"CAST(`{column}` AS DOUBLE) + 0D"
+    return F.expr(f"IF({_matches(column, _SHORT_LITERAL)}, {direct}, {_number(column)})")
 
 
-def is_readable(value: Column | str) -> Column:
+def is_readable(column: str) -> Column:
     """Whether the value is a number; never null."""
-    is_short = _column(value).cast("string").rlike(_SHORT_LITERAL)
-    return F.when(is_short, True).otherwise(to_number(value).isNotNull())
+    return F.expr(_readable(column))
+
+
+def row_total(*columns: str) -> Column:
+    """The sum of several values of one row, or null if any of them is unreadable."""
+    return F.expr(" + ".join(map(_number, columns)))
+
+
+def exact_sum(*columns: str) -> Column:
+    """Aggregate: the exact sum of a group's readable values in these columns, 0 if none."""
+    return F.expr(_sum(*columns))
+
+
+def strict_sum(column: str) -> Column:
+    """Aggregate: the exact sum of a group, or null if any of its values is unreadable."""
+    return F.expr(f"IF(bool_and({_readable(column)}), {_sum(column)}, NULL)")
+
+
+def canonical_id(column: str) -> Column:
+    """A numeric code written plainly: ``007``, ``+7`` and ``7.0`` give ``7``; else null."""
+    whole = f"CAST(TRY_CAST(`{column}` AS BIGINT) AS STRING)"
+    trimmed = f"TRIM(TRAILING '.' FROM TRIM(TRAILING '0' FROM CAST({_number(column)} AS STRING)))"
+    return F.expr(f"IF({_matches(column, WHOLE_NUMBER)}, {whole}, {trimmed})")
 
 
 def or_zero(number: Column | str) -> Column:
@@ -59,51 +68,47 @@ def or_zero(number: Column | str) -> Column:
     return F.coalesce(number, F.lit(0))
 
 
-def row_total(*values: Column | str) -> Column:
-    """The sum of several values of one row, or null if any of them is unreadable."""
-    return reduce(operator.add, map(to_number, values))
-
-
-def exact_sum(*values: Column | str) -> Column:
-    """Aggregate: the exact sum of a group's readable values in these columns, 0 if none."""
-    return reduce(operator.add, map(_column_sum, values)).cast(TOTAL)
+def as_doubles(*columns: str) -> list[Column]:
+    """The exact columns as doubles under the same names, for reports."""
+    return [F.expr(f"CAST(`{column}` AS DOUBLE) AS `{column}`") for column in columns]
 
 
-def _column_sum(value: Column | str) -> Column:
-    """Add up one column.
+def ratio(part: Column, whole: Column) -> Column:
+    """``part / whole`` as a double; dividing wide decimals would keep only six places."""
+    return part.cast("double") / whole.cast("double")
 
-    Wide decimals are slow to add. Nearly all quantities are short, so those are added as whole
-    millionths, in two halves that cannot overflow, and only the others as decimals.
-    """
-    text = _column(value).cast("string")
-    is_short = text.rlike(_SHORT_LITERAL)
-    millionths = F.when(is_short, F.rint(text.cast("double") * 1e6).cast("long"))
-    high = F.sum(F.shiftright(millionths, _HALF_BITS)).cast(DecimalType(19, 0))
-    low = F.sum(millionths.bitwiseAND(2**_HALF_BITS - 1))
-    short_total = (high * 2**_HALF_BITS + low) * F.lit(Decimal("0.000001"))
-    other_total = F.sum(F.when(~is_short, to_number(value)))
-    return or_zero(short_total) + or_zero(other_total)
 
+def _matches(column: str, pattern: str) -> str:
+    return f"CAST(`{column}` AS STRING) RLIKE r'{pattern}'"
 
-def strict_sum(value: Column | str) -> Column:
-    """Aggregate: the exact sum of a group, or null if any of its values is unreadable."""
-    return F.when(F.bool_and(is_readable(value)), exact_sum(value))
 
+def _number(column: str) -> str:
+    """Far exponents go through a double: a decimal cast would write out ``1e-999999999``."""
+    return f"""CASE
+        WHEN typeof(`{column}`) <> 'string' THEN TRY_CAST(`{column}` AS {NUMBER})
+        WHEN {_matches(column, WHOLE_NUMBER)} THEN CAST(TRY_CAST(`{column}` AS BIGINT) AS {NUMBER})
+        WHEN {_matches(column, _LITERAL)} THEN TRY_CAST(`{column}` AS {NUMBER})
+        WHEN {_matches(column, _LITERAL_WITH_FAR_EXPONENT)}
+            THEN TRY_CAST(CAST(`{column}` AS DOUBLE) AS {NUMBER})
+    END"""
 
-def canonical_id(code: Column | str) -> Column:
-    """A numeric code written plainly: ``007``, ``+7`` and ``7.0`` give ``7``; else null."""
-    text = _column(code).cast("string")
-    six_decimals = to_number(code).cast("string")
-    return F.when(text.rlike(WHOLE_NUMBER), text.cast("long").cast("string")).otherwise(
-        F.rtrim(F.rtrim(six_decimals, F.lit("0")), F.lit("."))
-    )
 
+def _readable(column: str) -> str:
+    return f"IF({_matches(column, _SHORT_LITERAL)}, TRUE, {_number(column)} IS NOT NULL)"
 
-def as_doubles(*names: str) -> list[Column]:
-    """The named exact columns as doubles under the same names, for reports."""
-    return [F.col(name).cast("double").alias(name) for name in names]
 
+def _sum(*columns: str) -> str:
+    """Add short literals, which nearly all are, as whole millionths, and the rest as decimals.
 
-def ratio(part: Column | str, whole: Column | str) -> Column:
-    """``part / whole`` as a double; dividing wide decimals would keep only six places."""
-    return _column(part).cast("double") / _column(whole).cast("double")
+    Wide decimals take about twice as long. The millionths are summed in two halves, which leaves
+    room for hundreds of billions of rows in one group.
+    """
+    terms = []
+    for column in columns:
+        is_short = _matches(column, _SHORT_LITERAL)
+        millionths = f"IF({is_short}, CAST(rint(CAST(`{column}` AS DOUBLE) * 1e6) AS BIGINT), NULL)"
+        high = f"CAST(sum(shiftright({millionths}, {_HALF_BITS})) AS DECIMAL(19, 0))"
+        low = f"sum({millionths} & {2**_HALF_BITS - 1})"
+        terms.append(f"coalesce(({high} * {2**_HALF_BITS} + {low}) * 0.000001, 0)")
+        terms.append(f"coalesce(sum(IF({is_short}, NULL, {_number(column)})), 0)")
+    return f"CAST({' + '.join(terms)} AS {TOTAL})"

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockscope.functions.numbers import strict_sum
 from stockscope.operators import lots
 from stockscope.sources import scratch
-from stockscope.sources.feeds import BALANCE
+from stockscope.sources.quantities import BALANCE
 
 # A balance is flagged when it is this many usual weekly movements from where it should be.
 THRESHOLD = 8.0
@@ -22,12 +24,13 @@ MIN_NEARBY_WEEKS = 3
 def balance_anomalies(stock_lots: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The weekly balances that are ``negative``, a ``spike`` or a ``dip``, with the evidence.
 
-    ``expected_balance`` is the median of the key's nearest other weeks. ``usual_movement`` is the
-    key's median weekly change, drawn towards what is usual for a stock of its size, so that a
-    short or perfectly flat history doesn't make every change look alarming. ``score`` is the
-    distance from the expected balance in usual movements. Medians keep one bad week from
-    distorting the verdict on itself or on the weeks around it. Weeks with an unreadable lot have
-    no known balance and are passed over.
+    ``expected_balance`` is the median of the key's weeks just before or of those just after,
+    whichever is nearer, so a new level that lasts is no error. ``usual_movement`` is the key's
+    median weekly change, drawn towards what is usual for a stock of its size, so that a short or
+    flat history doesn't make every change look alarming. ``score`` is the distance from the
+    expected balance in usual movements. Medians keep one bad week from distorting the verdict on
+    itself or on the weeks around it. Weeks with an unreadable lot have no known balance and are
+    passed over.
     """
     weekly = scratch.checkpoint(_weekly_evidence(stock_lots))
     relative_movement = F.least(F.try_divide("own_movement", "size"), F.lit(1.0))
@@ -60,34 +63,43 @@ def balance_anomalies(stock_lots: DataFrame, threshold: float = THRESHOLD) -> Da
 
 def _weekly_evidence(stock_lots: DataFrame) -> DataFrame:
     """Each key's weekly ``balance`` and ``expected_balance``, next to figures on its history."""
-    history = Window.partitionBy("sheet", "site", "item")
+    history = Window.partitionBy("item", "site", "sheet")
     by_week = history.orderBy("snapshot_date")
-    offsets = [offset for offset in range(-NEARBY_WEEKS, NEARBY_WEEKS + 1) if offset]
-    nearby = F.array(*(F.lag("balance", offset).over(by_week) for offset in offsets))
+    balance = F.col("balance")
+
+    def nearby(shift: Callable[[Column, int], Column]) -> Column:
+        weeks = [shift(balance, offset).over(by_week) for offset in range(1, NEARBY_WEEKS + 1)]
+        return F.sort_array(F.array_compact(F.array(*weeks)))
+
+    before, after = _median("before"), _median("after")
+    nearer = F.when(F.abs(balance - after) < F.abs(balance - before), after).otherwise(
+        F.coalesce(before, after)
+    )
+    has_history = F.size("before") + F.size("after") >= MIN_NEARBY_WEEKS
     return (
         lots.with_site(stock_lots)
         .groupBy(*lots.KEY)
         .agg(strict_sum(BALANCE).cast("double").alias("balance"))
-        .where(F.col("balance").isNotNull())
+        .where(balance.isNotNull())
         .withColumns(
             {
-                "nearby": F.sort_array(F.array_compact(nearby)),
-                "movement": F.abs(F.col("balance") - F.lag("balance").over(by_week)),
+                "before": nearby(F.lag),
+                "after": nearby(F.lead),
+                "movement": F.abs(balance - F.lag(balance).over(by_week)),
             }
         )
         .select(
             *lots.KEY,
-            "balance",
-            _median(F.col("nearby")).alias("expected_balance"),
+            balance,
+            F.when(has_history, nearer).alias("expected_balance"),
             F.count("movement").over(history).alias("movements"),
             F.median("movement").over(history).alias("own_movement"),
-            F.median(F.abs("balance")).over(history).alias("size"),
+            F.median(F.abs(balance)).over(history).alias("size"),
         )
     )
 
 
-def _median(ordered: Column) -> Column:
-    """The median of a sorted array, or null if it has too few values to be trusted."""
+def _median(ordered: str) -> Column:
+    """The median of a sorted array; null if it is empty."""
     size = F.size(ordered)
-    lower, upper = F.get(ordered, F.shiftright(size - 1, 1)), F.get(ordered, F.shiftright(size, 1))
-    return F.when(size >= MIN_NEARBY_WEEKS, (lower + upper) / 2)
+    return (F.get(ordered, F.shiftright(size - 1, 1)) + F.get(ordered, F.shiftright(size, 1))) / 2

@@ -28,7 +28,7 @@ def dropout_risk(fg_tiers: DataFrame) -> DataFrame:
 
 def _describe(keys: DataFrame) -> DataFrame:
     """Add the features, which look only at a key's past, and the outcome."""
-    by_run = Window.partitionBy("location", "item").orderBy("run")
+    by_run = Window.partitionBy("item", "location").orderBy("run")
     run = F.col("run")
     runs_since_first = run - F.min(run).over(by_run) + 1
     return keys.withColumns(
@@ -57,5 +57,6 @@ def _learn_risk(examples: DataFrame) -> Column:
     training = examples.sparkSession.createDataFrame(cells).select(
         feature_vector(FEATURES), F.col("dropped").cast("double").alias("label"), "count"
     )
-    model = LogisticRegression(weightCol="count", regParam=RIDGE, tol=1e-4).fit(training.coalesce(1))
+    regression = LogisticRegression(weightCol="count", regParam=RIDGE, tol=1e-4)
+    model = regression.fit(training.coalesce(1))
     return 1 / (1 + F.exp(-linear_term(model, FEATURES)))

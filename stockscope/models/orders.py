@@ -11,7 +11,7 @@ from stockscope.models.linear import feature_vector, linear_term
 from stockscope.models.weeks import split_by_run
 from stockscope.operators import finished_goods
 from stockscope.sources import scratch
-from stockscope.sources.feeds import ORDER_CASES
+from stockscope.sources.quantities import ORDER_CASES
 
 FEATURES = (
     "log_current",
@@ -74,7 +74,7 @@ def _log(cases: str) -> Column:
 
 def _describe(weekly: DataFrame) -> DataFrame:
     """Add the features, which look only at a key's past, and the outcome."""
-    by_run = Window.partitionBy("location", "item").orderBy("run")
+    by_run = Window.partitionBy("item", "location").orderBy("run")
     run = F.col("run")
     usual = F.sum(_log("current_cases")).over(by_run) / (run + 1)
     next_cases = F.when(F.lead(run).over(by_run) == run + 1, F.lead("current_cases").over(by_run))

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockscope.functions.dates import delay_days
-from stockscope.functions.numbers import as_doubles, exact_sum, is_readable, to_number
+from stockscope.functions.numbers import exact_sum, is_readable, to_double
 from stockscope.operators import lots
 from stockscope.operators.health import ACTIVE, status_rows
 from stockscope.operators.relational import append_labelled
 from stockscope.operators.skew import broadcast_if_small, null_safe_join
 from stockscope.sources import scratch
-from stockscope.sources.feeds import BALANCE, FORECAST_CASES, ORDER_CASES
+from stockscope.sources.quantities import BALANCE, FORECAST_CASES, ORDER_CASES
 
 LOCATION_COLUMNS = {
     "stock_lots": "location",
@@ -132,9 +132,9 @@ def number_profile(feeds: Mapping[str, DataFrame]) -> DataFrame:
         for column, table in QUANTITY_TABLES.items()
     }
     number = F.col("number")
-    profile = (
+    return (
         append_labelled("column_name", columns)
-        .withColumn("number", to_number("text"))
+        .withColumn("number", to_double("text"))
         .groupBy("snapshot_date", "column_name")
         .agg(
             (F.count("*") - F.count("text")).alias("blanks"),
@@ -144,10 +144,9 @@ def number_profile(feeds: Mapping[str, DataFrame]) -> DataFrame:
             F.count_if(number > 0).alias("positives"),
             F.min(number).alias("lowest"),
             F.max(number).alias("highest"),
-            F.when(F.count(number) > 0, exact_sum("text")).alias("total"),
+            F.when(F.count(number) > 0, exact_sum("text").cast("double")).alias("total"),
         )
     )
-    return profile.select(*profile.columns[:-3], *as_doubles("lowest", "highest", "total"))
 
 
 def status_conflicts(item_status: DataFrame) -> DataFrame:

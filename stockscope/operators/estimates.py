@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockscope.functions.keys import or_missing, sku_to_item
-from stockscope.functions.numbers import canonical_id, to_number
+from stockscope.functions.numbers import canonical_id, to_double
 from stockscope.operators import finished_goods, lots
 from stockscope.operators.skew import with_running_total
-from stockscope.sources.feeds import BALANCE
+from stockscope.sources.quantities import BALANCE
 
 # A sketch of 2^14 hashes is exact up to that many values, and has a 0.8% standard error beyond.
 SKETCH_BITS = 14
@@ -57,7 +57,7 @@ def balance_quantiles(stock_lots: DataFrame) -> DataFrame:
     estimates = F.percentile_approx("balance", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
         lots.with_site(stock_lots)
-        .withColumn("balance", to_number(BALANCE).cast("double"))
+        .withColumn("balance", to_double(BALANCE))
         .groupBy(*site)
         .agg(F.count("balance").alias("lot_rows"), estimates.alias("estimates"))
         .where(F.col("lot_rows") > 0)

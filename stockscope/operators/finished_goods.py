@@ -15,7 +15,7 @@ from stockscope.functions.dates import within_months
 from stockscope.functions.keys import is_finished_good, or_missing, sku_to_item
 from stockscope.functions.numbers import canonical_id, exact_sum, strict_sum, to_number
 from stockscope.operators.relational import append, membership, with_ref
-from stockscope.sources.feeds import BALANCE, FORECAST_CASES, ORDER_CASES
+from stockscope.sources.quantities import BALANCE, FORECAST_CASES, ORDER_CASES
 
 KEY = ("snapshot_date", "location", "item")
 HORIZON_MONTHS = 12
@@ -42,7 +42,7 @@ def forecast_rows(forecast: DataFrame) -> DataFrame:
 
 def horizon_rows(forecast: DataFrame, months: int = HORIZON_MONTHS) -> DataFrame:
     """The forecast rows of the run's own month and those that follow, ``months`` in all."""
-    in_horizon = within_months(F.col("forecast_month_year_id"), "snapshot_date", months)
+    in_horizon = within_months("forecast_month_year_id", "snapshot_date", months)
     return forecast_rows(forecast.where(in_horizon))
 
 
@@ -85,21 +85,28 @@ def listed(item_listing: DataFrame) -> DataFrame:
     return listing_rows(item_listing).select(*KEY).distinct()
 
 
-def tiers(feeds: Mapping[str, DataFrame]) -> DataFrame:
-    """Every live key with a flag for each rule, and as its ``tier`` the first rule that holds."""
-    rules = {
+def rules(feeds: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The keys that meet each rule, under the name of its flag."""
+    return {
         "has_stock": stocked(feeds["stock_fg"]),
         "has_orders": ordered(feeds["open_orders"]),
         "has_forecast": forecasted(feeds["forecast"]),
         "is_listed": listed(feeds["item_listing"]),
     }
+
+
+def tiers(feeds: Mapping[str, DataFrame]) -> DataFrame:
+    """Every live key with a flag for each rule, and as its ``tier`` the first rule that holds.
+
+    The four rules leave their keys partitioned alike, so merging them takes no further shuffle.
+    """
     tier = (
         F.when(F.col("has_stock"), "stock")
         .when(F.col("has_orders"), "orders")
         .when(F.col("has_forecast"), "forecast")
         .otherwise("listed")
     )
-    return membership(KEY, rules).withColumn("tier", tier)
+    return membership(KEY, rules(feeds)).withColumn("tier", tier)
 
 
 def universe(feeds: Mapping[str, DataFrame]) -> DataFrame:

@@ -15,7 +15,12 @@ from stockscope.functions.keys import normalize_ref, split_key
 from stockscope.functions.numbers import row_total, to_number
 from stockscope.operators.relational import append, append_labelled
 from stockscope.operators.skew import repeat_rows
-from stockscope.sources.feeds import HEALTH_DEMAND, HEALTH_FORECASTS, HEALTH_ORDERS, HEALTH_STOCK
+from stockscope.sources.quantities import (
+    HEALTH_DEMAND,
+    HEALTH_FORECASTS,
+    HEALTH_ORDERS,
+    HEALTH_STOCK,
+)
 
 # The one status that keeps a key live.
 ACTIVE = "ACTIVE"

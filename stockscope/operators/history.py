@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stockscope.functions.dates import run_date
@@ -21,9 +21,14 @@ STATUS_KEY = ("kind", "ref")
 DORMANT_WEEKS = 4
 
 
+def _per_key(key: Sequence[str]) -> WindowSpec:
+    """A window per key. The most varied column goes first, where it settles most comparisons."""
+    return Window.partitionBy(*reversed(key))
+
+
 def _stretches(numbered: DataFrame) -> DataFrame:
     """``first_run`` and ``last_run`` of each unbroken stretch of runs that hold a key."""
-    runs_missed = F.col("run") - F.row_number().over(Window.partitionBy(*ITEM).orderBy("run"))
+    runs_missed = F.col("run") - F.row_number().over(_per_key(ITEM).orderBy("run"))
     return (
         numbered.withColumn("runs_missed", runs_missed)
         .groupBy(*ITEM, "runs_missed")
@@ -37,7 +42,7 @@ def live_spells(lists: DataFrame) -> DataFrame:
     first, last = F.col("first_run"), F.col("last_run")
     return _stretches(numbered).select(
         *ITEM,
-        F.row_number().over(Window.partitionBy(*ITEM).orderBy(first)).alias("spell_no"),
+        F.row_number().over(_per_key(ITEM).orderBy(first)).alias("spell_no"),
         run_date(runs, first).alias("first_date"),
         run_date(runs, last).alias("last_date"),
         (last - first + 1).cast("long").alias("weeks"),
@@ -67,7 +72,7 @@ def dormant_listings(tiers: DataFrame, min_weeks: int = DORMANT_WEEKS) -> DataFr
     """Keys that nothing but their listing has kept live in the last ``min_weeks`` runs or more."""
     numbered, runs = with_run_numbers(tiers)
     only_listed = F.col("tier") == "listed"
-    from_latest = Window.partitionBy(*ITEM).orderBy(F.desc("run"))
+    from_latest = _per_key(ITEM).orderBy(F.desc("run"))
     dormant_ever_since = F.count_if(only_listed).over(from_latest) == len(runs) - F.col("run")
     return (
         numbered.withColumn("dormant", dormant_ever_since)
@@ -119,7 +124,7 @@ def merge_status_history(history: DataFrame | None, later_status: DataFrame) ->
     if history is not None:
         seen = append(history.where("is_current").select(*seen.columns), seen)
 
-    by_date = Window.partitionBy(*STATUS_KEY).orderBy("valid_from")
+    by_date = _per_key(STATUS_KEY).orderBy("valid_from")
     valid_to = F.lead("valid_from").over(by_date)
     versions = (
         seen.withColumn("unchanged", F.lag("status").over(by_date).eqNullSafe(F.col("status")))

@@ -7,7 +7,7 @@ in the ledger is never landed again.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockscope.functions.numbers import is_readable, or_zero, to_number
@@ -20,6 +20,7 @@ from stockscope.sources.store import Store
 LEDGER = "sheets"
 QUARANTINE = "quarantine"
 ACCEPTED_VERDICTS = ("ok", "empty")
+MOST_QUANTITIES = max(len(layout.quantities) for layout in LAYOUTS.values())
 
 
 def land(store: Store, grid: DataFrame) -> None:
@@ -43,27 +44,36 @@ def land(store: Store, grid: DataFrame) -> None:
 
 def _routed_rows(grid: DataFrame, accepted: DataFrame) -> DataFrame:
     """The data rows of accepted sheets, each with the table it goes to as its ``target``."""
-    rows = sheets.join_sheet_facts(
-        grid.where(sheets.is_below_header()), accepted.select(*sheets.SHEET, "positions")
-    ).where(sheets.has_content())
-
-    def is_unreadable_quantity(name: Column, index: Column) -> Column:
-        cell = F.get("cells", F.get("positions", index))
-        is_quantity = F.array_contains(sheets.layout_value("quantities"), name)
-        return F.when(is_quantity & cell.isNotNull(), ~is_readable(cell))
-
-    unreadable = F.filter(sheets.layout_value("required"), is_unreadable_quantity)
-    is_bad = F.size("unreadable") > 0
-    return rows.withColumn("unreadable", unreadable).select(
-        *rows.columns,
-        F.when(is_bad, F.concat_ws(" ", F.lit("not a number:"), "unreadable")).alias("reason"),
-        F.when(is_bad, QUARANTINE).otherwise(F.col("feed")).alias("target"),
+    rows = sheets.data_rows(grid, accepted.select(*sheets.SHEET, "positions"))
+
+    # Each feed fills as many of these slots as it has quantities, which follow its codes.
+    slots = [f"quantity_{index}" for index in range(MOST_QUANTITIES)]
+    first_quantity = F.size("layout.codes")
+    cells = {
+        slot: F.get("cells", F.get("positions", first_quantity + index))
+        for index, slot in enumerate(slots)
+    }
+    culprits = [
+        F.when(F.col(slot).isNotNull() & ~is_readable(slot), F.get("layout.quantities", index))
+        for index, slot in enumerate(slots)
+    ]
+    is_bad = F.col("culprits") != ""
+    return (
+        sheets.with_layout(rows)
+        .withColumns(cells)
+        .withColumn("culprits", F.concat_ws(", ", *culprits))
+        .select(
+            *rows.columns,
+            F.when(is_bad, F.concat(F.lit("not a number: "), "culprits")).alias("reason"),
+            F.when(is_bad, QUARANTINE).otherwise(F.col("feed")).alias("target"),
+        )
     )
 
 
 def _typed_rows(rows: DataFrame, layout: Layout) -> DataFrame:
     own = rows.where(F.col("target") == layout.feed)
-    named = own.select("sheet_id", "snapshot_date", "row_no", *sheets.required_cells(layout))
+    cells = sheets.required_cells(layout.required)
+    named = own.select("sheet_id", "snapshot_date", "row_no", *cells)
     return named.withColumns({name: to_number(name) for name in layout.quantities})
 
 

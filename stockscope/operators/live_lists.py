@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stockscope.functions.keys import PUNCTUATION, make_ref, split_key
 from stockscope.operators import finished_goods, raw_materials
-from stockscope.operators.relational import append_labelled
+from stockscope.operators.relational import append, append_labelled
 from stockscope.operators.skew import null_safe_join
 
 # The weekly tables that the two lists are made from.
@@ -35,6 +35,18 @@ def both_lists(feeds: Mapping[str, DataFrame]) -> DataFrame:
     return both_tiers(feeds).select(*KEY, make_ref("location", "item").alias("ref"))
 
 
+def live_refs(feeds: Mapping[str, DataFrame]) -> DataFrame:
+    """Week, ``kind`` and ``ref`` of both lists with repeats, for callers that group by them."""
+    ref = make_ref("location", "item").alias("ref")
+    return append(
+        *(
+            keys.select("snapshot_date", F.lit(kind).alias("kind"), ref)
+            for kind, rules in (("FG", finished_goods.rules), ("RM", raw_materials.rules))
+            for keys in rules(feeds).values()
+        )
+    )
+
+
 def resplit_keys(lists: DataFrame) -> DataFrame:
     """Each ``ref`` next to the key it has in legacy output, which cut keys at any punctuation.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stockscope.functions.keys import or_missing
 from stockscope.functions.numbers import as_doubles, exact_sum, or_zero, ratio
-from stockscope.sources.feeds import BALANCE
+from stockscope.sources.quantities import BALANCE
 
 KEY = ("snapshot_date", "sheet", "site", "item")
 

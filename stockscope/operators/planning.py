@@ -24,7 +24,7 @@ from stockscope.operators import campuses, finished_goods, raw_materials
 from stockscope.operators.relational import append, run_dates
 from stockscope.operators.skew import null_safe_join, with_running_total
 from stockscope.sources import scratch
-from stockscope.sources.feeds import BALANCE, DEMAND_MONTHS, ORDER_CASES
+from stockscope.sources.quantities import BALANCE, DEMAND_MONTHS, ORDER_CASES
 
 KEY = list(finished_goods.KEY)
 DUE_WITHIN_DAYS = 30
@@ -61,9 +61,11 @@ def orders_due_without_stock(
 def runout_month(stock_fg: DataFrame, forecast: DataFrame) -> DataFrame:
     """For each forecast key, its months of cover and the month its stock is used up, if any."""
     months = finished_goods.monthly_cases(finished_goods.horizon_rows(forecast))
-    needed_so_far = F.sum("cases").over(Window.partitionBy(*KEY).orderBy("month"))
+    item_first = KEY[::-1]
+    by_month = Window.partitionBy(item_first).orderBy("month")
+    needed_so_far = F.sum("cases").over(by_month.rowsBetween(Window.unboundedPreceding, 0))
     projected = (
-        months.join(_net_stock(stock_fg), KEY, "left")
+        months.join(_net_stock(stock_fg), item_first, "left")
         .withColumn("is_short", needed_so_far > or_zero("on_hand"))
         .groupBy(*KEY)
         .agg(
@@ -72,7 +74,7 @@ def runout_month(stock_fg: DataFrame, forecast: DataFrame) -> DataFrame:
             F.min(F.when(F.col("is_short"), F.col("month").cast("int"))).alias("runout_month"),
         )
     )
-    cover = ratio(F.col("on_hand") * finished_goods.HORIZON_MONTHS, "forecast_cases")
+    cover = ratio(F.col("on_hand") * finished_goods.HORIZON_MONTHS, F.col("forecast_cases"))
     return projected.where(F.col("forecast_cases") > 0).select(
         *KEY, *as_doubles("on_hand", "forecast_cases"), cover.alias("cover_months"), "runout_month"
     )
@@ -132,14 +134,14 @@ def largest_idle_stock(stock_and_demand: DataFrame, places: int = TOP_IDLE_KEYS)
             "place",
             "item",
             *as_doubles("on_hand"),
-            ratio("on_hand", "idle_total").alias("idle_share"),
+            ratio(F.col("on_hand"), F.col("idle_total")).alias("idle_share"),
         )
     )
 
 
 def forecast_revisions(forecast: DataFrame) -> DataFrame:
     """How each key's forecast changed since the export before, over the months both cover."""
-    by_run = Window.partitionBy("location", "item", "month").orderBy("run")
+    by_run = Window.partitionBy("item", "location", "month").orderBy("run")
     follows_on = F.lag("run").over(by_run) == F.col("run") - 1
     change = F.col("cases") - F.col("earlier_cases")
     return (

@@ -15,7 +15,7 @@ from stockscope.functions.keys import MISSING, is_raw_material, or_missing, spli
 from stockscope.functions.numbers import canonical_id, row_total, strict_sum, to_number
 from stockscope.operators import campuses
 from stockscope.operators.relational import append, membership, with_ref
-from stockscope.sources.feeds import BALANCE, DEMAND_MONTHS
+from stockscope.sources.quantities import BALANCE, DEMAND_MONTHS
 
 KEY = ("snapshot_date", "campus", "item")
 LIST_KEY = ("snapshot_date", "location", "item")
@@ -109,16 +109,20 @@ def row_rules(feeds: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
+def rules(feeds: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The list keys that meet each rule, with repeats, under the name of its flag."""
+    met = {"has_stock": stocked(feeds["stock_rm"]), **row_rules(feeds)}
+    return {flag: list_keys(rows) for flag, rows in met.items()}
+
+
 def tiers(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """Every live key with a flag for each rule, and its ``tier``: stock, demand or listed."""
-    rules = {"has_stock": stocked(feeds["stock_rm"]), **row_rules(feeds)}
     tier = (
         F.when(F.col("has_stock") | F.col("has_labels"), "stock")
         .when(F.col("has_demand"), "demand")
         .otherwise("listed")
     )
-    keys = {flag: list_keys(rows) for flag, rows in rules.items()}
-    return membership(LIST_KEY, keys).withColumn("tier", tier)
+    return membership(LIST_KEY, rules(feeds)).withColumn("tier", tier)
 
 
 def universe(feeds: Mapping[str, DataFrame]) -> DataFrame:

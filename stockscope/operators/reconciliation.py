@@ -10,7 +10,7 @@ from stockscope.functions.numbers import as_doubles, exact_sum, or_zero
 from stockscope.operators import finished_goods
 from stockscope.operators.health import ACTIVE
 from stockscope.operators.relational import membership
-from stockscope.sources.feeds import BALANCE, HEALTH_STOCK
+from stockscope.sources.quantities import BALANCE, HEALTH_STOCK
 
 REF_KEY = ["snapshot_date", "kind", "ref"]
 

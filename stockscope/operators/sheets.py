@@ -2,7 +2,7 @@
 
 A *grid* has one row per sheet row: ``sheet_id``, ``snapshot_date``, ``feed``, ``row_no`` and
 ``cells``. Each sheet has its own column order, so headers stay data and are joined to the rows;
-however many layouts there are, the plan is the same.
+however many column orders there are, the plan is the same.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from stockscope.functions.headers import column_names
 from stockscope.functions.numbers import as_doubles, exact_sum, to_number
 from stockscope.operators.skew import null_safe_join, salted_join
-from stockscope.sources.layouts import LAYOUTS, Layout
+from stockscope.sources.layouts import LAYOUTS, layouts_by_feed
 
 SHEET = ("sheet_id", "snapshot_date", "feed")
 LAST_HEADER_ROW = max(layout.header_row for layout in LAYOUTS.values())
@@ -21,59 +21,50 @@ LAST_HEADER_ROW = max(layout.header_row for layout in LAYOUTS.values())
 SLICE_ROWS = 10_000
 
 
-def layout_value(attribute: str) -> Column:
-    """An attribute of the layout of each row's ``feed``; null if the feed has no such thing."""
-    entries = []
-    for feed, layout in LAYOUTS.items():
-        value = getattr(layout, attribute)
-        if value:
-            entries += [F.lit(feed), F.lit(list(value) if isinstance(value, tuple) else value)]
-    return F.try_element_at(F.create_map(*entries), "feed")
+def with_layout(rows: DataFrame) -> DataFrame:
+    """Add the ``layout`` of each row's ``feed``, which the expressions below read; may be null."""
+    return rows.withColumn("layout", F.try_element_at(layouts_by_feed(LAYOUTS.values()), "feed"))
 
 
 def is_below_header() -> Column:
-    """Whether a grid row lies where its feed keeps data."""
-    row_no = F.col("row_no")
-    return (row_no > layout_value("header_row")) & ~row_no.eqNullSafe(layout_value("totals_row"))
+    """Whether a row lies where its layout keeps data."""
+    return F.expr("row_no > layout.header_row AND row_no IS DISTINCT FROM layout.totals_row")
 
 
 def has_content() -> Column:
-    """Whether a grid row holds any cell."""
-    return F.exists("cells", lambda cell: cell.isNotNull())
+    """Whether a row holds any cell."""
+    return F.array_max("cells").isNotNull()
 
 
 def with_names(rows: DataFrame, header: Column) -> DataFrame:
-    """Add ``names``, the cleaned cells of ``header``, null at the feed's discarded column."""
-    names = column_names(header, layout_value("discarded_column"))
+    """Add ``names``, the cleaned cells of ``header``, null at the layout's discarded column."""
+    names = column_names(header, F.col("layout.discarded_column"))
     # Exploding one element keeps the optimizer from repeating the cleaning wherever it is used.
     return rows.select("*", F.explode(F.array(names)).alias("names"))
 
 
 def required_positions() -> Column:
-    """Where each required column of the feed is among ``names``, counted from 0."""
-    return F.transform(
-        layout_value("required"), lambda name: (F.array_position("names", name) - 1).cast("int")
+    """Where each of the layout's required columns is among ``names``, counted from 0."""
+    return F.transform("layout.required", lambda name: F.array_position("names", name) - 1).cast(
+        "array<int>"
     )
 
 
-def required_cells(layout: Layout) -> list[Column]:
-    """A row's ``cells`` at the ``positions`` of the layout's required columns, by name."""
-    return [
-        F.get("cells", F.get("positions", index)).alias(name)
-        for index, name in enumerate(layout.required)
-    ]
+def required_cells(names: tuple[str, ...]) -> list[Column]:
+    """A row's ``cells`` at the ``positions`` of the required columns, under these names."""
+    return [F.get("cells", F.get("positions", n)).alias(name) for n, name in enumerate(names)]
 
 
 def missing_columns() -> Column:
-    """The feed's required columns that ``names`` lacks, joined by commas; null if none."""
-    absent = F.sort_array(F.array_except(layout_value("required"), "names"))
+    """The layout's required columns that ``names`` lacks, joined by commas; null if none."""
+    absent = F.sort_array(F.array_except("layout.required", "names"))
     return F.nullif(F.array_join(absent, ","), F.lit(""))
 
 
 def header_problem() -> Column:
-    """Why a sheet with these ``names`` can't be used; null if it can."""
+    """Why a sheet with this ``layout`` and these ``names`` can't be used; null if it can."""
     return (
-        F.when(~F.col("feed").isin(*LAYOUTS), "unknown_feed")
+        F.when(F.col("layout").isNull(), "unknown_feed")
         .when(F.col("names").isNull(), "no_header")
         .when(missing_columns().isNotNull(), "missing_columns")
     )
@@ -81,16 +72,22 @@ def header_problem() -> Column:
 
 def headers(grid: DataFrame) -> DataFrame:
     """The header row of each sheet that has one: its raw ``cells`` and cleaned ``names``."""
-    near_top = grid.where(F.col("row_no") <= LAST_HEADER_ROW)
-    header_rows = near_top.where(F.col("row_no") == layout_value("header_row"))
+    near_top = with_layout(grid.where(F.col("row_no") <= LAST_HEADER_ROW))
+    header_rows = near_top.where(F.col("row_no") == F.col("layout.header_row"))
     return with_names(header_rows, F.col("cells")).select(*SHEET, "cells", "names")
 
 
 def join_sheet_facts(grid: DataFrame, facts: DataFrame) -> DataFrame:
-    """Join grid rows to a table with one row per sheet, splitting long sheets over tasks."""
+    """Join grid rows to facts about their sheet, splitting long sheets over tasks."""
     return salted_join(grid, facts, SHEET, F.floor(F.col("row_no") / SLICE_ROWS))
 
 
+def data_rows(grid: DataFrame, facts: DataFrame) -> DataFrame:
+    """The data rows of the sheets that ``facts`` has a row for, each with its sheet's facts."""
+    below_header = with_layout(grid).where(is_below_header()).drop("layout")
+    return join_sheet_facts(below_header, facts).where(has_content())
+
+
 def header_cells(grid: DataFrame) -> DataFrame:
     """One row per header cell, with its position, its raw text and its clean name."""
     return (
@@ -109,9 +106,9 @@ def header_cells(grid: DataFrame) -> DataFrame:
 
 def named_cells(grid: DataFrame) -> DataFrame:
     """One row per value of each data row, under the clean name of its column."""
-    rows = join_sheet_facts(grid.where(is_below_header()), headers(grid).drop("cells"))
     return (
-        rows.select(*SHEET, "row_no", "names", F.posexplode("cells").alias("index", "value"))
+        data_rows(grid, headers(grid).drop("cells"))
+        .select(*SHEET, "row_no", "names", F.posexplode("cells").alias("index", "value"))
         .select(*SHEET, "row_no", F.get("names", "index").alias("column_name"), "value")
         .dropna(subset=["column_name", "value"])
     )
@@ -119,13 +116,14 @@ def named_cells(grid: DataFrame) -> DataFrame:
 
 def verdicts(grid: DataFrame) -> DataFrame:
     """Each sheet's ``verdict``, ``missing`` columns, ``data_rows`` and required ``positions``."""
-    sizes = grid.groupBy(*SHEET).agg(F.count_if(is_below_header() & has_content()).alias("rows"))
-    usable = F.when(F.col("rows") == 0, "empty").otherwise("ok")
-    return sizes.join(headers(grid), list(SHEET), "left").select(
+    size = F.count_if(is_below_header() & has_content()).alias("size")
+    sheets = with_layout(grid).groupBy(*SHEET).agg(size).join(headers(grid), list(SHEET), "left")
+    usable = F.when(F.col("size") == 0, "empty").otherwise("ok")
+    return with_layout(sheets).select(
         *SHEET,
         F.coalesce(header_problem(), usable).alias("verdict"),
         missing_columns().alias("missing"),
-        F.when(F.col("names").isNotNull(), F.col("rows")).otherwise(0).alias("data_rows"),
+        F.when(F.col("names").isNotNull(), F.col("size")).otherwise(0).alias("data_rows"),
         required_positions().alias("positions"),
     )
 
@@ -158,15 +156,13 @@ def totals_check(grid: DataFrame, feed: str = "open_orders") -> DataFrame:
         .select(*SHEET, F.posexplode("names").alias("index", "column_name"))
         .where(F.col("column_name").isin(*layout.quantities))
     )
-    cell = F.get("cells", "index")
+    cell, row_no = F.get("cells", "index"), F.col("row_no")
     totals = (
         join_sheet_facts(own, columns)
-        .withColumn("quantity", F.when(is_below_header(), cell))
+        .withColumn("total", F.when(row_no == layout.totals_row, cell))
+        .withColumn("quantity", F.when(row_no > layout.totals_row, cell))
         .groupBy("sheet_id", "snapshot_date", "column_name")
-        .agg(
-            F.max(F.when(F.col("row_no") == layout.totals_row, to_number(cell))).alias("stated"),
-            exact_sum("quantity").alias("computed"),
-        )
+        .agg(F.max(to_number("total")).alias("stated"), exact_sum("quantity").alias("computed"))
     )
     return totals.select(
         "sheet_id",

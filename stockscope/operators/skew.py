@@ -14,9 +14,12 @@ COPIES_PER_CHUNK = 100_000
 
 
 def broadcast_if_small(lookup: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Measure a lookup and mark it for broadcast if it fits; a larger one is joined by shuffle."""
+    """Measure a lookup and mark it for broadcast if it fits; a larger one is joined by shuffle.
+
+    One that fits is also put in a single partition, where it can be reduced without a shuffle.
+    """
     (size,) = lookup.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
-    return F.broadcast(lookup) if (size or 0) <= limit_bytes else lookup.hint("merge")
+    return F.broadcast(lookup.coalesce(1)) if (size or 0) <= limit_bytes else lookup.hint("merge")
 
 
 def null_safe_join(
@@ -37,11 +40,12 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], salt: Co
     """Inner join that spreads each key's rows over tasks by ``salt``, a function of the row.
 
     A lookup row is copied only for the salts that its key really has, so small keys cost little.
-    ``rows`` is read twice, the first time only for the key and the salt.
+    ``rows`` is read twice, the first time only for the key and the salt. Both sides grow with the
+    data, so neither is broadcast.
     """
     salted = rows.withColumn("salt", salt)
     copies = salted.select(*key, "salt").distinct().join(lookup, list(key))
-    return salted.join(copies, [*key, "salt"]).drop("salt")
+    return salted.join(copies.hint("merge"), [*key, "salt"]).drop("salt")
 
 
 def with_running_total(

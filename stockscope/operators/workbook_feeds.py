@@ -12,15 +12,16 @@ from pyspark.sql import functions as F
 from stockscope.operators import sheets
 from stockscope.operators.relational import run_dates
 from stockscope.sources import scratch
-from stockscope.sources.layouts import LAYOUTS, Layout
+from stockscope.sources.layouts import LAYOUTS, Layout, layouts_by_feed
 from stockscope.sources.workbooks import decode, spread
 
 FILE = ("file_id", "snapshot_date", "report", "file_path")
 
-# The two status sheets name their columns differently; the rules know one pair of names.
-RENAMED_COLUMNS = {
-    "status_fg": {"ship_ref": "status_ref"},
-    "status_rm": {"loc_sku": "status_ref", "product_status": "status"},
+# What the rules call each feed's required columns, whatever a sheet calls them.
+FEED_COLUMNS = {
+    **{feed: layout.required for feed, layout in LAYOUTS.items()},
+    "status_fg": ("status_ref", "status"),
+    "status_rm": ("status_ref", "status"),
 }
 
 
@@ -33,69 +34,63 @@ class Extract:
     feeds: dict[str, DataFrame]
     """Per feed, ``snapshot_date`` and the required columns, as text, of all usable sheets."""
     rejected: DataFrame
-    """One row per file and feed that contributed nothing, with a ``reason`` and its ``detail``."""
+    """One row per file and feed that can't be used, with a ``reason`` and its ``detail``."""
 
 
-def extract_feeds(workbooks: DataFrame, feeds: Sequence[str]) -> Extract:
-    """Decode each file of the named feeds once and pool the data rows per feed."""
-    layouts = [LAYOUTS[feed] for feed in feeds]
+def extract_feeds(workbooks: DataFrame, layouts: Sequence[Layout]) -> Extract:
+    """Decode each file of the layouts' feeds once and pool the data rows per feed.
+
+    Everything from the file to the feed's rows happens within one task, without a shuffle.
+    """
     files = workbooks.where(F.col("report").isin([layout.report for layout in layouts]))
     blocks = scratch.stage(_judged_blocks(files, layouts), "feed")
     return Extract(
         weeks=run_dates(files),
-        feeds={layout.feed: _feed_rows(blocks, layout) for layout in layouts},
+        feeds={layout.feed: _feed_rows(blocks, layout.feed) for layout in layouts},
         rejected=_rejections(blocks),
     )
 
 
 def _judged_blocks(files: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
-    """The blocks of each feed's sheet, with their column positions or the reason for having none.
+    """The blocks of each feed's sheet, with their data rows or the reason for having none.
 
-    The first sheet of every file is kept too, without rows, as evidence that the file was
-    readable in case the wanted sheet turns out to be absent.
+    The first sheet of every file is kept too, so that the file leaves a trace even if the sheet
+    wanted from it is absent.
     """
-    blocks = decode(spread(files.select(*FILE, "content")), top_rows=sheets.LAST_HEADER_ROW)
-
-    sources = [
-        F.struct(
-            F.lit(layout.feed).alias("feed"),
-            F.lit(layout.report).alias("feed_report"),
-            F.lit(layout.sheet_name).cast("string").alias("feed_sheet"),
-        )
-        for layout in layouts
-    ]
+    last_header_row = max(layout.header_row for layout in layouts)
+    blocks = decode(spread(files.select(*FILE, "content")), top_rows=last_header_row)
+
     is_first = F.coalesce(F.col("sheet_no") == 1, F.lit(True))
-    candidates = (
-        blocks.select("*", F.inline(F.array(*sources)))
-        .where(F.col("report") == F.col("feed_report"))
-        .withColumn("is_wanted", F.coalesce(F.col("sheet_name") == F.col("feed_sheet"), is_first))
-        .where(F.col("is_wanted") | is_first)
+    is_wanted = F.coalesce(F.col("sheet_name") == F.col("layout.sheet_name"), is_first)
+    each_layout = F.explode(layouts_by_feed(layouts)).alias("feed", "layout")
+    candidates = blocks.select("*", each_layout).where(
+        (F.col("report") == F.col("layout.report")) & (is_wanted | is_first)
     )
 
-    header = F.when(F.col("is_wanted"), F.get("top_rows", sheets.layout_value("header_row") - 1))
+    header = F.when(is_wanted, F.get("top_rows", F.col("layout.header_row") - 1))
     reason = (
         F.when(F.col("error").isNotNull(), "unreadable_file")
-        .when(~F.col("is_wanted"), "absent_sheet")
+        .when(~is_wanted, "absent_sheet")
         .otherwise(sheets.header_problem())
     )
     return sheets.with_names(candidates, header).select(
         *FILE,
         "feed",
-        "is_wanted",
+        F.struct("layout.header_row", "layout.totals_row").alias("layout"),
+        is_wanted.alias("is_wanted"),
         reason.alias("reason"),
         F.coalesce("error", sheets.missing_columns()).alias("detail"),
         sheets.required_positions().alias("positions"),
-        F.when(F.col("is_wanted"), F.col("rows")).alias("rows"),
+        F.when(is_wanted, F.col("rows")).alias("rows"),
     )
 
 
-def _feed_rows(blocks: DataFrame, layout: Layout) -> DataFrame:
-    own = blocks.where((F.col("feed") == layout.feed) & F.col("reason").isNull())
-    rows = own.select("snapshot_date", "feed", "positions", F.inline("rows"))
+def _feed_rows(blocks: DataFrame, feed: str) -> DataFrame:
     return (
-        rows.where(sheets.is_below_header())
-        .select("snapshot_date", *sheets.required_cells(layout))
-        .withColumnsRenamed(RENAMED_COLUMNS.get(layout.feed, {}))
+        blocks.where((F.col("feed") == feed) & F.col("reason").isNull())
+        .select("snapshot_date", "layout", "positions", F.inline("rows"))
+        .where(sheets.is_below_header())
+        .select("snapshot_date", *sheets.required_cells(FEED_COLUMNS[feed]))
     )
 
 

@@ -6,7 +6,7 @@ session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from stockscope.operators import health, landing, live_lists, sheets
 from stockscope.operators.publishing import LIST_HISTORY
 from stockscope.operators.relational import run_dates
-from stockscope.operators.workbook_feeds import FILE, extract_feeds
+from stockscope.operators.workbook_feeds import FILE, Extract, extract_feeds
 from stockscope.sources import scratch, workbooks
 from stockscope.sources.feeds import RunDate, read_feeds
+from stockscope.sources.layouts import LAYOUTS, Layout
 from stockscope.sources.store import Store
 
 WEEKLY_FEEDS = (
@@ -34,7 +35,11 @@ UNREADABLE_FILES = "unreadable_files"
 
 
 def weekly_run_from_workbooks(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: RunDate = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_date: RunDate = None,
+    layouts: Mapping[str, Layout] = LAYOUTS,
 ) -> DataFrame:
     """The whole weekly run, from workbook files to the stored lists of live goods and materials.
 
@@ -43,15 +48,17 @@ def weekly_run_from_workbooks(
     """
     inputs = read_feeds(spark, data_dir, run_date)
     campus_map = inputs["campus_map"]
-
-    def rules(feeds: Mapping[str, DataFrame]) -> DataFrame:
-        return live_lists.both_lists({**feeds, "campus_map": campus_map})
-
-    return _run(Store(spark, output_dir), LIST_HISTORY, inputs["workbooks"], WEEKLY_FEEDS, rules)
+    extract = extract_feeds(inputs["workbooks"], [layouts[feed] for feed in WEEKLY_FEEDS])
+    lists = live_lists.both_lists({**extract.feeds, "campus_map": campus_map})
+    return _publish(Store(spark, output_dir), LIST_HISTORY, lists, extract)
 
 
 def health_run_from_workbooks(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: RunDate = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_date: RunDate = None,
+    layouts: Mapping[str, Layout] = LAYOUTS,
 ) -> DataFrame:
     """The whole first-generation run, from health and status workbooks to the stored lists.
 
@@ -59,19 +66,14 @@ def health_run_from_workbooks(
     ``health_lists_rejected``. A week that is run again is replaced in both; other weeks stay.
     """
     files = read_feeds(spark, data_dir, run_date)["workbooks"]
-    return _run(Store(spark, output_dir), HEALTH_LISTS, files, HEALTH_FEEDS, health.both_lists)
+    extract = extract_feeds(files, [layouts[feed] for feed in HEALTH_FEEDS])
+    lists = health.both_lists(extract.feeds)
+    return _publish(Store(spark, output_dir), HEALTH_LISTS, lists, extract)
 
 
-def _run(
-    store: Store,
-    table: str,
-    files: DataFrame,
-    feeds: Sequence[str],
-    rules: Callable[[Mapping[str, DataFrame]], DataFrame],
-) -> DataFrame:
-    extract = extract_feeds(files, feeds)
+def _publish(store: Store, table: str, lists: DataFrame, extract: Extract) -> DataFrame:
     with store.commit() as change:
-        change.replace_weeks(table, rules(extract.feeds), extract.weeks)
+        change.replace_weeks(table, lists, extract.weeks)
         change.replace_weeks(f"{table}_rejected", extract.rejected, extract.weeks)
     return store.read(table).where(F.col("snapshot_date").isin(extract.weeks))
 

@@ -102,4 +102,4 @@ def universe_resplit_keys(
     spark: SparkSession, data_dir: str, run_date: RunDate = None
 ) -> DataFrame:
     """Both lists with their keys cut again at any punctuation, to compare with legacy output."""
-    return live_lists.resplit_keys(live_lists.both_lists(read_feeds(spark, data_dir, run_date)))
+    return live_lists.resplit_keys(live_lists.live_refs(read_feeds(spark, data_dir, run_date)))

@@ -33,6 +33,7 @@ def local_session(
         "spark.sql.shuffle.partitions": str(cores),
         # The feeds compress to a few bytes a row, so even a small file is worth splitting.
         "spark.sql.files.openCostInBytes": "512k",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     return SparkSession.builder.config(map={**DEFAULTS, **local, **(settings or {})}).getOrCreate()

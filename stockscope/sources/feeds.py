@@ -21,19 +21,22 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from stockscope.sources import spreadsheet_files
+from stockscope.sources.files import Folder
+from stockscope.sources.quantities import (
+    BALANCE,
+    DEMAND_MONTHS,
+    FORECAST_CASES,
+    HEALTH_DEMAND,
+    HEALTH_FORECASTS,
+    HEALTH_ORDERS,
+    HEALTH_STOCK,
+    ORDER_CASES,
+)
+
 # One weekly run, as a date or as ISO text; None stands for all runs.
 RunDate = date | str | None
 
-# The quantity columns of the exports.
-BALANCE = "current_inventory_balance"
-ORDER_CASES = ("oo_cases", "b_t_open_order_cases")
-FORECAST_CASES = "adjusted_forecast_cases"
-DEMAND_MONTHS = tuple(f"mon_{letter}_dep_demand" for letter in "abcdef")
-HEALTH_STOCK = ("usable", "quality_hold", "soft_hold")
-HEALTH_ORDERS = ("cust_ord_in_next_28_days", "mfg_cust_ord_in_next_28_days")
-HEALTH_FORECASTS = ("total_forecast_next_12_months", "total_mfg_forecast_next_12_months")
-HEALTH_DEMAND = "total_dep_demand_next_6_months"
-
 
 def _schema(*columns: str | tuple[str, DataType]) -> StructType:
     """A schema in which a bare name stands for a text column."""
@@ -124,25 +127,19 @@ SHARED_TABLES = {
 }
 
 
-class MissingColumnError(ValueError):
-    """An input lacks a column that its feed declares."""
+class InputError(ValueError):
+    """An input is absent, or lacks a column that its feed declares."""
 
 
 def conform(rows: DataFrame, table: str) -> DataFrame:
     """The declared columns of ``table``, in their declared types, taken from ``rows``."""
     declared = TABLES[table]
-    found = {field.name: field.dataType for field in rows.schema}
-    missing = [name for name in declared.names if name not in found]
+    missing = [name for name in declared.names if name not in rows.columns]
     if missing:
-        raise MissingColumnError(f"feed {table} lacks the column(s) {', '.join(missing)}")
-    return rows.select(
-        *(
-            field.name
-            if found[field.name] == field.dataType
-            else F.col(field.name).cast(field.dataType)
-            for field in declared
-        )
-    )
+        raise InputError(f"feed {table} lacks the column(s) {', '.join(missing)}")
+    if rows.schema.simpleString() == declared.simpleString():
+        return rows
+    return rows.select(*(F.col(field.name).cast(field.dataType) for field in declared))
 
 
 class Feeds(Mapping[str, DataFrame]):
@@ -186,8 +183,23 @@ class Feeds(Mapping[str, DataFrame]):
 
 
 def read_feeds(spark: SparkSession, data_dir: str, run_date: RunDate = None) -> Feeds:
-    """The Parquet tables ``<data_dir>/<table>.parquet``, for one weekly run or for all."""
-    feeds = Feeds(lambda table: spark.read.parquet(f"{data_dir}/{table}.parquet"))
+    """The inputs in a folder, for one weekly run or for all.
+
+    Each table is the Parquet file or folder ``<table>.parquet``. Two may instead be spreadsheets:
+    a folder ``workbooks`` of ``.xlsx`` files, and ``campus_map.xlsx``.
+    """
+    folder = Folder(spark, data_dir)
+
+    def open_table(table: str) -> DataFrame:
+        if folder.has(f"{table}.parquet"):
+            return spark.read.parquet(folder / f"{table}.parquet")
+        if table == "workbooks" and folder.has("workbooks"):
+            return spreadsheet_files.read_exports(spark, folder / "workbooks")
+        if table == "campus_map" and folder.has("campus_map.xlsx"):
+            return spreadsheet_files.read_lookup(spark, folder / "campus_map.xlsx")
+        raise InputError(f"feed {table} is not in {data_dir}")
+
+    feeds = Feeds(open_table)
     return feeds if run_date is None else feeds.in_weeks([as_date(run_date)])
 
 

@@ -16,12 +16,14 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def has(self, name: str) -> bool:
+        """Whether there is such a file or subfolder."""
+        return self._system.exists(self._locate(name))
+
     def names(self, subfolder: str) -> list[str]:
         """What a subfolder holds, in order; nothing if it doesn't exist."""
-        path = self._locate(subfolder)
-        if not self._system.exists(path):
-            return []
-        return sorted(entry.getPath().getName() for entry in self._system.listStatus(path))
+        entries = self._system.listStatus(self._locate(subfolder)) if self.has(subfolder) else ()
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def make(self, subfolder: str) -> None:
         """Create a subfolder unless it exists."""
@@ -45,10 +47,9 @@ class Folder:
 
     def rename(self, name: str, new_name: str) -> None:
         """Give a file or folder a name that isn't taken."""
-        target = self._locate(new_name)
-        if self._system.exists(target):
+        if self.has(new_name):
             raise FileExistsError(self / new_name)
-        if not self._system.rename(self._locate(name), target):
+        if not self._system.rename(self._locate(name), self._locate(new_name)):
             raise OSError(f"could not rename {self / name} to {self / new_name}")
 
     def _locate(self, name: str):

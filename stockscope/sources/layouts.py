@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import json
+from collections.abc import Iterable
+from dataclasses import asdict, dataclass
 
-from stockscope.sources.feeds import (
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from stockscope.sources.quantities import (
     BALANCE,
     DEMAND_MONTHS,
     FORECAST_CASES,
@@ -88,3 +93,14 @@ LAYOUTS = {
         Layout("status_rm", "status_rm", 7, ("loc_sku", "product_status"), sheet_name="Sheet1"),
     )
 }
+
+_LAYOUT_FIELDS = """
+    report string, sheet_name string, header_row int, totals_row int, discarded_column int,
+    codes array<string>, quantities array<string>, required array<string>
+"""
+
+
+def layouts_by_feed(layouts: Iterable[Layout]) -> Column:
+    """The layouts as a constant map from feed to a struct of their attributes."""
+    entries = {layout.feed: {**asdict(layout), "required": layout.required} for layout in layouts}
+    return F.from_json(F.lit(json.dumps(entries)), f"map<string, struct<{_LAYOUT_FIELDS}>>")

@@ -19,7 +19,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from stockscope.concurrency import for_each
+from stockscope.concurrency import side_by_side
 from stockscope.sources import scratch
 from stockscope.sources.files import Folder
 
@@ -90,7 +90,7 @@ class Change:
 
     def append_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Add rows to several tables, writing them side by side."""
-        for_each(self._spark, lambda table: self.append(table, tables[table]), tables)
+        side_by_side(self._spark, lambda table: self.append(table, tables[table]), tables)
 
     def replace(self, table: str, rows: DataFrame) -> None:
         """Make these rows the whole table. They may be computed from the table itself."""

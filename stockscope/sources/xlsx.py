@@ -8,6 +8,7 @@ import re
 import zipfile
 import zlib
 from collections.abc import Iterator
+from itertools import repeat
 from xml.etree import ElementTree
 
 Row = tuple[int, list[str | None]]
@@ -24,6 +25,7 @@ DAMAGE = (
     ValueError,
 )
 
+_STREAM_ABOVE_BYTES = 2**20
 _LAST_COLUMN = 16_384
 _BOOLEANS = {"0": "FALSE", "1": "TRUE", "false": "FALSE", "true": "TRUE"}
 # The format writes characters that XML can't hold as ``_x000D_``.
@@ -56,12 +58,16 @@ def read_sheets(content: bytes) -> Iterator[tuple[str, Iterator[Row]]]:
 def _elements(
     archive: zipfile.ZipFile, part: str, tag: str
 ) -> Iterator[tuple[ElementTree.Element, str]]:
-    """Stream a part's elements of one kind, each with its namespace prefix."""
-    suffix = "}" + tag
+    """A part's elements of one kind, each with its namespace prefix. Large parts are streamed."""
+    if archive.getinfo(part).file_size <= _STREAM_ABOVE_BYTES:
+        root = ElementTree.fromstring(archive.read(part))
+        namespace = root.tag[: root.tag.index("}") + 1]
+        yield from zip(root.iter(namespace + tag), repeat(namespace))
+        return
     with archive.open(part) as stream:
         for _, element in ElementTree.iterparse(stream):
-            if element.tag.endswith(suffix):
-                yield element, element.tag[: -len(tag)]
+            if element.tag.endswith("}" + tag):
+                yield element, element.tag.removesuffix(tag)
                 element.clear()
 
 
@@ -128,4 +134,6 @@ def _rich_text(element: ElementTree.Element, namespace: str) -> str | None:
 
 
 def _plain_text(text: str) -> str | None:
-    return _ESCAPE.sub(lambda match: chr(int(match[1], 16)), text).strip(" \t") or None
+    if "_x" in text:
+        text = _ESCAPE.sub(lambda match: chr(int(match[1], 16)), text)
+    return text.strip(" \t") or None

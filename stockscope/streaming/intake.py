@@ -29,8 +29,10 @@ class WorkbookIntake(StreamJob):
         return {FILES: self.feeds["workbooks"].writeStream.foreachBatch(sink)}
 
     def _new_rows(self, batch: DataFrame) -> dict[str, DataFrame]:
-        measures = {"size_bytes": F.length("content").cast("long"), "digest": F.sha2("content", 256)}
-        files = scratch.checkpoint(batch.withColumns(measures).drop("content"))
+        measured = batch.withColumns(
+            {"size_bytes": F.length("content").cast("long"), "digest": F.sha2("content", 256)}
+        )
+        files = scratch.checkpoint(measured.drop("content"))
 
         # One file stands for each new content. It is found by its unique id, so that the bytes
         # of a much-resent file never gather in one task.

@@ -9,6 +9,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import cached_property
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,12 +70,14 @@ class StreamJob(ABC):
         """Look for new files ``every`` so often, say ``"1 minute"``, or take only those there."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         with _default_settings(self.spark, STATE_SETTINGS):
-            return [
-                writer.option("checkpointLocation", self.store.folder / f"_progress/{name}")
-                .trigger(**trigger)
-                .start()
-                for name, writer in self.writers().items()
-            ]
+            return [writer.trigger(**trigger).start() for writer in self._resumable_writers]
+
+    @cached_property
+    def _resumable_writers(self) -> list[DataStreamWriter]:
+        return [
+            writer.option("checkpointLocation", self.store.folder / f"_progress/{name}")
+            for name, writer in self.writers().items()
+        ]
 
     def catch_up(self) -> None:
         """Take in the files that have arrived since the last run, then stop."""

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockscope.functions.numbers import exact_sum, strict_sum
+from stockscope.functions.numbers import exact_sum, is_readable, strict_sum
 from stockscope.operators import finished_goods, raw_materials
 from stockscope.operators.relational import append, append_labelled, with_ref
-from stockscope.sources.feeds import BALANCE, FORECAST_CASES, ORDER_CASES
+from stockscope.sources.quantities import BALANCE, FORECAST_CASES, ORDER_CASES
 from stockscope.streaming.job import AggregateJob
 
 
@@ -27,14 +27,15 @@ class FinishedGoodsList(AggregateJob):
             "forecast": finished_goods.horizon_rows(feeds["forecast"]),
             "listed": finished_goods.listing_rows(feeds["item_listing"]),
         }
-        balance = F.when(F.col("rule") == "stock", F.col(BALANCE)).otherwise("0")
+        rule = F.col("rule")
+        stock_is_known = F.bool_and((rule != "stock") | is_readable(BALANCE))
         is_live = (
-            F.coalesce(strict_sum(BALANCE) > 0, F.lit(False))
+            (stock_is_known & (exact_sum(BALANCE) > 0))
             | (exact_sum(*ORDER_CASES) > 0)
             | (exact_sum(FORECAST_CASES) > 0)
-            | F.bool_or(F.col("rule") == "listed")
+            | F.bool_or(rule == "listed")
         )
-        rows = append_labelled("rule", rules).withColumn(BALANCE, balance)
+        rows = append_labelled("rule", rules)
         return rows.groupBy(*self.key).agg(is_live.alias("is_live"))
 
     def result(self) -> DataFrame:
@@ -56,14 +57,12 @@ class RawMaterialsList(AggregateJob):
         lots = raw_materials.stock_rows(self.feeds["stock_rm"]).select(
             *raw_materials.KEY, F.to_json(F.array("campus", "item")).alias("spelling"), BALANCE
         )
-        others = [rows.select(*raw_materials.KEY) for rows in self._row_rules()]
+        row_rules = raw_materials.row_rules(self.feeds)
+        others = [rows.select(*raw_materials.KEY) for rows in row_rules.values()]
         rows = raw_materials.list_keys(append(raw_materials.canonical_keys(lots), *others))
         is_live = F.col("spelling").isNull() | F.coalesce(strict_sum(BALANCE) > 0, F.lit(False))
         return rows.groupBy(*self.key).agg(is_live.alias("is_live"))
 
-    def _row_rules(self) -> list[DataFrame]:
-        return list(raw_materials.row_rules(self.feeds).values())
-
     def result(self) -> DataFrame:
         live = self.stored.read().where("is_live")
         return with_ref(live.select(*raw_materials.LIST_KEY).distinct())

@@ -12,7 +12,7 @@ from stockscope.functions.keys import sku_to_item
 from stockscope.functions.numbers import is_readable
 from stockscope.operators import finished_goods
 from stockscope.operators.relational import append
-from stockscope.sources.feeds import BALANCE
+from stockscope.sources.quantities import BALANCE
 from stockscope.streaming.job import AggregateJob
 
 LISTING_GRACE = timedelta(hours=24)

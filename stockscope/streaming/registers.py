@@ -8,7 +8,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from stockscope.functions.keys import item_class, sku_to_item
 from stockscope.functions.numbers import as_doubles, or_zero, to_number
-from stockscope.sources.feeds import ORDER_CASES, TABLES
+from stockscope.sources.feeds import TABLES
+from stockscope.sources.quantities import ORDER_CASES
 from stockscope.streaming.job import AggregateJob
 
 

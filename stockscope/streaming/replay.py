@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockscope.concurrency import for_each
+from stockscope.concurrency import side_by_side
 from stockscope.operators.relational import append
 from stockscope.sources import scratch
 from stockscope.sources.feeds import Feeds
@@ -16,6 +16,8 @@ from stockscope.streaming.job import StreamJob
 DELIVERIES = 3
 INBOX = "inbox"
 _PACKED = "replay.packed"
+# The feeds compress so well that a row group of the usual size would be too much for one task.
+_LAYOUT = {"parquet.block.row.count.limit": 200_000}
 
 
 def replay(
@@ -36,19 +38,20 @@ def replay(
     for table in job_type.tables:
         output.make(f"{INBOX}/{table}")
 
-    waiting = {table: output.names(f"{packed}/{table}") for table in job_type.tables}
-    parcels = {name for names in waiting.values() for name in names if name.startswith("delivery=")}
+    waiting = {table: _parcels(output, f"{packed}/{table}") for table in job_type.tables}
     job = job_type(spark, output / INBOX, output.path, fixed=archive)
-    for parcel in sorted(parcels):
+    for parcel in sorted(set().union(*waiting.values())):
         for table in job_type.tables:
             if parcel in waiting[table]:
                 output.rename(f"{packed}/{table}/{parcel}", f"{INBOX}/{table}/{parcel}")
         job.catch_up()
-    if not parcels:
-        job.catch_up()
     return job.result()
 
 
+def _parcels(folder: Folder, subfolder: str) -> list[str]:
+    return [name for name in folder.names(subfolder) if name.startswith("delivery=")]
+
+
 def _pack(store: Store, archive: Feeds, tables: tuple[str, ...], deliveries: int) -> str:
     """Copy the tables into a folder per delivery, unless an earlier attempt has; return where."""
     if store.note(_PACKED) is None:
@@ -57,10 +60,13 @@ def _pack(store: Store, archive: Feeds, tables: tuple[str, ...], deliveries: int
             folder = f"replay/{change.load_id}"
 
             def write(table: str) -> None:
-                writer = archive[table].withColumn("delivery", delivery).write
+                writer = archive[table].withColumn("delivery", delivery).write.options(**_LAYOUT)
                 writer.partitionBy("delivery").parquet(store.folder / f"{folder}/{table}")
+                if not _parcels(store.folder, f"{folder}/{table}"):
+                    # An empty file still makes a batch, and so an empty result.
+                    archive[table].write.parquet(store.folder / f"{folder}/{table}/delivery=0")
 
-            for_each(store.spark, write, tables)
+            side_by_side(store.spark, write, tables)
             change.note(_PACKED, folder)
     return store.note(_PACKED)
 
