@@ -24,6 +24,8 @@ FEATURES = (
 )
 RIDGE = 1e-3
 DAYS_BETWEEN_RUNS = 7
+# Beyond any readable quantity; keeps a wild extrapolation from becoming infinite.
+MAX_LOG_CASES = 50.0
 
 
 def next_week_cases(open_orders: DataFrame) -> DataFrame:
@@ -35,10 +37,11 @@ def next_week_cases(open_orders: DataFrame) -> DataFrame:
     weeks = split_by_run(_weekly_cases(open_orders), _describe)
     is_ordered = F.col("current_cases") > 0
     log_cases = _learn_log_cases(weeks.training.where(is_ordered))
+    bounded = F.least(F.greatest(log_cases, F.lit(0.0)), F.lit(MAX_LOG_CASES))
     return weeks.held_out.where(is_ordered).select(
         *finished_goods.KEY,
         *as_doubles("current_cases"),
-        F.round(F.expm1(F.greatest(log_cases, F.lit(0.0))), 4).alias("predicted_cases"),
+        F.round(F.expm1(bounded), 4).alias("predicted_cases"),
         *as_doubles("actual_cases"),
     )
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stockscope.functions.dates import within_months
 from stockscope.functions.keys import is_finished_good, or_missing, sku_to_item
-from stockscope.functions.numbers import canonical_id, exact_sum, strict_sum, to_number
+from stockscope.functions.numbers import canonical_id, exact_sum, strict_sum, to_double
 from stockscope.operators.relational import append, membership, with_ref
 from stockscope.sources.quantities import BALANCE, FORECAST_CASES, ORDER_CASES
 
@@ -51,10 +51,10 @@ def listing_rows(item_listing: DataFrame) -> DataFrame:
     return _keyed(item_listing.where(is_finished_good("item_number")), "b_p", "item_number")
 
 
-def monthly_cases(keyed_forecast: DataFrame) -> DataFrame:
-    """Forecast ``cases`` per key and ``month``, the month id being a number or null."""
-    month = to_number("forecast_month_year_id").alias("month")
-    return keyed_forecast.groupBy(*KEY, month).agg(exact_sum(FORECAST_CASES).alias("cases"))
+def monthly_cases(forecast: DataFrame) -> DataFrame:
+    """Forecast ``cases`` per key and ``month`` of the horizon, the month being its id's number."""
+    month = to_double("forecast_month_year_id").alias("month")
+    return horizon_rows(forecast).groupBy(*KEY, month).agg(exact_sum(FORECAST_CASES).alias("cases"))
 
 
 def _net_positive(rows: DataFrame, total: Column, name: str) -> DataFrame:

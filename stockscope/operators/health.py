@@ -110,26 +110,38 @@ def active(health: DataFrame, key: str, status: DataFrame) -> DataFrame:
     return repeat_rows(counts, "copies")
 
 
+def _fg_refs(health_fg: DataFrame, status_fg: DataFrame) -> DataFrame:
+    return append(_refs(health_fg.where(_fg_is_live()), "ref"), _active_refs(status_fg))
+
+
+def _rm_refs(health_rm: DataFrame, status_rm: DataFrame) -> DataFrame:
+    return append(_refs(health_rm.where(_rm_is_live()), "loc_sku"), _active_refs(status_rm))
+
+
 def fg_universe(health_fg: DataFrame, status_fg: DataFrame) -> DataFrame:
     """Finished goods that meet a health rule or are marked active."""
-    return append(_refs(health_fg.where(_fg_is_live()), "ref"), _active_refs(status_fg)).distinct()
+    return _fg_refs(health_fg, status_fg).distinct()
 
 
 def rm_universe(health_rm: DataFrame, status_rm: DataFrame) -> DataFrame:
     """Raw materials that meet a health rule or are marked active."""
-    live = _refs(health_rm.where(_rm_is_live()), "loc_sku")
-    return append(live, _active_refs(status_rm)).distinct()
+    return _rm_refs(health_rm, status_rm).distinct()
 
 
-def both_lists(feeds: Mapping[str, DataFrame]) -> DataFrame:
-    """Both first-generation lists in one table, told apart by ``kind``."""
+def live_refs(feeds: Mapping[str, DataFrame]) -> DataFrame:
+    """Week, ``kind`` and ``ref`` of both lists with repeats, for callers that group by them."""
     lists = {
-        "FG": fg_universe(feeds["health_fg"], feeds["status_fg"]),
-        "RM": rm_universe(feeds["health_rm"], feeds["status_rm"]),
+        "FG": _fg_refs(feeds["health_fg"], feeds["status_fg"]),
+        "RM": _rm_refs(feeds["health_rm"], feeds["status_rm"]),
     }
     return append_labelled("kind", lists).select("snapshot_date", "kind", "ref")
 
 
+def both_lists(feeds: Mapping[str, DataFrame]) -> DataFrame:
+    """Both first-generation lists in one table, told apart by ``kind``."""
+    return live_refs(feeds).distinct()
+
+
 def legacy_lists(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """Both lists as they look in legacy output, which lost the keys of the health rules.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockscope.functions.keys import or_missing
@@ -14,6 +14,7 @@ KEY = ("snapshot_date", "sheet", "site", "item")
 # The lot statuses, in lower case, and the bucket each is reported in.
 BUCKETS = {"usable": "usable", "soft hold": "soft_hold", "hard hold": "hard_hold"}
 OTHER_BUCKET = "unclassified"
+LONG_HOLD_DAYS = 28
 
 
 def with_site(stock_lots: DataFrame) -> DataFrame:
@@ -51,3 +52,32 @@ def hold_shares(stock_lots: DataFrame) -> DataFrame:
     return balances.where(total > 0).select(
         *KEY, *as_doubles(*names), ratio(held, total).alias("held_share")
     )
+
+
+def long_holds(stock_lots: DataFrame, min_days: int = LONG_HOLD_DAYS) -> DataFrame:
+    """Lots in the latest run that have been on hold, soft or hard, for at least ``min_days``.
+
+    A hold dates from the first run that shows it after the lot was last seen with any other
+    status. Runs that lack the lot, as when its site sent nothing, don't interrupt a hold.
+    """
+    lot = ("lot_id", "item", "site", "sheet")
+    weekly = (
+        with_bucket(with_site(stock_lots.where(F.col("lot_id").isNotNull())))
+        .groupBy(*lot, "snapshot_date")
+        .agg(
+            F.bool_and(F.col("bucket").isin("soft_hold", "hard_hold")).alias("is_held"),
+            F.bool_or(F.col("bucket") == "hard_hold").alias("is_hard_hold"),
+            exact_sum(BALANCE).cast("double").alias("balance"),
+        )
+    )
+    day = F.col("snapshot_date")
+    onwards = Window.partitionBy(*lot).orderBy(F.desc(day))
+    held_ever_since = F.when(F.bool_and("is_held").over(onwards), day)
+    latest_run = stock_lots.select(F.max(day)).scalar()
+    return (
+        weekly.withColumn("held_since", held_ever_since)
+        .withColumn("held_since", F.min("held_since").over(Window.partitionBy(*lot)))
+        .withColumn("days_held", F.datediff(day, "held_since"))
+        .where((day == latest_run) & (F.col("days_held") >= min_days) & (F.col("balance") > 0))
+        .select(*KEY, "lot_id", "is_hard_hold", "balance", "held_since", "days_held")
+    )

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockscope.functions.dates import run_number
@@ -22,12 +22,15 @@ from stockscope.functions.numbers import (
 )
 from stockscope.operators import campuses, finished_goods, raw_materials
 from stockscope.operators.relational import append, run_dates
-from stockscope.operators.skew import null_safe_join, with_running_total
+from stockscope.operators.skew import with_running_total
 from stockscope.sources import scratch
-from stockscope.sources.quantities import BALANCE, DEMAND_MONTHS, ORDER_CASES
+from stockscope.sources.quantities import BALANCE, DEMAND_MONTHS, FORECAST_CASES, ORDER_CASES
 
 KEY = list(finished_goods.KEY)
+# For sorting by key: the item settles nearly every comparison at once.
+ITEM_FIRST = KEY[::-1]
 DUE_WITHIN_DAYS = 30
+STALE_AFTER_DAYS = 30
 TOP_IDLE_KEYS = 10
 
 
@@ -58,14 +61,49 @@ def orders_due_without_stock(
     )
 
 
+def live_by_stale_orders(
+    fg_tiers: DataFrame, open_orders: DataFrame, days: int = STALE_AFTER_DAYS
+) -> DataFrame:
+    """Keys without stock or forecast whose orders count only thanks to long-overdue lines.
+
+    The order rule has no date limit, so a line that nobody closed keeps its key live for ever.
+    Closing the lines overdue by more than ``days`` would remove the key, unless it ``is_listed``.
+    """
+    is_stale = F.coalesce(F.datediff("snapshot_date", "due_date") > days, F.lit(False))
+
+    def stale(value: str) -> Column:
+        return F.max(F.when(F.col("is_stale"), F.col(value)))
+
+    orders = (
+        finished_goods.order_rows(open_orders)
+        .groupBy(*KEY, is_stale.alias("is_stale"))
+        .agg(
+            exact_sum(*ORDER_CASES).alias("cases"),
+            F.count("*").alias("rows"),
+            F.min("due_date").alias("first_due"),
+        )
+        .groupBy(*KEY)
+        .agg(
+            F.bool_or(~F.col("is_stale") & (F.col("cases") > 0)).alias("has_current_orders"),
+            stale("cases").cast("double").alias("stale_cases"),
+            stale("rows").alias("stale_rows"),
+            stale("first_due").alias("oldest_due"),
+        )
+    )
+    return (
+        fg_tiers.where((F.col("tier") == "orders") & ~F.col("has_forecast"))
+        .join(orders.where(~F.col("has_current_orders")), KEY)
+        .select(*KEY, "stale_cases", "stale_rows", "oldest_due", "is_listed")
+    )
+
+
 def runout_month(stock_fg: DataFrame, forecast: DataFrame) -> DataFrame:
     """For each forecast key, its months of cover and the month its stock is used up, if any."""
-    months = finished_goods.monthly_cases(finished_goods.horizon_rows(forecast))
-    item_first = KEY[::-1]
-    by_month = Window.partitionBy(item_first).orderBy("month")
+    months = finished_goods.monthly_cases(forecast)
+    by_month = Window.partitionBy(ITEM_FIRST).orderBy("month")
     needed_so_far = F.sum("cases").over(by_month.rowsBetween(Window.unboundedPreceding, 0))
     projected = (
-        months.join(_net_stock(stock_fg), item_first, "left")
+        months.join(_net_stock(stock_fg), ITEM_FIRST, "left")
         .withColumn("is_short", needed_so_far > or_zero("on_hand"))
         .groupBy(*KEY)
         .agg(
@@ -145,7 +183,9 @@ def forecast_revisions(forecast: DataFrame) -> DataFrame:
     follows_on = F.lag("run").over(by_run) == F.col("run") - 1
     change = F.col("cases") - F.col("earlier_cases")
     return (
-        finished_goods.monthly_cases(finished_goods.forecast_rows(forecast))
+        finished_goods.forecast_rows(forecast)
+        .groupBy(*KEY, canonical_id("forecast_month_year_id").alias("month"))
+        .agg(exact_sum(FORECAST_CASES).alias("cases"))
         .withColumn("run", run_number(run_dates(forecast)))
         .withColumn(
             "earlier_cases",
@@ -182,7 +222,7 @@ def allocate_stock(stock_fg: DataFrame, open_orders: DataFrame) -> DataFrame:
     serving_order = [is_line, F.asc_nulls_last("due_date"), "order_line_id"]
     unfilled = F.least("ordered", F.greatest("running_total", F.lit(0)))
     return (
-        with_running_total(ledger, KEY, serving_order, F.col("ordered"))
+        with_running_total(ledger, ITEM_FIRST, serving_order, F.col("ordered"))
         .where(is_line)
         .withColumns({"unfilled": unfilled, "allocated": F.col("ordered") - unfilled})
         .select(*KEY, "order_line_id", "due_date", *as_doubles("ordered", "allocated", "unfilled"))
@@ -206,11 +246,12 @@ def transfer_candidates(
         .join(campuses.lookup(campus_map).dropna(), "location")
     )
 
-    market = ["snapshot_date", "campus", "item"]
-    offer = F.struct((-position).alias("rank"), "location", "position")
-    donors = positions.where(position > 0).groupBy(*market).agg(F.min(offer).alias("donor"))
+    # By now an item has at most one row per location that the map puts on the campus.
+    on_campus = Window.partitionBy("item", "campus", "snapshot_date")
+    offer = F.when(position > 0, F.struct((-position).alias("rank"), "location", "position"))
     return (
-        null_safe_join(positions.where(position < 0), donors, market)
+        positions.withColumn("donor", F.min(offer).over(on_campus))
+        .where((position < 0) & F.col("donor").isNotNull())
         .groupBy(*KEY, "position")
         .agg(F.min("donor").alias("donor"))
         .select(

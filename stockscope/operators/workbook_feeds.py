@@ -42,7 +42,7 @@ def extract_feeds(workbooks: DataFrame, layouts: Sequence[Layout]) -> Extract:
 
     Everything from the file to the feed's rows happens within one task, without a shuffle.
     """
-    files = workbooks.where(F.col("report").isin([layout.report for layout in layouts]))
+    files = _files_of(workbooks, layouts)
     blocks = scratch.stage(_judged_blocks(files, layouts), "feed")
     return Extract(
         weeks=run_dates(files),
@@ -51,6 +51,15 @@ def extract_feeds(workbooks: DataFrame, layouts: Sequence[Layout]) -> Extract:
     )
 
 
+def check_workbooks(workbooks: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
+    """What ``extract_feeds`` would reject, without keeping any rows."""
+    return _rejections(_judged_blocks(_files_of(workbooks, layouts), layouts))
+
+
+def _files_of(workbooks: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
+    return workbooks.where(F.col("report").isin([layout.report for layout in layouts]))
+
+
 def _judged_blocks(files: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     """The blocks of each feed's sheet, with their data rows or the reason for having none.
 

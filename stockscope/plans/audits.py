@@ -16,7 +16,7 @@ def method_reconciliation(
 ) -> DataFrame:
     """Keys that are live by the raw feeds but not by the health sheets, or the other way."""
     feeds = read_feeds(spark, data_dir, run_date)
-    return reconciliation.list_differences(live_lists.live_refs(feeds), health.both_lists(feeds))
+    return reconciliation.list_differences(live_lists.live_refs(feeds), health.live_refs(feeds))
 
 
 def stock_reconciliation(spark: SparkSession, data_dir: str, run_date: RunDate = None) -> DataFrame:

@@ -6,6 +6,8 @@ session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stockscope.operators import history, live_lists, publishing
@@ -14,7 +16,7 @@ from stockscope.sources import scratch, site_files
 from stockscope.sources.feeds import RunDate, as_date, read_feeds
 from stockscope.sources.store import Store
 
-WEEKS_PER_COMMIT = 8
+MAX_WEEKS_PER_COMMIT = 26
 
 
 def universe_weekly_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,20 +39,21 @@ def universe_backfill(
     data_dir: str,
     output_dir: str | None = None,
     run_date: RunDate = None,
-    weeks_per_commit: int = WEEKS_PER_COMMIT,
+    max_weeks_per_commit: int = MAX_WEEKS_PER_COMMIT,
 ) -> DataFrame:
     """Publish both lists of every week to the table ``live_lists``, and report what it holds.
 
-    Weeks are committed a few at a time, and each step starts from the stored record of complete
-    weeks, so a job that was stopped publishes only the rest. A ``run_date`` is published even if
-    it is complete, in place of what the table held for that week.
+    No commit takes more than half of the weeks, and each starts from the stored record of
+    complete weeks, so a job that was stopped publishes only the rest. A ``run_date`` is published
+    even if it is complete, in place of what the table held for that week.
     """
     store, feeds = Store(spark, output_dir), read_feeds(spark, data_dir)
     if run_date is not None:
         publishing.publish_lists(store, feeds, [as_date(run_date)])
     else:
         weeks = run_dates(*(feeds[table] for table in live_lists.INPUT_TABLES))
-        while publishing.publish_next_weeks(store, feeds, weeks, weeks_per_commit):
+        step = min(max_weeks_per_commit, math.ceil(len(weeks) / 2))
+        while publishing.publish_next_weeks(store, feeds, weeks, step) > 0:
             pass
     return publishing.list_sizes(store.read(publishing.LIST_HISTORY))
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from stockscope.operators import health, landing, live_lists, sheets
 from stockscope.operators.publishing import LIST_HISTORY
 from stockscope.operators.relational import run_dates
-from stockscope.operators.workbook_feeds import FILE, Extract, extract_feeds
+from stockscope.operators.workbook_feeds import FILE, Extract, check_workbooks, extract_feeds
 from stockscope.sources import scratch, workbooks
 from stockscope.sources.feeds import RunDate, read_feeds
 from stockscope.sources.layouts import LAYOUTS, Layout
@@ -93,6 +93,12 @@ def read_workbooks(
     return workbooks.cells(blocks, "file_id")
 
 
+def rejected_workbooks(spark: SparkSession, data_dir: str, run_date: RunDate = None) -> DataFrame:
+    """The files and sheets that a run couldn't use and why, to have them resent before the run."""
+    files = read_feeds(spark, data_dir, run_date)["workbooks"]
+    return check_workbooks(files, list(LAYOUTS.values()))
+
+
 def clean_header_names(spark: SparkSession, data_dir: str, run_date: RunDate = None) -> DataFrame:
     """The unique snake_case column name of each header cell of each raw sheet."""
     return sheets.header_cells(read_feeds(spark, data_dir, run_date)["sheet_rows"])

@@ -19,6 +19,14 @@ def fg_zero_stock_orders_30_days(
     return planning.orders_due_without_stock(feeds["stock_fg"], feeds["open_orders"])
 
 
+def fg_live_by_stale_orders(
+    spark: SparkSession, data_dir: str, run_date: RunDate = None
+) -> DataFrame:
+    """Finished goods whose only sign of life is order lines more than 30 days overdue."""
+    feeds = read_feeds(spark, data_dir, run_date)
+    return planning.live_by_stale_orders(finished_goods.tiers(feeds), feeds["open_orders"])
+
+
 def fg_runout_month(spark: SparkSession, data_dir: str, run_date: RunDate = None) -> DataFrame:
     """The month in which each finished good's forecast uses up its stock."""
     feeds = read_feeds(spark, data_dir, run_date)
@@ -48,6 +56,11 @@ def stock_hold_shares(spark: SparkSession, data_dir: str, run_date: RunDate = No
     return lots.hold_shares(read_feeds(spark, data_dir, run_date)["stock_lots"])
 
 
+def lots_on_long_hold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lots held for four weeks or more, which keep their key live until released or scrapped."""
+    return lots.long_holds(read_feeds(spark, data_dir)["stock_lots"])
+
+
 def forecast_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each key's forecast changed from one weekly export to the next."""
     return planning.forecast_revisions(read_feeds(spark, data_dir)["forecast"])

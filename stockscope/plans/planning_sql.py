@@ -4,6 +4,7 @@ from stockscope.plans.lists_sql import (
     FG_FORECAST,
     FG_OPEN_ORDERS,
     FG_STOCKED,
+    FG_TIERS,
     FORECAST_MONTHS,
     HORIZON_MONTHS,
 )
@@ -33,6 +34,18 @@ LEFT JOIN ({FG_NET_STOCK}) USING (snapshot_date, location, item)
 WHERE cases > 0 AND coalesce(stock, 0) <= 0
 """
 
+FG_LIVE_BY_STALE_ORDERS = f"""
+SELECT snapshot_date, location, item, CAST(sum(cases) FILTER (stale) AS DOUBLE) AS stale_cases,
+  count(*) FILTER (stale) AS stale_rows, min(due_date) AS oldest_due, is_listed
+FROM (
+  SELECT snapshot_date, {na("location")} AS location, {na(ORDER_ITEM)} AS item, due_date,
+    {ORDER_CASES} AS cases, (due_date < snapshot_date - 30) IS TRUE AS stale
+  FROM open_orders)
+JOIN ({FG_TIERS}) USING (snapshot_date, location, item)
+WHERE has_orders AND NOT has_stock AND NOT has_forecast
+GROUP BY ALL HAVING sum(if(stale, 0, cases)) <= 0
+"""
+
 FG_RUNOUT_MONTH = f"""
 SELECT snapshot_date, location, item, CAST(held AS DOUBLE) AS on_hand,
   CAST(sum(cases) AS DOUBLE) AS forecast_cases, 12 * held / sum(cases) AS cover_months,
@@ -99,6 +112,25 @@ FROM (
 GROUP BY 1, 2, 3, 4 HAVING sum(balance) > 0
 """
 
+LOTS_ON_LONG_HOLD = f"""
+WITH sightings AS (
+  SELECT snapshot_date, sheet, {LOT_SITE} AS site, {na("item")} AS item, lot_id,
+    coalesce(lower(trim(lot_status, ' ')), '') AS status, {BALANCE} AS cases,
+    snapshot_date = (SELECT max(snapshot_date) FROM stock_lots) AS is_latest
+  FROM stock_lots WHERE sheet IN ('FG', 'RM') AND lot_id IS NOT NULL
+)
+SELECT max(s.snapshot_date) AS snapshot_date, sheet, site, item, lot_id,
+  bool_or(is_latest AND status = 'hard hold') AS is_hard_hold,
+  CAST(sum(cases) FILTER (is_latest) AS DOUBLE) AS balance, min(s.snapshot_date) AS held_since,
+  CAST(max(s.snapshot_date) - min(s.snapshot_date) AS INT) AS days_held
+FROM sightings s
+WHERE NOT EXISTS (
+  FROM sightings free
+  WHERE (free.sheet, free.site, free.item, free.lot_id) = (s.sheet, s.site, s.item, s.lot_id)
+    AND free.status NOT IN ('soft hold', 'hard hold') AND free.snapshot_date >= s.snapshot_date)
+GROUP BY sheet, site, item, lot_id HAVING balance > 0 AND days_held >= 28
+"""
+
 FORECAST_REVISIONS = f"""
 WITH months AS ({FORECAST_MONTHS}), runs AS (
   SELECT snapshot_date, lag(snapshot_date) OVER (ORDER BY snapshot_date) AS previous_date

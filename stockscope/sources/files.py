@@ -21,9 +21,10 @@ class Folder:
         return self._system.exists(self._locate(name))
 
     def names(self, subfolder: str) -> list[str]:
-        """What a subfolder holds, in order; nothing if it doesn't exist."""
+        """What a subfolder holds, in order, without markers such as ``_SUCCESS``."""
         entries = self._system.listStatus(self._locate(subfolder)) if self.has(subfolder) else ()
-        return sorted(entry.getPath().getName() for entry in entries)
+        names = (entry.getPath().getName() for entry in entries)
+        return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def make(self, subfolder: str) -> None:
         """Create a subfolder unless it exists."""

@@ -34,6 +34,7 @@ class Store:
         """Without a path, the store is a new one in the session's shared scratch folder."""
         self.spark = spark
         self.folder = Folder(spark, path or scratch.new_folder(spark, "output"))
+        self._last_seen: int | None = None
 
     def has(self, table: str) -> bool:
         """Whether the table was ever written."""
@@ -66,13 +67,24 @@ class Store:
         yield change
         draft = f"{_COMMITS}/{change.load_id}.draft"
         self.folder.write_text(draft, json.dumps(change.state, indent=1))
-        self.folder.rename(draft, f"{_COMMITS}/{change.state['number']:010d}.json")
+        self.folder.rename(draft, _commit_file(change.state["number"]))
 
     def _latest(self) -> dict[str, Any]:
-        commits = [name for name in self.folder.names(_COMMITS) if name.endswith(".json")]
-        if not commits:
+        """The newest commit. A stream makes thousands, so their folder is listed only once."""
+        number = self._last_seen
+        if number is None:
+            names = [name for name in self.folder.names(_COMMITS) if name.endswith(".json")]
+            number = int(names[-1].removesuffix(".json")) if names else 0
+        while self.folder.has(_commit_file(number + 1)):
+            number += 1
+        self._last_seen = number
+        if number == 0:
             return {"number": 0, "tables": {}, "weeks": {}, "notes": {}}
-        return json.loads(self.folder.read_text(f"{_COMMITS}/{commits[-1]}"))
+        return json.loads(self.folder.read_text(_commit_file(number)))
+
+
+def _commit_file(number: int) -> str:
+    return f"{_COMMITS}/{number:010d}.json"
 
 
 class Change:

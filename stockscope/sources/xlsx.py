@@ -88,7 +88,9 @@ def _rows(archive: zipfile.ZipFile, part: str, strings: list[str | None]) -> Ite
     position, first = 0, None
     columns: dict[str, int] = {}
     for row, namespace in _elements(archive, part, "row"):
-        position = int(row.get("r", position + 1))
+        previous, position = position, int(row.get("r", position + 1))
+        if position <= previous:
+            raise ValueError(f"row {position} follows row {previous}")
         values, column = {}, 0
         for cell in row.findall(namespace + "c"):
             letters = cell.get("r", "").rstrip("0123456789")

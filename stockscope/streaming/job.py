@@ -15,11 +15,16 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from stockscope.sources.feeds import TABLES, Feeds
+from stockscope.sources.feeds import TABLES, Feeds, conform, read_feeds
+from stockscope.sources.files import Folder
 from stockscope.sources.store import Store
 from stockscope.streaming.upserts import UpsertTable
 
-MAX_BATCH_BYTES = 64 * 2**30
+SOURCE_OPTIONS = {
+    "maxBytesPerTrigger": 64 * 2**30,
+    # By default Spark skips a file that is stamped a week earlier than the newest it has seen.
+    "maxFileAge": "36500d",
+}
 
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -31,10 +36,11 @@ STATE_SETTINGS = {
 
 
 class StreamJob(ABC):
-    """Follows the Parquet files that appear under ``<inbox_dir>/<table>/``.
+    """Follows the files that appear in the folders ``<inbox_dir>/<table>.parquet``.
 
-    Results and progress are kept in ``output_dir``. A job made anew with the same two folders
-    goes on where the last one stopped.
+    That is the layout the batch jobs read, so both can share one folder. Results and progress
+    are kept in ``output_dir``. A job made anew with the same two folders goes on where the last
+    one stopped.
     """
 
     tables: ClassVar[tuple[str, ...]]
@@ -43,18 +49,20 @@ class StreamJob(ABC):
     def __init__(
         self, spark: SparkSession, inbox_dir: str, output_dir: str, fixed: Feeds | None = None
     ):
-        """``fixed`` supplies the tables that don't stream, such as the campus map."""
+        """Tables that don't stream, such as the campus map, come from ``fixed`` or the inbox."""
         self.spark = spark
         self.store = Store(spark, output_dir)
+        inbox = Folder(spark, inbox_dir)
 
         def open_table(table: str) -> DataFrame:
-            if table in self.tables:
-                reader = spark.readStream.schema(TABLES[table])
-                options = {"recursiveFileLookup": True, "maxBytesPerTrigger": MAX_BATCH_BYTES}
-                return reader.options(**options).parquet(f"{inbox_dir}/{table}")
-            if fixed is None:
-                raise ValueError(f"{type(self).__name__} needs {table} among its fixed tables")
-            return fixed[table]
+            if table not in self.tables:
+                return (fixed or read_feeds(spark, inbox_dir))[table]
+            folder = f"{table}.parquet"
+            if inbox.names(folder):
+                # A stream would read an absent column as null, so check the files that are there.
+                conform(spark.read.parquet(inbox / folder), table)
+            reader = spark.readStream.schema(TABLES[table]).options(**SOURCE_OPTIONS)
+            return reader.parquet(inbox / folder)
 
         self.feeds = Feeds(open_table)
 

@@ -1,13 +1,17 @@
-"""Feeding archived tables to a streaming job, to give a new deployment its history."""
+"""Feeding archived tables to a streaming job, to give a new deployment its history.
+
+A stream takes whole files, so an archive of a few large ones is first cut up by arrival time.
+Tables that are already folders of many files need no replay: a job can follow them in place.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from stockscope.concurrency import side_by_side
 from stockscope.operators.relational import append
-from stockscope.sources import scratch
+from stockscope.operators.skew import task_count
 from stockscope.sources.feeds import Feeds
 from stockscope.sources.files import Folder
 from stockscope.sources.store import Store
@@ -15,9 +19,8 @@ from stockscope.streaming.job import StreamJob
 
 DELIVERIES = 3
 INBOX = "inbox"
+MIN_ROWS_PER_FILE = 50_000
 _PACKED = "replay.packed"
-# The feeds compress so well that a row group of the usual size would be too much for one task.
-_LAYOUT = {"parquet.block.row.count.limit": 200_000}
 
 
 def replay(
@@ -33,48 +36,61 @@ def replay(
     its saved progress and stopped again, so a replay that fails goes on from there when it is
     called again. Afterwards the job can be left running on the same inbox.
     """
-    output = Folder(spark, output_dir or scratch.new_folder(spark, "output"))
-    packed = _pack(Store(spark, output.path), archive, job_type.tables, deliveries)
-    for table in job_type.tables:
-        output.make(f"{INBOX}/{table}")
+    store = Store(spark, output_dir)
+    output, tables = store.folder, job_type.tables
+    packed = store.note(_PACKED) or _pack(store, archive, tables, deliveries)
+    parcels = {name for table in tables for name in output.names(f"{packed}/{table}")}
 
-    waiting = {table: _parcels(output, f"{packed}/{table}") for table in job_type.tables}
     job = job_type(spark, output / INBOX, output.path, fixed=archive)
-    for parcel in sorted(set().union(*waiting.values())):
-        for table in job_type.tables:
-            if parcel in waiting[table]:
-                output.rename(f"{packed}/{table}/{parcel}", f"{INBOX}/{table}/{parcel}")
+    for parcel in sorted(parcels):
+        for table in tables:
+            _deliver(output, f"{packed}/{table}/{parcel}", f"{INBOX}/{table}.parquet")
         job.catch_up()
     return job.result()
 
 
-def _parcels(folder: Folder, subfolder: str) -> list[str]:
-    return [name for name in folder.names(subfolder) if name.startswith("delivery=")]
-
-
 def _pack(store: Store, archive: Feeds, tables: tuple[str, ...], deliveries: int) -> str:
-    """Copy the tables into a folder per delivery, unless an earlier attempt has; return where."""
-    if store.note(_PACKED) is None:
-        delivery = _delivery([archive[table] for table in tables], deliveries)
-        with store.commit() as change:
-            folder = f"replay/{change.load_id}"
-
-            def write(table: str) -> None:
-                writer = archive[table].withColumn("delivery", delivery).write.options(**_LAYOUT)
-                writer.partitionBy("delivery").parquet(store.folder / f"{folder}/{table}")
-                if not _parcels(store.folder, f"{folder}/{table}"):
-                    # An empty file still makes a batch, and so an empty result.
-                    archive[table].write.parquet(store.folder / f"{folder}/{table}/delivery=0")
-
-            side_by_side(store.spark, write, tables)
-            change.note(_PACKED, folder)
-    return store.note(_PACKED)
-
-
-def _delivery(tables: list[DataFrame], deliveries: int) -> Column:
-    """Which of so many equal stretches of arrival time a row falls in, as text that sorts."""
-    second = F.timestamp_diff("second", F.lit("1970-01-01").cast("timestamp_ntz"), "loaded_at")
-    arrivals = append(*(rows.select(second.alias("second")) for rows in tables))
-    first, last = arrivals.select(F.min("second"), F.max("second")).fillna(0).first()
-    stretch = F.width_bucket(second, F.lit(first), F.lit(last + 1), deliveries)
-    return F.lpad(stretch.cast("string"), len(str(deliveries)), "0")
+    """Copy each table into a folder per delivery, in files for all tasks; return where."""
+    arrivals = append(*(archive[table].select("loaded_at") for table in tables))
+    span = arrivals.select(
+        F.min("loaded_at").alias("first"), F.max("loaded_at").alias("last"), F.count("*").alias("n")
+    ).first()
+    delivery = _delivery(span, deliveries)
+    rows_per_file = max(MIN_ROWS_PER_FILE, span.n // (2 * deliveries * task_count(arrivals)))
+
+    with store.commit() as change:
+        packed = f"replay/{change.load_id}"
+
+        def write(table: str) -> None:
+            rows, folder = archive[table], f"{packed}/{table}"
+            writer = rows.withColumn("delivery", delivery).write.partitionBy("delivery")
+            writer.option("maxRecordsPerFile", rows_per_file).parquet(store.folder / folder)
+            if not store.folder.names(folder):
+                # An empty file still makes a batch, and so an empty result.
+                rows.write.parquet(store.folder / f"{folder}/delivery={_label(0)}")
+
+        side_by_side(store.spark, write, tables)
+        change.note(_PACKED, packed)
+    return packed
+
+
+def _delivery(span: Row, deliveries: int) -> Column:
+    """Which of so many equal stretches of the span a row arrived in."""
+    delivery = F.lit(_label(0))
+    for number in range(1, deliveries if span.n else 0):
+        start = span.first + (span.last - span.first) * number / deliveries
+        has_begun = F.col("loaded_at") >= F.lit(start.isoformat()).cast("timestamp_ntz")
+        delivery = F.when(has_begun, _label(number)).otherwise(delivery)
+    return delivery
+
+
+def _label(number: int) -> str:
+    return f"{number:04d}"
+
+
+def _deliver(output: Folder, parcel: str, inbox: str) -> None:
+    """Move what is left of a parcel into a table's inbox. File names repeat between parcels."""
+    output.make(inbox)
+    label = parcel.rpartition("=")[2]
+    for name in output.names(parcel):
+        output.rename(f"{parcel}/{name}", f"{inbox}/{label}-{name}")

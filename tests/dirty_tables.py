@@ -8,7 +8,7 @@ from itertools import product
 
 from stockscope.sources.feeds import TABLES
 from stockscope.sources.layouts import LAYOUTS
-from tests.tables import listing, lot
+from tests.tables import listing, lot, order
 from tests.workbook_files import export_grid, workbook
 
 NAN, INFINITY = float("nan"), float("inf")
@@ -128,12 +128,20 @@ def _feed_row(rng: random.Random, table: str) -> dict:
 
 
 def _add_quiet_keys(rng: random.Random, tables: dict[str, list[dict]]) -> None:
-    """Add keys that are listed in most weeks and hardly ever in stock."""
-    for item, day in product(("81Q", "82Q", "83Q", "84Q", "85Q", "86", "87", "88"), WEEKS):
+    """Add keys whose listings, lots and orders linger from week to week."""
+    for number, day in product(range(80, 88), WEEKS):
+        item = f"{number}Q" if number < 85 else f"{number}"
         if rng.random() < 0.9:
             tables["item_listing"].append(listing("10", item, "ING", snapshot_date=day))
         if rng.random() < 0.15:
             tables["stock_lots"].append(lot("10", item, "1", snapshot_date=day))
+        for _ in range(rng.choice([0, 1, 1, 1, 2])):
+            held = rng.choice(["Soft Hold", "hard hold"] * 4 + VALUES["lot_status"])
+            stored = lot("40", item, rng.choice(QUANTITIES), lot_id=number, lot_status=held)
+            due = day - timedelta(rng.choice([30, 31, 200]))
+            ordered = order("40", item, rng.choice(QUANTITIES), due_date=due)
+            tables["stock_lots"].append({**stored, "snapshot_date": day})
+            tables["open_orders"].append({**ordered, "snapshot_date": day})
 
 
 def _pool(column: str | None) -> list:

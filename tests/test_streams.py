@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import time
 import uuid
 from pathlib import Path
 
@@ -11,6 +13,7 @@ from pyspark.errors import StreamingQueryException
 
 from stockscope.plans import ingestion, streams
 from stockscope.plans.streams_sql import STREAM_HOURLY_LOAD_MONITOR
+from stockscope.sources.feeds import InputError
 from stockscope.sources.store import Store
 from stockscope.streaming.intake import WorkbookIntake
 from stockscope.streaming.live_lists import FinishedGoodsList, RawMaterialsList
@@ -36,11 +39,13 @@ def inbox(tmp_path) -> Path:
     return tmp_path / "inbox"
 
 
-def send(inbox: Path, table: str, rows) -> None:
-    (inbox / table).mkdir(parents=True, exist_ok=True)
+def send(inbox: Path, table: str, rows, days_old: int = 0) -> None:
+    folder = inbox / f"{table}.parquet"
+    folder.mkdir(parents=True, exist_ok=True)
     unfinished = inbox / f"{uuid.uuid4()}.parquet"
     pq.write_table(arrow_table(table, rows), unfinished)
-    unfinished.rename(inbox / table / unfinished.name)
+    os.utime(unfinished, (time.time() - days_old * 86_400,) * 2)
+    unfinished.rename(folder / unfinished.name)
 
 
 @pytest.fixture
@@ -106,13 +111,13 @@ def test_a_listing_within_a_day_withdraws_the_alert(deliver):
     )
 
 
-def test_a_running_job_picks_up_files_as_they_come(spark, inbox, output_dir):
+def test_a_running_job_picks_up_files_as_they_come_however_old(spark, inbox, output_dir):
     send(inbox, "stock_lots", [lot("10", "1A", "5")])
     job = HourlyLoad(spark, str(inbox), output_dir)
     (query,) = job.start(every="100 milliseconds")
     try:
         query.processAllAvailable()
-        send(inbox, "stock_lots", [lot("10", None, "n/a")])
+        send(inbox, "stock_lots", [lot("10", None, "n/a")], days_old=90)
         query.processAllAvailable()
         query.processAllAvailable()
     finally:
@@ -120,6 +125,13 @@ def test_a_running_job_picks_up_files_as_they_come(spark, inbox, output_dir):
     assert bag(job.result().drop("hour_start")) == bag([("FG", 2, 0, 1, 1)])
 
 
+def test_a_job_refuses_an_inbox_whose_files_lack_a_column(spark, inbox, output_dir):
+    lots = feeds_of(spark, stock_lots=[lot("10", "1A", "5")])["stock_lots"]
+    lots.drop("item").write.partitionBy("snapshot_date").parquet(str(inbox / "stock_lots.parquet"))
+    with pytest.raises(InputError, match=r"lacks the column\(s\) item$"):
+        HourlyLoad(spark, str(inbox), output_dir).catch_up()
+
+
 @pytest.mark.parametrize("stored_before_failing", [False, True])
 def test_a_replay_that_fails_in_mid_batch_resumes_without_loss_or_doubling(
     spark, small_dir, output_dir, monkeypatch, stored_before_failing

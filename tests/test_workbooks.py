@@ -147,7 +147,8 @@ def test_a_run_records_what_it_rejects_and_a_rerun_replaces_only_its_week(
     store = Store(spark, output_dir)
 
     run = ingestion.weekly_run_from_workbooks
-    lists = run(spark, write_tables(tmp_path / "a", workbooks=[*first, later]), output_dir)
+    data_dir = write_tables(tmp_path / "a", workbooks=[*first, later])
+    lists = run(spark, data_dir, output_dir)
 
     assert refs(lists) == ["10_1A", "10_3A", "10_9A"]
     rejected = store.read("live_lists_rejected")
@@ -161,6 +162,7 @@ def test_a_run_records_what_it_rejects_and_a_rerun_replaces_only_its_week(
         ]
     )
     assert ("current_inventory_balance,location",) in bag(rejected, "detail")
+    assert bag(ingestion.rejected_workbooks(spark, data_dir)) == bag(rejected)
 
     resent = write_tables(tmp_path / "b", workbooks=files(("inventory", inventory("4A"))))
     run(spark, resent, output_dir)
