@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stockscope.operators import history, live_lists, publishing
 from stockscope.operators.relational import run_dates
 from stockscope.sources import scratch, site_files
-from stockscope.sources.feeds import RunDate, as_date, read_feeds
+from stockscope.sources.feeds import InputError, RunDate, read_feeds
 from stockscope.sources.store import Store
 
 MAX_WEEKS_PER_COMMIT = 26
@@ -47,14 +47,16 @@ def universe_backfill(
     complete weeks, so a job that was stopped publishes only the rest. A ``run_date`` is published
     even if it is complete, in place of what the table held for that week.
     """
-    store, feeds = Store(spark, output_dir), read_feeds(spark, data_dir)
-    if run_date is not None:
-        publishing.publish_lists(store, feeds, [as_date(run_date)])
-    else:
-        weeks = run_dates(*(feeds[table] for table in live_lists.INPUT_TABLES))
+    store, feeds = Store(spark, output_dir), read_feeds(spark, data_dir, run_date)
+    weeks = run_dates(*(feeds[table] for table in live_lists.INPUT_TABLES))
+    if run_date is None:
         step = min(max_weeks_per_commit, math.ceil(len(weeks) / 2))
         while publishing.publish_next_weeks(store, feeds, weeks, step) > 0:
             pass
+    elif weeks:
+        publishing.publish_lists(store, feeds, weeks)
+    else:
+        raise InputError(f"no feed in {data_dir} has rows for {run_date}")
     return publishing.list_sizes(store.read(publishing.LIST_HISTORY))
 
 

@@ -200,9 +200,6 @@ def read_feeds(spark: SparkSession, data_dir: str, run_date: RunDate = None) ->
         raise InputError(f"feed {table} is not in {data_dir}")
 
     feeds = Feeds(open_table)
-    return feeds if run_date is None else feeds.in_weeks([as_date(run_date)])
-
-
-def as_date(run_date: date | str) -> date:
-    """A run date that may have been given as ISO text."""
-    return date.fromisoformat(run_date) if isinstance(run_date, str) else run_date
+    if isinstance(run_date, str):
+        run_date = date.fromisoformat(run_date)
+    return feeds if run_date is None else feeds.in_weeks([run_date])

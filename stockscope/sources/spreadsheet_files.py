@@ -19,6 +19,7 @@ def read_exports(spark: SparkSession, folder: str) -> DataFrame:
 
     A file's run is the date that one of its folders is named for, and its report is what its
     name begins with: ``2025-01-14/plant-3/open_orders (2).xlsx``. Other files get no report.
+    Spark doesn't list files of zero bytes, so those count as never sent, not as damaged.
     """
     files = spark.read.format("binaryFile").load(
         folder, pathGlobFilter="*.[xX][lL][sS][xX]", recursiveFileLookup=True

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from stockscope.operators import publishing
 from stockscope.plans import history, ingestion
 from stockscope.sources import site_files
-from stockscope.sources.feeds import read_feeds
+from stockscope.sources.feeds import InputError, read_feeds
 from stockscope.sources.store import Store
 from tests.tables import bag, feeds_of, lot, refs, status, week, write_tables
 from tests.workbook_files import export_grid
@@ -73,6 +73,13 @@ def test_a_backfill_resumes_with_the_weeks_that_are_left(spark, tmp_path, store,
     assert refs(store.read("live_lists")) == ["10_1A", "10_3A", "10_8A", "10_9A"]
 
 
+def test_a_week_without_input_is_not_published_as_complete(spark, tmp_path, store, output_dir):
+    data_dir = stock_in(tmp_path / "in", (0, "1A"))
+    with pytest.raises(InputError, match="has rows for 2025-01-14"):
+        history.universe_backfill(spark, data_dir, output_dir, run_date=week(1))
+    assert store.weeks("live_lists") == []
+
+
 @pytest.mark.parametrize("batches", [[[0, 1, 2]], [[0], [1], [1, 2], [2]], [[2], [0, 1]]])
 def test_the_master_is_the_same_however_the_weeks_are_merged(spark, store, batches):
     lists = lists_of(spark, (0, "gone"), (1, "gone"), (0, "back"), (2, "back"), (2, "new"))
