@@ -5,12 +5,12 @@ literal in ASCII digits with optional sign and exponent. ``1,200``, ``12F``, ``N
 and null are unreadable, as is anything of size 10^18 or more. Numbers carry six decimals and add
 up exactly, so that 0.1 + 0.2 - 0.3 is 0 and the order of rows never decides whether a key is live.
 
-The readers take the name of a text or double column.
+The readers take the name of a text column.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 NUMBER = "DECIMAL(24, 6)"
@@ -30,6 +30,12 @@ def to_number(column: str) -> Column:
     return F.expr(_number(column))
 
 
+def numbers_of(rows: DataFrame, *columns: str) -> list[Column]:
+    """``to_number`` for columns that are doubles in some sources and text in others."""
+    types = dict(rows.dtypes)
+    return [to_number(name) if types[name] == "string" else _from_double(name) for name in columns]
+
+
 def to_double(column: str) -> Column:
     """The double nearest to ``to_number``, for ranking and comparing but not for adding."""
     direct = f"CAST(`{column}` AS DOUBLE) + 0D"
@@ -78,14 +84,20 @@ def ratio(part: Column, whole: Column) -> Column:
     return part.cast("double") / whole.cast("double")
 
 
+def _from_double(column: str) -> Column:
+    """Whole values go through a long, because Spark casts a double by printing it."""
+    is_whole = f"`{column}` = rint(`{column}`) AND abs(`{column}`) < 1e15"
+    whole = f"CAST(TRY_CAST(`{column}` AS BIGINT) AS {NUMBER})"
+    return F.expr(f"IF({is_whole}, {whole}, TRY_CAST(`{column}` AS {NUMBER}))")
+
+
 def _matches(column: str, pattern: str) -> str:
-    return f"CAST(`{column}` AS STRING) RLIKE r'{pattern}'"
+    return f"`{column}` RLIKE r'{pattern}'"
 
 
 def _number(column: str) -> str:
     """Far exponents go through a double: a decimal cast would write out ``1e-999999999``."""
     return f"""CASE
-        WHEN typeof(`{column}`) <> 'string' THEN TRY_CAST(`{column}` AS {NUMBER})
         WHEN {_matches(column, WHOLE_NUMBER)} THEN CAST(TRY_CAST(`{column}` AS BIGINT) AS {NUMBER})
         WHEN {_matches(column, _LITERAL)} THEN TRY_CAST(`{column}` AS {NUMBER})
         WHEN {_matches(column, _LITERAL_WITH_FAR_EXPONENT)}

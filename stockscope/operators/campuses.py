@@ -5,7 +5,7 @@ The campus map is kept by hand: a location can be missing from it, repeated, or
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockscope.functions.keys import or_missing
@@ -39,7 +39,7 @@ def rollup(fg_tiers: DataFrame, campus_map: DataFrame) -> DataFrame:
     is_total = F.grouping("campus") == 1
     counts_in_total = ~F.col("is_further_campus").eqNullSafe(True)
 
-    def keys(wanted):
+    def keys(wanted: Column) -> Column:
         return F.when(is_total, F.count_if(wanted & counts_in_total)).otherwise(F.count_if(wanted))
 
     scopes = ("snapshot_date", "campus", "location")

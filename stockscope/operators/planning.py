@@ -1,14 +1,14 @@
 """Setting stock against orders, forecast and dependent demand.
 
-Unless a function says otherwise, unreadable quantities count 0 here: a planner wants the best
-figure there is, where the lists would rather leave a key out.
+Where these reports add up lots themselves, an unreadable balance counts 0: a planner wants the
+best figure there is, while the lists would rather leave the key out.
 """
 
 from __future__ import annotations
 
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from stockscope.functions.dates import run_number
@@ -16,9 +16,9 @@ from stockscope.functions.numbers import (
     as_doubles,
     canonical_id,
     exact_sum,
+    numbers_of,
     or_zero,
     ratio,
-    to_number,
 )
 from stockscope.operators import campuses, finished_goods, raw_materials
 from stockscope.operators.relational import append, run_dates
@@ -124,7 +124,7 @@ def material_shortfall(
     """The months in which a material's demand so far exceeds what its campus holds."""
     key = list(raw_materials.KEY)
 
-    def by_canonical_key(rows: DataFrame):
+    def by_canonical_key(rows: DataFrame) -> GroupedData:
         return raw_materials.canonical_keys(rows).groupBy(*key)
 
     canonical_campuses = campuses.lookup(campus_map.withColumn("campus", canonical_id("campus")))
@@ -133,8 +133,9 @@ def material_shortfall(
         raw_materials.label_rows(label_stock, canonical_campuses).select(*key, "on_hand"),
     )
     supply = by_canonical_key(held).agg(exact_sum("on_hand").alias("on_hand"))
+    needs = zip(DEMAND_MONTHS, numbers_of(bom_demand, *DEMAND_MONTHS))
     demand = by_canonical_key(raw_materials.component_rows(bom_demand)).agg(
-        *(or_zero(F.sum(to_number(month))).alias(month) for month in DEMAND_MONTHS)
+        *(or_zero(F.sum(need)).alias(month) for month, need in needs)
     )
 
     monthly = [F.col(month) for month in DEMAND_MONTHS]

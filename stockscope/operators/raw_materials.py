@@ -7,12 +7,14 @@ last: ``007`` and ``7`` are netted apart. Demand and listing keys stay as they a
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import add
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockscope.functions.keys import MISSING, is_raw_material, or_missing, split_key
-from stockscope.functions.numbers import canonical_id, row_total, strict_sum, to_number
+from stockscope.functions.numbers import canonical_id, numbers_of, strict_sum, to_number
 from stockscope.operators import campuses
 from stockscope.operators.relational import append, membership, with_ref
 from stockscope.sources.quantities import BALANCE, DEMAND_MONTHS
@@ -59,7 +61,8 @@ def component_rows(bom_demand: DataFrame) -> DataFrame:
 
 def demand_rows(bom_demand: DataFrame) -> DataFrame:
     """The ``component_rows`` whose six months are all readable and total above 0."""
-    return component_rows(bom_demand.where(row_total(*DEMAND_MONTHS) > 0))
+    total = reduce(add, numbers_of(bom_demand, *DEMAND_MONTHS))
+    return component_rows(bom_demand.where(total > 0))
 
 
 def listing_rows(item_listing: DataFrame, campus_lookup: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,41 +46,28 @@ def one_edit_pairs(items: DataFrame, candidates: DataFrame) -> DataFrame:
     Two codes are that close if they share the text before and after one gap, which one of them
     fills with a character and the other with another character or with nothing. Joining on a
     hash of those two texts meets only true pairs, so codes are never compared all against all.
+    Spark would judge both sides by their size before the gaps multiply it, so neither is broadcast.
     """
-    item, candidate = F.col("item"), F.col("candidate")
-    changed_or_dropped, added = 0, 1
-    probes = F.concat(
-        _gaps(item, 1, changed_or_dropped), _gaps(item, 0, changed_or_dropped), _cuts(item, added)
-    )
-    targets = F.array_append(
-        _gaps(candidate, 1, changed_or_dropped), F.xxhash64(F.lit(added), candidate)
-    )
     return (
-        items.select(item, F.explode(probes).alias("gap"))
-        .join(candidates.select(candidate, F.explode(targets).alias("gap")), "gap")
-        .where(F.levenshtein(item, candidate, 1) == 1)
-        .select(item, candidate)
+        _with_gaps(items, "item")
+        .join(_with_gaps(candidates, "candidate").hint("merge"), "gap")
+        .where(F.levenshtein("item", "candidate", 1) == 1)
+        .select("item", "candidate")
         .distinct()
     )
 
 
-def _around_gaps(code: Column, width: int, combine: Callable[[Column, Column], Column]) -> Column:
-    """``combine(before, after)`` for every gap of ``width`` characters in the code."""
+def _with_gaps(codes: DataFrame, code: str) -> DataFrame:
+    """Each code once per ``gap``, the hash of the texts around a character or between two."""
     length = F.length(code)
-    return F.transform(
-        F.array_repeat(F.lit(0), length - width + 1),
-        lambda _, start: combine(F.left(code, start), F.right(code, length - start - width)),
-    )
 
+    def gaps(width: int) -> Column:
+        return F.transform(
+            F.array_repeat(F.lit(0), length - width + 1),
+            lambda _, start: F.xxhash64(F.left(code, start), F.right(code, length - start - width)),
+        )
 
-def _gaps(code: Column, width: int, tag: int) -> Column:
-    return _around_gaps(code, width, lambda before, after: F.xxhash64(F.lit(tag), before, after))
-
-
-def _cuts(code: Column, tag: int) -> Column:
-    return _around_gaps(
-        code, 1, lambda before, after: F.xxhash64(F.lit(tag), F.concat(before, after))
-    )
+    return codes.select(code, F.explode(F.concat(gaps(0), gaps(1))).alias("gap"))
 
 
 def unlisted_item_matches(stock_fg: DataFrame, item_listing: DataFrame) -> DataFrame:

@@ -9,9 +9,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from stockscope.functions.numbers import or_zero
 from stockscope.operators.skew import salted_join, task_count
 from stockscope.sources import scratch, workbooks
-from stockscope.streaming.job import StreamJob, append_once
+from stockscope.streaming.job import StreamJob
 
 FILES, CONTENTS, CELLS = "files", "contents", "cells"
+_PROGRESS = "files.last_batch"
 
 
 class WorkbookIntake(StreamJob):
@@ -25,8 +26,14 @@ class WorkbookIntake(StreamJob):
     tables = ("workbooks",)
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        sink = append_once(self.store, FILES, self._new_rows)
-        return {FILES: self.feeds["workbooks"].writeStream.foreachBatch(sink)}
+        return {FILES: self.feeds["workbooks"].writeStream.foreachBatch(self._take_in)}
+
+    def _take_in(self, batch: DataFrame, batch_id: int) -> None:
+        """Add a batch to all three tables in one commit, unless it is in them already."""
+        if batch_id > self.store.note(_PROGRESS, -1):
+            with self.store.commit() as change:
+                change.append_all(self._new_rows(batch))
+                change.note(_PROGRESS, batch_id)
 
     def _new_rows(self, batch: DataFrame) -> dict[str, DataFrame]:
         measured = batch.withColumns(

@@ -7,7 +7,7 @@ forget a key. Their state is therefore kept on disk, in RocksDB, and not on the
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cached_property
 from typing import ClassVar
@@ -80,13 +80,6 @@ class StreamJob(ABC):
         with _default_settings(self.spark, STATE_SETTINGS):
             return [writer.trigger(**trigger).start() for writer in self._resumable_writers]
 
-    @cached_property
-    def _resumable_writers(self) -> list[DataStreamWriter]:
-        return [
-            writer.option("checkpointLocation", self.store.folder / f"_progress/{name}")
-            for name, writer in self.writers().items()
-        ]
-
     def catch_up(self) -> None:
         """Take in the files that have arrived since the last run, then stop."""
         queries = self.start()
@@ -97,6 +90,16 @@ class StreamJob(ABC):
             for query in queries:
                 query.stop()
 
+    def compact(self) -> None:
+        """Make the stored result as cheap to read as it can be. The job must not be running."""
+
+    @cached_property
+    def _resumable_writers(self) -> list[DataStreamWriter]:
+        return [
+            writer.option("checkpointLocation", self.store.folder / f"_progress/{name}")
+            for name, writer in self.writers().items()
+        ]
+
 
 class AggregateJob(StreamJob):
     """A job whose result is a running aggregate, of which each batch stores the changed rows."""
@@ -120,20 +123,8 @@ class AggregateJob(StreamJob):
     def result(self) -> DataFrame:
         return self.stored.read()
 
-
-def append_once(
-    store: Store, name: str, tables_of: Callable[[DataFrame], dict[str, DataFrame]]
-) -> Callable[[DataFrame, int], None]:
-    """A sink for a stateless stream that appends to several tables exactly once per batch."""
-    progress = f"{name}.last_batch"
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        if batch_id > store.note(progress, -1):
-            with store.commit() as change:
-                change.append_all(tables_of(batch))
-                change.note(progress, batch_id)
-
-    return sink
+    def compact(self) -> None:
+        self.stored.compact()
 
 
 @contextmanager

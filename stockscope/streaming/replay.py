@@ -46,6 +46,7 @@ def replay(
         for table in tables:
             _deliver(output, f"{packed}/{table}/{parcel}", f"{INBOX}/{table}.parquet")
         job.catch_up()
+    job.compact()
     return job.result()
 
 

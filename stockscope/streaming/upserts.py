@@ -29,7 +29,7 @@ class UpsertTable:
     ):
         self._store, self._name, self._key = store, name, key
         self._compact_every = compact_every
-        self._progress = f"{name}.last_batch"
+        self._progress, self._compacted = f"{name}.last_batch", f"{name}.last_compacted_batch"
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Apply a micro-batch with one row per key. A batch applied before is left as it is."""
@@ -40,16 +40,30 @@ class UpsertTable:
         with self._store.commit() as change:
             change.append(self._name, changes.withColumn("batch_id", F.lit(batch_id).cast("long")))
             change.note(self._progress, batch_id)
-        if (batch_id + 1) % self._compact_every == 0:
+        if self._loose_batches() >= self._compact_every:
+            self.compact()
+
+    def compact(self) -> None:
+        """Rewrite the table so that its files hold nothing but the current rows."""
+        if self._loose_batches():
             with self._store.commit() as change:
-                change.replace(self._name, self._latest_rows())
+                change.replace(self._name, self._current_rows())
+                change.note(self._compacted, self._store.note(self._progress))
 
     def read(self) -> DataFrame:
         """The current row of each key."""
-        return self._latest_rows().drop("batch_id")
+        return self._current_rows().drop("batch_id")
+
+    def _loose_batches(self) -> int:
+        """How many batches have come since the last compaction."""
+        return self._store.note(self._progress, -1) - self._store.note(self._compacted, -1)
 
-    def _latest_rows(self) -> DataFrame:
+    def _current_rows(self) -> DataFrame:
+        # The stream may commit at any moment, so its progress is looked up after the files.
+        compacted = self._store.note(self._compacted)
         stored = self._store.read(self._name)
+        if self._store.note(self._progress) == compacted:
+            return stored
         values = F.struct(*(name for name in stored.columns if name not in self._key))
         latest = stored.groupBy(*self._key).agg(F.max_by(values, "batch_id").alias("latest"))
         return latest.select(*self._key, "latest.*")

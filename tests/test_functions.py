@@ -1,8 +1,6 @@
 from __future__ import annotations
 
 import re
-import unicodedata
-from collections import Counter
 from decimal import ROUND_HALF_UP, Decimal
 
 from hypothesis import given, settings
@@ -11,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stockscope.functions import keys, numbers
 from stockscope.functions.headers import column_names
+from tests.workbook_files import names_by_hand
 
 few_batches = settings(max_examples=8, deadline=None, derandomize=True, database=None)
 
@@ -48,7 +47,8 @@ def test_far_exponents_neither_hang_nor_fail(spark):
 def test_doubles_are_read_as_they_are_written(spark):
     values = [0.1, 5e-7, 3e15, -2.0, float("nan"), float("inf"), 1e300]
     expected = [Decimal("0.1"), Decimal("0.000001"), 3 * 10**15, -2, None, None, None]
-    assert evaluate(spark, numbers.to_number("value"), values, "double") == expected
+    (number,) = numbers.numbers_of(spark.createDataFrame([], "value double"), "value")
+    assert evaluate(spark, number, values, "double") == expected
 
 
 @few_batches
@@ -89,27 +89,6 @@ def test_splitting_a_key_keeps_its_first_two_pieces(spark):
     assert [tuple(pieces) for pieces in found] == list(cases.values())
 
 
-def names_by_hand(cells: list[str | None]) -> list[str]:
-    def clean(cell: str | None) -> str:
-        if cell is None:
-            return "na"
-        worded = re.sub("['\"]", "", cell).replace("%", " percent ").replace("#", " number ")
-        letters = unicodedata.normalize("NFD", worded)
-        plain = "".join(char for char in letters if not unicodedata.combining(char))
-        words = re.findall("[A-Za-z0-9]+", re.sub("([a-z])([A-Z])", r"\1 \2", plain))
-        name = "_".join(words).lower()
-        return name if name[:1].isalpha() else f"x{name}"
-
-    names = list(map(clean, cells))
-    while len(set(names)) < len(names):
-        seen = Counter()
-        for index, name in enumerate(list(names)):
-            seen[name] += 1
-            if seen[name] > 1:
-                names[index] = f"{name}_{seen[name]}"
-    return names
-
-
 def test_header_cells_become_unique_names(spark):
     headers = [
         ["B/P", "Item", "Item", "Item #", "12 Mo"],

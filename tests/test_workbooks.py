@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
+import shutil
+from collections import defaultdict
 from dataclasses import replace
 from itertools import count
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from stockscope.operators import health, live_lists
 from stockscope.operators.workbook_feeds import FEED_COLUMNS
 from stockscope.plans import ingestion
+from stockscope.plans.health_sql import BOTH_HEALTH_LISTS
+from stockscope.plans.lists_sql import BOTH_LISTS
 from stockscope.sources import workbooks, xlsx
-from stockscope.sources.feeds import read_feeds
-from stockscope.sources.layouts import LAYOUTS
+from stockscope.sources.feeds import SHARED_TABLES, TABLES, read_feeds
+from stockscope.sources.layouts import LAYOUTS, Layout
 from stockscope.sources.store import Store
-from tests.tables import bag, feeds_of, refs, week, write_tables
-from tests.workbook_files import export_grid, package, workbook
+from tests.tables import bag, feeds_of, refs, sql_rows, week, write_tables
+from tests.workbook_files import export_grid, names_by_hand, package, workbook
 
 STOCK_HEADER = ["Location", "Campus No.", "Item", "Current Inventory Balance"]
 
@@ -130,6 +136,52 @@ def test_a_run_from_workbooks_equals_the_run_from_the_same_rows_in_tables(
     assert bag(job(spark, data_dir)) == bag(from_tables(feeds))
 
 
+def feed_rows_by_hand(content: bytes, layout: Layout) -> list[dict] | None:
+    """A file's rows of one feed, or None if they can't be had."""
+    try:
+        tabs = read(content)
+    except xlsx.DAMAGE:
+        return None
+    rows = dict(tabs.get(layout.sheet_name or next(iter(tabs)), []))
+    rows.pop(layout.totals_row, None)
+    if layout.discarded_column:
+        for cells in rows.values():
+            del cells[layout.discarded_column - 1 : layout.discarded_column]
+    names = names_by_hand(rows.get(layout.header_row, []))
+    if not set(layout.required) <= set(names):
+        return None
+    named = [dict(zip(names, cells)) for n, cells in rows.items() if n > layout.header_row]
+    return [dict(zip(FEED_COLUMNS[layout.feed], map(row.get, layout.required))) for row in named]
+
+
+@pytest.mark.parametrize("tables", ["medium_dir", "dirty_dir"])
+def test_both_runs_match_sql_over_sheets_taken_apart_in_python(spark, request, tmp_path, tables):
+    data_dir = request.getfixturevalue(tables)
+    pooled, rejected = defaultdict(list), []
+    for file_id, day, report, content in sql_rows(
+        data_dir, "SELECT file_id, snapshot_date, report, content FROM workbooks"
+    ):
+        for layout in (layout for layout in LAYOUTS.values() if layout.report == report):
+            rows = feed_rows_by_hand(content, layout)
+            table, column, value = SHARED_TABLES.get(layout.feed, (layout.feed, "", ""))
+            pooled[table] += [{**row, "snapshot_date": day, column: value} for row in rows or ()]
+            if rows is None:
+                rejected.append((file_id, layout.feed))
+    pooled_dir = write_tables(tmp_path)
+    shutil.copyfile(f"{data_dir}/campus_map.parquet", tmp_path / "campus_map.parquet")
+    for table, rows in pooled.items():
+        as_text = dict.fromkeys(TABLES[table].names, pa.string()) | {"snapshot_date": pa.date32()}
+        pooled_rows = pa.Table.from_pylist(rows, pa.schema(as_text))
+        pq.write_table(pooled_rows, tmp_path / f"{table}.parquet")
+
+    lists = sql_rows(pooled_dir, f"SELECT * EXCLUDE (tier) FROM ({BOTH_LISTS})")
+    health_lists = sql_rows(pooled_dir, BOTH_HEALTH_LISTS)
+    assert lists and health_lists and rejected
+    assert bag(ingestion.weekly_run_from_workbooks(spark, data_dir)) == bag(lists)
+    assert bag(ingestion.health_run_from_workbooks(spark, data_dir)) == bag(health_lists)
+    assert bag(ingestion.rejected_workbooks(spark, data_dir), "file_id", "feed") == bag(rejected)
+
+
 def test_a_run_records_what_it_rejects_and_a_rerun_replaces_only_its_week(
     spark, tmp_path, output_dir
 ):

@@ -1,10 +1,12 @@
-"""Writing small ``.xlsx`` files for tests."""
+"""Small ``.xlsx`` files and sheets for tests."""
 
 from __future__ import annotations
 
 import io
 import re
+import unicodedata
 import zipfile
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from xml.sax.saxutils import escape, quoteattr
 
@@ -85,3 +87,26 @@ def export_grid(feed: str, header: Sequence[str | None], rows: Grid) -> list[Seq
     banners = [["Weekly export"], *[[]] * layout.header_row][: layout.header_row - 1]
     totals = [["9"] * len(header)] if layout.totals_row else []
     return [*banners, header, *totals, *rows]
+
+
+def names_by_hand(cells: list[str | None]) -> list[str]:
+    """The column names of a header row, worked out in plain Python."""
+
+    def clean(cell: str | None) -> str:
+        if cell is None:
+            return "na"
+        worded = re.sub("['\"]", "", cell).replace("%", " percent ").replace("#", " number ")
+        letters = unicodedata.normalize("NFD", worded)
+        plain = "".join(char for char in letters if not unicodedata.combining(char))
+        words = re.findall("[A-Za-z0-9]+", re.sub("([a-z])([A-Z])", r"\1 \2", plain))
+        name = "_".join(words).lower()
+        return name if name[:1].isalpha() else f"x{name}"
+
+    names = list(map(clean, cells))
+    while len(set(names)) < len(names):
+        seen = Counter()
+        for index, name in enumerate(list(names)):
+            seen[name] += 1
+            if seen[name] > 1:
+                names[index] = f"{name}_{seen[name]}"
+    return names
