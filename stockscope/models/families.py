@@ -40,7 +40,7 @@ def predict_families(materials: DataFrame) -> DataFrame:
     """
     materials = scratch.checkpoint(materials.withColumn("length", F.size("words")))
     uses = materials.select("item", "listed_family", "length", F.explode("words").alias("word"))
-    word_counts, vocabulary = scratch.checkpoint_and_count(
+    word_counts, vocabulary = scratch.save_and_count(
         uses.groupBy("word").agg(*(F.sum(_own(family)).alias(family) for family in FAMILIES))
     )
     sizes = materials.groupBy("listed_family").agg(F.count("*"), F.sum("length")).dropna().collect()

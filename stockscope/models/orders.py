@@ -97,7 +97,7 @@ def _describe(weekly: DataFrame) -> DataFrame:
 
 def _learn_log_cases(examples: DataFrame) -> Column:
     """Fit the model and return it as an expression; with nothing to learn from, no change."""
-    training, size = scratch.checkpoint_and_count(
+    training, size = scratch.save_and_count(
         examples.select(*FEATURES, _log("actual_cases").alias("label"))
     )
     if not size:

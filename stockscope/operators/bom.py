@@ -1,7 +1,7 @@
 """The bill of materials as a graph, in which each week's links run from parent to component.
 
-Real bills contain loops, and nothing here assumes a greatest depth. Every iteration ends in a
-checkpoint, and stops as soon as a count taken in the same pass shows that nothing has changed.
+Real bills contain loops, and nothing here assumes a greatest depth. Every pass writes its result
+to the shared scratch folder, and a count taken on the way tells whether another pass is needed.
 All weeks are processed together.
 """
 
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from stockscope.operators.relational import append
 from stockscope.operators.skew import null_safe_join
-from stockscope.sources.scratch import checkpoint_and_count
+from stockscope.sources.scratch import save_and_count, stage
 
 WEEK, PARENT, COMPONENT = "snapshot_date", "parent_ref", "comp_ref"
 LINK = (WEEK, PARENT, COMPONENT)
@@ -55,11 +55,11 @@ def _peel(graph: DataFrame, end: str) -> list[DataFrame]:
     never go: those below a loop when peeling parents, those above one when peeling components.
     """
     other_end = COMPONENT if end == PARENT else PARENT
-    graph, size = checkpoint_and_count(graph)
+    graph, size = save_and_count(graph)
     steps = [graph]
     while size:
         continued = _join_refs(graph, end, _refs(graph, other_end), "left_semi")
-        graph, new_size = checkpoint_and_count(continued.select(*LINK))
+        graph, new_size = save_and_count(continued.select(*LINK))
         if new_size == size:
             break
         steps.append(graph)
@@ -74,7 +74,7 @@ def where_used(graph: DataFrame) -> DataFrame:
     reached so far followed by one that is already known.
     """
     reach = 1
-    graph, unfinished = checkpoint_and_count(graph)
+    graph, unfinished = save_and_count(graph)
     pairs = graph.withColumn("depth", F.lit(1))
     while unfinished:
         heads = pairs.where(F.col("depth") == reach).select(
@@ -85,7 +85,7 @@ def where_used(graph: DataFrame) -> DataFrame:
         )
         longer = heads.join(tails, [WEEK, "via"]).drop("via")
         reach *= 2
-        pairs, unfinished = checkpoint_and_count(
+        pairs, unfinished = save_and_count(
             append(pairs, longer).groupBy(*LINK).agg(F.min("depth").alias("depth")),
             F.col("depth") == reach,
         )
@@ -116,7 +116,7 @@ def _least_relatives(graph: DataFrame) -> DataFrame:
             WEEK, "side", F.col("to").alias("ref"), F.col("least").alias("offer")
         )
         best_offer, current = F.min("offer"), F.min("least")
-        labels, improved = checkpoint_and_count(
+        labels, improved = save_and_count(
             append(labels, offers)
             .groupBy(*node)
             .agg(
@@ -124,6 +124,7 @@ def _least_relatives(graph: DataFrame) -> DataFrame:
                 (best_offer < current).alias("improved"),
             ),
             F.col("improved"),
+            save=stage,
         )
     return labels.groupBy(WEEK, "ref").agg(
         *(
@@ -149,7 +150,7 @@ def _loop_links(below_loops: DataFrame) -> DataFrame:
             (F.col("above") == F.col("its_above")) & (F.col("below") == F.col("its_below"))
         )
         is_decided = F.col("above") == F.col("below")
-        alike, undecided = checkpoint_and_count(alike, ~is_decided)
+        alike, undecided = save_and_count(alike, ~is_decided)
         found.append(alike.where(is_decided).select(*LINK, F.col("above").alias("loop_ref")))
         if not undecided:
             return append(*found)
@@ -207,7 +208,7 @@ def flatten(weighted_graph: DataFrame) -> FlatBill:
         "chains", F.lit(1).cast("long")
     )
     is_assembly = F.col("is_assembly")
-    bill, unfinished = checkpoint_and_count(
+    bill, unfinished = save_and_count(
         _flag(sound, COMPONENT, _refs(graph, PARENT), "is_assembly"), is_assembly
     )
     while unfinished:
@@ -224,7 +225,7 @@ def flatten(weighted_graph: DataFrame) -> FlatBill:
             (F.col("units") * F.col("quantity")).alias("quantity"),
             (F.col("ways") * F.col("chains")).alias("chains"),
         )
-        bill, unfinished = checkpoint_and_count(
+        bill, unfinished = save_and_count(
             append(bill.where(~is_assembly), replaced)
             .groupBy(*LINK, is_assembly)
             .agg(F.sum("quantity").alias("quantity"), F.sum("chains").alias("chains")),
@@ -251,14 +252,14 @@ def materials_without_live_product(
     live_items = _refs(fg_list, "item")
     after_campus = F.get(F.split(PARENT, "-", 2), 1)
     starts = _flag(graph.withColumn("product", after_campus), "product", live_items, "reached")
-    graph, newly_reached = checkpoint_and_count(starts.drop("product"), reached)
+    graph, newly_reached = save_and_count(starts.drop("product"), reached)
 
     waves = [graph]
     while newly_reached:
         frontier = _refs(waves[-1].where(reached), COMPONENT)
         unreached = waves[-1].where(~reached).select(*LINK)
-        wave, newly_reached = checkpoint_and_count(
-            _flag(unreached, PARENT, frontier, "reached"), reached
+        wave, newly_reached = save_and_count(
+            _flag(unreached, PARENT, frontier, "reached"), reached, save=stage
         )
         waves.append(wave)
 

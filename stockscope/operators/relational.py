@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +15,11 @@ from stockscope.sources import scratch
 
 def append(*tables: DataFrame) -> DataFrame:
     """All rows of the tables, matched by column name; a column that a table lacks is null."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
+    if len(tables) == 1:
+        return tables[0]
+    # By halves, because Spark analyzes everything below a union anew each time one is added.
+    half = len(tables) // 2
+    return append(*tables[:half]).unionByName(append(*tables[half:]), allowMissingColumns=True)
 
 
 def append_labelled(label: str, tables: Mapping[str, DataFrame]) -> DataFrame:

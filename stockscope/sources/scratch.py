@@ -9,6 +9,7 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -46,17 +47,26 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_and_count(rows: DataFrame, counted: Column | None = None) -> tuple[DataFrame, int]:
-    """Checkpoint the rows and, in the same pass, count them all or those that meet a test."""
-    observation = Observation()
-    count = F.count("*") if counted is None else F.count_if(counted)
-    saved = checkpoint(rows.observe(observation, count.alias("rows")))
-    return saved, observation.get["rows"]
-
-
 def stage(rows: DataFrame, *divided_by: str) -> DataFrame:
-    """Compute wide rows once into a table whose readers can skip columns and folders."""
+    """Compute the rows once into a table, of which readers can skip columns and folders.
+
+    A long loop with an inner or outer join needs this and not a checkpoint. Spark knows a table's
+    real size, while a checkpoint keeps its plan's estimate, which each pass squares. After some
+    twenty passes, merely multiplying the estimates takes longer than the work.
+    """
     spark = rows.sparkSession
     folder = new_folder(spark, "staged")
     rows.write.partitionBy(*divided_by).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
+
+
+def save_and_count(
+    rows: DataFrame,
+    counted: Column | None = None,
+    save: Callable[[DataFrame], DataFrame] = checkpoint,
+) -> tuple[DataFrame, int]:
+    """Save the rows and, in the same pass, count them all or those for which ``counted`` holds."""
+    observation = Observation()
+    count = F.count("*") if counted is None else F.count_if(counted)
+    saved = save(rows.observe(observation, count.alias("rows")))
+    return saved, observation.get["rows"]

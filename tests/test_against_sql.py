@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import importlib
 import importlib.util
+from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrame
 
 from stockscope.plans.catalog import Job, jobs
 from tests.tables import bag, plan_of, sql_result
@@ -45,21 +48,46 @@ EAGER = [
 ]
 
 
+@pytest.fixture(scope="module")
+def outcome_of(request, spark, small_dir, dirty_dir, empty_dir):
+    """Run a job over one set of tables.
+
+    On tables this small a job keeps only one core busy, so the selected batch jobs are started
+    ahead, a few at a time.
+    """
+    folders = {"small_dir": small_dir, "dirty_dir": dirty_dir, "empty_dir": empty_dir}
+
+    def run(name: str, tables: str) -> tuple[DataFrame, Counter]:
+        result = jobs()[name](spark, folders[tables])
+        return result, bag(result)
+
+    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
+    with ThreadPoolExecutor(4) as pool:
+        started = {
+            (case["name"], case["tables"]): pool.submit(run, **case)
+            for case in cases
+            if not case["name"].startswith("stream_")
+        }
+        yield lambda *case: started[case].result() if case in started else run(*case)
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("tables", ["small_dir", "dirty_dir"])
 @pytest.mark.parametrize("name", STATED)
-def test_job_returns_what_its_sql_states(spark, request, name, tables):
-    data_dir, job = request.getfixturevalue(tables), jobs()[name]
-    columns, expected = sql_result(data_dir, stated_sql(job))
+def test_job_returns_what_its_sql_states(outcome_of, request, name, tables):
+    columns, expected = sql_result(request.getfixturevalue(tables), stated_sql(jobs()[name]))
 
-    result = job(spark, data_dir)
+    result, rows = outcome_of(name, tables)
 
     assert result.columns == columns
-    assert bag(result) == bag(expected)
+    assert rows == bag(expected)
     assert expected or tables != "dirty_dir", "the dirty tables should give every job some rows"
     plan = plan_of(result)
     assert not any(step in plan for step in ("Cartesian", "NestedLoop", "Python", "Pandas"))
 
 
+@pytest.mark.parametrize("tables", ["empty_dir"])
 @pytest.mark.parametrize("name", EAGER)
-def test_empty_tables_give_an_empty_result(spark, empty_dir, name):
-    assert jobs()[name](spark, empty_dir).collect() == []
+def test_empty_tables_give_an_empty_result(outcome_of, name, tables):
+    _, rows = outcome_of(name, tables)
+    assert not rows

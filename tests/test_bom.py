@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from itertools import pairwise
 
-from stockscope.operators import bom
+from stockscope.operators import bom, finished_goods, raw_materials
 from stockscope.plans.bom import bom_total_quantities
 from stockscope.sources.store import Store
-from tests.tables import bag, feeds_of, link, write_tables
+from tests.tables import bag, feeds_of, link, lot, write_tables
 
 
 def chains(*paths: str) -> list[dict]:
@@ -66,3 +66,19 @@ def test_quantities_add_up_over_all_chains_and_looping_tops_are_recorded(
 
     assert bag(totals.drop("snapshot_date")) == bag([("0", "5", 3.0**5, 2**5)])
     assert bag(Store(spark, output_dir).read("looping_tops"), "top_ref") == bag(["t"])
+
+
+def test_a_live_product_keeps_materials_in_use_at_any_depth_and_a_loop_alone_does_not(spark):
+    used = ["1-1A", *(f"1-{n}" for n in range(100, 130))]
+    paths = [used, ["1-7", "1-8", "1-7"], ["1-2A", "1-9"]]
+    feeds = feeds_of(
+        spark,
+        bom_demand=[link(*ends, demand=(1.0,) * 6) for path in paths for ends in pairwise(path)],
+        stock_lots=[lot("10", "1A", "1"), lot("1", "5", "1", sheet="RM")],
+    )
+    unused = bom.materials_without_live_product(
+        bom.links(feeds["bom_demand"]),
+        finished_goods.universe(feeds),
+        raw_materials.universe(feeds),
+    )
+    assert bag(unused, "item", "in_bom") == bag([("5", False), *((item, True) for item in "789")])
