@@ -49,10 +49,7 @@ def _routed_rows(grid: DataFrame, accepted: DataFrame) -> DataFrame:
     # Each feed fills as many of these slots as it has quantities, which follow its codes.
     slots = [f"quantity_{index}" for index in range(MOST_QUANTITIES)]
     first_quantity = F.size("layout.codes")
-    cells = {
-        slot: F.get("cells", F.get("positions", first_quantity + index))
-        for index, slot in enumerate(slots)
-    }
+    cells = {slot: sheets.required_cell(first_quantity + index) for index, slot in enumerate(slots)}
     culprits = [
         F.when(F.col(slot).isNotNull() & ~is_readable(slot), F.get("layout.quantities", index))
         for index, slot in enumerate(slots)
@@ -72,7 +69,7 @@ def _routed_rows(grid: DataFrame, accepted: DataFrame) -> DataFrame:
 
 def _typed_rows(rows: DataFrame, layout: Layout) -> DataFrame:
     own = rows.where(F.col("target") == layout.feed)
-    cells = sheets.required_cells(layout.required)
+    cells = [sheets.required_cell(index).alias(name) for index, name in enumerate(layout.required)]
     named = own.select("sheet_id", "snapshot_date", "row_no", *cells)
     return named.withColumns({name: to_number(name) for name in layout.quantities})
 

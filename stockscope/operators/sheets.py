@@ -50,9 +50,9 @@ def required_positions() -> Column:
     )
 
 
-def required_cells(names: tuple[str, ...]) -> list[Column]:
-    """A row's ``cells`` at the ``positions`` of the required columns, under these names."""
-    return [F.get("cells", F.get("positions", n)).alias(name) for n, name in enumerate(names)]
+def required_cell(index: int | Column) -> Column:
+    """A row's cell in the layout's required column of that index, given their ``positions``."""
+    return F.get("cells", F.get("positions", index))
 
 
 def missing_columns() -> Column:

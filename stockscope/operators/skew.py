@@ -98,5 +98,5 @@ def repeat_rows(rows: DataFrame, count: str, chunk: int = COPIES_PER_CHUNK) -> D
 def task_count(rows: DataFrame) -> int:
     """Enough tasks to use the whole cluster, for work that is heavier than its input is large."""
     spark = rows.sparkSession
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
+    chosen = int(spark.conf.get("spark.sql.shuffle.partitions", "1"))
+    return max(spark.sparkContext.defaultParallelism, chosen)

@@ -13,7 +13,7 @@ from stockscope.operators import sheets
 from stockscope.operators.relational import run_dates
 from stockscope.sources import scratch
 from stockscope.sources.layouts import LAYOUTS, Layout, layouts_by_feed
-from stockscope.sources.workbooks import decode, spread
+from stockscope.sources.workbooks import decode, spread, unpack
 
 FILE = ("file_id", "snapshot_date", "report", "file_path")
 
@@ -40,31 +40,31 @@ class Extract:
 def extract_feeds(workbooks: DataFrame, layouts: Sequence[Layout]) -> Extract:
     """Decode each file of the layouts' feeds once and pool the data rows per feed.
 
-    Everything from the file to the feed's rows happens within one task, without a shuffle.
+    The task that decodes a file also finds its headers, so no cell is shuffled.
     """
     files = _files_of(workbooks, layouts)
-    blocks = scratch.stage(_judged_blocks(files, layouts), "feed")
+    rows = scratch.stage(_judged_rows(files, layouts), "feed")
     return Extract(
         weeks=run_dates(files),
-        feeds={layout.feed: _feed_rows(blocks, layout.feed) for layout in layouts},
-        rejected=_rejections(blocks),
+        feeds={layout.feed: _feed_rows(rows, layout.feed) for layout in layouts},
+        rejected=_rejections(rows),
     )
 
 
 def check_workbooks(workbooks: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     """What ``extract_feeds`` would reject, without keeping any rows."""
-    return _rejections(_judged_blocks(_files_of(workbooks, layouts), layouts))
+    return _rejections(_judged_rows(_files_of(workbooks, layouts), layouts))
 
 
 def _files_of(workbooks: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     return workbooks.where(F.col("report").isin([layout.report for layout in layouts]))
 
 
-def _judged_blocks(files: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
-    """The blocks of each feed's sheet, with their data rows or the reason for having none.
+def _judged_rows(files: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
+    """The rows of each feed's sheet, cut to the required ``values``, or the ``reason`` for none.
 
-    The first sheet of every file is kept too, so that the file leaves a trace even if the sheet
-    wanted from it is absent.
+    The first sheet of every file gives a row too, so that the file leaves a trace even if the
+    sheet wanted from it is absent.
     """
     last_header_row = max(layout.header_row for layout in layouts)
     blocks = decode(spread(files.select(*FILE, "content")), top_rows=last_header_row)
@@ -82,31 +82,39 @@ def _judged_blocks(files: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
         .when(~is_wanted, "absent_sheet")
         .otherwise(sheets.header_problem())
     )
-    return sheets.with_names(candidates, header).select(
+    judged = sheets.with_names(candidates, header).withColumns(
+        {"is_wanted": is_wanted, "reason": reason, "positions": sheets.required_positions()}
+    )
+    usable = judged.withColumns(
+        {
+            "detail": F.coalesce("error", sheets.missing_columns()),
+            "rows": F.when(F.col("reason").isNull(), F.col("rows")),
+        }
+    )
+    most_columns = max(len(layout.required) for layout in layouts)
+    values = F.array(*map(sheets.required_cell, range(most_columns)))
+    return unpack(usable).select(
         *FILE,
         "feed",
-        F.struct("layout.header_row", "layout.totals_row").alias("layout"),
-        is_wanted.alias("is_wanted"),
-        reason.alias("reason"),
-        F.coalesce("error", sheets.missing_columns()).alias("detail"),
-        sheets.required_positions().alias("positions"),
-        F.when(is_wanted, F.col("rows")).alias("rows"),
+        "is_wanted",
+        "reason",
+        "detail",
+        "row_no",
+        F.when(sheets.is_below_header(), F.slice(values, 1, F.size("positions"))).alias("values"),
     )
 
 
-def _feed_rows(blocks: DataFrame, feed: str) -> DataFrame:
-    return (
-        blocks.where((F.col("feed") == feed) & F.col("reason").isNull())
-        .select("snapshot_date", "layout", "positions", F.inline("rows"))
-        .where(sheets.is_below_header())
-        .select("snapshot_date", *sheets.required_cells(FEED_COLUMNS[feed]))
-    )
+def _feed_rows(rows: DataFrame, feed: str) -> DataFrame:
+    columns = [F.get("values", index).alias(name) for index, name in enumerate(FEED_COLUMNS[feed])]
+    data_rows = rows.where((F.col("feed") == feed) & F.col("values").isNotNull())
+    return data_rows.select("snapshot_date", *columns)
 
 
-def _rejections(blocks: DataFrame) -> DataFrame:
+def _rejections(rows: DataFrame) -> DataFrame:
     outcome = F.max_by(F.struct("reason", "detail"), "is_wanted")
     return (
-        blocks.groupBy(*FILE, "feed")
+        rows.where(F.col("row_no").isNull() | (F.col("row_no") == 1))
+        .groupBy(*FILE, "feed")
         .agg(outcome.alias("outcome"))
         .select(*FILE, "feed", "outcome.*")
         .where(F.col("reason").isNotNull())

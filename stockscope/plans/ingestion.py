@@ -86,11 +86,12 @@ def read_workbooks(
     A damaged file gives no cells and is stored in ``unreadable_files`` with the reason.
     """
     files = read_feeds(spark, data_dir, run_date)["workbooks"]
-    blocks = scratch.stage(workbooks.decode(workbooks.spread(files.select(*FILE, "content"))))
-    unreadable = blocks.select(*FILE, F.col("error").alias("reason")).where("reason IS NOT NULL")
+    blocks = workbooks.decode(workbooks.spread(files.select(*FILE, "content")))
+    rows = scratch.stage(workbooks.unpack(blocks))
+    unreadable = rows.select(*FILE, F.col("error").alias("reason")).where("reason IS NOT NULL")
     with Store(spark, output_dir).commit() as change:
         change.replace_weeks(UNREADABLE_FILES, unreadable, run_dates(files))
-    return workbooks.cells(blocks, "file_id")
+    return workbooks.cells(rows, "file_id")
 
 
 def rejected_workbooks(spark: SparkSession, data_dir: str, run_date: RunDate = None) -> DataFrame:

@@ -3,7 +3,7 @@
 Overwriting a Parquet folder loses data if the job stops halfway. So every write goes to a new
 folder, ``<table>/load=<id>/``, and a small JSON file in ``_commits/``, written last, lists the
 folders that make up each table. Readers follow the newest of these files. Nothing is deleted:
-folders that it no longer lists can be expired whenever their history isn't wanted any more.
+loads that it no longer lists can be expired whenever their history isn't wanted any more.
 One job at a time may write to a store.
 """
 

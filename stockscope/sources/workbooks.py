@@ -78,19 +78,29 @@ def decode(workbooks: DataFrame, top_rows: int = 0, block_rows: int = BLOCK_ROWS
 
 
 def spread(workbooks: DataFrame) -> DataFrame:
-    """Deal the files of a scan out to all cores if it has fewer splits than that."""
+    """Deal the files of a scan out evenly, to no fewer tasks than it has splits or there are cores.
+
+    Decoding costs a hundred times more than moving the zipped bytes, and a table's splits can't be
+    trusted to share it: all files may lie in one row group.
+    """
     cores = workbooks.sparkSession.sparkContext.defaultParallelism
-    if workbooks.rdd.getNumPartitions() >= cores:
-        return workbooks
-    return workbooks.repartition(cores, "file_id")
+    return workbooks.repartition(max(cores, workbooks.rdd.getNumPartitions()))
+
+
+def unpack(blocks: DataFrame) -> DataFrame:
+    """The blocks' rows, as ``row_no`` and ``cells``; a block without any gives one row of nulls.
+
+    This is the form to store. A reader takes thousands of stored rows at a time, which for whole
+    blocks would be gigabytes.
+    """
+    return blocks.select("*", F.inline_outer("rows")).drop("rows", "top_rows")
 
 
-def cells(blocks: DataFrame, file_key: str) -> DataFrame:
-    """One row per non-empty cell of the decoded blocks."""
-    sheet = (file_key, "sheet_no", "sheet_name")
+def cells(rows: DataFrame, file_key: str) -> DataFrame:
+    """One row per non-empty cell of the unpacked rows."""
+    row = (file_key, "sheet_no", "sheet_name", "row_no")
     return (
-        blocks.select(*sheet, F.inline("rows"))
-        .select(*sheet, "row_no", F.posexplode("cells").alias("index", "value"))
+        rows.select(*row, F.posexplode("cells").alias("index", "value"))
         .where(F.col("value").isNotNull())
-        .select(*sheet, "row_no", (F.col("index") + 1).alias("col_no"), "value")
+        .select(*row, (F.col("index") + 1).alias("col_no"), "value")
     )

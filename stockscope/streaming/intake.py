@@ -51,16 +51,17 @@ class WorkbookIntake(StreamJob):
             .repartition(task_count(batch), "file_id")
             .join(unseen, "file_id")
         )
-        blocks = scratch.stage(workbooks.decode(originals.select("digest", "content")))
+        blocks = workbooks.decode(originals.select("digest", "content"))
+        rows = scratch.stage(workbooks.unpack(blocks))
 
-        cell_count = F.array_size(F.array_compact(F.flatten("rows.cells")))
-        contents = blocks.groupBy("digest").agg(
+        cell_count = F.array_size(F.array_compact("cells"))
+        contents = rows.groupBy("digest").agg(
             F.max("error").isNull().alias("readable"),
             or_zero(F.max("sheet_no")).alias("sheets"),
             or_zero(F.sum(cell_count)).alias("cells"),
             F.max("error").alias("reason"),
         )
-        return {FILES: files, CONTENTS: contents, CELLS: workbooks.cells(blocks, "digest")}
+        return {FILES: files, CONTENTS: contents, CELLS: workbooks.cells(rows, "digest")}
 
     def result(self) -> DataFrame:
         """One row per file: its size, the first file with the same content, and what it holds."""

@@ -77,7 +77,11 @@ class StreamJob(ABC):
     def start(self, every: str | None = None) -> list[StreamingQuery]:
         """Look for new files ``every`` so often, say ``"1 minute"``, or take only those there."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with _default_settings(self.spark, STATE_SETTINGS):
+        settings, context = dict(STATE_SETTINGS), self.spark.sparkContext
+        if context.master.startswith("local"):
+            # Each of Spark's usual 200 partitions would open a state store in every batch.
+            settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+        with _default_settings(self.spark, settings):
             return [writer.trigger(**trigger).start() for writer in self._resumable_writers]
 
     def catch_up(self) -> None:

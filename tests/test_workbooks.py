@@ -10,6 +10,7 @@ from itertools import count
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from stockscope.operators import health, live_lists
 from stockscope.operators.workbook_feeds import FEED_COLUMNS
@@ -74,7 +75,8 @@ def test_a_long_sheet_comes_back_whole_in_blocks_that_each_know_the_top_rows(spa
     blocks = workbooks.decode(rows.select("file_id", "content"), top_rows=3).cache()
 
     assert [row.top_rows for row in blocks.collect()] == [[grid[0], None, grid[2]]] * 11
-    assert bag(workbooks.cells(blocks, "file_id"), "row_no", "col_no", "value") == bag(
+    found = workbooks.cells(workbooks.unpack(blocks), "file_id")
+    assert bag(found, "row_no", "col_no", "value") == bag(
         (row_no, col_no, value)
         for row_no, cells in enumerate(grid, start=1)
         for col_no, value in enumerate(cells, start=1)
@@ -82,6 +84,13 @@ def test_a_long_sheet_comes_back_whole_in_blocks_that_each_know_the_top_rows(spa
     )
 
 
+def test_files_reach_all_tasks_even_from_one_row_group(spark, tmp_path, settings):
+    settings("spark.sql.files.maxPartitionBytes", 500)
+    data_dir = write_tables(tmp_path, workbooks=files(*[("any", inventory("1A"))] * 40))
+    dealt = workbooks.spread(read_feeds(spark, data_dir)["workbooks"])
+    assert max(bag(dealt.select(F.spark_partition_id())).values()) <= 10
+
+
 def test_damaged_files_give_no_cells_and_are_recorded(spark, tmp_path, output_dir):
     sound = workbook({"One": [["a"]], "Two": [[], [None, "b"]]})
     good_row = '<row r="1"><c r="A1"><v>1</v></c></row>'
