@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import Column
@@ -30,6 +30,11 @@ def delay_days() -> Column:
     return F.datediff(F.col("loaded_at").cast("date"), "snapshot_date")
 
 
+def is_one_of(days: Iterable[date], day: Column | str = "snapshot_date") -> Column:
+    """Whether the date is one of these. The test is pushed down to scans."""
+    return F.to_date(day).isin([F.lit(each.isoformat()).cast("date") for each in days])
+
+
 def run_number(runs: Sequence[date], day: Column | str = "snapshot_date") -> Column:
     """The place of a date among the ordered ``runs``, counted from 0."""
     return (F.array_position(_date_array(runs), F.to_date(day)) - 1).cast("int")

@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from stockscope.functions.dates import run_date
+from stockscope.functions.dates import is_one_of, run_date
 from stockscope.operators.health import ACTIVE, status_rows
 from stockscope.operators.relational import append, with_run_numbers
 
@@ -104,7 +104,7 @@ def merge_into_master(
         F.min("first_live").alias("first_live"),
         F.max("last_live").alias("last_live"),
         F.sum("weeks_live").alias("weeks_live"),
-        (F.max("last_live") == max(runs, default=None)).alias("is_live"),
+        is_one_of(sorted(runs)[-1:], F.max("last_live")).alias("is_live"),
     )
 
 

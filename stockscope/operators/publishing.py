@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockscope.functions.dates import is_one_of
 from stockscope.operators import history, live_lists
 from stockscope.operators.relational import run_dates
 from stockscope.sources.feeds import Feeds
@@ -56,7 +57,7 @@ def merge_master(store: Store, lists: DataFrame, weeks: Sequence[date]) -> None:
     if master is not None and not new_weeks:
         return
     all_weeks = store.weeks(MASTER) + new_weeks
-    merged = history.merge_into_master(master, _in_weeks(lists, new_weeks), all_weeks)
+    merged = history.merge_into_master(master, lists.where(is_one_of(new_weeks)), all_weeks)
     with store.commit() as change:
         change.replace(MASTER, merged)
         change.record_weeks(MASTER, new_weeks)
@@ -77,16 +78,12 @@ def merge_statuses(store: Store, item_status: DataFrame, weeks: Sequence[date])
     if old_weeks and new_weeks[0] < old_weeks[-1]:
         _require_weeks(item_status, old_weeks)
         stored, new_weeks = None, old_weeks + new_weeks
-    merged = history.merge_status_history(stored, _in_weeks(item_status, new_weeks))
+    merged = history.merge_status_history(stored, item_status.where(is_one_of(new_weeks)))
     with store.commit() as change:
         change.replace(STATUS_HISTORY, merged)
         change.record_weeks(STATUS_HISTORY, new_weeks)
 
 
-def _in_weeks(rows: DataFrame, weeks: Sequence[date]) -> DataFrame:
-    return rows.where(F.col("snapshot_date").isin(list(weeks)))
-
-
 def _require_weeks(item_status: DataFrame, weeks: Sequence[date]) -> None:
     absent = sorted(set(weeks) - set(run_dates(item_status)))
     if absent:

@@ -48,26 +48,30 @@ def one_edit_pairs(items: DataFrame, candidates: DataFrame) -> DataFrame:
     hash of those two texts meets only true pairs, so codes are never compared all against all.
     Spark would judge both sides by their size before the gaps multiply it, so neither is broadcast.
     """
+    same_sides = _sides("item") == _sides("candidate")
     return (
         _with_gaps(items, "item")
-        .join(_with_gaps(candidates, "candidate").hint("merge"), "gap")
-        .where(F.levenshtein("item", "candidate", 1) == 1)
+        .join(_with_gaps(candidates, "candidate").hint("merge"), ["gap", "before", "after"])
+        .where((F.col("item") != F.col("candidate")) & same_sides)
         .select("item", "candidate")
         .distinct()
     )
 
 
 def _with_gaps(codes: DataFrame, code: str) -> DataFrame:
-    """Each code once per ``gap``, the hash of the texts around a character or between two."""
+    """Each code once per gap of one character or none, given by the lengths on either side."""
     length = F.length(code)
+    return (
+        codes.select(code, F.explode(F.sequence(F.lit(0), length)).alias("before"))
+        .withColumn("width", F.explode(F.lit([0, 1])))
+        .select(code, "before", (length - F.col("before") - F.col("width")).alias("after"))
+        .where(F.col("after") >= 0)
+        .withColumn("gap", F.xxhash64(_sides(code)))
+    )
 
-    def gaps(width: int) -> Column:
-        return F.transform(
-            F.array_repeat(F.lit(0), length - width + 1),
-            lambda _, start: F.xxhash64(F.left(code, start), F.right(code, length - start - width)),
-        )
 
-    return codes.select(code, F.explode(F.concat(gaps(0), gaps(1))).alias("gap"))
+def _sides(code: str) -> Column:
+    return F.array(F.left(code, "before"), F.right(code, "after"))
 
 
 def unlisted_item_matches(stock_fg: DataFrame, item_listing: DataFrame) -> DataFrame:

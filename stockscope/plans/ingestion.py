@@ -11,6 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockscope.functions.dates import is_one_of
 from stockscope.operators import health, landing, live_lists, sheets
 from stockscope.operators.publishing import LIST_HISTORY
 from stockscope.operators.relational import run_dates
@@ -75,7 +76,7 @@ def _publish(store: Store, table: str, lists: DataFrame, extract: Extract) -> Da
     with store.commit() as change:
         change.replace_weeks(table, lists, extract.weeks)
         change.replace_weeks(f"{table}_rejected", extract.rejected, extract.weeks)
-    return store.read(table).where(F.col("snapshot_date").isin(extract.weeks))
+    return store.read(table).where(is_one_of(extract.weeks))
 
 
 def read_workbooks(

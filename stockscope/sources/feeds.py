@@ -21,6 +21,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from stockscope.functions.dates import is_one_of
 from stockscope.sources import spreadsheet_files
 from stockscope.sources.files import Folder
 from stockscope.sources.quantities import (
@@ -168,11 +169,11 @@ class Feeds(Mapping[str, DataFrame]):
 
     def in_weeks(self, weeks: Iterable[date]) -> Feeds:
         """Only these weekly runs."""
-        return self._where(F.col("snapshot_date").isin(list(weeks)))
+        return self._where(is_one_of(weeks))
 
     def outside_weeks(self, weeks: Iterable[date]) -> Feeds:
         """All weekly runs but these."""
-        return self._where(~F.col("snapshot_date").isin(list(weeks)))
+        return self._where(~is_one_of(weeks))
 
     def _where(self, wanted: Column) -> Feeds:
         def open_table(table: str) -> DataFrame:

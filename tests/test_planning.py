@@ -51,6 +51,7 @@ def test_a_forecast_is_compared_only_with_the_export_just_before(spark):
 def test_codes_one_keystroke_apart_are_all_found(spark):
     alphabet = "1A😀"
     codes = {"".join(chars) for size in range(5) for chars in product(alphabet, repeat=size)}
+    codes |= {"1" * 2_000 + ending for ending in ("", "1", "A", "AA")}
 
     def one_keystroke_from(code: str) -> set[str]:
         edits = product(range(len(code) + 1), ("", *alphabet), (0, 1))
