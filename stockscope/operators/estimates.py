@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stockscope.functions.keys import or_missing, sku_to_item
 from stockscope.functions.numbers import canonical_id, to_double
 from stockscope.operators import finished_goods, lots
-from stockscope.operators.skew import with_running_total
+from stockscope.operators.skew import task_count, with_running_total
 from stockscope.sources.quantities import BALANCE
 
 # A sketch of 2^14 hashes is exact up to that many values, and has a 0.8% standard error beyond.
@@ -75,7 +75,9 @@ def heavy_forecast_codes(forecast: DataFrame, one_in: int = HEAVY_ONE_IN) -> Dat
     A frequent-items sketch narrows each column to a few hundred suspects and misses none. A
     second scan counts only those, so the shuffle doesn't grow with the number of codes.
     """
-    suspects = forecast.freqItems(list(FORECAST_DIMENSIONS), 1 / (2 * one_in)).first()
+    # One task merges the sketches of all partitions, so there shouldn't be more than needed.
+    sketched = forecast.coalesce(task_count(forecast))
+    suspects = sketched.freqItems(list(FORECAST_DIMENSIONS), 1 / (2 * one_in)).first()
     entries = []
     for dimension, codes in zip(FORECAST_DIMENSIONS, suspects):
         is_suspect = F.col(dimension).isin([code for code in codes or () if code is not None])
