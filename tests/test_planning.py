@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from itertools import product
 
-from stockscope.operators import planning, spelling
-from tests.tables import bag, feeds_of, forecast, lot, order, week
+from stockscope.operators import finished_goods, planning, spelling
+from tests.tables import bag, feeds_of, forecast, lot, order, plan_of, week
 
 
 def test_stock_serves_the_earliest_lines_first_and_undated_ones_last(spark):
@@ -48,6 +48,18 @@ def test_a_forecast_is_compared_only_with_the_export_just_before(spark):
     assert bag(revisions) == bag([(week(2), "10", "2A", 1, 5, -2, 2)])
 
 
+def test_idle_stock_is_ranked_before_the_shuffle_and_shares_count_the_unranked(spark):
+    balances = {"1A": "2", "2A": "6", "3A": "2", "4A": "99"}
+    feeds = feeds_of(
+        spark,
+        stock_lots=[lot("10", item, balance) for item, balance in balances.items()],
+        open_orders=[order("10", "4-A", "1")],
+    )
+    top = planning.largest_idle_stock(finished_goods.stock_and_demand(feeds), places=2)
+    assert "row_number(), 2, Partial" in plan_of(top)
+    assert bag(top, "place", "item", "idle_share") == bag([(1, "2A", 0.6), (2, "1A", 0.2)])
+
+
 def test_codes_one_keystroke_apart_are_all_found(spark):
     alphabet = "1A😀"
     codes = {"".join(chars) for size in range(5) for chars in product(alphabet, repeat=size)}
