@@ -68,7 +68,7 @@ def stage(rows: DataFrame, *divided_by: str) -> DataFrame:
         rows.write.options(**_STAGED_FORMAT).partitionBy(*divided_by).parquet(folder)
     finally:
         spark.conf.set(_FREE_SHUFFLES, before)
-    return spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def stage_and_count(rows: DataFrame, counted: Column | None = None) -> tuple[DataFrame, int]:
