@@ -63,6 +63,10 @@ def word_table(separators: bytes = WHITE_SPACE, lower: bool = True) -> bytes:
     return table.translate(bytes.maketrans(separators, b" " * len(separators)))
 
 
+# Words of letters, digits and non-ASCII characters only, with A-Z in lower case.
+BARE_WORDS = word_table(bytes(byte for byte in range(128) if not chr(byte).isalnum()))
+
+
 class Words(NamedTuple):
     """The words of several texts. Text ``i`` has the words ``bounds[i]`` to ``bounds[i + 1]``."""
 

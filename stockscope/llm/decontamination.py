@@ -22,7 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockscope.llm.arrays import offsets, ranges, split_words, word_table
+from stockscope.llm.arrays import BARE_WORDS, offsets, ranges, split_words
 from stockscope.llm.batches import map_rows, portions, with_text_columns
 from stockscope.llm.suffixes import PrefixComparer, suffix_array
 from stockscope.llm.tables import digest, enclose, keep_where, stage, utf8
@@ -32,7 +32,6 @@ SHARD_BYTES = 4 * 2**20
 BLOCK_BYTES = 4 * 2**20
 
 _OCCURRENCES_AT_ONCE = 2**20
-_WORDS = word_table(bytes(byte for byte in range(128) if not chr(byte).isalnum()))
 _MATCH = pa.struct(
     {"start": pa.int64(), "n_words": pa.int64(), "item_id": pa.string(), "item_start": pa.int64()}
 )
@@ -175,7 +174,7 @@ class _Coded(NamedTuple):
 
     @classmethod
     def of(cls, texts: list[bytes]) -> _Coded:
-        words = split_words(texts, _WORDS)
+        words = split_words(texts, BARE_WORDS)
         coded = words.strings().dictionary_encode()
         symbols = np.insert(coded.indices.to_numpy() + 1, words.bounds[1:], 0)
         return cls(coded.dictionary, symbols, words.bounds + np.arange(len(words.bounds)))
