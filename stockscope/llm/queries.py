@@ -6,17 +6,21 @@ The folder holds ``documents`` (``doc_id``, ``text``, ``lang``), ``benchmark`` (
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockscope.llm.decontamination import with_contamination
 from stockscope.llm.jaccard_join import with_components
 from stockscope.llm.line_dedup import drop_shared_lines
 from stockscope.llm.packing import pack_documents
+from stockscope.llm.pii import train_tagger, with_personal_data
+from stockscope.llm.pii_examples import made_up_examples
+from stockscope.llm.pii_patterns import PATTERN_KINDS
 from stockscope.llm.quality import plan_cascade, with_verdicts
 from stockscope.llm.repeats import remove_repeats
 from stockscope.llm.tables import read_table, spread
 from stockscope.llm.token_counts import count_tokens
+from stockscope.llm.toxicity import score_toxicity
 from stockscope.llm.word_encoder import tokenizer_path
 
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
@@ -44,6 +48,20 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     return counts.select("doc_id", "n_bytes", "n_tokens", over_limit, "n_splices")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, learned without the labels of the fifth that is held out."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    return score_toxicity(_documents(spark, data_dir, "lang"), labels).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        F.col("threshold").alias("language_threshold"),
+        "flagged",
+    )
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in 13-word passages of the benchmark, and of which items."""
     found = with_contamination(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
@@ -86,6 +104,26 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in each document: counts and a digest of what patterns find, and all spans."""
+
+    def listed(spans: Column) -> Column:
+        parts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(parts, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda span: span["kind"] == kind)).cast("long")
+
+    tagger = train_tagger(made_up_examples(read_table(spark, data_dir, "documents")))
+    certain = F.filter("spans", lambda span: span["by_pattern"])
+    return with_personal_data(_documents(spark, data_dir), tagger).select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in PATTERN_KINDS),
+        F.sha2(listed(certain), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's basic measures, and whether the quality rules keep it."""
     measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
