@@ -45,7 +45,9 @@ def decode(workbooks: DataFrame, top_rows: int = 0, block_rows: int = BLOCK_ROWS
     """
     carried = [field for field in workbooks.schema if field.name != "content"]
 
-    def blocks_of(content: bytes) -> Iterator[dict]:
+    def blocks_of(content: bytes | None) -> Iterator[dict]:
+        if content is None:
+            raise ValueError("the file wasn't fetched; Spark hides names that begin with _ or .")
         if not content:
             raise ValueError("the file is empty")
         for sheet_no, (name, rows) in enumerate(xlsx.read_sheets(content), start=1):
@@ -61,8 +63,11 @@ def decode(workbooks: DataFrame, top_rows: int = 0, block_rows: int = BLOCK_ROWS
     def decode_file(content: bytes) -> list[pa.RecordBatch]:
         try:
             return [pa.RecordBatch.from_pylist([block], _BLOCK) for block in blocks_of(content)]
-        except xlsx.DAMAGE as damage:
-            reason = f"{type(damage).__name__}: {damage}"
+        except MemoryError:
+            raise
+        except Exception as damage:
+            # Zip and XML readers answer damage with errors of nearly any type.
+            reason = f"{type(damage).__name__}: {damage}".encode(errors="replace").decode()
             return [pa.RecordBatch.from_pylist([{"error": reason}], _BLOCK)]
 
     def decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

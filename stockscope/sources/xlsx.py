@@ -6,27 +6,12 @@ import io
 import posixpath
 import re
 import zipfile
-import zlib
 from collections.abc import Iterator
-from itertools import repeat
 from xml.etree import ElementTree
 
 Row = tuple[int, list[str | None]]
 
-# What opening a cut-off, encrypted or malformed file can raise.
-DAMAGE = (
-    zipfile.BadZipFile,
-    zlib.error,
-    ElementTree.ParseError,
-    EOFError,
-    LookupError,
-    OSError,
-    RuntimeError,
-    ValueError,
-)
-
-_STREAM_ABOVE_BYTES = 2**20
-_LAST_COLUMN = 16_384
+_LAST_ROW, _LAST_COLUMN = 1_048_576, 16_384
 _BOOLEANS = {"0": "FALSE", "1": "TRUE", "false": "FALSE", "true": "TRUE"}
 # The format writes characters that XML can't hold as ``_x000D_``.
 _ESCAPE = re.compile(r"_x((?![dD][89a-fA-F])[0-9a-fA-F]{4})_")
@@ -58,17 +43,19 @@ def read_sheets(content: bytes) -> Iterator[tuple[str, Iterator[Row]]]:
 def _elements(
     archive: zipfile.ZipFile, part: str, tag: str
 ) -> Iterator[tuple[ElementTree.Element, str]]:
-    """A part's elements of one kind, each with its namespace prefix. Large parts are streamed."""
-    if archive.getinfo(part).file_size <= _STREAM_ABOVE_BYTES:
-        root = ElementTree.fromstring(archive.read(part))
-        namespace = root.tag[: root.tag.index("}") + 1]
-        yield from zip(root.iter(namespace + tag), repeat(namespace))
-        return
+    """A part's elements of one kind, streamed, each with its namespace prefix."""
+    if archive.getinfo(part).compress_type not in (zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED):
+        raise ValueError(f"{part} is compressed in a way that no workbook is")
     with archive.open(part) as stream:
-        for _, element in ElementTree.iterparse(stream):
-            if element.tag.endswith("}" + tag):
+        parser, ending = ElementTree.iterparse(stream), "}" + tag
+        for _, element in parser:
+            if element.tag.endswith(ending):
                 yield element, element.tag.removesuffix(tag)
                 element.clear()
+            elif element.tag == tag:
+                raise ValueError(f"a {tag} in {part} has no namespace")
+        if "}" not in parser.root.tag:
+            raise ValueError(f"{part} has no namespace")
 
 
 def _relations(archive: zipfile.ZipFile, part: str) -> dict[str, tuple[str, str]]:
@@ -91,6 +78,8 @@ def _rows(archive: zipfile.ZipFile, part: str, strings: list[str | None]) -> Ite
         previous, position = position, int(row.get("r", position + 1))
         if position <= previous:
             raise ValueError(f"row {position} follows row {previous}")
+        if position > _LAST_ROW:
+            raise ValueError(f"a sheet has no row {position}")
         values, column = {}, 0
         for cell in row.findall(namespace + "c"):
             letters = cell.get("r", "").rstrip("0123456789")
@@ -123,6 +112,8 @@ def _cell_value(cell: ElementTree.Element, namespace: str, strings: list[str | N
     if not stored or kind == "e":
         return None
     if kind == "s":
+        if not 0 <= int(stored) < len(strings):
+            raise ValueError(f"there is no shared string {stored}")
         return strings[int(stored)]
     if kind == "b":
         return _BOOLEANS[stored]

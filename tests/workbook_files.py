@@ -19,7 +19,9 @@ PACKAGE = "http://schemas.openxmlformats.org/package/2006/relationships"
 Grid = Sequence[Sequence[str | None]]
 
 
-def package(sheet_xml: Mapping[str, str], string_xml: Sequence[str] = ()) -> bytes:
+def package(
+    sheet_xml: Mapping[str, str], string_xml: Sequence[str] = (), namespace: str = MAIN
+) -> bytes:
     """A workbook from each tab's ``<row>`` elements and the insides of its shared strings.
 
     Parts are numbered against the tab order, as they are once somebody has moved the tabs.
@@ -41,7 +43,7 @@ def package(sheet_xml: Mapping[str, str], string_xml: Sequence[str] = ()) -> byt
     }
     for name, rows in sheet_xml.items():
         parts[f"xl/worksheets/sheet{numbers[name]}.xml"] = (
-            f'<worksheet xmlns="{MAIN}"><sheetData>{rows}</sheetData></worksheet>'
+            f'<worksheet xmlns="{namespace}"><sheetData>{rows}</sheetData></worksheet>'
         )
     buffer = io.BytesIO()
     with zipfile.ZipFile(buffer, "w") as archive:
