@@ -47,7 +47,13 @@ def with_ref(keys: DataFrame, site: str = "location") -> DataFrame:
 def run_dates(*tables: DataFrame) -> list[date]:
     """The weekly runs that occur in the tables, in date order. There is one a day at most."""
     weeks = append(*(rows.select("snapshot_date") for rows in tables)).distinct()
-    return sorted(row.snapshot_date for row in weeks.collect())
+    return sorted(row.snapshot_date for row in weeks.collect() if row.snapshot_date)
+
+
+def week_sizes(*tables: DataFrame) -> dict[date, int]:
+    """How many rows the tables hold together for each weekly run, in date order."""
+    weeks = append(*(rows.select("snapshot_date") for rows in tables))
+    return dict(sorted(weeks.groupBy("snapshot_date").count().collect()))
 
 
 def with_run_numbers(weekly: DataFrame) -> tuple[DataFrame, list[date]]:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockscope.operators import sheets
-from stockscope.operators.relational import run_dates
+from stockscope.operators.relational import append, run_dates
 from stockscope.sources import scratch
 from stockscope.sources.layouts import LAYOUTS, Layout, layouts_by_feed
 from stockscope.sources.workbooks import decode, spread, unpack
@@ -34,7 +34,10 @@ class Extract:
     feeds: dict[str, DataFrame]
     """Per feed, ``snapshot_date`` and the required columns, as text, of all usable sheets."""
     rejected: DataFrame
-    """One row per file and feed that can't be used, with a ``reason`` and its ``detail``."""
+    """One row per file and feed that can't be used, with a ``reason`` and its ``detail``.
+
+    A file without a week or a report has one row with a null feed.
+    """
 
 
 def extract_feeds(workbooks: DataFrame, layouts: Sequence[Layout]) -> Extract:
@@ -47,17 +50,26 @@ def extract_feeds(workbooks: DataFrame, layouts: Sequence[Layout]) -> Extract:
     return Extract(
         weeks=run_dates(files),
         feeds={layout.feed: _feed_rows(rows, layout.feed) for layout in layouts},
-        rejected=_rejections(rows),
+        rejected=append(_rejections(rows), _unplaced(workbooks)),
     )
 
 
 def check_workbooks(workbooks: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     """What ``extract_feeds`` would reject, without keeping any rows."""
-    return _rejections(_judged_rows(_files_of(workbooks, layouts), layouts))
+    rejected = _rejections(_judged_rows(_files_of(workbooks, layouts), layouts))
+    return append(rejected, _unplaced(workbooks))
 
 
 def _files_of(workbooks: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
-    return workbooks.where(F.col("report").isin([layout.report for layout in layouts]))
+    is_wanted = F.col("report").isin([layout.report for layout in layouts])
+    return workbooks.where(is_wanted & F.col("snapshot_date").isNotNull())
+
+
+def _unplaced(workbooks: DataFrame) -> DataFrame:
+    """The files that no run can use, as their week or their report isn't known."""
+    reason = F.when(F.col("snapshot_date").isNull(), "no_date")
+    reason = reason.when(F.col("report").isNull(), "unrecognised")
+    return workbooks.select(*FILE, reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
 def _judged_rows(files: DataFrame, layouts: Sequence[Layout]) -> DataFrame:

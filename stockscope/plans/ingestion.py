@@ -19,6 +19,7 @@ from stockscope.operators.workbook_feeds import FILE, Extract, check_workbooks,
 from stockscope.sources import scratch, workbooks
 from stockscope.sources.feeds import RunDate, read_feeds
 from stockscope.sources.layouts import LAYOUTS, Layout
+from stockscope.sources.spreadsheet_files import Naming
 from stockscope.sources.store import Store
 
 WEEKLY_FEEDS = (
@@ -41,13 +42,14 @@ def weekly_run_from_workbooks(
     output_dir: str | None = None,
     run_date: RunDate = None,
     layouts: Mapping[str, Layout] = LAYOUTS,
+    naming: Naming | None = None,
 ) -> DataFrame:
     """The whole weekly run, from workbook files to the stored lists of live goods and materials.
 
     Stores ``live_lists`` and, for each file or sheet it couldn't use, a row in
     ``live_lists_rejected``. A week that is run again is replaced in both; other weeks stay.
     """
-    inputs = read_feeds(spark, data_dir, run_date)
+    inputs = read_feeds(spark, data_dir, run_date, naming)
     campus_map = inputs["campus_map"]
     extract = extract_feeds(inputs["workbooks"], [layouts[feed] for feed in WEEKLY_FEEDS])
     lists = live_lists.both_lists({**extract.feeds, "campus_map": campus_map})
@@ -60,13 +62,14 @@ def health_run_from_workbooks(
     output_dir: str | None = None,
     run_date: RunDate = None,
     layouts: Mapping[str, Layout] = LAYOUTS,
+    naming: Naming | None = None,
 ) -> DataFrame:
     """The whole first-generation run, from health and status workbooks to the stored lists.
 
     Stores ``health_lists`` and, for each file or sheet it couldn't use, a row in
     ``health_lists_rejected``. A week that is run again is replaced in both; other weeks stay.
     """
-    files = read_feeds(spark, data_dir, run_date)["workbooks"]
+    files = read_feeds(spark, data_dir, run_date, naming)["workbooks"]
     extract = extract_feeds(files, [layouts[feed] for feed in HEALTH_FEEDS])
     lists = health.both_lists(extract.feeds)
     return _publish(Store(spark, output_dir), HEALTH_LISTS, lists, extract)
@@ -80,13 +83,17 @@ def _publish(store: Store, table: str, lists: DataFrame, extract: Extract) -> Da
 
 
 def read_workbooks(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: RunDate = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_date: RunDate = None,
+    naming: Naming | None = None,
 ) -> DataFrame:
     """Every non-empty cell of every workbook.
 
     A damaged file gives no cells and is stored in ``unreadable_files`` with the reason.
     """
-    files = read_feeds(spark, data_dir, run_date)["workbooks"]
+    files = read_feeds(spark, data_dir, run_date, naming)["workbooks"]
     blocks = workbooks.decode(workbooks.spread(files.select(*FILE, "content")))
     rows = scratch.stage(workbooks.unpack(blocks))
     unreadable = rows.select(*FILE, F.col("error").alias("reason")).where("reason IS NOT NULL")
@@ -95,9 +102,11 @@ def read_workbooks(
     return workbooks.cells(rows, "file_id")
 
 
-def rejected_workbooks(spark: SparkSession, data_dir: str, run_date: RunDate = None) -> DataFrame:
+def rejected_workbooks(
+    spark: SparkSession, data_dir: str, run_date: RunDate = None, naming: Naming | None = None
+) -> DataFrame:
     """The files and sheets that a run couldn't use and why, to have them resent before the run."""
-    files = read_feeds(spark, data_dir, run_date)["workbooks"]
+    files = read_feeds(spark, data_dir, run_date, naming)["workbooks"]
     return check_workbooks(files, list(LAYOUTS.values()))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -22,7 +22,6 @@ from pyspark.sql.types import (
 )
 
 from stockscope.functions.dates import is_one_of
-from stockscope.sources import spreadsheet_files
 from stockscope.sources.files import Folder
 from stockscope.sources.quantities import (
     BALANCE,
@@ -34,6 +33,7 @@ from stockscope.sources.quantities import (
     HEALTH_STOCK,
     ORDER_CASES,
 )
+from stockscope.sources.spreadsheet_files import Naming, read_exports, read_lookup
 
 # One weekly run, as a date or as ISO text; None stands for all runs.
 RunDate = date | str | None
@@ -168,26 +168,25 @@ class Feeds(Mapping[str, DataFrame]):
         return len(TABLES) + len(SHARED_TABLES)
 
     def in_weeks(self, weeks: Iterable[date]) -> Feeds:
-        """Only these weekly runs."""
-        return self._where(is_one_of(weeks))
+        """Only these weekly runs, and the files without a date, which may be meant for them."""
+        wanted = is_one_of(weeks)
 
-    def outside_weeks(self, weeks: Iterable[date]) -> Feeds:
-        """All weekly runs but these."""
-        return self._where(~is_one_of(weeks))
-
-    def _where(self, wanted: Column) -> Feeds:
         def open_table(table: str) -> DataFrame:
+            if table == "workbooks":
+                return self[table].where(wanted | F.col("snapshot_date").isNull())
             is_weekly = "snapshot_date" in TABLES[table].names
             return self[table].where(wanted) if is_weekly else self[table]
 
         return Feeds(open_table)
 
 
-def read_feeds(spark: SparkSession, data_dir: str, run_date: RunDate = None) -> Feeds:
+def read_feeds(
+    spark: SparkSession, data_dir: str, run_date: RunDate = None, naming: Naming | None = None
+) -> Feeds:
     """The inputs in a folder, for one weekly run or for all.
 
     Each table is the Parquet file or folder ``<table>.parquet``. Two may instead be spreadsheets:
-    a folder ``workbooks`` of ``.xlsx`` files, and ``campus_map.xlsx``.
+    a folder ``workbooks`` of files that follow the ``naming``, and ``campus_map.xlsx``.
     """
     folder = Folder(spark, data_dir)
 
@@ -195,9 +194,9 @@ def read_feeds(spark: SparkSession, data_dir: str, run_date: RunDate = None) ->
         if folder.has(f"{table}.parquet"):
             return spark.read.parquet(folder / f"{table}.parquet")
         if table == "workbooks" and folder.has("workbooks"):
-            return spreadsheet_files.read_exports(spark, folder / "workbooks")
+            return read_exports(spark, folder / "workbooks", naming)
         if table == "campus_map" and folder.has("campus_map.xlsx"):
-            return spreadsheet_files.read_lookup(spark, folder / "campus_map.xlsx")
+            return read_lookup(spark, folder / "campus_map.xlsx")
         raise InputError(f"feed {table} is not in {data_dir}")
 
     feeds = Feeds(open_table)

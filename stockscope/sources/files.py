@@ -2,9 +2,23 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import NamedTuple
+
 from pyspark.sql import SparkSession
 
 
+class File(NamedTuple):
+    path: str
+    size: int
+    modified: int
+    """Milliseconds since 1970."""
+    hidden: bool
+    """Whether Spark's readers pass it over because of its name or that of a folder."""
+
+
 class Folder:
     """A folder on HDFS, an object store or a local disk. Names are relative to it."""
 
@@ -26,6 +40,33 @@ class Folder:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def is_file(self, name: str) -> bool:
+        """Whether an entry is a file and not a folder."""
+        return self._system.getFileStatus(self._locate(name)).isFile()
+
+    def walk(self, name: str = "") -> Iterator[File]:
+        """The files at any depth under a subfolder, or the one file of that name."""
+        pending = [(self._locate(name), False)]
+        while pending:
+            folder, in_hidden = pending.pop()
+            for entry in self._system.listStatus(folder):
+                path = entry.getPath().toString()
+                hidden = in_hidden or _is_hidden(path.rpartition("/")[2])
+                if entry.isDirectory():
+                    pending.append((entry.getPath(), hidden))
+                else:
+                    yield File(path, entry.getLen(), entry.getModificationTime(), hidden)
+
+    @contextmanager
+    def temporary(self, purpose: str) -> Iterator[str]:
+        """The path of a new subfolder, which is removed when the block ends."""
+        name = f"{purpose}-{uuid.uuid4().hex}"
+        self.make(name)
+        try:
+            yield self / name
+        finally:
+            self._system.delete(self._locate(name), True)
+
     def make(self, subfolder: str) -> None:
         """Create a subfolder unless it exists."""
         self._system.mkdirs(self._locate(subfolder))
@@ -55,3 +96,8 @@ class Folder:
 
     def _locate(self, name: str):
         return self._hadoop_path(self / name)
+
+
+def _is_hidden(name: str) -> bool:
+    marker = name.startswith("_") and "=" not in name
+    return marker or name.startswith(".") or name.endswith("._COPYING_")

@@ -1,36 +1,86 @@
-"""Inputs that are still plain ``.xlsx`` files in a folder, not yet rows of a table."""
+"""Inputs that are still plain files in a folder, not yet rows of a table."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockscope.functions.headers import column_names
+from stockscope.sources.files import Folder
 from stockscope.sources.layouts import LAYOUTS
 from stockscope.sources.workbooks import decode
 
-_RUN_FOLDER = r"^.*/([0-9]{4}-[0-9]{2}-[0-9]{2})/"
-_REPORTS = "|".join(layout.report for layout in LAYOUTS.values())
-_REPORT_NAME = rf"/({_REPORTS})[^/]*\z"
+_DATE_FIELDS = ("yyyy", "MM", "dd")
 
 
-def read_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``.xlsx`` files at any depth under a folder, in the form of the ``workbooks`` table.
+@dataclass(frozen=True)
+class Naming:
+    """How a file's path tells its report and its weekly run."""
 
-    A file's run is the date that one of its folders is named for, and its report is what its
-    name begins with: ``2025-01-14/plant-3/open_orders (2).xlsx``. Other files get no report.
-    Spark doesn't list files of zero bytes, so those count as never sent, not as damaged.
-    """
-    files = spark.read.format("binaryFile").load(
-        folder, pathGlobFilter="*.[xX][lL][sS][xX]", recursiveFileLookup=True
+    reports: Mapping[str, str] = field(
+        default_factory=lambda: {layout.report: layout.report for layout in LAYOUTS.values()}
     )
-    undated = F.raise_error(F.concat("path", F.lit(" is in no folder named like 2025-01-14")))
-    run_date = F.regexp_extract("path", _RUN_FOLDER, 1).try_cast("date")
+    """For each report, a regular expression to find in the file's name, ignoring ASCII case."""
+    dates: Sequence[str] = ("yyyy-MM-dd", "MM.dd.yyyy")
+    """How the folder of a run may be named: ``yyyy``, ``MM`` and ``dd`` amid any fixed text."""
+
+    def __post_init__(self) -> None:
+        for pattern in self.dates:
+            if any(pattern.count(part) != 1 for part in _DATE_FIELDS):
+                raise ValueError(f"the date pattern {pattern} must have yyyy, MM and dd once each")
+
+    def report(self, path: Column | str) -> Column:
+        """The report that the file is named for; null if there is none, or more than one."""
+        name = F.substring_index(path, "/", -1)
+        named = (F.when(name.rlike(f"(?i){rule}"), report) for report, rule in self.reports.items())
+        found = F.array_compact(F.array(*named)).cast("array<string>")
+        return F.when(F.size(found) == 1, F.get(found, 0))
+
+    def run_date(self, path: Column | str) -> Column:
+        """The date of the last folder that is named for a real one; null if none is."""
+        folders = F.regexp_extract_all(path, F.lit("(?<![^/])([^/]*+)/"))
+
+        def dated(folder: Column) -> Column:
+            return F.coalesce(*(_date(folder, form) for form in self.dates), F.lit(None).cast("date"))
+
+        return F.try_element_at(F.array_compact(F.transform(folders, dated)), F.lit(-1))
+
+
+def _date(text: Column, pattern: str) -> Column:
+    shape = re.sub("yyyy|MM|dd", lambda part: "[0-9]" * len(part[0]), re.escape(pattern))
+    year, month, day = (F.substring(text, pattern.index(p) + 1, len(p)) for p in _DATE_FIELDS)
+    fits = text.rlike(rf"^{shape}\z") & (year != "0000")
+    return F.when(fits, F.concat_ws("-", year, month, day).try_cast("date"))
+
+
+def read_exports(spark: SparkSession, folder: str, naming: Naming | None = None) -> DataFrame:
+    """Every file at any depth under a folder, in the form of the ``workbooks`` table.
+
+    ``report`` and ``snapshot_date`` are null where the ``naming`` can't tell them. Spark passes over
+    empty and hidden files, so these are added from a listing, the hidden ones with null content.
+    """
+    naming = naming or Naming()
+    files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
+    passed_over = [
+        {"path": file.path, "modified": file.modified, "content": None if file.size else b""}
+        for file in Folder(spark, folder).walk()
+        if file.hidden or not file.size
+    ]
+    if passed_over:
+        schema = pa.schema({"path": pa.string(), "modified": pa.int64(), "content": pa.binary()})
+        listed = spark.createDataFrame(pa.Table.from_pylist(passed_over, schema))
+        listed = listed.withColumn("modificationTime", F.timestamp_millis("modified"))
+        files = files.unionByName(listed, allowMissingColumns=True)
     return files.select(
         F.xxhash64("path").alias("file_id"),
-        F.coalesce(run_date, undated).alias("snapshot_date"),
+        naming.run_date("path").alias("snapshot_date"),
         F.col("modificationTime").cast("timestamp_ntz").alias("loaded_at"),
-        F.regexp_extract(F.lower("path"), _REPORT_NAME, 1).alias("report"),
+        naming.report("path").alias("report"),
         F.col("path").alias("file_path"),
         "content",
     )

@@ -23,8 +23,11 @@ from stockscope.concurrency import side_by_side
 from stockscope.sources import scratch
 from stockscope.sources.files import Folder
 
+LOADS_PER_MERGE = 8
+
 _COMMITS = "_commits"
 _WEEK = "snapshot_date"
+_NO_WEEK = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Store:
@@ -45,12 +48,14 @@ class Store:
         entry = self._latest()["tables"].get(table)
         if entry is None:
             raise FileNotFoundError(f"no table {table} has been written to {self.folder.path}")
-        schema = StructType.fromJson(entry["schema"])
-        if not entry["folders"]:
+        return self.read_folders(table, StructType.fromJson(entry["schema"]), entry["folders"])
+
+    def read_folders(self, table: str, schema: StructType, folders: list[str]) -> DataFrame:
+        """The rows in some of a table's folders."""
+        if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", self.folder / table)
-        paths = [self.folder / name for name in entry["folders"]]
-        return reader.parquet(*paths).select(*schema.names)
+        return reader.parquet(*(self.folder / name for name in folders)).select(*schema.names)
 
     def note(self, name: str, default: Any = None) -> Any:
         """A value that an earlier commit recorded."""
@@ -91,29 +96,49 @@ class Change:
     """The writes of one commit. Tables with a ``snapshot_date`` column are divided by it."""
 
     def __init__(self, store: Store, state: dict[str, Any]):
-        self._spark = store.spark
+        self._store = store
         self._folder = store.folder
         self.state = {**state, "number": state["number"] + 1}
         self.load_id = f"{self.state['number']:06d}-{uuid.uuid4().hex[:8]}"
 
-    def append(self, table: str, rows: DataFrame) -> None:
-        """Add rows to the table."""
-        self._write(table, rows, kept=self._folders(table))
+    def append(self, table: str, rows: DataFrame, merged_loads: int = 0) -> None:
+        """Add rows to the table, in one load with those of its latest ``merged_loads``."""
+        folders = self._folders(table)
+        latest = sorted({name.split("/")[1] for name in folders}, reverse=True)[:merged_loads]
+        if merged := [name for name in folders if name.split("/")[1] in latest]:
+            rows = rows.unionByName(self._store.read_folders(table, rows.schema, merged))
+        self._write(table, rows, kept=folders[: len(folders) - len(merged)])
 
     def append_all(self, tables: Mapping[str, DataFrame]) -> None:
-        """Add rows to several tables, writing them side by side."""
-        side_by_side(self._spark, lambda table: self.append(table, tables[table]), tables)
+        """Add rows to tables that only ever grow, writing them side by side.
+
+        Their loads are merged like the digits of a counter: eight into one, eight of those into one,
+        and so on. Both the loads of a table and the rewrites of a row thus stay logarithmic.
+        """
+
+        def append(table: str) -> None:
+            number = self.state["notes"].get(f"{table}.appends", 0) + 1
+            self.note(f"{table}.appends", number)
+            merged_loads = 0
+            while number % LOADS_PER_MERGE == 0:
+                number, merged_loads = number // LOADS_PER_MERGE, merged_loads + LOADS_PER_MERGE - 1
+            self.append(table, tables[table], merged_loads)
+
+        side_by_side(self._store.spark, append, tables)
 
     def replace(self, table: str, rows: DataFrame) -> None:
         """Make these rows the whole table. They may be computed from the table itself."""
         self._write(table, rows, kept=[])
 
     def replace_weeks(self, table: str, rows: DataFrame, weeks: Iterable[date]) -> None:
-        """Make these rows all that the table holds for the weeks, and record them as complete."""
+        """Make these rows all that the table holds for the weeks, and record them as complete.
+
+        Rows without a week are replaced too. Each week goes to as few files as its size allows.
+        """
         weeks = list(weeks)
-        replaced = tuple(f"/{_WEEK}={week.isoformat()}" for week in weeks)
+        replaced = tuple(f"/{_WEEK}={week}" for week in (*weeks, _NO_WEEK))
         kept = [name for name in self._folders(table) if not name.endswith(replaced)]
-        self._write(table, rows, kept)
+        self._write(table, rows.hint("rebalance", _WEEK), kept)
         self.record_weeks(table, weeks)
 
     def record_weeks(self, table: str, weeks: Iterable[date]) -> None:

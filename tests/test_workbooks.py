@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import random
 import shutil
+import zipfile
 from collections import defaultdict
 from dataclasses import replace
 from itertools import count
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -14,12 +17,13 @@ from pyspark.sql import functions as F
 
 from stockscope.operators import health, live_lists
 from stockscope.operators.workbook_feeds import FEED_COLUMNS
-from stockscope.plans import ingestion
+from stockscope.plans import ingestion, streams
 from stockscope.plans.health_sql import BOTH_HEALTH_LISTS
 from stockscope.plans.lists_sql import BOTH_LISTS
 from stockscope.sources import workbooks, xlsx
 from stockscope.sources.feeds import SHARED_TABLES, TABLES, read_feeds
 from stockscope.sources.layouts import LAYOUTS, Layout
+from stockscope.sources.spreadsheet_files import Naming
 from stockscope.sources.store import Store
 from tests.tables import bag, feeds_of, refs, sql_rows, week, write_tables
 from tests.workbook_files import export_grid, names_by_hand, package, workbook
@@ -39,6 +43,13 @@ def inventory(*items: str) -> bytes:
     return workbook({"RM": export_grid("stock_rm", STOCK_HEADER, []), "FG": grid})
 
 
+def folder_of(root: Path, contents: dict[str, bytes]) -> str:
+    for name, content in contents.items():
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_bytes(content)
+    return str(root)
+
+
 def read(content: bytes) -> dict[str, list]:
     return {name: list(rows) for name, rows in xlsx.read_sheets(content)}
 
@@ -94,6 +105,7 @@ def test_files_reach_all_tasks_even_from_one_row_group(spark, tmp_path, settings
 def test_damaged_files_give_no_cells_and_are_recorded(spark, tmp_path, output_dir):
     sound = workbook({"One": [["a"]], "Two": [[], [None, "b"]]})
     good_row = '<row r="1"><c r="A1"><v>1</v></c></row>'
+    method = sound.index(b"PK\x01\x02") + 10
     damaged = [
         b"",
         b"location,item\n",
@@ -101,6 +113,12 @@ def test_damaged_files_give_no_cells_and_are_recorded(spark, tmp_path, output_di
         sound[:400] + bytes(40) + sound[440:],
         package({"Good": good_row, "Cut": good_row[:-3]}),
         package({"Good": good_row, "Dangling": '<row><c t="s"><v>5</v></c></row>'}),
+        package({"Negative": '<row><c t="s"><v>-1</v></c></row>'}, ["<t>last</t>"]),
+        package({"Far": good_row + good_row.replace('r="1"', f'r="{10**30}"')}),
+        package({"Bare": "<row><c><v>1</v></c></row>" * 10}, namespace=""),
+        package({"Bare": "<row><c><v>1</v></c></row>" * 50_000}, namespace=""),
+        package({"Bare": ""}, namespace=""),
+        sound[:method] + bytes([zipfile.ZIP_LZMA]) + sound[method + 1 :],
     ]
     data_dir = write_tables(tmp_path, workbooks=files(*(("any", c) for c in (sound, *damaged))))
 
@@ -108,7 +126,23 @@ def test_damaged_files_give_no_cells_and_are_recorded(spark, tmp_path, output_di
 
     assert bag(cells) == bag([(0, 1, "One", 1, 1, "a"), (0, 2, "Two", 1, 2, "b")])
     recorded = Store(spark, output_dir).read("unreadable_files").collect()
-    assert sorted(row.file_id for row in recorded if row.reason) == [1, 2, 3, 4, 5, 6]
+    assert sorted(row.file_id for row in recorded if row.reason) == list(range(1, len(damaged) + 1))
+    taken_in = streams.stream_workbook_intake(spark, data_dir)
+    assert bag(taken_in, "readable", "cells") == bag([(True, 2), *[(False, 0)] * len(damaged)])
+
+
+def test_no_changed_byte_stops_the_job_or_changes_a_value(spark):
+    sound, draw = workbook({"One": [["a", "7"]]}), random.Random(1)
+    changed = [
+        sound[:at] + bytes([sound[at] ^ draw.randrange(1, 256)]) + sound[at + 1 :]
+        for at in [*range(len(sound))] * 2
+    ]
+    rows = feeds_of(spark, workbooks=files(*(("any", content) for content in changed)))["workbooks"]
+
+    blocks = workbooks.decode(rows.select("file_id", "content")).collect()
+
+    assert sorted(block.file_id for block in blocks) == list(range(len(changed)))
+    assert all(block.error or block.rows == [(1, ["a", "7"])] for block in blocks)
 
 
 def exports_of(spark, data_dir: str) -> list[dict]:
@@ -149,7 +183,7 @@ def feed_rows_by_hand(content: bytes, layout: Layout) -> list[dict] | None:
     """A file's rows of one feed, or None if they can't be had."""
     try:
         tabs = read(content)
-    except xlsx.DAMAGE:
+    except zipfile.BadZipFile:
         return None
     rows = dict(tabs.get(layout.sheet_name or next(iter(tabs)), []))
     rows.pop(layout.totals_row, None)
@@ -253,12 +287,47 @@ def test_a_run_can_start_from_a_folder_of_spreadsheets(spark, tmp_path):
         "workbooks/2025-01-07/plant 3/~$Inventory (2).xlsx": b"",
         "workbooks/2025-01-14/label_stock_v2.XLSX": workbook({"Bins": labels}),
     }
-    for name, content in contents.items():
-        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
-        (tmp_path / name).write_bytes(content)
 
-    lists = ingestion.weekly_run_from_workbooks(spark, str(tmp_path))
+    lists = ingestion.weekly_run_from_workbooks(spark, folder_of(tmp_path, contents))
 
     assert bag(lists, "snapshot_date", "kind", "ref") == bag(
         [(week(0), "FG", "10_1A"), (week(1), "RM", "1_7")]
     )
+
+
+def test_every_file_in_a_folder_is_used_or_recorded(spark, tmp_path, output_dir):
+    unusable = {
+        "2025-01-07/inventory b.xlsx": (b"", "unreadable_file"),
+        "2025-01-07/_inventory.xlsx": (inventory("2A"), "unreadable_file"),
+        "2025-01-07/inventory.csv": (b"10,3A,5", "unreadable_file"),
+        "2025-01-07/stock.xlsx": (inventory("4A"), "unrecognised"),
+        "2025-01-07/inventory and forecast.xlsx": (inventory("5A"), "unrecognised"),
+        "2025-02-30/inventory.xlsx": (inventory("6A"), "no_date"),
+    }
+    contents = {f"workbooks/{name}": content for name, (content, _) in unusable.items()}
+    contents["workbooks/2025-01-07/plant3 inventory.xlsx"] = inventory("1A")
+    contents["campus_map.xlsx"] = workbook({"Map": [["Location", "Campus"]]})
+    data_dir = folder_of(tmp_path / "in", contents)
+
+    for run_date in (None, week(0)):
+        lists = ingestion.weekly_run_from_workbooks(spark, data_dir, output_dir, run_date)
+        rejected = Store(spark, output_dir).read("live_lists_rejected").collect()
+
+        assert refs(lists) == ["10_1A"]
+        assert bag(
+            (row.file_path.partition("workbooks/")[2], row.reason)
+            for row in rejected
+            if row.feed != "stock_rm"
+        ) == bag((name, reason) for name, (_, reason) in unusable.items())
+
+
+def test_files_and_run_folders_can_be_named_in_other_ways(spark, tmp_path):
+    contents = {
+        "workbooks/Run (07.01.2025)/Lots on Hand.xlsx": inventory("1A"),
+        "campus_map.xlsx": workbook({"Map": [["Location", "Campus"]]}),
+    }
+    naming = Naming({"inventory": "^lots on hand"}, ["Run (dd.MM.yyyy)"])
+    lists = ingestion.weekly_run_from_workbooks(spark, folder_of(tmp_path, contents), naming=naming)
+    assert bag(lists, "snapshot_date", "ref") == bag([(week(0), "10_1A")])
+    with pytest.raises(ValueError, match="date pattern"):
+        Naming(dates=["yyyy-MM"])
