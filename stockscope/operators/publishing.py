@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -10,31 +10,45 @@ from pyspark.sql import functions as F
 
 from stockscope.functions.dates import is_one_of
 from stockscope.operators import history, live_lists
-from stockscope.operators.relational import run_dates
-from stockscope.sources.feeds import Feeds
-from stockscope.sources.store import Store
+from stockscope.operators.relational import run_dates, week_sizes
+from stockscope.sources.feeds import Feeds, InputError
+from stockscope.sources.store import Change, Store
 
 LIST_HISTORY = "live_lists"
 MASTER = "live_item_master"
 STATUS_HISTORY = "item_status_history"
+_LATEST_LISTS = f"{MASTER}.latest_lists"
 
+# The rows that the input holds for each week, by which a week that gained late rows is noticed.
+WeekSizes = Mapping[date, int]
 
-def pending_weeks(store: Store, table: str, weeks: Sequence[date]) -> list[date]:
-    """Those of the weeks that the stored table doesn't have yet, oldest first."""
-    return sorted(set(weeks) - set(store.weeks(table)))
 
+def pending_weeks(store: Store, table: str, sizes: WeekSizes) -> dict[date, int]:
+    """Those of the weeks that the stored table lacks or had fewer rows for, oldest first."""
+    recorded = store.note(f"{table}.input_rows", {})
+    return {week: size for week, size in sorted(sizes.items()) if size > recorded.get(str(week), -1)}
 
-def publish_lists(store: Store, feeds: Feeds, weeks: Sequence[date]) -> None:
+
+def record_input(change: Change, table: str, sizes: WeekSizes) -> None:
+    """Record that the table covers these weeks, and with how many input rows."""
+    name = f"{table}.input_rows"
+    recorded = change.state["notes"].get(name, {})
+    change.note(name, recorded | {str(week): size for week, size in sizes.items()})
+    change.record_weeks(table, sizes)
+
+
+def publish_lists(store: Store, feeds: Feeds, sizes: WeekSizes) -> None:
     """Put both lists of these weeks into the history, in place of what it held for them."""
     with store.commit() as change:
-        change.replace_weeks(LIST_HISTORY, live_lists.both_lists(feeds.in_weeks(weeks)), weeks)
+        change.replace_weeks(LIST_HISTORY, live_lists.both_lists(feeds.in_weeks(sizes)), sizes)
+        record_input(change, LIST_HISTORY, sizes)
 
 
-def publish_next_weeks(store: Store, feeds: Feeds, weeks: Sequence[date], count: int) -> int:
-    """Publish the oldest ``count`` of the weeks that aren't complete; return how many are left."""
-    pending = pending_weeks(store, LIST_HISTORY, weeks)
+def publish_next_weeks(store: Store, feeds: Feeds, sizes: WeekSizes, count: int) -> int:
+    """Publish the oldest ``count`` of the pending weeks; return how many are left."""
+    pending = list(pending_weeks(store, LIST_HISTORY, sizes).items())
     if pending or not store.has(LIST_HISTORY):
-        publish_lists(store, feeds, pending[:count])
+        publish_lists(store, feeds, dict(pending[:count]))
     return len(pending[count:])
 
 
@@ -47,45 +61,65 @@ def list_sizes(lists: DataFrame) -> DataFrame:
     )
 
 
-def merge_master(store: Store, lists: DataFrame, weeks: Sequence[date]) -> None:
-    """Merge these weeks of the lists into the stored master, skipping those it already has.
+def weeks_for_master(store: Store, sizes: WeekSizes) -> dict[date, int]:
+    """The weeks whose lists the master needs: the new ones, or all if a merged week has grown.
 
-    Only weeks in which the lists hold a key belong in ``weeks``; the latest decides who is live.
+    The master only counts a key's weeks, so it can't take one week back and must be rebuilt.
     """
-    new_weeks = pending_weeks(store, MASTER, weeks)
-    master = store.read(MASTER) if store.has(MASTER) else None
-    if master is not None and not new_weeks:
+    pending = pending_weeks(store, MASTER, sizes)
+    if pending.keys().isdisjoint(store.weeks(MASTER)):
+        return pending
+    _require_merged_weeks(store, MASTER, sizes)
+    return dict(sizes)
+
+
+def merge_master(store: Store, lists: DataFrame, sizes: WeekSizes) -> None:
+    """Bring the stored master up to these weeks of the lists; up-to-date weeks are skipped."""
+    weeks = weeks_for_master(store, sizes)
+    if store.has(MASTER) and not weeks:
         return
-    all_weeks = store.weeks(MASTER) + new_weeks
-    merged = history.merge_into_master(master, lists.where(is_one_of(new_weeks)), all_weeks)
+    adds_on = store.has(MASTER) and weeks.keys().isdisjoint(store.weeks(MASTER))
+    new_lists = lists.where(is_one_of(weeks))
+    # The latest week in which the lists hold any key decides who is live.
+    earlier = map(date.fromisoformat, store.note(_LATEST_LISTS, []) if adds_on else [])
+    latest = sorted([*earlier, *run_dates(new_lists)])[-1:]
+    merged = history.merge_into_master(store.read(MASTER) if adds_on else None, new_lists, latest)
     with store.commit() as change:
         change.replace(MASTER, merged)
-        change.record_weeks(MASTER, new_weeks)
+        change.note(_LATEST_LISTS, list(map(str, latest)))
+        record_input(change, MASTER, weeks)
 
 
-def merge_statuses(store: Store, item_status: DataFrame, weeks: Sequence[date]) -> None:
-    """Merge these weeks of the status sheets into the stored history, skipping known ones.
+def merge_statuses(store: Store, item_status: DataFrame, sizes: WeekSizes) -> None:
+    """Bring the stored history up to these weeks of the status sheets.
 
-    A week that arrives after later ones can split a stored version, and versions don't record
-    the weeks inside them. The history is then rebuilt, for which ``item_status`` must still hold
-    the weeks merged before.
+    Rows that arrive after later weeks can split a stored version, and versions don't record the
+    weeks inside them. The history is then rebuilt, for which ``item_status`` must still hold the
+    weeks merged before.
     """
-    new_weeks = pending_weeks(store, STATUS_HISTORY, weeks)
+    weeks = pending_weeks(store, STATUS_HISTORY, sizes)
     stored = store.read(STATUS_HISTORY) if store.has(STATUS_HISTORY) else None
-    if stored is not None and not new_weeks:
+    if stored is not None and not weeks:
         return
     old_weeks = store.weeks(STATUS_HISTORY)
-    if old_weeks and new_weeks[0] < old_weeks[-1]:
-        _require_weeks(item_status, old_weeks)
-        stored, new_weeks = None, old_weeks + new_weeks
-    merged = history.merge_status_history(stored, item_status.where(is_one_of(new_weeks)))
+    if old_weeks and min(weeks) <= old_weeks[-1]:
+        present = week_sizes(item_status)
+        _require_merged_weeks(store, STATUS_HISTORY, present)
+        stored, weeks = None, {week: present[week] for week in old_weeks} | weeks
+    merged = history.merge_status_history(stored, item_status.where(is_one_of(weeks)))
     with store.commit() as change:
         change.replace(STATUS_HISTORY, merged)
-        change.record_weeks(STATUS_HISTORY, new_weeks)
+        record_input(change, STATUS_HISTORY, weeks)
+
+
+def in_two_steps(store: Store, table: str, sizes: WeekSizes) -> list[WeekSizes]:
+    """The backlog and then all weeks, if the latest week is new to the table; else just all."""
+    backlog = {week: size for week, size in sizes.items() if week != max(sizes)}
+    return [backlog, sizes] if backlog and max(sizes) not in store.weeks(table) else [sizes]
 
 
-def _require_weeks(item_status: DataFrame, weeks: Sequence[date]) -> None:
-    absent = sorted(set(weeks) - set(run_dates(item_status)))
-    if absent:
-        days = ", ".join(map(str, absent))
-        raise ValueError(f"a late week needs the history rebuilt, but item_status lacks {days}")
+def _require_merged_weeks(store: Store, table: str, sizes: WeekSizes) -> None:
+    recorded = store.note(f"{table}.input_rows", {})
+    short = [week for week, size in recorded.items() if sizes.get(date.fromisoformat(week), 0) < size]
+    if short:
+        raise InputError(f"late rows need {table} rebuilt, but the input lacks {', '.join(short)}")

@@ -11,7 +11,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from stockscope.operators import history, live_lists, publishing
-from stockscope.operators.relational import run_dates
+from stockscope.operators.relational import week_sizes
 from stockscope.sources import scratch, site_files
 from stockscope.sources.feeds import InputError, RunDate, read_feeds
 from stockscope.sources.store import Store
@@ -44,11 +44,11 @@ def universe_backfill(
     """Publish both lists of every week to the table ``live_lists``, and report what it holds.
 
     No commit takes more than half of the weeks, and each starts from the stored record of
-    complete weeks, so a job that was stopped publishes only the rest. A ``run_date`` is published
-    even if it is complete, in place of what the table held for that week.
+    complete weeks, so a job that was stopped publishes only the rest. A week that has gained rows
+    since is published again, as is a ``run_date`` in any case, in place of what the table held.
     """
     store, feeds = Store(spark, output_dir), read_feeds(spark, data_dir, run_date)
-    weeks = run_dates(*(feeds[table] for table in live_lists.INPUT_TABLES))
+    weeks = week_sizes(*(feeds[table] for table in live_lists.INPUT_TABLES))
     if run_date is None:
         step = min(max_weeks_per_commit, math.ceil(len(weeks) / 2))
         while publishing.publish_next_weeks(store, feeds, weeks, step) > 0:
@@ -65,15 +65,15 @@ def live_item_master_upsert(
 ) -> DataFrame:
     """Bring the stored master of all keys that were ever live up to date, and return it.
 
-    Only weeks that the master lacks are computed. Any backlog is merged first and the latest
-    week on its own, so the commit before the last always shows the previous week's master.
+    Only weeks that the master lacks are computed, unless a merged week has gained rows. Any backlog
+    is merged first and a new latest week on its own, so the commit before shows the week before.
     """
-    store = Store(spark, output_dir)
-    unmerged = read_feeds(spark, data_dir).outside_weeks(store.weeks(publishing.MASTER))
-    lists = scratch.checkpoint(live_lists.both_lists(unmerged).select(*live_lists.KEY))
-    weeks = run_dates(lists)
-    publishing.merge_master(store, lists, weeks[:-1])
-    publishing.merge_master(store, lists, weeks[-1:])
+    store, feeds = Store(spark, output_dir), read_feeds(spark, data_dir)
+    sizes = week_sizes(*(feeds[table] for table in live_lists.INPUT_TABLES))
+    needed = feeds.in_weeks(publishing.weeks_for_master(store, sizes))
+    lists = scratch.checkpoint(live_lists.both_lists(needed).select(*live_lists.KEY))
+    for weeks in publishing.in_two_steps(store, publishing.MASTER, sizes):
+        publishing.merge_master(store, lists, weeks)
     return store.read(publishing.MASTER)
 
 
@@ -82,13 +82,12 @@ def item_status_history(
 ) -> DataFrame:
     """Bring the stored history of each key's status up to date, and return it.
 
-    Any backlog is merged first and the latest week on its own, so the commit before the last
-    always shows the previous week's history.
+    Any backlog, late rows of merged weeks included, is merged first and a new latest week on its
+    own, so the commit before shows the week before.
     """
     store, item_status = Store(spark, output_dir), read_feeds(spark, data_dir)["item_status"]
-    weeks = run_dates(item_status)
-    publishing.merge_statuses(store, item_status, weeks[:-1])
-    publishing.merge_statuses(store, item_status, weeks[-1:])
+    for weeks in publishing.in_two_steps(store, publishing.STATUS_HISTORY, week_sizes(item_status)):
+        publishing.merge_statuses(store, item_status, weeks)
     return store.read(publishing.STATUS_HISTORY)
 
 

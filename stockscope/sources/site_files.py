@@ -11,7 +11,7 @@ SCHEMA = "snapshot_date date, kind string, location string, item string, descrip
 # A spreadsheet holds 1,048,576 rows.
 ROWS_PER_FILE = 1_000_000
 
-_CURRENT = "site_lists"
+DELIVERED, UNFINISHED, SUPERSEDED = "site_lists", "_unfinished", "_superseded"
 # Quotes are doubled, as spreadsheets expect, and no space or line break is touched.
 _DIALECT = {
     "header": True,
@@ -32,7 +32,11 @@ def site_folder(location: Column) -> Column:
 
 
 def export(store: Store, described_lists: DataFrame) -> None:
-    """Write a folder per list and site. Once complete, the export replaces the one before it."""
+    """Write a folder per list and site. Once complete, the export replaces the one before it.
+
+    It is written aside and then renamed to ``site_lists``, so planners never see a part of it or a
+    mix of two. The export before it is kept in ``_superseded``.
+    """
     rows = described_lists.select(
         "snapshot_date",
         "kind",
@@ -47,22 +51,17 @@ def export(store: Store, described_lists: DataFrame) -> None:
         "list", "site", "snapshot_date", "item"
     )
     with store.commit() as change:
-        folder = f"site_lists/{change.load_id}"
+        output, draft = store.folder, f"{UNFINISHED}/{change.load_id}"
         writer = arranged.write.partitionBy("list", "site")
-        writer.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(store.folder / folder)
-        change.note(_CURRENT, folder)
-
-
-def current_folder(store: Store) -> str:
-    """Where the latest complete export lies."""
-    folder = store.note(_CURRENT)
-    if folder is None:
-        raise FileNotFoundError(f"nothing has been exported to {store.folder.path}")
-    return store.folder / folder
+        writer.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(output / draft)
+        if output.has(DELIVERED):
+            output.make(SUPERSEDED)
+            output.rename(DELIVERED, f"{SUPERSEDED}/before-{change.load_id}")
+        output.rename(draft, DELIVERED)
 
 
 def read(store: Store) -> DataFrame:
     """The rows of the latest export. A blank key part is empty text, a blank description null."""
     reader = store.spark.read.schema(f"{SCHEMA}, list string, site string")
-    rows = reader.options(**_DIALECT, multiLine=True).csv(current_folder(store))
+    rows = reader.options(**_DIALECT, multiLine=True).csv(store.folder / DELIVERED)
     return rows.drop("list", "site").fillna("", ["location", "item"])

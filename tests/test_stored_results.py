@@ -58,7 +58,8 @@ def test_of_two_writers_at_once_the_second_to_finish_is_refused(spark, store):
 def test_a_backfill_resumes_with_the_weeks_that_are_left(spark, tmp_path, store, output_dir):
     data_dir = stock_in(tmp_path / "a", (0, "1A"), (1, "2A"), (2, "3A"))
     weeks = [week(0), week(1), week(2)]
-    assert publishing.publish_next_weeks(store, read_feeds(spark, data_dir), weeks, 2) == 1
+    sizes = dict.fromkeys(weeks, 1)
+    assert publishing.publish_next_weeks(store, read_feeds(spark, data_dir), sizes, 2) == 1
     files_before = set(store.read("live_lists").inputFiles())
 
     sizes = history.universe_backfill(spark, data_dir, output_dir)
@@ -73,6 +74,40 @@ def test_a_backfill_resumes_with_the_weeks_that_are_left(spark, tmp_path, store,
     assert refs(store.read("live_lists")) == ["10_1A", "10_3A", "10_8A", "10_9A"]
 
 
+def test_weeks_that_gain_late_rows_are_done_again(spark, tmp_path, store, output_dir):
+    def run(*late: tuple[int, str]):
+        keys = [(0, "1A"), (1, "1A"), *late]
+        data_dir = write_tables(
+            tmp_path / "in",
+            stock_lots=[lot("10", item, "1", snapshot_date=week(n)) for n, item in keys],
+            item_status=[status(f"10-{item}", "NEW", snapshot_date=week(n)) for n, item in keys],
+        )
+        history.universe_backfill(spark, data_dir, output_dir)
+        master = history.live_item_master_upsert(spark, data_dir, output_dir)
+        return master, history.item_status_history(spark, data_dir, output_dir)
+
+    run()
+    files_before = store.read("live_lists").inputFiles()
+    master, statuses = run((0, "2A"))
+
+    assert refs(store.read("live_lists")) == ["10_1A", "10_1A", "10_2A"]
+    assert len(files_before) == 2
+    assert len(set(files_before) & set(store.read("live_lists").inputFiles())) == 1
+    assert bag(master, "item", "weeks_live", "is_live") == bag([("1A", 2, True), ("2A", 1, False)])
+    assert bag(statuses, "ref", "valid_from") == bag([("10_1A", week(0)), ("10_2A", week(0))])
+
+
+def test_the_loads_of_a_growing_table_are_merged(spark, store, monkeypatch):
+    monkeypatch.setattr("stockscope.sources.store.LOADS_PER_MERGE", 2)
+    loads = []
+    for number in range(5):
+        with store.commit() as change:
+            change.append_all({"lists": lists_of(spark, (number % 2, f"{number}A"))})
+        loads.append(len({Path(name).parents[1] for name in store.read("lists").inputFiles()}))
+    assert loads == [1, 1, 2, 1, 2]
+    assert bag(store.read("lists")) == bag(lists_of(spark, *((n % 2, f"{n}A") for n in range(5))))
+
+
 def test_a_week_without_input_is_not_published_as_complete(spark, tmp_path, store, output_dir):
     data_dir = stock_in(tmp_path / "in", (0, "1A"))
     with pytest.raises(InputError, match="has rows for 2025-01-14"):
@@ -84,7 +119,7 @@ def test_a_week_without_input_is_not_published_as_complete(spark, tmp_path, stor
 def test_the_master_is_the_same_however_the_weeks_are_merged(spark, store, batches):
     lists = lists_of(spark, (0, "gone"), (1, "gone"), (0, "back"), (2, "back"), (2, "new"))
     for batch in batches:
-        publishing.merge_master(store, lists, [week(number) for number in batch])
+        publishing.merge_master(store, lists, {week(number): 1 for number in batch})
 
     assert bag(store.read(publishing.MASTER).drop("kind", "location")) == bag(
         [
@@ -97,15 +132,15 @@ def test_the_master_is_the_same_however_the_weeks_are_merged(spark, store, batch
 
 def test_a_merge_that_stops_partway_leaves_the_previous_master(spark, store):
     lists = lists_of(spark, (0, "1A"), (1, "2A"))
-    publishing.merge_master(store, lists, [week(0)])
+    publishing.merge_master(store, lists, {week(0): 1})
     before = bag(store.read(publishing.MASTER))
 
     broken = lists.withColumn("item", F.raise_error("disk lost").cast("string"))
     with pytest.raises(SparkRuntimeException, match="disk lost"):
-        publishing.merge_master(store, broken, [week(1)])
+        publishing.merge_master(store, broken, {week(1): 1})
 
     assert bag(store.read(publishing.MASTER)) == before
-    publishing.merge_master(store, lists, [week(1)])
+    publishing.merge_master(store, lists, {week(1): 1})
     assert store.read(publishing.MASTER).count() == 2
 
 
@@ -123,7 +158,7 @@ def test_the_status_history_is_the_same_even_if_a_week_comes_late(spark, store,
     rows = [status("10-1A", value, snapshot_date=week(number)) for number, value in seen]
     item_status = feeds_of(spark, item_status=rows)["item_status"]
     for batch in batches:
-        publishing.merge_statuses(store, item_status, [week(number) for number in batch])
+        publishing.merge_statuses(store, item_status, {week(number): 1 for number in batch})
 
     assert bag(store.read(publishing.STATUS_HISTORY).drop("kind", "ref")) == bag(
         [
@@ -138,7 +173,7 @@ def test_a_late_status_week_is_refused_without_the_weeks_around_it(spark, store)
     def merge(number: int) -> None:
         rows = [status("10-1A", "NEW", snapshot_date=week(number))]
         item_status = feeds_of(spark, item_status=rows)["item_status"]
-        publishing.merge_statuses(store, item_status, [week(number)])
+        publishing.merge_statuses(store, item_status, {week(number): 1})
 
     merge(1)
     with pytest.raises(ValueError, match="lacks 2025-01-14"):
@@ -154,7 +189,7 @@ def test_exported_files_change_no_value_and_replace_the_export_before(spark, sto
     site_files.export(store, spark.createDataFrame(rows, site_files.SCHEMA))
 
     assert bag(site_files.read(store)) == bag(rows)
-    folder = Path(site_files.current_folder(store))
+    folder = Path(store.folder / "site_lists")
     assert len(list(folder.glob("list=*/site=*"))) == len(rows)
     (delivered,) = folder.glob("list=RM/site=007/*.csv")
     with delivered.open(encoding="utf-8", newline="") as lines:
@@ -165,6 +200,8 @@ def test_exported_files_change_no_value_and_replace_the_export_before(spark, sto
 
     site_files.export(store, spark.createDataFrame(rows[:1], site_files.SCHEMA))
     assert bag(site_files.read(store)) == bag(rows[:1])
+    assert [str(site.relative_to(folder)) for site in folder.glob("*/*")] == ["list=FG/site=007"]
+    assert spark.read.csv(str(folder), header=True).count() == 1
 
 
 def test_landing_types_good_rows_sets_bad_ones_aside_and_takes_a_sheet_once(
