@@ -1,14 +1,14 @@
-"""The streaming jobs, each run over the archived tables in ``data_dir``.
+"""The streaming jobs, each run until it has caught up with the tables in ``data_dir``.
 
-Results, saved progress and the inbox are kept in ``output_dir``, or else in a new folder under
-the session's ``spark.checkpoint.dir``. To follow a live inbox, use the job classes themselves.
+Results and saved progress are kept in ``output_dir``, or else in a new folder under the session's
+``spark.checkpoint.dir``. A job that is run again on the same ``output_dir`` takes in just the rows
+that were added since. To keep one running, use the job classes themselves.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockscope.sources.feeds import read_feeds
 from stockscope.streaming.intake import WorkbookIntake
 from stockscope.streaming.live_lists import FinishedGoodsList, RawMaterialsList
 from stockscope.streaming.monitors import HourlyLoad, UnlistedOrders
@@ -20,46 +20,46 @@ def stream_workbook_intake(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Take in workbooks as they arrive, landing each distinct content once and flagging damage."""
-    return replay(spark, WorkbookIntake, read_feeds(spark, data_dir), output_dir)
+    return replay(spark, WorkbookIntake, data_dir, output_dir)
 
 
 def stream_fg_universe(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep the list of live finished goods current while its four feeds trickle in."""
-    return replay(spark, FinishedGoodsList, read_feeds(spark, data_dir), output_dir)
+    return replay(spark, FinishedGoodsList, data_dir, output_dir)
 
 
 def stream_rm_universe(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep the list of live raw materials current while its four feeds trickle in."""
-    return replay(spark, RawMaterialsList, read_feeds(spark, data_dir), output_dir)
+    return replay(spark, RawMaterialsList, data_dir, output_dir)
 
 
 def stream_new_listings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Register each location and item once, with its class and the week it was first listed."""
-    return replay(spark, ListingRegister, read_feeds(spark, data_dir), output_dir)
+    return replay(spark, ListingRegister, data_dir, output_dir)
 
 
 def stream_order_book(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep a book with the latest state of every order line as the weekly exports arrive."""
-    return replay(spark, OrderBook, read_feeds(spark, data_dir), output_dir)
+    return replay(spark, OrderBook, data_dir, output_dir)
 
 
 def stream_unlisted_orders(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Alert on ordered finished goods whose listing hasn't arrived within a day of the order."""
-    return replay(spark, UnlistedOrders, read_feeds(spark, data_dir), output_dir)
+    return replay(spark, UnlistedOrders, data_dir, output_dir)
 
 
 def stream_hourly_load_monitor(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Watch the stock feed hour by hour for volume, late rows and unreadable balances."""
-    return replay(spark, HourlyLoad, read_feeds(spark, data_dir), output_dir)
+    return replay(spark, HourlyLoad, data_dir, output_dir)

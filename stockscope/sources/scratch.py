@@ -9,11 +9,14 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from stockscope.sources.files import Folder
+
 SETTING = "spark.checkpoint.dir"
 
 
@@ -54,10 +57,20 @@ def stage(rows: DataFrame, *divided_by: str) -> DataFrame:
     real size, while a checkpoint keeps its plan's estimate, which each pass squares. After some
     twenty passes, merely multiplying the estimates takes longer than the work.
     """
+    return _write_and_read(rows, new_folder(rows.sparkSession, "staged"), *divided_by)
+
+
+@contextmanager
+def staged_briefly(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``stage``, for jobs that never end: the table is gone once the block is left."""
     spark = rows.sparkSession
-    folder = new_folder(spark, "staged")
+    with Folder(spark, shared_folder(spark)).temporary("staged") as folder:
+        yield _write_and_read(rows, f"{folder}/rows")
+
+
+def _write_and_read(rows: DataFrame, folder: str, *divided_by: str) -> DataFrame:
     rows.write.partitionBy(*divided_by).parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
 
 
 def save_and_count(

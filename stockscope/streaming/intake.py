@@ -30,17 +30,27 @@ class WorkbookIntake(StreamJob):
 
     def _take_in(self, batch: DataFrame, batch_id: int) -> None:
         """Add a batch to all three tables in one commit, unless it is in them already."""
-        if batch_id > self.store.note(_PROGRESS, -1):
-            with self.store.commit() as change:
-                change.append_all(self._new_rows(batch))
-                change.note(_PROGRESS, batch_id)
-
-    def _new_rows(self, batch: DataFrame) -> dict[str, DataFrame]:
+        if batch_id <= self.store.note(_PROGRESS, -1):
+            return
         measured = batch.withColumns(
             {"size_bytes": F.length("content").cast("long"), "digest": F.sha2("content", 256)}
         )
-        files = scratch.checkpoint(measured.drop("content"))
-
+        with (
+            scratch.staged_briefly(measured.drop("content")) as files,
+            scratch.staged_briefly(self._decode_unseen(batch, files)) as rows,
+            self.store.commit() as change,
+        ):
+            contents = rows.groupBy("digest").agg(
+                F.max("error").isNull().alias("readable"),
+                or_zero(F.max("sheet_no")).alias("sheets"),
+                or_zero(F.sum(F.array_size(F.array_compact("cells")))).alias("cells"),
+                F.max("error").alias("reason"),
+            )
+            cells = workbooks.cells(rows, "digest")
+            change.append_all({FILES: files, CONTENTS: contents, CELLS: cells})
+            change.note(_PROGRESS, batch_id)
+
+    def _decode_unseen(self, batch: DataFrame, files: DataFrame) -> DataFrame:
         # One file stands for each new content. It is found by its unique id, so that the bytes
         # of a much-resent file never gather in one task.
         unseen = files.groupBy("digest").agg(F.min("file_id").alias("file_id"))
@@ -51,17 +61,7 @@ class WorkbookIntake(StreamJob):
             .repartition(task_count(batch), "file_id")
             .join(unseen, "file_id")
         )
-        blocks = workbooks.decode(originals.select("digest", "content"))
-        rows = scratch.stage(workbooks.unpack(blocks))
-
-        cell_count = F.array_size(F.array_compact("cells"))
-        contents = rows.groupBy("digest").agg(
-            F.max("error").isNull().alias("readable"),
-            or_zero(F.max("sheet_no")).alias("sheets"),
-            or_zero(F.sum(cell_count)).alias("cells"),
-            F.max("error").alias("reason"),
-        )
-        return {FILES: files, CONTENTS: contents, CELLS: workbooks.cells(rows, "digest")}
+        return workbooks.unpack(workbooks.decode(originals.select("digest", "content")))
 
     def result(self) -> DataFrame:
         """One row per file: its size, the first file with the same content, and what it holds."""

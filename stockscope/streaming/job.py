@@ -7,10 +7,10 @@ forget a key. Their state is therefore kept on disk, in RocksDB, and not on the
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from functools import cached_property
-from typing import ClassVar
+from typing import ClassVar, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -20,11 +20,9 @@ from stockscope.sources.files import Folder
 from stockscope.sources.store import Store
 from stockscope.streaming.upserts import UpsertTable
 
-SOURCE_OPTIONS = {
-    "maxBytesPerTrigger": 64 * 2**30,
-    # By default Spark skips a file that is stamped a week earlier than the newest it has seen.
-    "maxFileAge": "36500d",
-}
+MAX_BATCH_BYTES = 64 * 2**30
+# By default Spark skips a file that is stamped a week earlier than the newest it has seen.
+MAX_FILE_AGE = "36500d"
 
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -35,6 +33,13 @@ STATE_SETTINGS = {
 }
 
 
+class Source(NamedTuple):
+    """A folder to follow, and about how many bytes of its files make one batch."""
+
+    folder: str
+    batch_bytes: int = MAX_BATCH_BYTES
+
+
 class StreamJob(ABC):
     """Follows the files that appear in the folders ``<inbox_dir>/<table>.parquet``.
 
@@ -45,11 +50,18 @@ class StreamJob(ABC):
 
     tables: ClassVar[tuple[str, ...]]
     """The tables that the job reads as streams."""
+    lookups: ClassVar[tuple[str, ...]] = ()
+    """The tables that it takes to be the same for all rows."""
 
     def __init__(
-        self, spark: SparkSession, inbox_dir: str, output_dir: str, fixed: Feeds | None = None
+        self,
+        spark: SparkSession,
+        inbox_dir: str,
+        output_dir: str,
+        fixed: Feeds | None = None,
+        elsewhere: Mapping[str, Source] | None = None,
     ):
-        """Tables that don't stream, such as the campus map, come from ``fixed`` or the inbox."""
+        """Lookups may come from ``fixed``, and streams from ``elsewhere``, in place of the inbox."""
         self.spark = spark
         self.store = Store(spark, output_dir)
         inbox = Folder(spark, inbox_dir)
@@ -57,12 +69,13 @@ class StreamJob(ABC):
         def open_table(table: str) -> DataFrame:
             if table not in self.tables:
                 return (fixed or read_feeds(spark, inbox_dir))[table]
-            folder = f"{table}.parquet"
-            if inbox.names(folder):
+            source = (elsewhere or {}).get(table, Source(inbox / f"{table}.parquet"))
+            if Folder(spark, source.folder).names(""):
                 # A stream would read an absent column as null, so check the files that are there.
-                conform(spark.read.parquet(inbox / folder), table)
-            reader = spark.readStream.schema(TABLES[table]).options(**SOURCE_OPTIONS)
-            return reader.parquet(inbox / folder)
+                conform(spark.read.parquet(source.folder), table)
+            reader = spark.readStream.schema(TABLES[table])
+            reader = reader.options(maxBytesPerTrigger=source.batch_bytes, maxFileAge=MAX_FILE_AGE)
+            return reader.parquet(source.folder)
 
         self.feeds = Feeds(open_table)
 

@@ -50,6 +50,7 @@ class RawMaterialsList(AggregateJob):
     """
 
     tables = ("stock_lots", "label_stock", "bom_demand", "item_listing")
+    lookups = ("campus_map",)
     stored_table = "rm_list"
     key = (*raw_materials.LIST_KEY, "spelling")
 

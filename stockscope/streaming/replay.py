@@ -1,78 +1,136 @@
-"""Feeding archived tables to a streaming job, to give a new deployment its history.
+"""Running a streaming job over stored tables, and again whenever they have grown.
 
-A stream takes whole files, so an archive of a few large ones is first cut up by arrival time.
-Tables that are already folders of many files need no replay: a job can follow them in place.
+A table that is a folder of files is followed in place, and the job's saved progress tells which
+files are new. A stream takes whole files, so a table that is one file is cut up by arrival time
+into the job's own inbox; if that file changes, the rows that it gained follow. What a stream has
+counted can't be taken back, so an input that lost or altered rows is refused.
 """
 
 from __future__ import annotations
 
+import json
+import math
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from stockscope.concurrency import side_by_side
 from stockscope.operators.relational import append
 from stockscope.operators.skew import task_count
-from stockscope.sources.feeds import Feeds
+from stockscope.sources.feeds import Feeds, InputError, read_feeds
 from stockscope.sources.files import Folder
 from stockscope.sources.store import Store
-from stockscope.streaming.job import StreamJob
+from stockscope.streaming.job import MAX_BATCH_BYTES, Source, StreamJob
 
 DELIVERIES = 3
 INBOX = "inbox"
 MIN_ROWS_PER_FILE = 50_000
 _PACKED = "replay.packed"
+_INPUTS = "inputs.json"
 
 
 def replay(
     spark: SparkSession,
     job_type: type[StreamJob],
-    archive: Feeds,
+    data_dir: str,
     output_dir: str | None = None,
     deliveries: int = DELIVERIES,
 ) -> DataFrame:
-    """Run a job over the archive in order of arrival, and return its stored result.
+    """Bring a job up to date with the tables in ``data_dir``, and return its stored result.
 
-    The rows reach ``<output_dir>/inbox`` in a few deliveries. For each, the job is started from
-    its saved progress and stopped again, so a replay that fails goes on from there when it is
-    called again. Afterwards the job can be left running on the same inbox.
+    The tables are taken in about ``deliveries`` batches, or more if they are very large. A replay
+    that fails goes on from its saved progress when it is called again.
     """
-    store = Store(spark, output_dir)
-    output, tables = store.folder, job_type.tables
-    packed = store.note(_PACKED) or _pack(store, archive, tables, deliveries)
-    parcels = {name for table in tables for name in output.names(f"{packed}/{table}")}
-
-    job = job_type(spark, output / INBOX, output.path, fixed=archive)
-    for parcel in sorted(parcels):
-        for table in tables:
-            _deliver(output, f"{packed}/{table}/{parcel}", f"{INBOX}/{table}.parquet")
+    store, archive, folder = Store(spark, output_dir), read_feeds(spark, data_dir), Folder(spark, data_dir)
+    inputs = _describe_inputs(folder, archive, job_type)
+    packed = store.note(_PACKED)
+    earlier = json.loads(store.folder.read_text(f"{packed}/{_INPUTS}")) if packed else None
+    if earlier:
+        _require_growth_only(earlier, inputs)
+
+    in_place = {}
+    for table, files in inputs["folders"].items():
+        batch_bytes = math.ceil(sum(size for size, _ in files.values()) / deliveries)
+        in_place[table] = Source(folder / f"{table}.parquet", min(batch_bytes, MAX_BATCH_BYTES))
+    job = job_type(spark, store.folder / INBOX, store.folder.path, archive, in_place)
+
+    _deliver_packed(store, job)
+    if inputs != earlier:
+        taken = earlier["files"] if earlier else {}
+        new_rows = {
+            table: _gained_rows(store, table, archive[table]) if table in taken else archive[table]
+            for table, stamp in inputs["files"].items()
+            if stamp != taken.get(table)
+        }
+        _pack(store, new_rows, inputs, deliveries)
+    if not _deliver_packed(store, job):
         job.catch_up()
     job.compact()
     return job.result()
 
 
-def _pack(store: Store, archive: Feeds, tables: tuple[str, ...], deliveries: int) -> str:
-    """Copy each table into a folder per delivery, in files for all tasks; return where."""
-    arrivals = append(*(archive[table].select("loaded_at") for table in tables))
-    span = arrivals.select(
-        F.min("loaded_at").alias("first"), F.max("loaded_at").alias("last"), F.count("*").alias("n")
-    ).first()
-    delivery = _delivery(span, deliveries)
-    rows_per_file = max(MIN_ROWS_PER_FILE, span.n // (2 * deliveries * task_count(arrivals)))
+def _describe_inputs(folder: Folder, archive: Feeds, job_type: type[StreamJob]) -> dict:
+    """Size and time of the streamed tables' files, and a fingerprint of each lookup's rows."""
+    inputs = {"files": {}, "folders": {}, "lookups": {}}
+    for table in job_type.tables:
+        name = f"{table}.parquet"
+        if not folder.has(name):
+            raise InputError(f"feed {table} is not in {folder.path}")
+        stamps = {file.path: [file.size, file.modified] for file in folder.walk(name) if not file.hidden}
+        inputs["files" if folder.is_file(name) else "folders"][table] = stamps
+    for table in job_type.lookups:
+        row_hash = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(20, 0)")
+        inputs["lookups"][table] = str(archive[table].select(F.sum_distinct(row_hash)).first()[0])
+    return inputs
+
+
+def _require_growth_only(earlier: dict, inputs: dict) -> None:
+    altered = [table for table in earlier["files"] if table not in inputs["files"]]
+    altered += [table for table, rows in earlier["lookups"].items() if rows != inputs["lookups"][table]]
+    for table, files in earlier["folders"].items():
+        present = inputs["folders"].get(table, {})
+        if any(present.get(path) != stamp for path, stamp in files.items()):
+            altered.append(table)
+    if altered:
+        raise _refusal(altered[0])
+
+
+def _gained_rows(store: Store, table: str, rows: DataFrame) -> DataFrame:
+    """The rows of a rewritten file that the inbox doesn't hold yet."""
+    delivered = read_feeds(store.spark, store.folder / INBOX)[table]
+    if not delivered.exceptAll(rows).isEmpty():
+        raise _refusal(table)
+    return rows.exceptAll(delivered)
+
 
+def _refusal(table: str) -> InputError:
+    return InputError(f"{table} no longer holds what the stream took in; use a new output folder")
+
+
+def _pack(store: Store, tables: Mapping[str, DataFrame], inputs: dict, deliveries: int) -> None:
+    """Record the inputs, and copy these rows into a folder per delivery, in files for all tasks."""
     with store.commit() as change:
         packed = f"replay/{change.load_id}"
+        store.folder.write_text(f"{packed}/{_INPUTS}", json.dumps(inputs))
+        change.note(_PACKED, packed)
+        if not tables:
+            return
+        arrivals = append(*(rows.select("loaded_at") for rows in tables.values()))
+        first, last = F.min("loaded_at").alias("first"), F.max("loaded_at").alias("last")
+        span = arrivals.select(first, last, F.count("*").alias("n")).first()
+        rows_per_file = max(MIN_ROWS_PER_FILE, span.n // (2 * deliveries * task_count(arrivals)))
 
         def write(table: str) -> None:
-            rows, folder = archive[table], f"{packed}/{table}"
-            writer = rows.withColumn("delivery", delivery).write.partitionBy("delivery")
-            writer.option("maxRecordsPerFile", rows_per_file).parquet(store.folder / folder)
+            rows, folder = tables[table], f"{packed}/{table}"
+            writer = rows.withColumn("delivery", _delivery(span, deliveries)).write
+            writer = writer.partitionBy("delivery").option("maxRecordsPerFile", rows_per_file)
+            writer.parquet(store.folder / folder)
             if not store.folder.names(folder):
                 # An empty file still makes a batch, and so an empty result.
                 rows.write.parquet(store.folder / f"{folder}/delivery={_label(0)}")
 
         side_by_side(store.spark, write, tables)
-        change.note(_PACKED, packed)
-    return packed
 
 
 def _delivery(span: Row, deliveries: int) -> Column:
@@ -89,9 +147,19 @@ def _label(number: int) -> str:
     return f"{number:04d}"
 
 
-def _deliver(output: Folder, parcel: str, inbox: str) -> None:
-    """Move what is left of a parcel into a table's inbox. File names repeat between parcels."""
-    output.make(inbox)
-    label = parcel.rpartition("=")[2]
-    for name in output.names(parcel):
-        output.rename(f"{parcel}/{name}", f"{inbox}/{label}-{name}")
+def _deliver_packed(store: Store, job: StreamJob) -> bool:
+    """Move waiting parcels to the inbox, running the job after each; tell if there were any."""
+    output, packed = store.folder, store.note(_PACKED)
+    waiting: dict[str, list[tuple[str, str]]] = {}
+    for table in job.tables if packed else ():
+        for parcel in output.names(f"{packed}/{table}"):
+            for name in output.names(f"{packed}/{table}/{parcel}"):
+                waiting.setdefault(parcel, []).append((table, name))
+    for parcel, files in sorted(waiting.items()):
+        for table, name in files:
+            # File names repeat between parcels.
+            inbox, label = f"{INBOX}/{table}.parquet", parcel.rpartition("=")[2]
+            output.make(inbox)
+            output.rename(f"{packed}/{table}/{parcel}/{name}", f"{inbox}/{label}-{name}")
+        job.catch_up()
+    return bool(waiting)

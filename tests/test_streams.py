@@ -13,7 +13,9 @@ from pyspark.errors import StreamingQueryException
 
 from stockscope.plans import ingestion, streams
 from stockscope.plans.streams_sql import STREAM_HOURLY_LOAD_MONITOR
+from stockscope.sources import scratch
 from stockscope.sources.feeds import InputError
+from stockscope.sources.files import Folder
 from stockscope.sources.store import Store
 from stockscope.streaming.intake import WorkbookIntake
 from stockscope.streaming.live_lists import FinishedGoodsList, RawMaterialsList
@@ -31,6 +33,7 @@ from tests.tables import (
     refs,
     sql_rows,
     week,
+    write_tables,
 )
 
 
@@ -153,6 +156,48 @@ def test_a_replay_that_fails_in_mid_batch_resumes_without_loss_or_doubling(
     assert bag(resumed) == bag(sql_rows(small_dir, STREAM_HOURLY_LOAD_MONITOR))
 
 
+def test_a_rerun_takes_in_what_a_single_file_gained_and_refuses_what_it_lost(
+    spark, tmp_path, output_dir
+):
+    def run(*lots):
+        data_dir = write_tables(tmp_path / "in", stock_lots=lots)
+        found = streams.stream_hourly_load_monitor(spark, data_dir, output_dir)
+        assert bag(found) == bag(sql_rows(data_dir, STREAM_HOURLY_LOAD_MONITOR))
+
+    first = lot("10", "1A", "5")
+    run(first)
+    run(first, first, lot("10", "2A", "5", snapshot_date=week(1)))
+    with pytest.raises(InputError, match="stock_lots no longer holds"):
+        run(first)
+
+
+def test_a_folder_of_files_is_followed_in_place_in_several_batches(spark, inbox, output_dir):
+    for item in ("1A", "2A", "3A"):
+        send(inbox, "item_listing", [listing("10", item)])
+    assert streams.stream_new_listings(spark, str(inbox), output_dir).count() == 3
+    assert len(list(Path(output_dir).glob("_progress/*/commits/[0-9]"))) == 3
+
+    send(inbox, "item_listing", [listing("10", i, snapshot_date=week(1)) for i in ("3A", "4A")])
+    found = streams.stream_new_listings(spark, str(inbox), output_dir)
+
+    assert bag(found, "first_listed") == bag([(week(0),)] * 3 + [(week(1),)])
+    assert not [*Path(output_dir).glob("inbox"), *Path(output_dir).glob("replay/**/*.parquet")]
+    rewritten = next((inbox / "item_listing.parquet").iterdir())
+    pq.write_table(arrow_table("item_listing", []), rewritten)
+    with pytest.raises(InputError, match="item_listing no longer holds"):
+        streams.stream_new_listings(spark, str(inbox), output_dir)
+
+
+def test_a_rerun_with_another_campus_map_is_refused(spark, tmp_path, output_dir):
+    def run(campus: str):
+        data_dir = write_tables(tmp_path / "in", campus_map=[{"location": "10", "campus": campus}])
+        return streams.stream_rm_universe(spark, data_dir, output_dir)
+
+    run("1")
+    with pytest.raises(InputError, match="campus_map no longer holds"):
+        run("2")
+
+
 def test_compaction_leaves_one_stored_row_per_key(spark, output_dir):
     store = Store(spark, output_dir)
     table = UpsertTable(store, "latest", ["key"], compact_every=2)
@@ -175,8 +220,12 @@ def test_intake_lands_each_content_once_and_reports_every_file(spark, dirty_dir,
     damaged = bag(Store(spark, batch_dir).read("unreadable_files"), "file_id", "reason")
     unreadable = {file_id for file_id, _ in damaged}
 
+    scratch_space = Folder(spark, scratch.shared_folder(spark))
+    scratch_before = set(scratch_space.names(""))
+
     found = streams.stream_workbook_intake(spark, dirty_dir, output_dir)
 
+    assert set(scratch_space.names("")) <= scratch_before
     assert bag(found.drop("sheets")) == bag(
         (file_id, size, first, file_id not in unreadable, cells[(file_id,)])
         for file_id, size, first in files
