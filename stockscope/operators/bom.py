@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockscope.operators.relational import append
-from stockscope.operators.skew import null_safe_join
+from stockscope.operators.skew import fan_out_join, null_safe_join
 from stockscope.sources.scratch import save_and_count, stage
 
 WEEK, PARENT, COMPONENT = "snapshot_date", "parent_ref", "comp_ref"
@@ -83,7 +83,7 @@ def where_used(graph: DataFrame) -> DataFrame:
         tails = pairs.select(
             WEEK, F.col(PARENT).alias("via"), COMPONENT, (F.col("depth") + reach).alias("depth")
         )
-        longer = heads.join(tails, [WEEK, "via"]).drop("via")
+        longer = fan_out_join(heads, tails, [WEEK, "via"]).drop("via")
         reach *= 2
         pairs, unfinished = save_and_count(
             append(pairs, longer).groupBy(*LINK).agg(F.min("depth").alias("depth")),
@@ -219,7 +219,7 @@ def flatten(weighted_graph: DataFrame) -> FlatBill:
             F.col("quantity").alias("units"),
             F.col("chains").alias("ways"),
         )
-        replaced = uses.join(bill.withColumnRenamed(PARENT, "via"), [WEEK, "via"]).select(
+        replaced = fan_out_join(uses, bill.withColumnRenamed(PARENT, "via"), [WEEK, "via"]).select(
             *LINK,
             is_assembly,
             (F.col("units") * F.col("quantity")).alias("quantity"),

@@ -11,6 +11,7 @@ from stockscope.sources import scratch
 
 BROADCAST_LIMIT_BYTES = 8 * 2**20
 COPIES_PER_CHUNK = 100_000
+ROWS_PER_TILE = 20_000
 
 
 def broadcast_if_small(lookup: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
@@ -48,6 +49,39 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], salt: Co
     return salted.join(copies.hint("merge"), [*key, "salt"]).drop("salt")
 
 
+def fan_out_join(
+    left: DataFrame, right: DataFrame, key: Sequence[str], tile_rows: int = ROWS_PER_TILE
+) -> DataFrame:
+    """Inner join for keys that repeat on both sides, so that few rows in may mean very many out.
+
+    Adaptive execution goes by the size of the input and can't see that. Here the pairs of each key
+    are counted first. Those of a hub are cut into a grid of tiles, in which a left row takes one
+    line and a right row one column, so that each pair meets in exactly one tile.
+    """
+    tasks = task_count(left)
+    sides = left.select(*key, F.lit(True).alias("is_left")).union(right.select(*key, F.lit(False)))
+    lefts, rights = F.count_if("is_left").cast("double"), F.count_if(~F.col("is_left"))
+    tiles = F.least(F.ceil(lefts * rights / tile_rows), F.lit(8 * tasks))
+    lines = F.least(tiles, F.ceil(F.sqrt(F.try_divide(tiles * lefts, rights))))
+    grids = sides.groupBy(*key).agg(tiles.alias("tiles"), lines.alias("lines"))
+    hubs, hub_count = scratch.save_and_count(grids.where(F.col("tiles") > 1))
+    if not hub_count:
+        return left.join(right, list(key))
+
+    sizes = {"line": F.col("lines"), "column": F.ceil(F.col("tiles") / F.col("lines"))}
+
+    def tiled(rows: DataFrame, drawn: str, spanned: str) -> DataFrame:
+        sized = null_safe_join(rows, hubs, key, "left").fillna(1, ["tiles", "lines"])
+        return sized.select(
+            *rows.columns,
+            F.pmod(F.xxhash64(*rows.columns), sizes[drawn]).alias(drawn),
+            F.explode(F.sequence(F.lit(0), sizes[spanned] - 1)).alias(spanned),
+        ).repartition(tasks, *key, *sizes)
+
+    tiled_right = tiled(right, "column", "line").hint("merge")
+    return tiled(left, "line", "column").join(tiled_right, [*key, *sizes]).drop(*sizes)
+
+
 def with_running_total(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], value: Column
 ) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,6 +42,22 @@ def test_running_totals_equal_a_plain_window_without_one_large_task(spark, setti
     assert largest_task(found) < ROWS / 4
 
 
+@pytest.mark.parametrize(("parents", "components"), [(5_000, 200), (2, 500_000)])
+def test_the_pairs_of_a_hub_are_made_by_many_tasks(spark, settings, parents, components):
+    settings("spark.sql.autoBroadcastJoinThreshold", -1)
+    settings("spark.sql.shuffle.partitions", 32)
+
+    def side(size: int, name: str) -> DataFrame:
+        return spark.range(-3, size).select(F.least("id", F.lit(0)).alias("key"), F.col("id").alias(name))
+
+    left, right = side(parents, "parent"), side(components, "component")
+    joined = skew.fan_out_join(left, right, ["key"])
+
+    summary = F.count("*"), F.sum(F.hash("key", "parent", "component"))
+    assert joined.select(*summary).first() == left.join(right, "key").select(*summary).first()
+    assert largest_task(joined) < parents * components / 4
+
+
 def test_a_salted_join_equals_a_plain_join_without_one_large_task(spark, settings):
     without_broadcast_or_coalescing(settings)
     rows = hot_rows(spark)
