@@ -1,4 +1,9 @@
-"""Weekly stock balances that look like export or counting errors."""
+"""Weekly stock balances that look like export or counting errors.
+
+A key's balance swings widely as lots arrive and are used up, but each lot moves steadily. So weeks
+are compared on the lots that they have in common, and by ratios, which treat a tenfold fall like a
+tenfold rise.
+"""
 
 from __future__ import annotations
 
@@ -12,94 +17,129 @@ from stockscope.operators import lots
 from stockscope.sources import scratch
 from stockscope.sources.quantities import BALANCE
 
-# A balance is flagged when it is this many usual weekly movements from where it should be.
-THRESHOLD = 8.0
+# A balance is flagged when its log ratio to what was expected is this many usual spreads.
+THRESHOLD = 4.0
+# The least spread, so that a key that never moved isn't flagged for its first movement.
+MIN_SPREAD = 0.15
 # What all keys do counts as much as this many weeks of a key's own movements.
-POOLED_WEEKS = 3
-# The weeks on either side that say where a balance should be, and how many of them it takes.
-NEARBY_WEEKS = 3
-MIN_NEARBY_WEEKS = 3
+POOLED_WEEKS = 6
+# Added to both sides of a ratio, so that zero has one and a few units don't matter.
+SMALL_QUANTITY = 1.0
+
+_STOCK = ("item", "site", "sheet")
 
 
 def balance_anomalies(stock_lots: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """The weekly balances that are ``negative``, a ``spike`` or a ``dip``, with the evidence.
-
-    ``expected_balance`` is the median of the key's weeks just before or of those just after,
-    whichever is nearer, so a new level that lasts is no error. ``usual_movement`` is the key's
-    median weekly change, drawn towards what is usual for a stock of its size, so that a short or
-    flat history doesn't make every change look alarming. ``score`` is the distance from the
-    expected balance in usual movements. Medians keep one bad week from distorting the verdict on
-    itself or on the weeks around it. Weeks with an unreadable lot have no known balance and are
-    passed over.
+    """The weekly balances that look wrong, each with its ``finding`` and the evidence.
+
+    - ``doubled``: every lot of the key was exported more than once.
+    - ``spike``, ``dip`` or ``zeroed``: its lots are far above or below both where they were and
+      where they are next, given the key's usual weekly movement. A new level that lasts is no error.
+    - ``negative``: the balance has turned negative this week.
+
+    ``score`` is the log ratio of the balance to ``expected_balance``, in usual spreads. Movement and
+    spread are medians over the key's weeks, drawn towards those of all keys. A week with lots in
+    common with only one neighbour scores half. Weeks with an unreadable lot are passed over.
     """
-    weekly = scratch.checkpoint(_weekly_evidence(stock_lots))
-    relative_movement = F.least(F.try_divide("own_movement", "size"), F.lit(1.0))
-    moving = weekly.where((F.col("size") > 0) & (F.col("movements") > 0))
-    (pooled,) = moving.select(F.round(F.avg(relative_movement), 6)).fillna(0.0).first()
-
-    usual = (
-        F.coalesce(F.col("own_movement") * F.col("movements"), F.lit(0.0))
-        + pooled * F.col("size") * POOLED_WEEKS
-    ) / (F.col("movements") + POOLED_WEEKS)
-    score = (F.col("balance") - F.col("expected_balance")) / F.col("usual_movement")
+    weekly = scratch.checkpoint(_weekly_movements(_lot_histories(stock_lots)))
+    # Rounded, the values are few enough for an exact median.
+    medians = (F.median(F.round(name, 2)).alias(name) for name in ("movement", "spread"))
+    pooled = weekly.where(F.col("movements") > 2).select(*medians).fillna(0.0).first()
+
+    def usual(name: str) -> Column:
+        weight = F.greatest(F.col("movements") - 2, F.lit(0))
+        own = F.coalesce(name, F.lit(0.0)) * weight
+        return (own + pooled[name] * POOLED_WEEKS) / (weight + POOLED_WEEKS)
+
+    from_before, from_after = F.col("step_in") - usual("movement"), usual("movement") - F.col("step_out")
+    agreed = F.greatest(F.least(from_before, from_after), F.lit(0.0)) + F.least(
+        F.greatest(from_before, from_after), F.lit(0.0)
+    )
+    sides = from_before.isNotNull().cast("int") + from_after.isNotNull().cast("int")
+    score = agreed * sides / 2 / F.greatest(usual("spread"), F.lit(MIN_SPREAD))
+    scored = weekly.withColumns(
+        {
+            "expected_balance": (F.col("once") + SMALL_QUANTITY) / F.exp(agreed) - SMALL_QUANTITY,
+            "score": score,
+            "suspicion": F.when(F.abs(score) >= threshold, F.struct(sides, "remoteness")),
+        }
+    )
+
+    by_week = Window.partitionBy(*_STOCK).orderBy("snapshot_date")
+
+    def explained_by(neighbour: Callable[[str], Column], other_step: str) -> Column:
+        """A lone jump lies between two weeks, and is laid to the more suspect of them."""
+        more_suspect = neighbour("suspicion").over(by_week) > F.col("suspicion")
+        return F.col(other_step).isNull() & more_suspect.eqNullSafe(True)
+
+    balance = F.col("balance")
+    explained = explained_by(F.lag, "step_out") | explained_by(F.lead, "step_in")
+    stands_out = F.col("suspicion").isNotNull() & ~explained
     finding = (
-        F.when(F.col("balance") < 0, "negative")
-        .when(score >= threshold, "spike")
-        .when(score <= -threshold, "dip")
+        F.when(F.col("all_repeated") & (balance != 0), "doubled")
+        .when((balance < 0) & (F.lag(balance, default=0).over(by_week) >= 0), "negative")
+        .when(stands_out & (F.col("score") > 0), "spike")
+        .when(stands_out, F.when(balance == 0, "zeroed").otherwise("dip"))
     )
+    found = scored.select(*lots.KEY, balance, "expected_balance", "score", finding.alias("finding"))
+    return found.where(F.col("finding").isNotNull())
+
+
+def _lot_histories(stock_lots: DataFrame) -> DataFrame:
+    """Each lot's weekly ``size`` beside its size ``before`` and ``after``, where they compare.
+
+    The rows of a key that have no lot id count as one lot. A lot's fall to zero is left out if it is
+    the end that its pace foretold, and the lot doesn't come back.
+    """
+    copies = F.when(F.col("lot_id").isNotNull(), F.count("*")).otherwise(1)
+    by_week = Window.partitionBy("lot_id", *_STOCK).orderBy("snapshot_date")
+
+    def size(weeks_on: int) -> Column:
+        return F.lead("size", weeks_on).over(by_week) if weeks_on else F.col("size")
+
+    def used_up(week: int) -> Column:
+        too_early = 1.75 * size(week - 1) > size(week - 2)
+        return (size(week) == 0) & ~F.coalesce(size(week + 1) > 0, too_early, F.lit(False))
+
     return (
-        weekly.withColumn("usual_movement", F.greatest(usual, F.lit(1.0)))
-        .select(
-            *lots.KEY,
-            "balance",
-            "expected_balance",
-            "usual_movement",
-            score.alias("score"),
-            finding.alias("finding"),
+        lots.with_site(stock_lots)
+        .groupBy(*lots.KEY, "lot_id")
+        .agg(strict_sum(BALANCE).alias("balance"), copies.alias("copies"))
+        .withColumn("once", F.col("balance") / F.col("copies"))
+        .withColumn("size", F.abs("once"))
+        .withColumns(
+            {"before": F.when(~used_up(0), size(-1)), "after": F.when(~used_up(1), size(1))}
         )
-        .where(F.col("finding").isNotNull())
     )
 
 
-def _weekly_evidence(stock_lots: DataFrame) -> DataFrame:
-    """Each key's weekly ``balance`` and ``expected_balance``, next to figures on its history."""
-    history = Window.partitionBy("item", "site", "sheet")
-    by_week = history.orderBy("snapshot_date")
-    balance = F.col("balance")
+def _weekly_movements(lot_histories: DataFrame) -> DataFrame:
+    """Each key's weeks with the log ratios ``step_in`` and ``step_out``, and figures on them all."""
 
-    def nearby(shift: Callable[[Column, int], Column]) -> Column:
-        weeks = [shift(balance, offset).over(by_week) for offset in range(1, NEARBY_WEEKS + 1)]
-        return F.sort_array(F.array_compact(F.array(*weeks)))
+    def log_ratio(top: Column, bottom: Column) -> Column:
+        return F.log((top + SMALL_QUANTITY) / (bottom + SMALL_QUANTITY))
 
-    before, after = _median("before"), _median("after")
-    nearer = F.when(F.abs(balance - after) < F.abs(balance - before), after).otherwise(
-        F.coalesce(before, after)
-    )
-    has_history = F.size("before") + F.size("after") >= MIN_NEARBY_WEEKS
+    def against(other: str) -> Column:
+        return log_ratio(F.sum(F.when(F.col(other).isNotNull(), F.col("size"))), F.sum(other))
+
+    repeated = F.when(F.col("lot_id").isNotNull(), F.col("copies") > 1)
+    size, history = F.abs("balance"), Window.partitionBy(*_STOCK)
     return (
-        lots.with_site(stock_lots)
-        .groupBy(*lots.KEY)
-        .agg(strict_sum(BALANCE).cast("double").alias("balance"))
-        .where(balance.isNotNull())
+        lot_histories.groupBy(*lots.KEY)
+        .agg(
+            F.bool_and(F.col("balance").isNotNull()).alias("is_known"),
+            *(F.sum(name).cast("double").alias(name) for name in ("balance", "once")),
+            F.bool_and(repeated).alias("all_repeated"),
+            against("before").alias("step_in"),
+            (-against("after")).alias("step_out"),
+        )
+        .where("is_known")
         .withColumns(
             {
-                "before": nearby(F.lag),
-                "after": nearby(F.lead),
-                "movement": F.abs(balance - F.lag(balance).over(by_week)),
+                "movements": F.count("step_in").over(history),
+                "movement": F.median("step_in").over(history),
+                "remoteness": F.abs(log_ratio(size, F.median(size).over(history))),
             }
         )
-        .select(
-            *lots.KEY,
-            balance,
-            F.when(has_history, nearer).alias("expected_balance"),
-            F.count("movement").over(history).alias("movements"),
-            F.median("movement").over(history).alias("own_movement"),
-            F.median(F.abs(balance)).over(history).alias("size"),
-        )
+        .withColumn("spread", F.median(F.abs(F.col("step_in") - F.col("movement"))).over(history))
     )
-
-
-def _median(ordered: str) -> Column:
-    """The median of a sorted array; null if it is empty."""
-    size = F.size(ordered)
-    return (F.get(ordered, F.shiftright(size - 1, 1)) + F.get(ordered, F.shiftright(size, 1))) / 2

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import math
 import random
-from collections import Counter
+import re
+from collections import Counter, defaultdict
+from itertools import chain, cycle
 
 import numpy as np
 import pytest
@@ -12,11 +14,13 @@ from pyspark.sql import functions as F
 
 from stockscope.models import anomalies, dropout, families, orders, shapes
 from stockscope.operators import finished_goods
+from stockscope.operators.lots import with_site
 from stockscope.operators.relational import run_dates
 from stockscope.plans import models
 from stockscope.plans.lists_sql import FG_ORDER_TOTALS, FG_UNIVERSE, HORIZON_MONTHS
 from stockscope.sources import scratch
 from stockscope.sources.feeds import read_feeds
+from stockscope.sources.quantities import BALANCE
 from tests.tables import bag, feeds_of, forecast, listing, lot, order, sql_rows, week
 
 
@@ -176,3 +180,33 @@ def test_planted_balance_errors_are_found_among_ordinary_movements(spark):
     assert bag(found, "item", "snapshot_date", "finding") == bag(
         (item, week(number), finding) for (item, number), finding in planted.items()
     )
+
+
+@pytest.mark.parametrize("run", [6, -1])
+def test_most_errors_planted_in_the_sample_lots_are_found(spark, medium_dir, run):
+    lots = read_feeds(spark, medium_dir)["stock_lots"]
+    day, stock = run_dates(lots)[run], defaultdict(list)
+    for row in with_site(lots.where(F.col("snapshot_date") == day)).collect():
+        stock[row.sheet, row.site, row.item].append(row.asDict())
+    factors = {"spike": 10, "dip": 0.1, "zeroed": 0, "doubled": 1}
+    sizeable = [
+        key
+        for key, rows in sorted(stock.items())
+        if all(re.fullmatch(r"[0-9]+(\.[0-9]+)?", row[BALANCE] or "") for row in rows)
+        and sum(float(row[BALANCE]) for row in rows) >= 50
+    ]
+    # These errors are made up for the test.
+    planted = dict(zip(sizeable[::2], cycle(factors)))
+    for key, finding in planted.items():
+        changed = [row | {BALANCE: str(float(row[BALANCE]) * factors[finding])} for row in stock[key]]
+        stock[key] = changed * (2 if finding == "doubled" else 1)
+    that_week = feeds_of(spark, stock_lots=chain(*stock.values()))["stock_lots"]
+
+    found = anomalies.balance_anomalies(lots.where(F.col("snapshot_date") != day).union(that_week))
+
+    findings = {(r.snapshot_date, r.sheet, r.site, r.item): r.finding for r in found.collect()}
+    caught = Counter(kind for key, kind in planted.items() if findings.pop((day, *key), "") == kind)
+    for finding, count in Counter(planted.values()).items():
+        assert count >= 25 and caught[finding] >= 0.7 * count
+    key_weeks = with_site(lots).select("snapshot_date", "sheet", "site", "item").distinct().count()
+    assert len(findings) < 0.02 * key_weeks
