@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockscope.functions.keys import or_missing
-from stockscope.functions.numbers import as_doubles, exact_sum, or_zero, ratio
+from stockscope.functions.numbers import as_doubles, exact_sum, or_zero, ratio, strict_sum
+from stockscope.operators.skew import null_safe_join
 from stockscope.sources.quantities import BALANCE
 
 KEY = ("snapshot_date", "sheet", "site", "item")
@@ -59,6 +60,9 @@ def long_holds(stock_lots: DataFrame, min_days: int = LONG_HOLD_DAYS) -> DataFra
 
     A hold dates from the first run that shows it after the lot was last seen with any other
     status. Runs that lack the lot, as when its site sent nothing, don't interrupt a hold.
+
+    Only lots that count towards keeping their key live are listed: the lot is above 0, and its key
+    meets the stock rule, with all lots readable and netting above 0.
     """
     lot = ("lot_id", "item", "site", "sheet")
     weekly = (
@@ -74,10 +78,17 @@ def long_holds(stock_lots: DataFrame, min_days: int = LONG_HOLD_DAYS) -> DataFra
     onwards = Window.partitionBy(*lot).orderBy(F.desc(day))
     held_ever_since = F.when(F.bool_and("is_held").over(onwards), day)
     latest_run = stock_lots.select(F.max(day)).scalar()
-    return (
+    stocked = (
+        with_site(stock_lots.where(day == latest_run))
+        .groupBy(*KEY)
+        .agg(strict_sum(BALANCE).alias("on_hand"))
+        .where(F.col("on_hand") > 0)
+    )
+    held = (
         weekly.withColumn("held_since", held_ever_since)
         .withColumn("held_since", F.min("held_since").over(Window.partitionBy(*lot)))
         .withColumn("days_held", F.datediff(day, "held_since"))
         .where((day == latest_run) & (F.col("days_held") >= min_days) & (F.col("balance") > 0))
         .select(*KEY, "lot_id", "is_hard_hold", "balance", "held_since", "days_held")
     )
+    return null_safe_join(held, stocked, KEY, "left_semi")

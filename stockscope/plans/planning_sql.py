@@ -124,6 +124,11 @@ SELECT max(s.snapshot_date) AS snapshot_date, sheet, site, item, lot_id,
   CAST(sum(cases) FILTER (is_latest) AS DOUBLE) AS balance, min(s.snapshot_date) AS held_since,
   CAST(max(s.snapshot_date) - min(s.snapshot_date) AS INT) AS days_held
 FROM sightings s
+SEMI JOIN (
+  SELECT sheet, {LOT_SITE} AS site, {na("item")} AS item FROM stock_lots
+  WHERE snapshot_date = (SELECT max(snapshot_date) FROM stock_lots)
+  GROUP BY 1, 2, 3 HAVING count({BALANCE}) = count(*) AND sum({BALANCE}) > 0
+) USING (sheet, site, item)
 WHERE NOT EXISTS (
   FROM sightings free
   WHERE (free.sheet, free.site, free.item, free.lot_id) = (s.sheet, s.site, s.item, s.lot_id)
