@@ -4,9 +4,10 @@ import os
 
 import pytest
 
+from stockscope.plans.catalog import jobs
 from stockscope.session import local_session
 from tests.dirty_tables import dirty_tables
-from tests.tables import write_tables
+from tests.tables import bag, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -58,3 +59,9 @@ def empty_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def output_dir(tmp_path) -> str:
     return str(tmp_path / "output")
+
+
+@pytest.fixture
+def run_job(spark, tmp_path):
+    """Run a job, by its name, on tables with the given rows, and return the rows of its result."""
+    return lambda name, **tables: bag(jobs()[name](spark, write_tables(tmp_path / "in", **tables)))
