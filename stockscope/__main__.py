@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 from collections.abc import Sequence
 from datetime import date
+from pathlib import Path
 
 from stockscope.plans.catalog import jobs
 from stockscope.session import cluster_session, local_session
 from stockscope.sources.feeds import InputError
+from stockscope.sources.spreadsheet_files import Naming
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -29,6 +32,17 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(
                 "--run-date", type=date.fromisoformat, help="one weekly run, such as 2025-01-14"
             )
+        if "naming" in parameters:
+            command.add_argument(
+                "--naming",
+                metavar="FILE",
+                type=_naming,
+                help='JSON such as {"reports": {"inventory": "^lots"}, "dates": ["dd.MM.yyyy"]}',
+            )
+        if "catalogue_dir" in parameters:
+            command.add_argument(
+                "--catalogue-dir", metavar="FOLDER", help="the output of identify_export_files"
+            )
         command.add_argument(
             "--save", metavar="FOLDER", help="write the result to a new Parquet folder"
         )
@@ -38,6 +52,15 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _naming(path: str) -> Naming:
+    """The usual naming, with what a JSON file says in its place."""
+    try:
+        given, usual = Naming(**json.loads(Path(path).read_text(encoding="utf-8"))), Naming()
+    except (OSError, TypeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from None
+    return Naming({**usual.reports, **given.reports}, given.dates)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and save or show its result."""
     options = vars(build_parser().parse_args(argv))

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockscope.operators import sheets
@@ -60,6 +60,25 @@ def check_workbooks(workbooks: DataFrame, layouts: Sequence[Layout]) -> DataFram
     return append(rejected, _unplaced(workbooks))
 
 
+def fitting_reports(workbooks: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
+    """Each file's ``error``, or the ``reports`` under which nothing of it would be rejected."""
+    file = ("file_id", "file_path")
+    fits = F.max(F.struct("is_wanted", F.col("reason").isNull().alias("fits")))["fits"]
+    error = F.max("error").alias("error")
+    return (
+        _judged_blocks(workbooks.select(*file, "content"), layouts, F.lit(True))
+        .groupBy(*file, "layout.report", "feed")
+        .agg(fits.alias("fits"), error)
+        .groupBy(*file)
+        .agg(
+            F.array_except(
+                F.collect_set("report"), F.collect_set(F.when(~F.col("fits"), F.col("report")))
+            ).alias("reports"),
+            error,
+        )
+    )
+
+
 def _files_of(workbooks: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     is_wanted = F.col("report").isin([layout.report for layout in layouts])
     return workbooks.where(is_wanted & F.col("snapshot_date").isNotNull())
@@ -72,21 +91,19 @@ def _unplaced(workbooks: DataFrame) -> DataFrame:
     return workbooks.select(*FILE, reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
-def _judged_rows(files: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
-    """The rows of each feed's sheet, cut to the required ``values``, or the ``reason`` for none.
+def _judged_blocks(files: DataFrame, layouts: Sequence[Layout], applies: Column) -> DataFrame:
+    """The blocks of the sheet of each layout that ``applies``, with any ``reason`` against it.
 
-    The first sheet of every file gives a row too, so that the file leaves a trace even if the
+    The first sheet of every file is included too, so that the file leaves a trace even if the
     sheet wanted from it is absent.
     """
     last_header_row = max(layout.header_row for layout in layouts)
-    blocks = decode(spread(files.select(*FILE, "content")), top_rows=last_header_row)
+    blocks = decode(spread(files), top_rows=last_header_row)
 
     is_first = F.coalesce(F.col("sheet_no") == 1, F.lit(True))
     is_wanted = F.coalesce(F.col("sheet_name") == F.col("layout.sheet_name"), is_first)
     each_layout = F.explode(layouts_by_feed(layouts)).alias("feed", "layout")
-    candidates = blocks.select("*", each_layout).where(
-        (F.col("report") == F.col("layout.report")) & (is_wanted | is_first)
-    )
+    candidates = blocks.select("*", each_layout).where(applies & (is_wanted | is_first))
 
     header = F.when(is_wanted, F.get("top_rows", F.col("layout.header_row") - 1))
     reason = (
@@ -94,10 +111,15 @@ def _judged_rows(files: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
         .when(~is_wanted, "absent_sheet")
         .otherwise(sheets.header_problem())
     )
-    judged = sheets.with_names(candidates, header).withColumns(
+    return sheets.with_names(candidates, header).withColumns(
         {"is_wanted": is_wanted, "reason": reason, "positions": sheets.required_positions()}
     )
-    usable = judged.withColumns(
+
+
+def _judged_rows(files: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
+    """The rows of each feed's sheet, cut to the required ``values``, or the ``reason`` for none."""
+    own_report = F.col("report") == F.col("layout.report")
+    usable = _judged_blocks(files.select(*FILE, "content"), layouts, own_report).withColumns(
         {
             "detail": F.coalesce("error", sheets.missing_columns()),
             "rows": F.when(F.col("reason").isNull(), F.col("rows")),

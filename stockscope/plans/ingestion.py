@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockscope.functions.dates import is_one_of
-from stockscope.operators import health, landing, live_lists, sheets
+from stockscope.operators import health, identification, landing, live_lists, sheets
 from stockscope.operators.publishing import LIST_HISTORY
 from stockscope.operators.relational import run_dates
 from stockscope.operators.workbook_feeds import FILE, Extract, check_workbooks, extract_feeds
 from stockscope.sources import scratch, workbooks
-from stockscope.sources.feeds import RunDate, read_feeds
+from stockscope.sources.feeds import Feeds, RunDate, read_feeds
 from stockscope.sources.layouts import LAYOUTS, Layout
 from stockscope.sources.spreadsheet_files import Naming
 from stockscope.sources.store import Store
@@ -43,15 +43,17 @@ def weekly_run_from_workbooks(
     run_date: RunDate = None,
     layouts: Mapping[str, Layout] = LAYOUTS,
     naming: Naming | None = None,
+    catalogue_dir: str | None = None,
 ) -> DataFrame:
     """The whole weekly run, from workbook files to the stored lists of live goods and materials.
 
     Stores ``live_lists`` and, for each file or sheet it couldn't use, a row in
     ``live_lists_rejected``. A week that is run again is replaced in both; other weeks stay.
+    With the ``catalogue_dir`` of ``identify_export_files``, files go by that and not by name.
     """
-    inputs = read_feeds(spark, data_dir, run_date, naming)
-    campus_map = inputs["campus_map"]
-    extract = extract_feeds(inputs["workbooks"], [layouts[feed] for feed in WEEKLY_FEEDS])
+    campus_map = read_feeds(spark, data_dir)["campus_map"]
+    files = _files(spark, data_dir, run_date, naming, catalogue_dir)
+    extract = extract_feeds(files, [layouts[feed] for feed in WEEKLY_FEEDS])
     lists = live_lists.both_lists({**extract.feeds, "campus_map": campus_map})
     return _publish(Store(spark, output_dir), LIST_HISTORY, lists, extract)
 
@@ -63,18 +65,53 @@ def health_run_from_workbooks(
     run_date: RunDate = None,
     layouts: Mapping[str, Layout] = LAYOUTS,
     naming: Naming | None = None,
+    catalogue_dir: str | None = None,
 ) -> DataFrame:
     """The whole first-generation run, from health and status workbooks to the stored lists.
 
     Stores ``health_lists`` and, for each file or sheet it couldn't use, a row in
     ``health_lists_rejected``. A week that is run again is replaced in both; other weeks stay.
+    With the ``catalogue_dir`` of ``identify_export_files``, files go by that and not by name.
     """
-    files = read_feeds(spark, data_dir, run_date, naming)["workbooks"]
+    files = _files(spark, data_dir, run_date, naming, catalogue_dir)
     extract = extract_feeds(files, [layouts[feed] for feed in HEALTH_FEEDS])
     lists = health.both_lists(extract.feeds)
     return _publish(Store(spark, output_dir), HEALTH_LISTS, lists, extract)
 
 
+def identify_export_files(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    layouts: Mapping[str, Layout] = LAYOUTS,
+    naming: Naming | None = None,
+) -> DataFrame:
+    """Which report and weekly run each delivered file is, by its path and by the sheets in it.
+
+    Stores ``export_catalogue``, which both runs from workbooks accept, and each other file with its
+    path and the reason in ``unidentified_exports``.
+    """
+    files = read_feeds(spark, data_dir)["workbooks"]
+    found = identification.identify(files, naming or Naming(), list(layouts.values()))
+    found = scratch.checkpoint(found)
+    identification.record(Store(spark, output_dir), found)
+    return found.drop("file_path", "error")
+
+
+def _files(
+    spark: SparkSession,
+    data_dir: str,
+    run_date: RunDate,
+    naming: Naming | None,
+    catalogue_dir: str | None,
+) -> DataFrame:
+    files = read_feeds(spark, data_dir, naming=naming)["workbooks"]
+    if catalogue_dir is not None:
+        catalogue = Store(spark, catalogue_dir).read(identification.CATALOGUE)
+        files = identification.as_catalogued(files, catalogue)
+    return Feeds(lambda _: files).of_run(run_date)["workbooks"]
+
+
 def _publish(store: Store, table: str, lists: DataFrame, extract: Extract) -> DataFrame:
     with store.commit() as change:
         change.replace_weeks(table, lists, extract.weeks)

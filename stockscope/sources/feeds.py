@@ -167,6 +167,12 @@ class Feeds(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(TABLES) + len(SHARED_TABLES)
 
+    def of_run(self, run_date: RunDate) -> Feeds:
+        """Only one weekly run, or all if none is named."""
+        if isinstance(run_date, str):
+            run_date = date.fromisoformat(run_date)
+        return self if run_date is None else self.in_weeks([run_date])
+
     def in_weeks(self, weeks: Iterable[date]) -> Feeds:
         """Only these weekly runs, and the files without a date, which may be meant for them."""
         wanted = is_one_of(weeks)
@@ -199,7 +205,4 @@ def read_feeds(
             return read_lookup(spark, folder / "campus_map.xlsx")
         raise InputError(f"feed {table} is not in {data_dir}")
 
-    feeds = Feeds(open_table)
-    if isinstance(run_date, str):
-        run_date = date.fromisoformat(run_date)
-    return feeds if run_date is None else feeds.in_weeks([run_date])
+    return Feeds(open_table).of_run(run_date)

@@ -331,3 +331,35 @@ def test_files_and_run_folders_can_be_named_in_other_ways(spark, tmp_path):
     assert bag(lists, "snapshot_date", "ref") == bag([(week(0), "10_1A")])
     with pytest.raises(ValueError, match="date pattern"):
         Naming(dates=["yyyy-MM"])
+
+
+def test_files_are_identified_by_name_and_sheets_and_a_run_follows_the_catalogue(
+    spark, tmp_path, output_dir
+):
+    notes, day = workbook({"Notes": [["hello"]]}), week(0)
+    nested = "2024-01-01/01.07.2025/13.01.2025"
+    delivered = {
+        "2025-01-07/INVENTORY.xlsx": (inventory("1A"), day, "inventory", "inventory", "identified"),
+        f"{nested}/Book1.xlsx": (inventory("2A"), day, None, "inventory", "identified"),
+        "2025-01-07/health_fg.xlsx": (notes, day, "health_fg", None, "identified"),
+        "2025-01-07/forecast.xlsx": (inventory("3A"), day, "forecast", "inventory", "conflict"),
+        "2025-01-07/inventory/notes.xlsx": (notes, day, None, None, "unrecognised"),
+        "2025-01-07 copy/2025-01-07": (inventory("4A"), None, None, "inventory", "no_date"),
+        "2025-01-07/bom_demand.xlsx": (b"", day, "bom_demand", None, "unreadable"),
+    }
+    contents = {f"workbooks/{name}": content for name, (content, *_) in delivered.items()}
+    contents["campus_map.xlsx"] = workbook({"Map": [["Location", "Campus"]]})
+    data_dir = folder_of(tmp_path / "in", contents)
+
+    found = ingestion.identify_export_files(spark, data_dir, output_dir)
+
+    assert bag(found.drop("file_id")) == bag(
+        (run_date, named, fitting, state, named or fitting if state == "identified" else None)
+        for _, run_date, named, fitting, state in delivered.values()
+    )
+    others = Store(spark, output_dir).read("unidentified_exports").collect()
+    assert {row.file_path.partition("workbooks/")[2]: row.reason for row in others} == {
+        name: state for name, (*_, state) in delivered.items() if state != "identified"
+    }
+    lists = ingestion.weekly_run_from_workbooks(spark, data_dir, catalogue_dir=output_dir)
+    assert refs(lists) == ["10_1A", "10_2A"]
