@@ -10,7 +10,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockscope.operators import history, live_lists, publishing
+from stockscope.operators import history, live_lists, publishing, restatement
 from stockscope.operators.relational import week_sizes
 from stockscope.sources import scratch, site_files
 from stockscope.sources.feeds import InputError, RunDate, read_feeds
@@ -60,6 +60,19 @@ def universe_backfill(
     return publishing.list_sizes(store.read(publishing.LIST_HISTORY))
 
 
+def restate_late_weeks(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Correct the published lists for late rows, and return which keys each day added or withdrew.
+
+    A week first goes to ``live_lists`` as known on its own date. Whenever it has gained rows, its
+    lists and its part of the log ``late_movements`` are replaced.
+    """
+    store = Store(spark, output_dir)
+    restatement.restate(store, read_feeds(spark, data_dir))
+    return store.read(restatement.MOVEMENTS)
+
+
 def live_item_master_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

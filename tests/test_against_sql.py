@@ -27,6 +27,8 @@ STATED = [name for name, job in jobs().items() if stated_sql(job)]
 EAGER = [
     "weekly_run_from_workbooks",
     "read_workbooks",
+    "identify_export_files",
+    "restate_late_weeks",
     "land_feeds_with_quarantine",
     "live_spells",
     "universe_backfill",
