@@ -7,12 +7,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockscope.operators import bom, finished_goods, raw_materials
+from stockscope.operators import bom, finished_goods, raw_materials, requirements
 from stockscope.operators.relational import run_dates
 from stockscope.sources.feeds import RunDate, read_feeds
 from stockscope.sources.store import Store
 
 LOOPING_TOPS = "looping_tops"
+LOOPING_ITEMS = "looping_items"
 
 
 def bom_where_used(spark: SparkSession, data_dir: str, run_date: RunDate = None) -> DataFrame:
@@ -45,6 +46,21 @@ def bom_total_quantities(
     return flat.totals
 
 
+def material_requirements_plan(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: RunDate = None
+) -> DataFrame:
+    """What must be made or bought in each of six months, netting stock at every level.
+
+    Items on or below a loop can't be planned and are stored in ``looping_items``, under
+    ``output_dir`` or else in a new folder under the session's ``spark.checkpoint.dir``.
+    """
+    feeds = read_feeds(spark, data_dir, run_date)
+    plan = requirements.plan_requirements(feeds)
+    with Store(spark, output_dir).commit() as change:
+        change.replace_weeks(LOOPING_ITEMS, plan.looping_items, run_dates(feeds["bom_demand"]))
+    return plan.months
+
+
 def rm_without_live_product(
     spark: SparkSession, data_dir: str, run_date: RunDate = None
 ) -> DataFrame:
