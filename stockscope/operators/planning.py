@@ -6,7 +6,10 @@ best figure there is, while the lists would rather leave the key out.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
 from itertools import accumulate
+from operator import add
 
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
@@ -21,7 +24,7 @@ from stockscope.functions.numbers import (
     ratio,
 )
 from stockscope.operators import campuses, finished_goods, raw_materials
-from stockscope.operators.relational import append, run_dates
+from stockscope.operators.relational import append, append_labelled, run_dates
 from stockscope.operators.skew import with_running_total
 from stockscope.sources import scratch
 from stockscope.sources.quantities import BALANCE, DEMAND_MONTHS, FORECAST_CASES, ORDER_CASES
@@ -118,10 +121,9 @@ def runout_month(stock_fg: DataFrame, forecast: DataFrame) -> DataFrame:
     )
 
 
-def material_shortfall(
-    bom_demand: DataFrame, stock_rm: DataFrame, label_stock: DataFrame, campus_map: DataFrame
-) -> DataFrame:
-    """The months in which a material's demand so far exceeds what its campus holds."""
+def _material_supply_and_demand(feeds: Mapping[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """By canonical key, what lots and label bins have ``on_hand``, and the six months of demand."""
+    bom_demand, campus_map = feeds["bom_demand"], feeds["campus_map"]
     key = list(raw_materials.KEY)
 
     def by_canonical_key(rows: DataFrame) -> GroupedData:
@@ -129,23 +131,28 @@ def material_shortfall(
 
     canonical_campuses = campuses.lookup(campus_map.withColumn("campus", canonical_id("campus")))
     held = append(
-        raw_materials.stock_rows(stock_rm).select(*key, F.col(BALANCE).alias("on_hand")),
-        raw_materials.label_rows(label_stock, canonical_campuses).select(*key, "on_hand"),
+        raw_materials.stock_rows(feeds["stock_rm"]).select(*key, F.col(BALANCE).alias("on_hand")),
+        raw_materials.label_rows(feeds["label_stock"], canonical_campuses).select(*key, "on_hand"),
     )
     supply = by_canonical_key(held).agg(exact_sum("on_hand").alias("on_hand"))
     needs = zip(DEMAND_MONTHS, numbers_of(bom_demand, *DEMAND_MONTHS))
     demand = by_canonical_key(raw_materials.component_rows(bom_demand)).agg(
         *(or_zero(F.sum(need)).alias(month) for month, need in needs)
     )
+    return supply.dropna(subset=key), demand.dropna(subset=key)
 
+
+def material_shortfall(feeds: Mapping[str, DataFrame]) -> DataFrame:
+    """The months in which a material's demand so far exceeds what its campus holds."""
+    key = list(raw_materials.KEY)
+    supply, demand = _material_supply_and_demand(feeds)
     monthly = [F.col(month) for month in DEMAND_MONTHS]
     months = [
         F.struct(F.lit(number).alias("month_no"), own.alias("demand"), so_far.alias("so_far"))
         for number, (own, so_far) in enumerate(zip(monthly, accumulate(monthly)), start=1)
     ]
     return (
-        demand.dropna(subset=key)
-        .join(supply, key, "left")
+        demand.join(supply, key, "left")
         .select(*key, or_zero("on_hand").alias("on_hand"), F.inline(F.array(*months)))
         .withColumn("shortfall", F.col("so_far") - F.col("on_hand"))
         .where(F.col("shortfall") > 0)
@@ -153,6 +160,39 @@ def material_shortfall(
     )
 
 
+def stock_health(feeds: Mapping[str, DataFrame]) -> DataFrame:
+    """Each site's stock, split into what demand calls for, the excess, and stock without demand.
+
+    A finished good's demand is the greater of its open orders and its twelve-month forecast, since
+    orders consume the forecast. A material's is its six months of dependent demand.
+    """
+    goods = finished_goods.stock_and_demand(feeds).withColumns(
+        {"site": F.col("location"), "demand": F.greatest("open_cases", "forecast_cases")}
+    )
+    supply, needs = _material_supply_and_demand(feeds)
+    materials = supply.join(needs, list(raw_materials.KEY), "left").withColumns(
+        {"site": F.col("campus"), "demand": reduce(add, map(F.col, DEMAND_MONTHS))}
+    )
+    stock, demand = F.col("on_hand"), F.col("demand")
+    parts = {
+        "stock": stock,
+        "needed": F.when(demand > 0, F.least(stock, demand)).otherwise(0),
+        "idle": F.when(demand > 0, 0).otherwise(stock),
+    }
+    site = ("snapshot_date", "kind", "site")
+    return (
+        append_labelled("kind", {"FG": goods, "RM": materials})
+        .where(stock > 0)
+        .groupBy(*site)
+        .agg(F.count("*").alias("stocked_keys"), *(F.sum(parts[p]).alias(p) for p in parts))
+        .withColumn("excess", F.col("stock") - F.col("needed") - F.col("idle"))
+        .withColumn("needed_share", ratio(F.col("needed"), F.col("stock")))
+        .select(
+            *site, "stocked_keys", *as_doubles("stock", "needed", "excess", "idle"), "needed_share"
+        )
+    )
+
+
 def largest_idle_stock(stock_and_demand: DataFrame, places: int = TOP_IDLE_KEYS) -> DataFrame:
     """Each location's largest stocks that have neither orders nor forecast.
 

@@ -37,10 +37,12 @@ def rm_shortfall_by_month(
     spark: SparkSession, data_dir: str, run_date: RunDate = None
 ) -> DataFrame:
     """Month by month, where dependent demand outruns a campus's material and label stock."""
-    feeds = read_feeds(spark, data_dir, run_date)
-    return planning.material_shortfall(
-        feeds["bom_demand"], feeds["stock_rm"], feeds["label_stock"], feeds["campus_map"]
-    )
+    return planning.material_shortfall(read_feeds(spark, data_dir, run_date))
+
+
+def stock_health_by_site(spark: SparkSession, data_dir: str, run_date: RunDate = None) -> DataFrame:
+    """Each site's stock as needed, excess and idle, with the share that demand supports."""
+    return planning.stock_health(read_feeds(spark, data_dir, run_date))
 
 
 def top_stock_without_demand(

@@ -3,6 +3,7 @@
 from stockscope.plans.lists_sql import (
     FG_FORECAST,
     FG_OPEN_ORDERS,
+    FG_ORDER_TOTALS,
     FG_STOCKED,
     FG_TIERS,
     FORECAST_MONTHS,
@@ -59,7 +60,7 @@ GROUP BY snapshot_date, location, item, held HAVING sum(cases) > 0
 
 _MONTHLY_DEMAND = ", ".join(quantity(f"mon_{letter}_dep_demand") for letter in "abcdef")
 
-RM_SHORTFALL_BY_MONTH = f"""
+_NEEDS_AND_SUPPLY = f"""
 WITH needs AS (
   SELECT snapshot_date, campus, item, month_no, sum(need) AS need FROM (
     SELECT snapshot_date, {canonical("string_split(comp_ref, '-')[1]")} AS campus,
@@ -79,7 +80,9 @@ WITH needs AS (
       ON bp IS NOT DISTINCT FROM location
     WHERE mpf = 'LBL')
   GROUP BY ALL
-)
+)"""
+
+RM_SHORTFALL_BY_MONTH = f"""{_NEEDS_AND_SUPPLY}
 SELECT snapshot_date, campus, item, month_no, CAST(need AS DOUBLE) AS demand,
   CAST(coalesce(held, 0) AS DOUBLE) AS on_hand,
   CAST(sum(need) OVER (PARTITION BY snapshot_date, campus, item ORDER BY month_no)
@@ -87,6 +90,27 @@ SELECT snapshot_date, campus, item, month_no, CAST(need AS DOUBLE) AS demand,
 FROM needs LEFT JOIN supply USING (snapshot_date, campus, item) QUALIFY shortfall > 0
 """
 
+STOCK_HEALTH_BY_SITE = f"""{_NEEDS_AND_SUPPLY}, stocks AS (
+  SELECT snapshot_date, 'FG' AS kind, location AS site, on_hand AS held,
+    greatest(o.cases, f.cases, 0) AS demand
+  FROM ({FG_STOCKED})
+  LEFT JOIN ({FG_ORDER_TOTALS}) o USING (snapshot_date, location, item)
+  LEFT JOIN (
+    SELECT snapshot_date, location, item, sum(cases) AS cases FROM ({HORIZON_MONTHS}) GROUP BY ALL
+  ) f USING (snapshot_date, location, item)
+  UNION ALL
+  SELECT snapshot_date, 'RM', campus, held, greatest(sum(need), 0)
+  FROM supply LEFT JOIN needs USING (snapshot_date, campus, item)
+  WHERE held > 0 AND campus IS NOT NULL AND item IS NOT NULL
+  GROUP BY snapshot_date, campus, item, held
+)
+SELECT snapshot_date, kind, site, count(*) AS stocked_keys, CAST(sum(held) AS DOUBLE) AS stock,
+  CAST(sum(least(held, demand)) AS DOUBLE) AS needed,
+  CAST(sum(IF(demand > 0, greatest(held - demand, 0), 0)) AS DOUBLE) AS excess,
+  CAST(sum(IF(demand > 0, 0, held)) AS DOUBLE) AS idle, needed / stock AS needed_share
+FROM stocks GROUP BY 1, 2, 3
+"""
+
 TOP_STOCK_WITHOUT_DEMAND = f"""
 SELECT snapshot_date, location,
   CAST(row_number() OVER (site ORDER BY s.on_hand DESC, item) AS INT) AS place, item,

@@ -55,7 +55,7 @@ def test_live_keys_without_an_active_status(run_job):
 
 def test_keys_that_only_a_blank_balance_keeps_off_the_list(run_job):
     lots = [lot("10", "1A", balance) for balance in ("2", "2", None, "1,200")]
-    lots += [lot("10", "2A", "-1"), lot("10", "2A", ""), lot("10", "3A", "5"), lot("10", "4A", None)]
+    lots += [lot("10", *entry) for entry in [("2A", "-1"), ("2A", ""), ("3A", "5"), ("4A", None)]]
     lots += [lot(None, "7", "0.5", "RM"), lot("NA", "7", "#N/A", "RM")]
     assert run_job("keys_lost_to_blanks", stock_lots=lots) == bag(
         [(DAY, "FG", "10", "1A", 4, 2, 4), (DAY, "RM", "NA", "7", 2, 1, 0.5)]
@@ -107,7 +107,7 @@ def test_contradicting_statuses(run_job):
 
 def test_missing_and_late_exports(run_job):
     sent = [("10", 0, 23), ("10", 0, 24), ("20", 0, 72), ("10", 1, 160), ("99", 1, 170)]
-    lots = [lot(site, "1A", "1", snapshot_date=week(n), loaded_at=arrival(h)) for site, n, h in sent]
+    lots = [lot(at, "1A", "1", snapshot_date=week(n), loaded_at=arrival(h)) for at, n, h in sent]
     lookup = campuses(("10", "1"), ("10", "1"), ("20", "1"), ("30", "1"))
     assert run_job("feed_arrival_gaps", stock_lots=lots, campus_map=lookup) == bag(
         [
@@ -177,7 +177,8 @@ def test_a_shortfall_accumulates_over_the_months(run_job):
 
 
 def test_stock_is_split_by_lot_status(run_job):
-    held = [("Usable", "4"), (" soft HOLD ", "1"), ("Hard Hold", "2"), ("Hard Hold", "?"), (None, "3")]
+    held = [("Usable", "4"), (" soft HOLD ", "1"), (None, "3")]
+    held += [("Hard Hold", "2"), ("Hard Hold", "?")]
     lots = [lot("10", "1A", balance, lot_status=state) for state, balance in held]
     lots.append(lot("10", "2A", "0", lot_status="Usable"))
     found = run_job("stock_hold_shares", stock_lots=lots)
@@ -210,11 +211,33 @@ def test_long_holds_are_listed_only_where_they_keep_a_key_live(run_job):
 
 
 def test_the_neighbour_with_most_to_spare_is_proposed(run_job):
-    stock = [("10", "1A", "2"), ("20", "1A", "9"), ("30", "1A", "7"), ("40", "1A", "99"), ("40", "2A", "9")]
+    stock = [("10", "1A", "2"), ("20", "1A", "9"), ("30", "1A", "7")]
+    stock += [("40", "1A", "99"), ("40", "2A", "9")]
     found = run_job(
         "campus_transfer_candidates",
         stock_lots=[lot(*entry) for entry in stock],
-        open_orders=[order("10", "1-A", "5"), order("20", "1-A", None, "2"), order("10", "2-A", "1")],
+        open_orders=[
+            order("10", "1-A", "5"),
+            order("20", "1-A", None, "2"),
+            order("10", "2-A", "1"),
+        ],
         campus_map=campuses(("10", "1"), ("20", "1"), ("30", "1"), ("40", "01")),
     )
     assert found == bag([(DAY, "10", "1A", 3, "20", 7)])
+
+
+def test_stock_is_needed_up_to_demand_and_idle_without_any(run_job):
+    lots = [lot("10", item, "10") for item in ("1A", "2A", "3A", "4A")] + [lot("10", "4A", None)]
+    lots += [lot("01", "007", "6", "RM"), lot("1", "8", "2", "RM"), lot("1", "x", "9", "RM")]
+    found = run_job(
+        "stock_health_by_site",
+        stock_lots=lots,
+        open_orders=[order("10", "1-A", "4"), order("10", "2-A", "50"), order("10", "3-A", "-1")],
+        forecast=[forecast("202501", "10", "1-A", "5")],
+        label_stock=[label("10", "7", "2")],
+        bom_demand=[link("a", "1-7", demand=(1, 1, None, 0, 0, 0.5))],
+        campus_map=campuses(("10", "1")),
+    )
+    assert found == bag(
+        [(DAY, "FG", "10", 3, 30, 15, 5, 10, 0.5), (DAY, "RM", "1", 2, 10, 2.5, 5.5, 2, 0.25)]
+    )
