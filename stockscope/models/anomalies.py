@@ -34,10 +34,10 @@ def balance_anomalies(stock_lots: DataFrame, threshold: float = THRESHOLD) -> Da
 
     - ``doubled``: every lot of the key was exported more than once.
     - ``spike``, ``dip`` or ``zeroed``: its lots are far above or below both where they were and
-      where they are next, given the key's usual weekly movement. A new level that lasts is no error.
+      where they are next, given the key's usual weekly movement. A lasting new level is no error.
     - ``negative``: the balance has turned negative this week.
 
-    ``score`` is the log ratio of the balance to ``expected_balance``, in usual spreads. Movement and
+    ``score`` is the log ratio of ``balance`` to ``expected_balance`` in usual spreads. Movement and
     spread are medians over the key's weeks, drawn towards those of all keys. A week with lots in
     common with only one neighbour scores half. Weeks with an unreadable lot are passed over.
     """
@@ -51,7 +51,8 @@ def balance_anomalies(stock_lots: DataFrame, threshold: float = THRESHOLD) -> Da
         own = F.coalesce(name, F.lit(0.0)) * weight
         return (own + pooled[name] * POOLED_WEEKS) / (weight + POOLED_WEEKS)
 
-    from_before, from_after = F.col("step_in") - usual("movement"), usual("movement") - F.col("step_out")
+    from_before = F.col("step_in") - usual("movement")
+    from_after = usual("movement") - F.col("step_out")
     agreed = F.greatest(F.least(from_before, from_after), F.lit(0.0)) + F.least(
         F.greatest(from_before, from_after), F.lit(0.0)
     )
@@ -88,7 +89,7 @@ def balance_anomalies(stock_lots: DataFrame, threshold: float = THRESHOLD) -> Da
 def _lot_histories(stock_lots: DataFrame) -> DataFrame:
     """Each lot's weekly ``size`` beside its size ``before`` and ``after``, where they compare.
 
-    The rows of a key that have no lot id count as one lot. A lot's fall to zero is left out if it is
+    A key's rows that have no lot id count as one lot. A lot's fall to zero is left out if it is
     the end that its pace foretold, and the lot doesn't come back.
     """
     copies = F.when(F.col("lot_id").isNotNull(), F.count("*")).otherwise(1)
@@ -114,7 +115,7 @@ def _lot_histories(stock_lots: DataFrame) -> DataFrame:
 
 
 def _weekly_movements(lot_histories: DataFrame) -> DataFrame:
-    """Each key's weeks with the log ratios ``step_in`` and ``step_out``, and figures on them all."""
+    """Each key's weeks with the log ratios ``step_in`` and ``step_out``, and figures on all."""
 
     def log_ratio(top: Column, bottom: Column) -> Column:
         return F.log((top + SMALL_QUANTITY) / (bottom + SMALL_QUANTITY))

@@ -26,7 +26,7 @@ WeekSizes = Mapping[date, int]
 def pending_weeks(store: Store, table: str, sizes: WeekSizes) -> dict[date, int]:
     """Those of the weeks that the stored table lacks or had fewer rows for, oldest first."""
     recorded = store.note(f"{table}.input_rows", {})
-    return {week: size for week, size in sorted(sizes.items()) if size > recorded.get(str(week), -1)}
+    return {day: size for day, size in sorted(sizes.items()) if size > recorded.get(str(day), -1)}
 
 
 def record_input(change: Change, table: str, sizes: WeekSizes) -> None:
@@ -120,6 +120,6 @@ def in_two_steps(store: Store, table: str, sizes: WeekSizes) -> list[WeekSizes]:
 
 def _require_merged_weeks(store: Store, table: str, sizes: WeekSizes) -> None:
     recorded = store.note(f"{table}.input_rows", {})
-    short = [week for week, size in recorded.items() if sizes.get(date.fromisoformat(week), 0) < size]
+    short = [day for day, size in recorded.items() if sizes.get(date.fromisoformat(day), 0) < size]
     if short:
         raise InputError(f"late rows need {table} rebuilt, but the input lacks {', '.join(short)}")

@@ -46,7 +46,8 @@ class Naming:
         folders = F.regexp_extract_all(path, F.lit("(?<![^/])([^/]*+)/"))
 
         def dated(folder: Column) -> Column:
-            return F.coalesce(*(_date(folder, form) for form in self.dates), F.lit(None).cast("date"))
+            readings = (_date(folder, pattern) for pattern in self.dates)
+            return F.coalesce(*readings, F.lit(None).cast("date"))
 
         return F.try_element_at(F.array_compact(F.transform(folders, dated)), F.lit(-1))
 
@@ -61,7 +62,7 @@ def _date(text: Column, pattern: str) -> Column:
 def read_exports(spark: SparkSession, folder: str, naming: Naming | None = None) -> DataFrame:
     """Every file at any depth under a folder, in the form of the ``workbooks`` table.
 
-    ``report`` and ``snapshot_date`` are null where the ``naming`` can't tell them. Spark passes over
+    ``report`` and ``snapshot_date`` are null where the ``naming`` can't tell them. Spark skips
     empty and hidden files, so these are added from a listing, the hidden ones with null content.
     """
     naming = naming or Naming()

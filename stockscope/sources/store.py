@@ -112,7 +112,7 @@ class Change:
     def append_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Add rows to tables that only ever grow, writing them side by side.
 
-        Their loads are merged like the digits of a counter: eight into one, eight of those into one,
+        Their loads are merged like a counter's digits: eight into one, eight of those into one,
         and so on. Both the loads of a table and the rewrites of a row thus stay logarithmic.
         """
 

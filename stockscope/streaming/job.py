@@ -61,7 +61,7 @@ class StreamJob(ABC):
         fixed: Feeds | None = None,
         elsewhere: Mapping[str, Source] | None = None,
     ):
-        """Lookups may come from ``fixed``, and streams from ``elsewhere``, in place of the inbox."""
+        """Lookups may come from ``fixed`` and streams from ``elsewhere``, in place of the inbox."""
         self.spark = spark
         self.store = Store(spark, output_dir)
         inbox = Folder(spark, inbox_dir)

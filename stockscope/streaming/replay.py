@@ -42,7 +42,8 @@ def replay(
     The tables are taken in about ``deliveries`` batches, or more if they are very large. A replay
     that fails goes on from its saved progress when it is called again.
     """
-    store, archive, folder = Store(spark, output_dir), read_feeds(spark, data_dir), Folder(spark, data_dir)
+    store, folder = Store(spark, output_dir), Folder(spark, data_dir)
+    archive = read_feeds(spark, data_dir)
     inputs = _describe_inputs(folder, archive, job_type)
     packed = store.note(_PACKED)
     earlier = json.loads(store.folder.read_text(f"{packed}/{_INPUTS}")) if packed else None
@@ -77,7 +78,8 @@ def _describe_inputs(folder: Folder, archive: Feeds, job_type: type[StreamJob])
         name = f"{table}.parquet"
         if not folder.has(name):
             raise InputError(f"feed {table} is not in {folder.path}")
-        stamps = {file.path: [file.size, file.modified] for file in folder.walk(name) if not file.hidden}
+        visible = (file for file in folder.walk(name) if not file.hidden)
+        stamps = {file.path: [file.size, file.modified] for file in visible}
         inputs["files" if folder.is_file(name) else "folders"][table] = stamps
     for table in job_type.lookups:
         row_hash = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(20, 0)")
@@ -87,7 +89,7 @@ def _describe_inputs(folder: Folder, archive: Feeds, job_type: type[StreamJob])
 
 def _require_growth_only(earlier: dict, inputs: dict) -> None:
     altered = [table for table in earlier["files"] if table not in inputs["files"]]
-    altered += [table for table, rows in earlier["lookups"].items() if rows != inputs["lookups"][table]]
+    altered += [table for table, _ in earlier["lookups"].items() - inputs["lookups"].items()]
     for table, files in earlier["folders"].items():
         present = inputs["folders"].get(table, {})
         if any(present.get(path) != stamp for path, stamp in files.items()):

@@ -198,7 +198,8 @@ def test_most_errors_planted_in_the_sample_lots_are_found(spark, medium_dir, run
     # These errors are made up for the test.
     planted = dict(zip(sizeable[::2], cycle(factors)))
     for key, finding in planted.items():
-        changed = [row | {BALANCE: str(float(row[BALANCE]) * factors[finding])} for row in stock[key]]
+        factor = factors[finding]
+        changed = [row | {BALANCE: str(float(row[BALANCE]) * factor)} for row in stock[key]]
         stock[key] = changed * (2 if finding == "doubled" else 1)
     that_week = feeds_of(spark, stock_lots=chain(*stock.values()))["stock_lots"]
 

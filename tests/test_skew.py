@@ -48,7 +48,7 @@ def test_the_pairs_of_a_hub_are_made_by_many_tasks(spark, settings, parents, com
     settings("spark.sql.shuffle.partitions", 32)
 
     def side(size: int, name: str) -> DataFrame:
-        return spark.range(-3, size).select(F.least("id", F.lit(0)).alias("key"), F.col("id").alias(name))
+        return spark.range(-3, size).selectExpr("least(id, 0) AS key", f"id AS {name}")
 
     left, right = side(parents, "parent"), side(components, "component")
     joined = skew.fan_out_join(left, right, ["key"])
