@@ -28,7 +28,7 @@ class Chains:
 
 
 def viterbi(emissions: np.ndarray, transitions: np.ndarray, chains: Chains) -> np.ndarray:
-    """Each token's label on the best path of its sequence. A sequence starts as if after label 0."""
+    """Each token's label on the best path of its sequence, which starts as if after label 0."""
     best = emissions.copy()
     best[chains.starts] += transitions[0]
     for tokens in chains.later_tokens():
@@ -82,7 +82,7 @@ class Crf:
         steps: int = 60,
         penalty: float = 1.5,
     ):
-        """Maximise the penalised likelihood of the labels, with only the ``allowed`` transitions."""
+        """Maximise the penalised likelihood of the labels, with only ``allowed`` transitions."""
         features = (feature for _, values in attributes for value in values for feature in value)
         self._rows = {feature: row for row, feature in enumerate(dict.fromkeys(features))}
         self.weights = np.zeros((len(self._rows), len(allowed)))

@@ -87,7 +87,7 @@ def pack_documents(
 
 
 def sequences(pieces: DataFrame, pad_id: int = 0) -> DataFrame:
-    """One row for each sequence of ``pack_documents``: its padded ``ids`` and where pieces start."""
+    """One row for each sequence of ``pack_documents``: padded ``ids``, and where pieces start."""
     ordered = F.sort_array(F.collect_list(F.struct("offset", "ids")))
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, more: F.concat(joined, more))
     size = (F.col("window") * _ID.itemsize).cast("int")

@@ -23,7 +23,8 @@ def train_tagger(examples: DataFrame, max_bytes: int = MAX_EXAMPLE_BYTES) -> Pii
     Spans count code points. The table is measured first, and refused if it exceeds ``max_bytes``.
     Null texts are empty and null spans none. From an empty table the tagger learns to find nothing.
     """
-    examples = stage(examples.select(utf8().alias("content"), F.array_compact("spans").alias("spans")))
+    present = F.array_compact("spans").alias("spans")
+    examples = stage(examples.select(utf8().alias("content"), present))
     (size,) = examples.select(F.sum(F.length("content") + 1)).first()
     if (size or 0) > max_bytes:
         raise ValueError(f"the examples have {size} bytes, more than {max_bytes}; pass a sample")
@@ -32,7 +33,7 @@ def train_tagger(examples: DataFrame, max_bytes: int = MAX_EXAMPLE_BYTES) -> Pii
         text = content.decode()
         texts.append(bytes(content))
         labelled.append(
-            [Span(s.kind, *(len(text[:at].encode()) for at in (s.start, s.end))) for s in spans or ()]
+            [Span(kind, *(len(text[:at].encode()) for at in edges)) for kind, *edges in spans or ()]
         )
     return PiiTagger(texts, labelled)
 

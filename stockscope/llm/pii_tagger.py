@@ -30,7 +30,7 @@ _SHAPES = bytes.maketrans(
 
 
 class PiiTagger:
-    """A trained tagger. Label 0 is outside; kind ``k`` begins with ``2k + 1`` and goes on with ``2k + 2``."""
+    """A trained tagger. Label 0 is outside; kind ``k`` begins with ``2k + 1``, then ``2k + 2``."""
 
     def __init__(self, texts: Sequence[bytes], spans: Sequence[Sequence[Span]]):
         """Train on UTF-8 texts and the byte spans of all personal data in each."""
@@ -78,10 +78,10 @@ def _labels(words: Words, spans: Sequence[Sequence[Span]]) -> np.ndarray:
 def _describe(
     texts: Sequence[bytes], words: Words, patterns: Sequence[Sequence[Span]]
 ) -> tuple[list, Chains]:
-    """The words' attributes: the shapes around each on its line, and any pattern that it matches."""
+    """The words' attributes: the shapes around each on its line, and any pattern it matches."""
     feeds = np.flatnonzero(np.frombuffer(b"\n".join([*texts, b""]), np.uint8) == ord("\n"))
-    lines = np.cumsum(np.bincount(np.searchsorted(words.starts, feeds), None, len(words.starts) + 1))
-    lines = lines[:-1]
+    following = np.searchsorted(words.starts, feeds)
+    lines = np.cumsum(np.bincount(following, minlength=len(words.starts) + 1))[:-1]
     codes, shapes = _shapes(words)
     features = [*map(_shape_features, shapes), ["line end"]]
 
@@ -111,4 +111,5 @@ def _shapes(words: Words) -> tuple[np.ndarray, list[bytes]]:
 def _shape_features(shape: bytes) -> list:
     core = shape.lstrip(_OPENING).rstrip(_CLOSING)
     outline = re.sub(rb"[aA9]+", b"w", core)
-    return [("shape", core), ("outline", outline, b"9" in core), ("closed", not shape.endswith(core))]
+    is_closed = not shape.endswith(core)
+    return [("shape", core), ("outline", outline, b"9" in core), ("closed", is_closed)]

@@ -65,7 +65,7 @@ def plan_cascade(
         .collect()
     )
     sampled = max(sum(outcome.texts for outcome in outcomes), 1)
-    costs = {i: sum(outcome.seconds[i] for outcome in outcomes) / sampled for i in range(len(rules))}
+    costs = {i: sum(o.seconds[i] for o in outcomes) / sampled for i in range(len(rules))}
 
     steps = []
     while costs:

@@ -63,8 +63,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document lie in 13-word passages of the benchmark, and of which items."""
-    found = with_contamination(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+    """How many words of each document lie in 13-word passages of benchmark items, and of which."""
+    benchmark = read_table(spark, data_dir, "benchmark")
+    found = with_contamination(_documents(spark, data_dir), benchmark)
     items = F.sort_array(F.array_distinct("matches.item_id"))
     return found.select(
         "doc_id",
@@ -101,11 +102,12 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the longer lines that three or more documents share."""
     cleaned = drop_shared_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
-    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+    kept = F.sha2("text", 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_lines", "n_dropped", kept)
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The personal data in each document: counts and a digest of what patterns find, and all spans."""
+    """Each document's personal data: counts and a digest of what patterns find, and all spans."""
 
     def listed(spans: Column) -> Column:
         parts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))

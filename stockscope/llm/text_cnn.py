@@ -60,7 +60,9 @@ def hashed_words(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
 class TextCnn:
     """A trained classifier. Slots outside its vocabulary share the zero vector of row 0."""
 
-    def __init__(self, texts: Sequence[bytes], labels: Sequence[int], prior: float, steps: int = 400):
+    def __init__(
+        self, texts: Sequence[bytes], labels: Sequence[int], prior: float, steps: int = 400
+    ):
         """Train on texts with labels 0 and 1, where ``prior`` is the true share of label 1.
 
         Without examples of both labels, every score is the prior.
@@ -154,7 +156,7 @@ class TextCnn:
     def _gradients(
         self, vectors: np.ndarray, bounds: np.ndarray, labels: np.ndarray
     ) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-        """Gradients of the mean log loss: of the dense layers, and of the vectors at some positions."""
+        """Gradients of the mean log loss for the dense layers, and for vectors at positions."""
         responses = self._convolve(vectors)
         best = np.stack([a + responses[:, a:b].argmax(axis=1) for a, b in zip(bounds, bounds[1:])])
         hidden = np.maximum(np.take_along_axis(responses.T, best, axis=0) - self.thresholds, 0)

@@ -134,7 +134,7 @@ def _chunks(stretches: DataFrame, step: int, overlap: int) -> DataFrame:
 
 
 def _encode(chunks: DataFrame, encoder: WordEncoder) -> DataFrame:
-    """Map stable boundaries in each chunk's two overlaps to the number of its tokens before them."""
+    """Map stable boundaries in each chunk's overlaps to the number of its tokens before them."""
 
     def offer(content: bytes, token_starts: np.ndarray, first: int, size: int) -> Iterator[tuple]:
         stable = stable_boundaries(content[first : first + size]) if size else [0]

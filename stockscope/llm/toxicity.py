@@ -46,14 +46,17 @@ def score_toxicity(
     )
     chosen = _choose_examples(known, sample_rows)
     total, toxic = known.select(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
-    model = TextCnn(*_fetch_examples(documents, chosen, sample_rows, sample_bytes), (toxic + 1) / (total + 3))
+    examples = _fetch_examples(documents, chosen, sample_rows, sample_bytes)
+    model = TextCnn(*examples, prior=(toxic + 1) / (total + 3))
 
     scored = stage(with_scores(documents.select("doc_id", "lang", "text"), model).drop("text"))
     unseen = known.join(F.broadcast(chosen), "doc_id", "left_anti")
     thresholds = stage(calibrate_thresholds(scored.join(unseen, "doc_id")))
     threshold = F.coalesce("threshold", F.lit(DEFAULT_THRESHOLD))
     return null_safe_join(scored, broadcast_if_small(thresholds), ["lang"], "left").select(
-        *scored.columns, threshold.alias("threshold"), (F.col("score") >= threshold).alias("flagged")
+        *scored.columns,
+        threshold.alias("threshold"),
+        (F.col("score") >= threshold).alias("flagged"),
     )
 
 
@@ -115,7 +118,7 @@ def _fetch_examples(
         if size <= budget:
             budget -= size
             fitting.append(row)
-    wanted = documents.sparkSession.createDataFrame(pa.table({"row": pa.array(fitting, pa.int64())}))
+    wanted = examples.sparkSession.createDataFrame(pa.table({"row": pa.array(fitting, pa.int64())}))
     fetched = examples.join(F.broadcast(wanted), "row").select(draw, "content", "toxic").toArrow()
     fetched = fetched.sort_by("draw")
     return fetched["content"].to_pylist(), fetched["toxic"].to_pylist()

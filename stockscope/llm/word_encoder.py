@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import string
 from array import array
 from collections.abc import Sequence
 from functools import cached_property
@@ -24,16 +25,13 @@ _WORDS_AT_ONCE = 2**19
 _JOINED_BYTES = 16 * 2**10
 # The split pattern of vocabularies that mark the ends of words and drop white space.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-_SENTENCE_MARKS = b".,;:!?"
 _OTHER, _ALPHANUMERIC, _MARK, _SPACE = range(4)
-_KINDS = bytes(
-    _SPACE
-    if byte in WHITE_SPACE
-    else _MARK
-    if byte in _SENTENCE_MARKS
-    else _ALPHANUMERIC * bytes([byte]).isalnum()
-    for byte in range(256)
-)
+_KIND_OF_BYTE = {
+    **dict.fromkeys((string.ascii_letters + string.digits).encode(), _ALPHANUMERIC),
+    **dict.fromkeys(b".,;:!?", _MARK),
+    **dict.fromkeys(WHITE_SPACE, _SPACE),
+}
+_KINDS = bytes(_KIND_OF_BYTE.get(byte, _OTHER) for byte in range(256))
 # The last two bytes of each white-space character beyond ASCII.
 _WIDE_SPACE_ENDS = [
     int.from_bytes(chr(code).encode()[-2:]) for code in range(128, 0x3001) if chr(code).isspace()

@@ -100,7 +100,7 @@ def without_shared_lines(rows: list[tuple]) -> list[tuple]:
         for line in (text or "").split("\n"):
             holders[key(line)].add(doc_id)
     keepers = {
-        line: max(ids - {None}) for line, ids in holders.items() if len(line) >= 20 and len(ids) >= 3
+        line: max(ids - {None}) for line, ids in holders.items() if len(line) >= 20 and len(ids) > 2
     }
     results = []
     for doc_id, text in rows:
@@ -132,7 +132,8 @@ def pattern_spans(text: str | None) -> list[tuple[str, int, int]]:
         return [int(digit) for digit in re.findall("[0-9]", match)]
 
     def luhn(match: str) -> bool:
-        doubled = [sum(divmod(d * 2, 10)) if i % 2 else d for i, d in enumerate(digits(match)[::-1])]
+        backwards = enumerate(digits(match)[::-1])
+        doubled = [sum(divmod(digit * 2, 10)) if i % 2 else digit for i, digit in backwards]
         return 16 <= len(doubled) <= 19 and sum(doubled) % 10 == 0
 
     kinds = {

@@ -60,7 +60,8 @@ def test_every_suffix_gets_its_longest_match_in_any_shard(spark):
     rows = [(n, " ".join(draw.choices("abc", k=40))) for n in range(20)]
     items = [(n, " ".join(draw.choices("aabbccd", k=25))) for n in range(6)]
     documents, benchmark = frame(spark, rows), frame(spark, items, "item_id")
-    found = {(m.item_id, m.item_start): m for m in longest_matches(documents, benchmark, 200).collect()}
+    matches = longest_matches(documents, benchmark, block_bytes=200).collect()
+    found = {(match.item_id, match.item_start): match for match in matches}
     for item_id, item in items:
         for start in range(25):
             prefixes = [" ".join(item.split()[start:end]) for end in range(start + 1, 26)]

@@ -85,7 +85,8 @@ def test_tokenizers_without_proven_boundaries_are_refused(spark, path, tmp_path)
     with pytest.raises(ValueError, match="proven stable"):
         count_tokens(frame(spark, []), tokenizer_path(queries.PACKING_TOKENIZER))
     with open(path, encoding="utf-8") as file:
-        (tmp_path / "unsplit.json").write_text(json.dumps(json.load(file) | {"pre_tokenizer": None}))
+        unsplit = json.load(file) | {"pre_tokenizer": None}
+    (tmp_path / "unsplit.json").write_text(json.dumps(unsplit))
     with pytest.raises(ValueError, match="known way"):
         count_tokens(frame(spark, []), str(tmp_path / "unsplit.json"))
 

@@ -35,7 +35,7 @@ def model() -> TextCnn:
 
 def test_new_texts_and_new_forms_of_a_stem_are_recognised(model):
     texts, labels = zip(*map(labelled_text, range(1_000, 1_200)), ("You SNIVELWORTISH one", 1))
-    assert (model.scores([text.encode() for text in texts]) >= 0.5).tolist() == list(map(bool, labels))
+    assert (model.scores([text.encode() for text in texts]) >= 0.5).tolist() == list(labels)
 
 
 def test_a_score_covers_the_whole_text_and_nothing_else(model):
@@ -65,7 +65,8 @@ def test_gradients_agree_with_finite_differences(model):
 def test_each_language_gets_the_threshold_that_separates_its_scores(spark):
     scores = {"low": (0.105, 0.305), "high": (0.705, 1.0), None: (0.0, 0.9)}
     rows = [(lang, pair[toxic], toxic) for lang, pair in scores.items() for toxic in (0, 1)] * 10
-    scored = spark.createDataFrame([*rows, ("rare", 0.2, 1)], "lang string, score double, toxic int")
+    rows.append(("rare", 0.2, 1))
+    scored = spark.createDataFrame(rows, "lang string, score double, toxic int")
     assert bag(calibrate_thresholds(scored)) == bag([("low", 0.3), ("high", 0.71), (None, 0.5)])
 
 
