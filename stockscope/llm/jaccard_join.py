@@ -18,7 +18,7 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockscope.llm.batches import map_rows, portions, whole_groups, with_text_columns
@@ -34,7 +34,9 @@ _SHINGLES_PER_PLACE = 512
 _COUNTED_BYTES = 4 * 2**20
 _COMMON_FROM = 3
 _COUNTS = pa.schema({"slot": pa.int32(), "holders": pa.int64()})
-_SIGNATURE = pa.schema({"n_shingles": pa.int64(), "lead": pa.int64(), "keys": pa.list_(pa.int64())})
+_SIGNATURE = pa.schema(
+    {**dict.fromkeys(["n_shingles", "lead", "slack"], pa.int64()), "keys": pa.list_(pa.int64())}
+)
 _EDGES = pa.schema({"left": pa.int64(), "right": pa.int64()})
 
 
@@ -63,8 +65,8 @@ def with_components(
     shared = documents.sparkSession.sparkContext.broadcast(prefixes)
 
     def sign(texts: list[bytes]) -> Iterator:
-        sets, prefixes = shingle_sets(texts, shingle_words), shared.value
-        return zip(*((len(s), prefixes.lead_size(len(s)), prefixes.prefix(s)) for s in sets))
+        sets = shingle_sets(texts, shingle_words)
+        return zip(*((len(shingles), *shared.value.signature(shingles)) for shingles in sets))
 
     def link(rows: Iterator[tuple]) -> Iterator:
         for tiles in whole_groups(rows, key_columns=2):
@@ -114,17 +116,33 @@ def _neighbourhoods(nodes: DataFrame) -> DataFrame:
     """``home`` and ``node`` for each neighbourhood that a document must visit.
 
     It ``leads`` there if it came by a shingle of its lead; two that don't can't link there.
+
+    Similar documents share more prefix shingles than their slack, and need meet by only one. Each
+    may skip the homes of half its slack, which spares it most visits for a mere common passage.
     """
     postings = nodes.select("node", "lead", F.posexplode("keys").alias("rank", "key")).select(
         "node", "key", (F.col("rank") < F.col("lead")).alias("leads")
     )
     homes = (
         postings.groupBy("key")
-        .agg(F.min("node").alias("home"), ((F.count("*") > 1) & F.bool_or("leads")).alias("needed"))
-        .where("needed")
+        .agg(F.min("node").alias("home"), _may_link())
+        .where("may_link")
+    )
+    document = Window.partitionBy("node")
+    weakest_first = document.orderBy("shared", F.desc("home"))
+    return (
+        null_safe_join(postings, homes, ["key"])
+        .groupBy("home", "node")
+        .agg(F.bool_or("leads").alias("leads"), F.count("*").alias("shared"))
+        .join(nodes.select("node", "n_shingles", "slack"), "node")
+        .withColumn("so_far", F.sum("shared").over(weakest_first))
+        .withColumn("in_all", F.sum("shared").over(document))
+        .where((F.col("in_all") > F.col("slack")) & (2 * F.col("so_far") > F.col("slack")))
     )
-    visits = null_safe_join(postings, homes, ["key"])
-    return visits.groupBy("home", "node").agg(F.bool_or("leads").alias("leads"))
+
+
+def _may_link() -> Column:
+    return ((F.count("*") > 1) & F.bool_or("leads")).alias("may_link")
 
 
 def _join_neighbourhoods(
@@ -134,14 +152,14 @@ def _join_neighbourhoods(
     places = F.greatest(F.lit(1), F.col("n_shingles") / _SHINGLES_PER_PLACE)
     # A block has room for a few documents, however long they are.
     load = F.least(places, F.lit(max(1, block_documents // 4))).cast("long").alias("load")
-    visits = stage(null_safe_join(_neighbourhoods(nodes), nodes.select("node", load), ["node"]))
+    visits = stage(_neighbourhoods(nodes).select("home", "node", "leads", load))
     texts = nodes.select("node", utf8("document.text").alias("content"))
 
     def blocks_for(load: Column) -> Column:
         return F.ceil(load / block_documents)
 
-    sizes = visits.groupBy("home").agg(blocks_for(F.sum("load")).alias("blocks"))
-    visits = null_safe_join(null_safe_join(visits, sizes, ["home"]), texts, ["node"])
+    sizes = visits.groupBy("home").agg(blocks_for(F.sum("load")).alias("blocks"), _may_link())
+    visits = null_safe_join(visits, sizes.where("may_link"), ["home"]).join(texts, "node")
     visits, crowded = stage_and_count(visits, F.col("blocks") > 1)
     visits = visits.withColumn("component", F.col("node"))
 

@@ -30,7 +30,7 @@ def shingle_sets(texts: Sequence[bytes], width: int) -> list[np.ndarray]:
     hold the shingle's length in bytes.
     """
     words = split_words(texts, _WORDS)
-    # Blank words after each text keep shingles from reaching into the next, and fill up short texts.
+    # Blank words after each text keep shingles out of the next one, and fill up short texts.
     gaps = np.repeat(words.bounds[1:], width - 1)
     hashes = mix(window_hashes(np.insert(words.hashes(), gaps, 0), width))
     reach = offsets(np.insert(words.lengths, gaps, 0))
@@ -65,7 +65,21 @@ class PrefixFilter:
         self._orders = orders
         self._levels = levels
 
-    def prefix(self, shingles: np.ndarray, order: int = 0) -> np.ndarray:
+    def signature(self, shingles: np.ndarray) -> tuple[int, int, np.ndarray]:
+        """A set's lead size, slack and prefix under order 0, with lead and prefix lengthened.
+
+        Each added shingle guarantees a further common one, so a set shares more than its slack of
+        them with any similar set.
+        """
+
+        def added(size: int) -> int:
+            return size * self._part * (self._whole - self._part) // (2 * self._whole**2)
+
+        size = len(shingles)
+        slack = added(size * self._part // self._whole)
+        return self._lead_size(size) + added(size), slack, self._prefix(shingles, 0, added(size))
+
+    def _prefix(self, shingles: np.ndarray, order: int, added: int = 0) -> np.ndarray:
         """The sort keys of a set's prefix, in order."""
         if order:
             keys = mix(shingles + np.uint64(order) * np.uint64(ODD_MULTIPLIER >> 16))
@@ -73,9 +87,9 @@ class PrefixFilter:
             keys = (~shingles << 57) | (shingles >> 7)
         keys = (self._levels[slots(shingles)].astype(np.uint64) << 58) | (keys >> 6)
         size = len(shingles) * (self._whole - self._part) // self._whole + 1
-        return np.sort(keys)[:size].view(np.int64)
+        return np.sort(keys)[: size + added].view(np.int64)
 
-    def lead_size(self, set_size: int) -> int:
+    def _lead_size(self, set_size: int) -> int:
         """How many shingles of the prefix are the lead."""
         return set_size * (self._whole - self._part) // (self._whole + self._part) + 1
 
@@ -113,12 +127,12 @@ class PrefixFilter:
         """The earlier sets whose lead meets this set's prefix under all orders."""
         candidates = bit - 1
         for order, holders in enumerate(leads):
-            prefix = self.prefix(shingles, order).tolist()
+            prefix = self._prefix(shingles, order).tolist()
             sharing = 0
             for key in holders.keys() & prefix:
                 sharing |= holders[key]
             candidates &= sharing
-            for key in prefix[: self.lead_size(len(shingles))]:
+            for key in prefix[: self._lead_size(len(shingles))]:
                 holders[key] = holders.get(key, 0) | bit
         return candidates
 
