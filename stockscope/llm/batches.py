@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -75,6 +78,20 @@ def with_text_columns(
     return documents.drop(*schema.names).select("*", F.inline(F.array(results)))
 
 
+def share(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast a value of bounded size together with the code of its classes."""
+    return spark.sparkContext.broadcast(_WithCode(cloudpickle.dumps(value)))
+
+
+class _WithCode(NamedTuple):
+    """Unpickles to the value. A plain broadcast would have executors import its classes."""
+
+    pickled: bytes
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self.pickled,)
+
+
 def _values(column: pa.Array) -> Iterator:
     for start in range(0, len(column), _ROWS_AT_ONCE):
         yield from column.slice(start, _ROWS_AT_ONCE).to_pylist()

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockscope.llm.arrays import BARE_WORDS, offsets, ranges, split_words
-from stockscope.llm.batches import map_rows, portions, with_text_columns
+from stockscope.llm.batches import map_rows, portions, share, with_text_columns
 from stockscope.llm.suffixes import PrefixComparer, suffix_array
 from stockscope.llm.tables import digest, enclose, keep_where, stage, utf8
 from stockscope.operators.skew import null_safe_join
@@ -144,7 +144,7 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[Broadcast]:
         block = items.where(F.pmod(F.xxhash64("item_id", "content"), count) == number).collect()
         ids = pa.array([item.item_id for item in block], pa.string())
         coded = _Coded.of([bytes(item.content) for item in block])
-        yield benchmark.sparkSession.sparkContext.broadcast((ids, coded))
+        yield share(benchmark.sparkSession, (ids, coded))
 
 
 def _stage_and_release(found: DataFrame, block: Broadcast) -> DataFrame:

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockscope.llm.batches import map_rows, portions, whole_groups, with_text_columns
+from stockscope.llm.batches import map_rows, portions, share, whole_groups, with_text_columns
 from stockscope.llm.components import connected_components, relabel
 from stockscope.llm.shingles import SLOT_BITS, PrefixFilter, shingle_sets, slots
 from stockscope.llm.tables import enclose, keep_where, numbered, stage, stage_and_count, utf8
@@ -62,7 +62,7 @@ def with_components(
     rows = enclose(documents, "n_shingles", "component_id", "component_size", "is_representative")
     levels = _commonness(rows.select(utf8("document.text")), shingle_words)
     prefixes = PrefixFilter(Fraction(str(threshold)), orders, levels)
-    shared = documents.sparkSession.sparkContext.broadcast(prefixes)
+    shared = share(documents.sparkSession, prefixes)
 
     def sign(texts: list[bytes]) -> Iterator:
         sets = shingle_sets(texts, shingle_words)

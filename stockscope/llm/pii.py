@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockscope.llm.batches import with_text_columns
+from stockscope.llm.batches import share, with_text_columns
 from stockscope.llm.pii_examples import SPAN
 from stockscope.llm.pii_patterns import Span, in_code_points, pattern_spans
 from stockscope.llm.pii_tagger import KINDS, PiiTagger
@@ -48,7 +48,7 @@ def with_personal_data(documents: DataFrame, tagger: PiiTagger) -> DataFrame:
 
     Each row is read alone, without any shuffle. Null and empty texts have no spans.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(tagger)
+    shared = share(documents.sparkSession, tagger)
 
     def find(texts: list[bytes]) -> list:
         patterns = [pattern_spans(text) for text in texts]

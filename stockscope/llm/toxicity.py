@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockscope.llm.batches import with_text_columns
+from stockscope.llm.batches import share, with_text_columns
 from stockscope.llm.tables import numbered, stage, utf8
 from stockscope.llm.text_cnn import TextCnn
 from stockscope.operators.skew import broadcast_if_small, null_safe_join
@@ -62,7 +62,7 @@ def score_toxicity(
 
 def with_scores(documents: DataFrame, model: TextCnn) -> DataFrame:
     """Add a trained model's ``score``. The model's size is bounded by its number of hash slots."""
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    shared = share(documents.sparkSession, model)
     schema = pa.schema({"score": pa.float64()})
     return with_text_columns(documents, schema, lambda texts: [shared.value.scores(texts)])
 
