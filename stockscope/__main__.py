@@ -8,18 +8,19 @@ import json
 from collections.abc import Sequence
 from datetime import date
 from pathlib import Path
+from types import ModuleType
 
-from stockscope.plans.catalog import jobs
+from stockscope.plans.catalog import MODULES, jobs
 from stockscope.session import cluster_session, local_session
 from stockscope.sources.feeds import InputError
 from stockscope.sources.spreadsheet_files import Naming
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = MODULES) -> argparse.ArgumentParser:
     """A command per job, with the options that the job takes."""
     parser = argparse.ArgumentParser(prog="stockscope", description="Run a job over weekly feeds.")
     commands = parser.add_subparsers(required=True, metavar="JOB", title="jobs")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         about = inspect.getdoc(job)
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about)
@@ -61,9 +62,9 @@ def _naming(path: str) -> Naming:
     return Naming({**usual.reports, **given.reports}, given.dates)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = MODULES) -> None:
     """Run the job that the arguments name, and save or show its result."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(modules).parse_args(argv))
     job, save, cores = (options.pop(name) for name in ("job", "save", "local"))
     spark = local_session(cores) if cores else cluster_session()
     try:

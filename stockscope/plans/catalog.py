@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -25,11 +26,11 @@ Job = Callable[..., DataFrame]
 MODULES = (lists, health, ingestion, history, audits, planning, bom, estimates, models, streams)
 
 
-def jobs() -> dict[str, Job]:
+def jobs(modules: Sequence[ModuleType] = MODULES) -> dict[str, Job]:
     """Every public function of the job modules."""
     return {
         name: function
-        for module in MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
