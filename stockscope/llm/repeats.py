@@ -7,8 +7,8 @@ Spark's part is to bring all occurrences of a string into one shard:
    Equal windows have equal anchors, and neighbouring windows mostly share theirs.
 2. Windows whose anchor occurs only once can't repeat. The others go to their anchor's home, one of
    the blocks of text that hold it. The copies of a passage thus travel whole, to the same place.
-3. An anchor with too many occurrences has no home. Its windows go through the same steps again
-   with longer anchors, and at last with the window itself, whose copies fold into one row.
+3. A frequent anchor is its own home, divided into several shards if need be. Windows that match
+   nothing in such a shard go through the steps once more, each as its own anchor.
 
 Hashes only decide where bytes go; the index compares the bytes themselves.
 """
@@ -25,37 +25,43 @@ from pyspark.sql import functions as F
 from stockscope.llm.arrays import ODD_MULTIPLIER, changes, mix, offsets, ranges, true_runs
 from stockscope.llm.batches import map_rows, portions, whole_groups
 from stockscope.llm.run_index import RunLengthIndex
-from stockscope.llm.tables import digest, stage, utf8
+from stockscope.llm.tables import digest, stage, stage_and_count, utf8
 from stockscope.operators.skew import null_safe_join, task_count
 
-MAX_OCCURRENCES = 256
+SHARD_PASSAGES = 4096
 
+_RUNS_PER_HOME = 16
 _BLOCK_WINDOWS = 2048
 _HASHED_BYTES = 64 * _BLOCK_WINDOWS
-_SPAN = pa.struct({"start": pa.int32(), "end": pa.int32()})
+_EDGES = {"start": pa.int32(), "end": pa.int32()}
+_SPAN = pa.struct(_EDGES)
 _ANCHORS = pa.schema(
-    [("text_key", pa.binary()), *_SPAN, ("anchor", pa.int64()), ("repeated", pa.bool_())]
+    {"text_key": pa.binary(), **_EDGES, "anchor": pa.int64()}
+    | {"repeated": pa.bool_(), "wanted": pa.bool_()}
+)
+_RUNS = pa.schema(
+    {"home": pa.int64(), "passage_key": pa.binary(), **_EDGES}
+    | {"matched": pa.bool_(), "content": pa.binary()}
 )
-_MARKS = pa.schema([("home", pa.int64()), ("passage_key", pa.binary()), *_SPAN])
 _RESULT = pa.schema(
     {"doc_id": pa.int64(), "n_bytes": pa.int64(), "spans": pa.list_(_SPAN), "kept": pa.binary()}
 )
 
 
 def remove_repeats(
-    documents: DataFrame, min_bytes: int = 200, max_occurrences: int = MAX_OCCURRENCES
+    documents: DataFrame, min_bytes: int = 200, shard_passages: int = SHARD_PASSAGES
 ) -> DataFrame:
     """``doc_id``, ``n_bytes``, the removed ``spans`` and the ``kept`` bytes of every row.
 
     A byte is removed if it lies in a string of ``min_bytes`` that also starts anywhere else, in the
     same text too. All occurrences go, and no string crosses from one text into another. Spans are
     maximal, in order, and end exclusively. They may cut a character, which is why ``kept`` is
-    binary. ``max_occurrences`` bounds the size of shards and has no effect on the result.
+    binary. ``shard_passages`` bounds the size of shards and has no effect on the result.
 
     Null texts are empty, shorter texts stay whole, and repeated rows are copies like any others.
     """
-    if min(min_bytes, max_occurrences) < 1:
-        raise ValueError("min_bytes and max_occurrences must be positive")
+    if min(min_bytes, shard_passages) < 1:
+        raise ValueError("min_bytes and shard_passages must be positive")
 
     def cut(doc_id: int, content: bytes, windows: list[dict] | None) -> tuple:
         edges = [0]
@@ -71,9 +77,9 @@ def remove_repeats(
             yield zip(*(cut(*row) for row in part))
 
     doc_id = F.col("doc_id").cast("long")
-    texts = documents.select(doc_id, utf8().alias("content"), F.lit(False).alias("doubled"))
-    anchor_bytes = sorted({max(1, min_bytes // 3), min_bytes - min_bytes // 16, min_bytes})
-    planned, windows = _repeated_windows(texts, min_bytes, anchor_bytes, max_occurrences)
+    texts = documents.select(doc_id, utf8().alias("content"))
+    texts = texts.withColumns({"doubled": F.lit(False), "wanted": F.lit(True)})
+    planned, windows = _repeated_windows(texts, min_bytes, max(1, min_bytes // 3), shard_passages)
 
     in_order = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("windows")
     by_text = windows.groupBy("text_key").agg(in_order)
@@ -85,58 +91,75 @@ def remove_repeats(
 
 
 def _repeated_windows(
-    texts: DataFrame, width: int, anchor_bytes: Sequence[int], max_occurrences: int
+    texts: DataFrame, width: int, gram: int, shard_passages: int
 ) -> tuple[DataFrame, DataFrame]:
     """The texts, staged, and by ``text_key`` the runs of offsets at which repeated windows start.
 
-    A text is ``doubled`` if it stands for several copies.
+    A text is ``doubled`` if it is known to repeat. If it isn't ``wanted``, it is there only for the
+    others to match.
     """
-    gram, *longer = anchor_bytes
     texts = texts.withColumn("text_key", digest("content"))
-    plans = _plan_passages(_anchors(texts, width, gram), max_occurrences, final=not longer)
+    plans = _plan_passages(_anchors(texts, width, gram), shard_passages, divisible=gram < width)
     planned = null_safe_join(texts, plans, ["text_key"], "left")
     planned = stage(planned.withColumn("suspect", F.col("plan").isNotNull()), "suspect")
 
-    steps = planned.where("suspect").select("text_key", "doubled", "content", F.inline("plan"))
     size = F.col("end") - F.col("start") + width - 1
-    passages = steps.withColumn("content", F.substring("content", F.col("start") + 1, size))
-    several = (F.count("*") > 1) | F.bool_or("doubled")
-    distinct = passages.groupBy("home", "content").agg(several.alias("doubled"))
-
-    homeless = F.col("home").isNull()
-    marks = _search_shards(distinct.where(~homeless), width)
-    if not steps.where(homeless).isEmpty():
-        _, found = _repeated_windows(distinct.where(homeless), width, longer, max_occurrences)
-        marks = marks.union(stage(found).select(F.lit(None), "text_key", "start", "end"))
-
-    uses = passages.select(
-        "text_key", "home", digest("content").alias("passage_key"), F.col("start").alias("base")
+    passages = (
+        planned.where("suspect")
+        .select("text_key", "doubled", "content", F.inline("plan"))
+        .withColumn("content", F.substring("content", F.col("start") + 1, size))
+        .withColumn("home", F.xxhash64("home", F.pmod(F.xxhash64("content"), F.col("shards"))))
     )
-    return planned, null_safe_join(uses, marks, ["home", "passage_key"]).select(
-        "text_key", *((F.col("base") + F.col(edge)).alias(edge) for edge in ("start", "end"))
+    distinct = passages.groupBy("home", "content").agg(
+        _several("doubled").alias("doubled"), (F.max("shards") > 1).alias("divided")
     )
+    runs, undecided = stage_and_count(_search_shards(distinct, width), ~F.col("matched"))
+
+    passage = ["home", "passage_key"]
+    marks = runs.where("matched").select(*passage, "start", "end")
+    if undecided:
+        rest = runs.where(F.col("content").isNotNull()).groupBy("content")
+        rest = rest.agg(_several("matched").alias("doubled"), (~F.every("matched")).alias("wanted"))
+        _, found = _repeated_windows(rest, width, width, shard_passages)
+        unmatched = runs.where(~F.col("matched")).withColumn("text_key", digest("content"))
+        marks = marks.union(_in_wholes(found, unmatched, ["text_key"], passage))
+    passages = passages.withColumn("passage_key", digest("content"))
+    return planned, _in_wholes(marks, passages, passage, ["text_key"])
+
+
+def _several(known_to_repeat: str) -> Column:
+    return (F.count("*") > 1) | F.bool_or(known_to_repeat)
+
+
+def _in_wholes(marks: DataFrame, parts: DataFrame, part: list[str], whole: list[str]) -> DataFrame:
+    """Carry marks from the parts that they were found in to all that those were cut from."""
+    uses = parts.select(*whole, *part, F.col("start").alias("base"))
+    edges = ((F.col("base") + F.col(edge)).alias(edge) for edge in ("start", "end"))
+    return null_safe_join(uses, marks, part).select(*whole, *edges)
 
 
 def _anchors(texts: DataFrame, width: int, gram: int) -> DataFrame:
     """One row for each run of windows, within one block, that have the same anchor."""
 
     def sections(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for text_key, doubled, content in rows:
+        for *described, content in rows:
             for base in range(0, len(content) - width + 1, _HASHED_BYTES):
-                yield text_key, doubled, base, content[base : base + _HASHED_BYTES + width - 1]
+                yield *described, base, content[base : base + _HASHED_BYTES + width - 1]
 
     def find(rows: Iterator[tuple]) -> Iterator:
-        for part in portions(sections(rows), 32 * _HASHED_BYTES, lambda row: len(row[-1])):
+        for part in portions(sections(rows), size=lambda row: len(row[-1])):
             runs = map(find_in, portions(part, _HASHED_BYTES, lambda row: len(row[-1])))
             yield map(np.concatenate, zip(*runs))
 
     def find_in(part: list[tuple]) -> tuple:
-        keys, doubled, bases, contents = zip(*part)
+        keys, *described, contents = zip(*part)
         owners, starts, ends, anchors, twice = anchor_runs(contents, width, gram)
-        keys, base = np.array(keys, object)[owners], np.array(bases)[owners]
-        return keys, base + starts, base + ends, anchors, twice | np.array(doubled)[owners]
+        doubled, wanted, base = (np.array(column)[owners] for column in described)
+        keys = np.array(keys, object)[owners]
+        return keys, base + starts, base + ends, anchors, twice | doubled, wanted
 
-    return stage(map_rows(texts.select("text_key", "doubled", "content"), _ANCHORS, find))
+    described = texts.select("text_key", "doubled", "wanted", "content")
+    return stage(map_rows(described, _ANCHORS, find))
 
 
 def anchor_runs(texts: Sequence[bytes], width: int, gram: int) -> tuple[np.ndarray, ...]:
@@ -180,20 +203,25 @@ def _combine(left: np.ndarray, right: np.ndarray, covered: int) -> np.ndarray:
     return left * np.uint64(pow(int(ODD_MULTIPLIER), covered, 2**64)) + right
 
 
-def _plan_passages(anchors: DataFrame, max_occurrences: int, final: bool) -> DataFrame:
+def _plan_passages(anchors: DataFrame, shard_passages: int, divisible: bool) -> DataFrame:
     """For each text that may hold a repeat, its ``plan``: which windows go to which home."""
+    occurrences = F.count("*")
     block = F.xxhash64("text_key", F.floor(F.col("start") / _BLOCK_WINDOWS))
-    crowded_home = F.col("anchor") if final else F.lit(None)
-    home = F.when(F.count("*") <= max_occurrences, F.min(block)).otherwise(crowded_home)
+    rare = occurrences <= max(1, shard_passages // _RUNS_PER_HOME)
     homes = (
         anchors.groupBy("anchor")
-        .agg(home.alias("home"), ((F.count("*") > 1) | F.bool_or("repeated")).alias("recurs"))
-        .where("recurs")
+        .agg(
+            F.when(rare, F.min(block)).otherwise(F.col("anchor")).alias("home"),
+            F.ceil(occurrences / shard_passages if divisible else F.lit(1)).alias("shards"),
+            (_several("repeated") & F.bool_or("wanted")).alias("needed"),
+        )
+        .where("needed")
     )
+    runs = F.sort_array(F.collect_set(F.struct("start", "end", "home", "shards")))
     return (
         null_safe_join(anchors, homes, ["anchor"])
         .groupBy("text_key")
-        .agg(F.sort_array(F.collect_set(F.struct("start", "end", "home"))).alias("runs"))
+        .agg(runs.alias("runs"))
         .select("text_key", _merge_runs(F.col("runs")).alias("plan"))
     )
 
@@ -211,16 +239,28 @@ def _merge_runs(runs: Column) -> Column:
 
 
 def _search_shards(passages: DataFrame, width: int) -> DataFrame:
-    """Index the passages, whole homes at a time, and mark where matches of ``width`` start."""
+    """Index the passages, whole homes at a time, and give the runs of windows that ``matched``.
+
+    Passages of a divided home also give their other runs, and the ``content`` of all.
+    """
+
+    def runs_in(shard: list[tuple]) -> Iterator[tuple]:
+        homes, keys, doubled, divided, contents = zip(*shard)
+        index = RunLengthIndex(contents, doubled)
+        matched = index.matching_statistics() >= width
+        undecided = np.zeros_like(matched)
+        undecided[ranges(index.bounds[:-1], (index.lengths - width + 1) * divided)] = True
+        for verdict, flags in ((True, matched), (False, undecided & ~matched)):
+            edges = np.stack(true_runs(flags))
+            owners = np.searchsorted(index.bounds, edges[0], "right") - 1
+            for owner, start, end in zip(owners.tolist(), *(edges - index.bounds[owners]).tolist()):
+                content = contents[owner][start : end + width - 1] if divided[owner] else None
+                yield homes[owner], keys[owner], start, end, verdict, content
 
     def search(rows: Iterator[tuple]) -> Iterator:
         for groups in whole_groups(rows, key_columns=1):
-            homes, keys, doubled, contents = zip(*(row for group in groups for row in group))
-            index = RunLengthIndex(contents, doubled)
-            starts, ends = true_runs(index.matching_statistics() >= width)
-            owners = np.searchsorted(index.bounds, starts, "right") - 1
-            base = index.bounds[owners]
-            yield np.array(homes)[owners], pa.array(keys).take(owners), starts - base, ends - base
+            yield zip(*runs_in([row for group in groups for row in group]))
 
     dealt = passages.repartition(task_count(passages), "home").sortWithinPartitions("home")
-    return map_rows(dealt.select("home", digest("content"), "doubled", "content"), _MARKS, search)
+    described = dealt.select("home", digest("content"), "doubled", "divided", "content")
+    return map_rows(described, _RUNS, search)

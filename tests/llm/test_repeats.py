@@ -67,16 +67,17 @@ def test_odd_rows(spark):
     assert bag(found) == bag(plain.without_repeats(odd_rows(), 200))
 
 
-@pytest.mark.parametrize("width", [40, 200])
-def test_splitting_frequent_anchors_loses_no_match(spark, width):
+@pytest.mark.parametrize(("width", "shard_passages"), [(40, 3), (200, 40)])
+def test_splitting_frequent_anchors_loses_no_match(spark, width, shard_passages):
     draw, passage = random.Random(width), prose(7, 60)[: width * 5 // 4]
 
     def context() -> str:
         return "".join(draw.choices("xy", k=draw.randrange(width)))
 
-    rows = [(n, context() + passage[: draw.choice([width - 9, None])] + context()) for n in range(90)]
+    shared = [passage, passage[: width - 9]]
+    rows = [(n, context() + draw.choice(shared) + context()) for n in range(90)]
     rows += [(100 + n, "ho" * (width + n)) for n in range(6)]
-    found = remove_repeats(frame(spark, rows), min_bytes=width, max_occurrences=3)
+    found = remove_repeats(frame(spark, rows), width, shard_passages)
     assert bag(found) == bag(plain.without_repeats(rows, width))
 
 
