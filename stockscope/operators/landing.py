@@ -37,14 +37,14 @@ def land(store: Store, grid: DataFrame) -> None:
             {
                 **{feed: _typed_rows(rows, layout) for feed, layout in LAYOUTS.items()},
                 QUARANTINE: quarantined.select(*sheets.SHEET, "row_no", "cells", "reason"),
-                LEDGER: judged.drop("positions"),
+                LEDGER: judged.drop("last_row", "positions"),
             }
         )
 
 
 def _routed_rows(grid: DataFrame, accepted: DataFrame) -> DataFrame:
     """The data rows of accepted sheets, each with the table it goes to as its ``target``."""
-    rows = sheets.data_rows(grid, accepted.select(*sheets.SHEET, "positions"))
+    rows = sheets.data_rows(grid, accepted.select(*sheets.SHEET, "last_row", "positions"))
 
     # Each feed fills as many of these slots as it has quantities, which follow its codes.
     slots = [f"quantity_{index}" for index in range(MOST_QUANTITIES)]

@@ -78,8 +78,16 @@ def headers(grid: DataFrame) -> DataFrame:
 
 
 def join_sheet_facts(grid: DataFrame, facts: DataFrame) -> DataFrame:
-    """Join grid rows to facts about their sheet, splitting long sheets over tasks."""
-    return salted_join(grid, facts, SHEET, F.floor(F.col("row_no") / SLICE_ROWS))
+    """Join grid rows to facts about their sheet, splitting long sheets over tasks.
+
+    Facts that hold the sheet's ``last_row`` save a scan of the grid for its slices.
+    """
+    own_slice = F.floor(F.col("row_no") / SLICE_ROWS)
+    if "last_row" not in facts.columns:
+        return salted_join(grid, facts, SHEET, own_slice)
+    slices = F.explode(F.sequence(F.lit(0), F.floor(F.col("last_row") / SLICE_ROWS)))
+    copies = facts.withColumn("slice", slices).drop("last_row").hint("merge")
+    return grid.withColumn("slice", own_slice).join(copies, [*SHEET, "slice"]).drop("slice")
 
 
 def data_rows(grid: DataFrame, facts: DataFrame) -> DataFrame:
@@ -115,15 +123,17 @@ def named_cells(grid: DataFrame) -> DataFrame:
 
 
 def verdicts(grid: DataFrame) -> DataFrame:
-    """Each sheet's ``verdict``, ``missing`` columns, ``data_rows`` and required ``positions``."""
+    """Each sheet's ``verdict``, ``missing`` columns, ``data_rows``, ``last_row``, ``positions``."""
     size = F.count_if(is_below_header() & has_content()).alias("size")
-    sheets = with_layout(grid).groupBy(*SHEET).agg(size).join(headers(grid), list(SHEET), "left")
+    sheets = with_layout(grid).groupBy(*SHEET).agg(size, F.max("row_no").alias("last_row"))
+    sheets = sheets.join(headers(grid), list(SHEET), "left")
     usable = F.when(F.col("size") == 0, "empty").otherwise("ok")
     return with_layout(sheets).select(
         *SHEET,
         F.coalesce(header_problem(), usable).alias("verdict"),
         missing_columns().alias("missing"),
         F.when(F.col("names").isNotNull(), F.col("size")).otherwise(0).alias("data_rows"),
+        "last_row",
         required_positions().alias("positions"),
     )
 

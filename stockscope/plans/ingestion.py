@@ -159,7 +159,8 @@ def repair_sheets(spark: SparkSession, data_dir: str, run_date: RunDate = None)
 
 def check_sheet_columns(spark: SparkSession, data_dir: str, run_date: RunDate = None) -> DataFrame:
     """Whether each raw sheet has a header, its feed's required columns, and data."""
-    return sheets.verdicts(read_feeds(spark, data_dir, run_date)["sheet_rows"]).drop("positions")
+    verdicts = sheets.verdicts(read_feeds(spark, data_dir, run_date)["sheet_rows"])
+    return verdicts.drop("last_row", "positions")
 
 
 def sheet_layout_census(spark: SparkSession, data_dir: str) -> DataFrame:
