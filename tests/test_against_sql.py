@@ -23,6 +23,8 @@ def stated_sql(job: Job) -> str | None:
 
 STATED = [name for name, job in jobs().items() if stated_sql(job)]
 
+FORBIDDEN_STEPS = ("Cartesian", "NestedLoop", "Python", "Pandas")
+
 # These look at their data while they run, so they are the ones that no data could trip up.
 EAGER = [
     "weekly_run_from_workbooks",
@@ -50,6 +52,25 @@ EAGER = [
 ]
 
 
+@pytest.fixture(scope="module", autouse=True)
+def checked_intermediate_plans(spark):
+    """A result's plan starts at its last checkpoint or write, so check those as they happen."""
+    frame = type(spark.range(0))
+
+    def checked(save):
+        def check_and_save(rows: DataFrame):
+            plan = rows._jdf.queryExecution().sparkPlan().toString()
+            assert not any(step in plan for step in FORBIDDEN_STEPS)
+            return save(rows)
+
+        return check_and_save
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame, "checkpoint", checked(frame.checkpoint))
+        patch.setattr(frame, "write", property(checked(frame.write.fget)))
+        yield
+
+
 @pytest.fixture(scope="module")
 def outcome_of(request, spark, small_dir, dirty_dir, empty_dir):
     """Run a job over one set of tables.
@@ -85,7 +106,7 @@ def test_job_returns_what_its_sql_states(outcome_of, request, name, tables):
     assert rows == bag(expected)
     assert expected or tables != "dirty_dir", "the dirty tables should give every job some rows"
     plan = plan_of(result)
-    assert not any(step in plan for step in ("Cartesian", "NestedLoop", "Python", "Pandas"))
+    assert not any(step in plan for step in FORBIDDEN_STEPS)
 
 
 @pytest.mark.parametrize("tables", ["empty_dir"])
