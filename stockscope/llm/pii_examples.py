@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockscope.llm.batches import map_rows
-from stockscope.llm.pii_patterns import luhn_remainder
+from stockscope.llm.pii_patterns import luhn_remainder, pattern_spans
 
 SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
 
@@ -34,11 +34,13 @@ PERSONAL_FORMS = {
 HARMLESS_FORMS = (
     *("#", "##", "###", "####", "#####", "########", "##########", "##.##", "$#,###.##", "##%"),
     *("####-##-##", "##/##/####", "##.##.####", "##:##", "##:##:##", "####-####", "###-###"),
-    *("N.N.N", "v#.##", "9##.N.N.N", "N.N.3##.N", "978-#-###-#####-#", "#.###.###", "###-####"),
+    *("N.N.N", "v#.##", "978-#-###-#####-#", "#.###.###", "###-####"),
     *("(####)", "(###)", "[#]", "[W]", "(W)", "+#", "+## ###", "+# (###)", "@W", "W@W", "W.W"),
     *("W [W] W", "W (W) W", "https://W.W/W", "W-W-W", "W::W", "W = \"HHHHHHHHHH\"", "|", "W:"),
-    *("################", "#### #### #### ####", "####-####-####-####", "#### ####", "## ## ##"),
+    *("#### ####", "## ## ##"),
 )
+# Shaped just like personal data, but failing its check.
+NEAR_MISSES = ("#" * 16, "#### #### #### ####", "####-####-####-####", "9##.N.N.N", "N.N.3##.N")
 
 _EXAMPLES = pa.schema({"text": pa.string(), "spans": pa.list_(SPAN)})
 _CONTEXT_WORDS = 16
@@ -72,9 +74,13 @@ def _example(context: list[str], draw: random.Random) -> tuple[str, list[tuple]]
         if not remaining:
             break
         kind = draw.choice([*PERSONAL_FORMS, *[None] * len(PERSONAL_FORMS)])
-        value = _fill(draw.choice(PERSONAL_FORMS.get(kind, HARMLESS_FORMS)), draw)
+        forms = PERSONAL_FORMS.get(kind) or draw.choice([HARMLESS_FORMS] * 3 + [NEAR_MISSES])
+        value = _fill(draw.choice(forms), draw)
         if kind:
             spans.append((kind, len(text), len(text) + len(value)))
+        elif pattern_spans(value.encode()):
+            # One random number in ten passes the card check, and so is no harmless example.
+            continue
         text += value + draw.choice([" ", " ", " ", ", ", ". "])
     return text, spans
 
