@@ -55,7 +55,8 @@ def with_components(
     the smallest ``doc_id`` that links lead to, and exactly one row with it is the representative.
 
     A text without words, or null, has no shingles and links with nothing. Rows link by their texts
-    alone, whatever their ids; a null id names a component only if it has no other.
+    alone, whatever their ids; a null id names a component only if it has no other. Shingles are
+    compared as 64-bit fingerprints. ``orders`` and ``block_documents`` affect only the cost.
     """
     if not 0 < threshold <= 1 or min(shingle_words, orders, block_documents) < 1:
         raise ValueError("the threshold must lie in (0, 1], and the other options be positive")
@@ -123,11 +124,7 @@ def _neighbourhoods(nodes: DataFrame) -> DataFrame:
     postings = nodes.select("node", "lead", F.posexplode("keys").alias("rank", "key")).select(
         "node", "key", (F.col("rank") < F.col("lead")).alias("leads")
     )
-    homes = (
-        postings.groupBy("key")
-        .agg(F.min("node").alias("home"), _may_link())
-        .where("may_link")
-    )
+    homes = postings.groupBy("key").agg(F.min("node").alias("home"), _may_link()).where("may_link")
     document = Window.partitionBy("node")
     weakest_first = document.orderBy("shared", F.desc("home"))
     return (
@@ -170,7 +167,9 @@ def _join_neighbourhoods(
         return found
 
     crowds = relabel(visits.where(F.col("blocks") > 1), "component", found)
-    merged = connect(_remaining_tiles(crowds, blocks_for))
+    # Of copies that are connected by now, one can stand for all.
+    distinct = crowds.groupBy("home", "component", "load", "leads", "content")
+    merged = connect(_remaining_tiles(stage(distinct.agg(F.min("node").alias("node"))), blocks_for))
     newly_linked = null_safe_join(merged, found.select("node"), ["node"], "left_anti")
     return stage(relabel(found, "component", merged).unionByName(newly_linked))
 

@@ -62,7 +62,7 @@ def word_starts(content: bytes) -> np.ndarray:
 class WordEncoder:
     """Encodes texts by a ``tokenizers`` JSON file, adding no special tokens and cutting nothing.
 
-    Make it on the driver, where the file is, and use it in tasks. Each task keeps the ids of the
+    The file is read once and broadcast, so executors don't need it. Each task keeps the ids of the
     words that it has seen, up to a fixed size.
     """
 

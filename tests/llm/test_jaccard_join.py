@@ -52,6 +52,7 @@ def test_crowded_neighbourhoods_lose_no_link(spark, block_documents):
         texts.append(edited(draw.choice(texts), seed, draw.choice([0, 1, 1, 2])))
     texts += [f"{prose(9, 90)} {prose(100 + n, 12 if n else 1)}" for n in range(20)]
     texts += [f"{prose(8, 90)} {prose(200 + n, 14 if n else 6)}" for n in range(20)]
+    texts += [f"{prose(7, 90)} {prose(300 + n % 2, 9)}" for n in range(30)]
     rows = list(zip(draw.sample(range(1000), len(texts)), texts))
     found = with_components(frame(spark, rows), 4, 0.85, block_documents=block_documents)
     assert bag(found, *RESULT) == bag(plain.components(rows, 4, "0.85"))
