@@ -30,6 +30,7 @@ from stockscope.operators.skew import null_safe_join, task_count
 
 SHARD_PASSAGES = 4096
 
+# A home block gathers the occurrences of about this many anchors, which share its room.
 _RUNS_PER_HOME = 16
 _BLOCK_WINDOWS = 2048
 _HASHED_BYTES = 64 * _BLOCK_WINDOWS
@@ -100,7 +101,8 @@ def _repeated_windows(
     """
     texts = texts.withColumn("text_key", digest("content"))
     plans = _plan_passages(_anchors(texts, width, gram), shard_passages, divisible=gram < width)
-    planned = null_safe_join(texts, plans, ["text_key"], "left")
+    # Staging the plans frees the anchors' shuffles before the texts are shuffled.
+    planned = null_safe_join(texts, stage(plans), ["text_key"], "left")
     planned = stage(planned.withColumn("suspect", F.col("plan").isNotNull()), "suspect")
 
     size = F.col("end") - F.col("start") + width - 1
