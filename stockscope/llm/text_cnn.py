@@ -118,20 +118,18 @@ class TextCnn:
     def _train(
         self, texts: Sequence[bytes], labels: np.ndarray, steps: int, draw: np.random.Generator
     ) -> None:
-        slots = [hashed_words([text])[0] for text in texts]
-        held = [np.unique(own) for own in slots]
-        seen, holders = np.unique(np.concatenate(held), return_counts=True)
-        self.slots = seen[holders > 1]
+        self.slots = _recurring_slots(texts)
+        rows = [self._row_of_slot[hashed_words([text])[0]] for text in texts]
         folds = np.argsort(np.argsort(labels, kind="stable")) % _FOLDS
         by_fold = np.zeros((_FOLDS, 2, len(self.slots) + 1), np.float32)
-        for fold, label, own in zip(folds, labels, held):
-            by_fold[fold, label, self._row_of_slot[own]] += 1
+        for fold, label, own in zip(folds, labels, rows):
+            by_fold[fold, label, own] += 1
         by_fold[:, :, 0] = 0
         counts = by_fold.sum(axis=0)
         share = (counts[1].sum() + 1) / (counts.sum() + 2)
         # In training, a text's evidence is counted without its own fold, as if the text were new.
         others = [_evidence(counts - own, share) for own in by_fold]
-        rows = [self._row_of_slot[own] for own in slots]
+        del by_fold
 
         learned = np.zeros((len(self.slots) + 1, LEARNED_CHANNELS), np.float32)
         self.weights += 0.1
@@ -174,6 +172,14 @@ class TextCnn:
         return dense, np.vstack(positions).ravel(), np.vstack(by_position).reshape(-1, _CHANNELS)
 
 
+def _recurring_slots(texts: Sequence[bytes]) -> np.ndarray:
+    """The slots that more than one text has. Adding by index counts a repeated index once."""
+    holders = np.zeros(_VIEWS << _VIEW_BITS, np.int32)
+    for text in texts:
+        holders[hashed_words([text])[0]] += 1
+    return np.flatnonzero(holders > 1).astype(np.int32)
+
+
 def _with_gaps(columns: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Put blank words after each text, so that no filter spans two, and once more at the end."""
     gaps = np.repeat(np.append(bounds[1:], bounds[-1]), _GAP)

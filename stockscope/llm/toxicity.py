@@ -119,6 +119,6 @@ def _fetch_examples(
             budget -= size
             fitting.append(row)
     wanted = examples.sparkSession.createDataFrame(pa.table({"row": pa.array(fitting, pa.int64())}))
-    fetched = examples.join(F.broadcast(wanted), "row").select(draw, "content", "toxic").toArrow()
-    fetched = fetched.sort_by("draw")
-    return fetched["content"].to_pylist(), fetched["toxic"].to_pylist()
+    fetched = examples.join(F.broadcast(wanted), "row").select(draw, "content", "toxic")
+    ordered = sorted(fetched.collect())
+    return [bytes(row.content) for row in ordered], [row.toxic for row in ordered]
