@@ -71,24 +71,25 @@ def where_used(graph: DataFrame) -> DataFrame:
     """Each component with everything that uses it, and the fewest links between the two.
 
     Each pass doubles the depth covered: a longer shortest chain is one of exactly the depth
-    reached so far followed by one that is already known.
+    reached so far followed by one that is already known. A pass stores only the pairs it adds.
     """
     reach = 1
     graph, unfinished = save_and_count(graph)
-    pairs = graph.withColumn("depth", F.lit(1))
+    pairs = newest = graph.withColumn("depth", F.lit(1))
     while unfinished:
-        heads = pairs.where(F.col("depth") == reach).select(
+        heads = newest.where(F.col("depth") == reach).select(
             WEEK, PARENT, F.col(COMPONENT).alias("via")
         )
         tails = pairs.select(
             WEEK, F.col(PARENT).alias("via"), COMPONENT, (F.col("depth") + reach).alias("depth")
         )
         longer = fan_out_join(heads, tails, [WEEK, "via"]).drop("via")
-        reach *= 2
-        pairs, unfinished = save_and_count(
-            append(pairs, longer).groupBy(*LINK).agg(F.min("depth").alias("depth")),
-            F.col("depth") == reach,
+        shortest = append(pairs, longer).groupBy(*LINK).agg(F.min("depth").alias("depth"))
+        newest, unfinished = save_and_count(
+            shortest.where(F.col("depth") > reach), F.col("depth") == 2 * reach
         )
+        pairs = append(pairs, newest)
+        reach *= 2
     return _flag(pairs, PARENT, _refs(graph, COMPONENT), "is_component").select(
         WEEK,
         COMPONENT,
@@ -196,11 +197,18 @@ class FlatBill:
     """The tops that have no totals because a loop lies somewhere below them."""
 
 
+def _sum_chains(bill: DataFrame, *carried: str) -> DataFrame:
+    """One row for each parent and component, with their total ``quantity`` and ``chains``."""
+    totals = (F.sum(name).alias(name) for name in ("quantity", "chains"))
+    return bill.groupBy(*LINK, *carried).agg(*totals)
+
+
 def flatten(weighted_graph: DataFrame) -> FlatBill:
     """Multiply quantities along every chain from a top product down to a bought material.
 
     Each pass replaces every sub-assembly by its own current bill, which doubles the depth
-    covered. Chains between the same two refs are summed at once, so they are never listed.
+    covered. The chains that a pass finds between two refs are summed at once, so they are never
+    listed. Those that end in a bought material are finished, and no later pass stores them again.
     """
     steps = _peel(weighted_graph, COMPONENT)
     graph, above_loops = steps[0], _refs(steps[-1], PARENT)
@@ -208,11 +216,13 @@ def flatten(weighted_graph: DataFrame) -> FlatBill:
         "chains", F.lit(1).cast("long")
     )
     is_assembly = F.col("is_assembly")
-    bill, unfinished = save_and_count(
+    newest, unfinished = save_and_count(
         _flag(sound, COMPONENT, _refs(graph, PARENT), "is_assembly"), is_assembly
     )
+    finished = []
     while unfinished:
-        uses = bill.where(is_assembly).select(
+        bill = append(*finished, newest)
+        uses = newest.where(is_assembly).select(
             WEEK,
             PARENT,
             F.col(COMPONENT).alias("via"),
@@ -225,21 +235,12 @@ def flatten(weighted_graph: DataFrame) -> FlatBill:
             (F.col("units") * F.col("quantity")).alias("quantity"),
             (F.col("ways") * F.col("chains")).alias("chains"),
         )
-        bill, unfinished = save_and_count(
-            append(bill.where(~is_assembly), replaced)
-            .groupBy(*LINK, is_assembly)
-            .agg(F.sum("quantity").alias("quantity"), F.sum("chains").alias("chains")),
-            is_assembly,
-        )
+        finished.append(newest.where(~is_assembly))
+        newest, unfinished = save_and_count(_sum_chains(replaced, "is_assembly"), is_assembly)
 
     components = _refs(graph, COMPONENT)
-    totals = _join_refs(bill, PARENT, components, "left_anti").select(
-        WEEK,
-        F.col(PARENT).alias("top_ref"),
-        F.col(COMPONENT).alias("leaf_ref"),
-        "quantity",
-        "chains",
-    )
+    from_tops = _join_refs(append(*finished, newest), PARENT, components, "left_anti")
+    totals = _sum_chains(from_tops).withColumnsRenamed({PARENT: "top_ref", COMPONENT: "leaf_ref"})
     looping_tops = _join_refs(above_loops, "ref", components, "left_anti")
     return FlatBill(totals, looping_tops.withColumnRenamed("ref", "top_ref"))
 

@@ -68,6 +68,15 @@ def test_quantities_add_up_over_all_chains_and_looping_tops_are_recorded(
     assert bag(Store(spark, output_dir).read("looping_tops"), "top_ref") == bag(["t"])
 
 
+def test_chains_that_finish_in_different_passes_add_up_to_one_row(spark):
+    shortcuts = [link(parent, "z", 10.0) for parent in "abcdefghi"]
+    feeds = feeds_of(spark, bom_demand=chains("abcdefghi") + shortcuts)
+
+    totals = bom.flatten(bom.weighted_links(feeds["bom_demand"])).totals
+
+    assert bag(totals.drop("snapshot_date")) == bag([("a", "z", 90.0, 9)])
+
+
 def test_a_live_product_keeps_materials_in_use_at_any_depth_and_a_loop_alone_does_not(spark):
     used = ["1-1A", *(f"1-{n}" for n in range(100, 130))]
     paths = [used, ["1-7", "1-8", "1-7"], ["1-2A", "1-9"]]
