@@ -11,7 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockscope.llm.tables import numbered, stage
-from stockscope.operators.skew import null_safe_join
+from stockscope.operators.skew import fan_out_join, null_safe_join
+
+REVISITS_PER_TILE = 1_000
 
 # Query parameters that only say where a visitor came from.
 TRACKING_PARAMETER = r"(?i)^(utm_[a-z_]*|gclid|fbclid|msclkid)(=|$)"
@@ -50,7 +52,7 @@ def canonical_url(url: Column) -> Column:
     return F.when(origin != "", F.concat(origin, F.regexp_replace(path, "^$", "/"), query))
 
 
-def resolve_revisits(records: DataFrame) -> DataFrame:
+def resolve_revisits(records: DataFrame, tile_revisits: int = REVISITS_PER_TILE) -> DataFrame:
     """One row for each revisit among the records of ``warc.parse_records``.
 
     It has the revisit's ``record_id``, canonical ``url`` and ``fetched_at``; ``response_id`` and
@@ -65,8 +67,10 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     - ``validator_mismatch``: they name different versions. No older response is tried.
 
     A revisit that names the URL it refers to is looked up under that one. Of responses at the same
-    instant, the greatest ``record_id`` wins. A repeated revisit gives a row each time. Payloads are
-    shuffled once, in the last join; the search moves only URLs and times.
+    instant, the greatest ``record_id`` wins. A repeated revisit gives a row each time.
+
+    The search moves only URLs and times, and payloads are joined last. A revisit is tiny beside
+    the page it gets, so those of one response are dealt to tasks about ``tile_revisits`` at a time.
     """
     is_revisit = F.col("record_type") == "revisit"
     is_full = (F.col("record_type") == "response") & (F.col("status") == 200)
@@ -91,9 +95,10 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         "payload",
     )
     revisits = captures.where("is_revisit").drop("payload")
-    paired = null_safe_join(revisits, _latest_earlier(captures), ["url", "fetched_at"], "left")
-    # Revisits without a response get a key of their own, or they would all meet in one task.
-    paired = paired.withColumn("response", F.coalesce("response", -1 - F.col("row")))
+    latest = _latest_earlier(captures)
+    revisits = stage(null_safe_join(revisits, latest, ["url", "fetched_at"], "left"))
+    answered = F.col("response").isNotNull()
+    paired = fan_out_join(revisits.where(answered), responses, ["response"], tile_revisits)
 
     same_version = _same_version(F.col("stored"), F.col("headers"))
     outcome = (
@@ -108,7 +113,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     left_alone = F.filter("stored", lambda header: ~F.array_contains("updates", header["name"]))
     updated = F.filter("headers", lambda header: F.array_contains("updates", header["name"]))
     return (
-        paired.join(responses, "response", "left")
+        paired.unionByName(revisits.where(~answered), allowMissingColumns=True)
         .withColumns({"outcome": outcome, "updates": _updatable(F.col("headers"))})
         .select(
             *("record_id", "url", "fetched_at", "outcome", "response_id", "response_at"),

@@ -129,3 +129,28 @@ def test_a_much_fetched_url_is_followed_across_ranges(spark, settings):
 
 def test_an_empty_archive(spark):
     assert resolve_revisits(parsed(spark)).collect() == []
+
+
+def test_a_much_revisited_page_is_copied_by_many_tasks(spark, settings):
+    settings("spark.sql.autoBroadcastJoinThreshold", -1)
+    settings("spark.sql.shuffle.partitions", 16)
+    revisits = 6_000
+    records = spark.range(-1, revisits + 1).selectExpr(
+        "string(id) AS record_id",
+        "if(id = 0, 'response', 'revisit') AS record_type",
+        "if(id = 0, 200, 304) AS status",
+        "'http://example.org/' AS target_uri",
+        "timestamp_seconds(id) AS fetched_at",
+        "array(named_struct('name', 'etag', 'value', 'first')) AS headers",
+        "binary(if(id = 0, 'page', '')) AS payload",
+        *(f"string(NULL) AS {name}" for name in ("profile", "refers_to_uri", "truncated")),
+    )
+
+    resolved = resolve_revisits(records, tile_revisits=50)
+
+    found = resolved.select("outcome", "payload", F.spark_partition_id().alias("task")).collect()
+    assert bag(found, "outcome", "payload") == {
+        ("resolved", b"page"): revisits,
+        ("no_earlier_response", None): 1,
+    }
+    assert max(bag(found, "task").values()) < revisits / 4
