@@ -2,40 +2,47 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from stockscope.llm.batches import share, with_text_columns
 from stockscope.llm.pii_examples import SPAN
 from stockscope.llm.pii_patterns import Span, in_code_points, pattern_spans
-from stockscope.llm.pii_tagger import KINDS, PiiTagger
+from stockscope.llm.pii_tagger import PiiTagger
 from stockscope.llm.tables import stage, utf8
 
 MAX_EXAMPLE_BYTES = 4 * 2**20
 
+_SPAN_BYTES = 24
 _FOUND = pa.schema({"spans": pa.list_(pa.struct([*SPAN, ("by_pattern", pa.bool_())]))})
 
 
 def train_tagger(examples: DataFrame, max_bytes: int = MAX_EXAMPLE_BYTES) -> PiiTagger:
     """Fit the tagger to a table of ``text`` and its ``spans`` (``kind``, ``start``, ``end``).
 
-    Spans count code points. The table is measured first, and refused if it exceeds ``max_bytes``.
-    Null texts are empty and null spans none. From an empty table the tagger learns to find nothing.
+    Spans count code points, and may be of any kinds, such as names or postcodes. The table is
+    measured first, and refused if it exceeds ``max_bytes``.
+
+    Null texts are empty. A span that is null, has a null field or doesn't lie within its text is
+    ignored. From an empty table the tagger learns to find nothing.
     """
-    present = F.array_compact("spans").alias("spans")
+
+    def usable(span: Column) -> Column:
+        start, end = span["start"], span["end"]
+        return span["kind"].isNotNull() & (start >= 0) & (start < end) & (end <= F.length("text"))
+
+    present = F.coalesce(F.filter("spans", usable), F.array()).alias("spans")
     examples = stage(examples.select(utf8().alias("content"), present))
-    (size,) = examples.select(F.sum(F.length("content") + 1)).first()
+    row_bytes = F.length("content") + 1 + _SPAN_BYTES * F.size("spans")
+    (size,) = examples.select(F.sum(row_bytes)).first()
     if (size or 0) > max_bytes:
         raise ValueError(f"the examples have {size} bytes, more than {max_bytes}; pass a sample")
-    texts, labelled = [], []
-    for content, spans in sorted(examples.collect(), key=lambda example: example.content):
-        text = content.decode()
-        texts.append(bytes(content))
-        labelled.append(
-            [Span(kind, *(len(text[:at].encode()) for at in edges)) for kind, *edges in spans or ()]
-        )
-    return PiiTagger(texts, labelled)
+    labelled = sorted((bytes(row.content), _byte_spans(row)) for row in examples.collect())
+    return PiiTagger([text for text, _ in labelled], [spans for _, spans in labelled])
 
 
 def with_personal_data(documents: DataFrame, tagger: PiiTagger) -> DataFrame:
@@ -44,7 +51,7 @@ def with_personal_data(documents: DataFrame, tagger: PiiTagger) -> DataFrame:
     Those ``by_pattern`` are all e-mail addresses, IPv4 addresses, card numbers that pass the Luhn
     check and international phone numbers. The tagger reads every word too, and adds what overlaps
     none of them: national phone and id numbers, disguised addresses, IPv6 and the like. Spans are
-    ordered by kind, as in ``KINDS``, and then by start.
+    ordered by kind, as in the tagger's ``kinds``, and then by start.
 
     Each row is read alone, without any shuffle. Null and empty texts have no spans.
     """
@@ -52,16 +59,27 @@ def with_personal_data(documents: DataFrame, tagger: PiiTagger) -> DataFrame:
 
     def find(texts: list[bytes]) -> list:
         patterns = [pattern_spans(text) for text in texts]
-        return [list(map(_merge, texts, patterns, shared.value.tag(texts, patterns)))]
+        merge = partial(_merge, kinds=shared.value.kinds)
+        return [list(map(merge, texts, patterns, shared.value.tag(texts, patterns)))]
 
     return with_text_columns(documents, _FOUND, find)
 
 
-def _merge(content: bytes, patterns: list[Span], tagged: list[Span]) -> list[tuple]:
+def _byte_spans(example: Row) -> list[Span]:
+    text = example.content.decode()
+    return [
+        Span(span.kind, len(text[: span.start].encode()), len(text[: span.end].encode()))
+        for span in example.spans
+    ]
+
+
+def _merge(
+    content: bytes, patterns: list[Span], tagged: list[Span], kinds: Sequence[str]
+) -> list[tuple]:
     taken = bytearray(len(content) if tagged else 0)
     for _, start, end in patterns if tagged else ():
         taken[start:end] = b"\1" * (end - start)
     added = [span for span in tagged if not any(taken[span.start : span.end])]
     spans = enumerate(in_code_points(content, patterns + added))
     found = [(*span, index < len(patterns)) for index, span in spans]
-    return sorted(found, key=lambda span: (KINDS.index(span[0]), span[1]))
+    return sorted(found, key=lambda span: (kinds.index(span[0]), span[1]))

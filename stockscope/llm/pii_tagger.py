@@ -17,8 +17,6 @@ from stockscope.llm.arrays import Words, adjoining, changes, split_words, word_t
 from stockscope.llm.crf import Chains, Crf
 from stockscope.llm.pii_patterns import PATTERN_KINDS, Span, pattern_spans
 
-KINDS = (*PATTERN_KINDS, "national_id")
-
 _CONTEXT = (-2, -1, 0, 1, 2)
 _OPENING, _CLOSING = b"\"'<", b"\"'>.,;:!?"
 _WORDS = word_table(lower=False)
@@ -33,13 +31,18 @@ class PiiTagger:
     """A trained tagger. Label 0 is outside; kind ``k`` begins with ``2k + 1``, then ``2k + 2``."""
 
     def __init__(self, texts: Sequence[bytes], spans: Sequence[Sequence[Span]]):
-        """Train on UTF-8 texts and the byte spans of all personal data in each."""
+        """Train on UTF-8 texts and the byte spans of all personal data in each.
+
+        Its ``kinds`` are those that have a pattern, and then all others of the spans by name.
+        """
+        labelled = {span.kind for own in spans for span in own}
+        self.kinds = (*PATTERN_KINDS, *sorted(labelled.difference(PATTERN_KINDS)))
         words = split_words(texts, _WORDS)
         attributes, chains = _describe(texts, words, [pattern_spans(text) for text in texts])
-        labels = np.arange(2 * len(KINDS) + 1)
+        labels = np.arange(2 * len(self.kinds) + 1)
         same_kind = (labels[:, None] + 1) // 2 == (labels + 1) // 2
         allowed = same_kind | (labels % 2 == 1) | (labels == 0)
-        truth = _labels(words, spans)
+        truth = _labels(words, spans, self.kinds)
         truth[chains.starts] -= ~allowed[0, truth[chains.starts]]
         self._field = Crf(attributes, truth, chains, allowed)
 
@@ -58,11 +61,11 @@ class PiiTagger:
             value = texts[owner][start:end].lstrip(_OPENING)
             start = end - len(value)
             if size := len(value.rstrip(_CLOSING)):
-                found[owner].append(Span(KINDS[labels[first] // 2], start, start + size))
+                found[owner].append(Span(self.kinds[labels[first] // 2], start, start + size))
         return found
 
 
-def _labels(words: Words, spans: Sequence[Sequence[Span]]) -> np.ndarray:
+def _labels(words: Words, spans: Sequence[Sequence[Span]], kinds: Sequence[str]) -> np.ndarray:
     """The label of each word, by the spans that touch it."""
     labels, ends = np.zeros(len(words.starts), np.int64), words.starts + words.lengths
     for base, own in zip(words.text_starts.tolist(), spans):
@@ -70,7 +73,7 @@ def _labels(words: Words, spans: Sequence[Sequence[Span]]) -> np.ndarray:
             first = np.searchsorted(ends, base + start, "right")
             touched = labels[first : np.searchsorted(words.starts, base + end)]
             if not touched.any():
-                touched[:] = 2 * KINDS.index(kind) + 2
+                touched[:] = 2 * kinds.index(kind) + 2
                 touched[:1] -= 1
     return labels
 
@@ -93,8 +96,9 @@ def _describe(
         (padded[places + shift], [[(shift, feature) for feature in own] for own in features])
         for shift in _CONTEXT
     ]
-    matched = [[("pattern", label)] for label in range(2 * len(KINDS) + 1)]
-    return [*attributes, (_labels(words, patterns), matched)], Chains(changes(lines))
+    matched = [[("pattern", label)] for label in range(2 * len(PATTERN_KINDS) + 1)]
+    attributes.append((_labels(words, patterns, PATTERN_KINDS), matched))
+    return attributes, Chains(changes(lines))
 
 
 def _shapes(words: Words) -> tuple[np.ndarray, list[bytes]]:

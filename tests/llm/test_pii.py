@@ -133,3 +133,18 @@ def test_the_job_on_the_sample_corpus(spark, medium_dir):
         counts = (sum(span[0] == kind for span in spans) for kind in PATTERN_KINDS)
         expected.append((doc_id, *counts, plain.sha256(listed), listed))
     assert bag(queries.personal_data(spark, medium_dir)) == bag(expected)
+
+
+def test_the_kinds_come_from_the_labelled_table_and_unusable_spans_are_ignored(spark):
+    # These names and postcodes are made up for the test.
+    text = "for Ada Quill in the house at 12345-678 since 1999"
+    spans = [(4, 13, "name"), (30, 39, "postcode")]
+    unusable = [None, (0, 3, None), (None, 3, "x"), (46, None, "x"), (46, 99, "x"), (-4, 50, "x")]
+    schema = "text string, spans array<struct<start: long, end: long, kind: string>>"
+
+    own = train_tagger(spark.createDataFrame([(text, spans + unusable)] * 20, schema))
+
+    assert own.kinds == ("email", "ip", "card", "phone", "name", "postcode")
+    documents = frame(spark, [(1, "é at 98765-432 is Bo Tarn now")])
+    (found,) = with_personal_data(documents, own).collect()
+    assert found.spans == [("name", 18, 25, False), ("postcode", 5, 14, False)]
