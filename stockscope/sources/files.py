@@ -24,12 +24,18 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._system = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._hadoop_path = self._hadoop.Path
+        self._settings = spark._jsc.hadoopConfiguration()
+        self._system = self._hadoop_path(self.path).getFileSystem(self._settings)
 
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def full_path(self) -> str:
+        """The folder's one spelling: absolute, with its file system, without ``.`` and ``..``."""
+        return self._system.makeQualified(self._hadoop_path(self.path)).toString().rstrip("/")
+
     def has(self, name: str) -> bool:
         """Whether there is such a file or subfolder."""
         return self._system.exists(self._locate(name))
@@ -65,7 +71,11 @@ class Folder:
         try:
             yield self / name
         finally:
-            self._system.delete(self._locate(name), True)
+            self.remove(name)
+
+    def remove(self, subfolder: str) -> None:
+        """Delete a subfolder that this run has made."""
+        self._system.delete(self._locate(subfolder), True)
 
     def make(self, subfolder: str) -> None:
         """Create a subfolder unless it exists."""
@@ -87,6 +97,14 @@ class Folder:
         finally:
             stream.close()
 
+    def copy_in(self, path: str, name: str) -> str:
+        """Copy a file from any file system to a name that isn't taken, and give its full path."""
+        source, target = self._hadoop_path(path), self._locate(name)
+        system = source.getFileSystem(self._settings)
+        copy = self._hadoop.FileUtil.copy
+        copy(system, source, self._system, target, False, False, self._settings)
+        return f"{self.full_path()}/{name}"
+
     def rename(self, name: str, new_name: str) -> None:
         """Give a file or folder a name that isn't taken."""
         if self.has(new_name):

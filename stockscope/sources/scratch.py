@@ -19,6 +19,8 @@ from stockscope.sources.files import Folder
 
 SETTING = "spark.checkpoint.dir"
 
+_own_folders: set[str] = set()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a session on one machine may leave it unset."""
@@ -41,7 +43,17 @@ def _temporary_folder() -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    _own_folders.add(folder)
+    return folder
+
+
+def discard(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that ``new_folder`` named in this run. Any other path is left alone."""
+    if folder in _own_folders:
+        _own_folders.remove(folder)
+        parent, _, name = folder.rpartition("/")
+        Folder(spark, parent).remove(name)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from types import SimpleNamespace
 import pytest
 
 from stockscope.sources import scratch
+from stockscope.sources.files import Folder
 
 
 def session(master: str, settings: dict[str, str]) -> SimpleNamespace:
@@ -34,3 +35,11 @@ def test_one_machine_gets_a_temporary_folder_and_keeps_it():
     folder = scratch.shared_folder(spark)
     assert os.path.isdir(folder)
     assert scratch.shared_folder(spark) == folder
+
+
+def test_only_folders_of_this_run_are_discarded(spark, tmp_path):
+    own = Folder(spark, scratch.new_folder(spark, "staged"))
+    own.make("rows")
+    scratch.discard(spark, own.path)
+    scratch.discard(spark, str(tmp_path))
+    assert not own.has("") and tmp_path.exists()
