@@ -42,7 +42,21 @@ def build_parser(modules: Sequence[ModuleType] = MODULES) -> argparse.ArgumentPa
             )
         if "catalogue_dir" in parameters:
             command.add_argument(
-                "--catalogue-dir", metavar="FOLDER", help="the output of identify_export_files"
+                "--catalogue-dir",
+                metavar="FOLDER",
+                help="the output of identify_export_files or gather_run_inputs",
+            )
+        if "export_dirs" in parameters:
+            command.add_argument(
+                "--export-dirs", metavar="FOLDER", nargs="+", default=(), help="where the files lie"
+            )
+        if "max_age_days" in parameters:
+            command.add_argument(
+                "--max-age-days",
+                metavar="DAYS",
+                type=int,
+                default=parameters["max_age_days"].default,
+                help="how long before its run an export may be dated",
             )
         command.add_argument(
             "--save", metavar="FOLDER", help="write the result to a new Parquet folder"
@@ -59,7 +73,7 @@ def _naming(path: str) -> Naming:
         given, usual = Naming(**json.loads(Path(path).read_text(encoding="utf-8"))), Naming()
     except (OSError, TypeError, ValueError) as error:
         raise argparse.ArgumentTypeError(str(error)) from None
-    return Naming({**usual.reports, **given.reports}, given.dates)
+    return Naming({**usual.reports, **given.reports}, given.dates, given.name_dates)
 
 
 def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = MODULES) -> None:

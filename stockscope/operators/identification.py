@@ -31,7 +31,7 @@ def identify(workbooks: DataFrame, naming: Naming, layouts: Sequence[Layout]) ->
         .otherwise("identified")
     )
     clues = {
-        "run_date": naming.run_date("file_path"),
+        "run_date": naming.export_date("file_path"),
         "named_report": naming.report("file_path"),
         "fitting_report": F.when(F.size("reports") == 1, F.get("reports", 0)),
     }
@@ -61,7 +61,6 @@ def record(store: Store, identified: DataFrame) -> None:
 
 def as_catalogued(workbooks: DataFrame, catalogue: DataFrame) -> DataFrame:
     """The files under the report and week that a catalogue gives them; others get no report."""
-    entries = catalogue.select("file_id", "report", "run_date")
-    joined = workbooks.drop("report").join(entries, "file_id", "left")
+    joined = workbooks.drop("report").join(catalogue.drop("file_path"), "file_id", "left")
     dated = joined.withColumn("snapshot_date", F.coalesce("run_date", "snapshot_date"))
-    return dated.select(*workbooks.columns)
+    return dated.drop("run_date")

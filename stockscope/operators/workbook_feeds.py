@@ -43,7 +43,8 @@ class Extract:
 def extract_feeds(workbooks: DataFrame, layouts: Sequence[Layout]) -> Extract:
     """Decode each file of the layouts' feeds once and pool the data rows per feed.
 
-    The task that decodes a file also finds its headers, so no cell is shuffled.
+    The task that decodes a file also finds its headers, so no cell is shuffled. A file with a list
+    in the optional column ``feeds`` is used only for those.
     """
     files = _files_of(workbooks, layouts)
     rows = scratch.stage(_judged_rows(files, layouts), "feed")
@@ -61,19 +62,26 @@ def check_workbooks(workbooks: DataFrame, layouts: Sequence[Layout]) -> DataFram
 
 
 def fitting_reports(workbooks: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
-    """Each file's ``error``, or the ``reports`` under which nothing of it would be rejected."""
+    """Each file's ``error``, or the ``reports`` under which nothing of it would be rejected.
+
+    ``usable`` lists each ``feed`` whose sheet would be accepted, its ``report`` and ``data_rows``.
+    """
     file = ("file_id", "file_path")
     fits = F.max(F.struct("is_wanted", F.col("reason").isNull().alias("fits")))["fits"]
     error = F.max("error").alias("error")
+    blocks = _judged_blocks(workbooks.select(*file, "content"), layouts, F.lit(True))
+    is_data = sheets.is_below_header() & sheets.has_content()
+    usable = F.collect_list(F.when(F.col("fits"), F.struct("feed", "report", "data_rows")))
     return (
-        _judged_blocks(workbooks.select(*file, "content"), layouts, F.lit(True))
+        unpack(blocks.withColumn("rows", F.when(F.col("reason").isNull(), F.col("rows"))))
         .groupBy(*file, "layout.report", "feed")
-        .agg(fits.alias("fits"), error)
+        .agg(fits.alias("fits"), F.count_if(is_data).alias("data_rows"), error)
         .groupBy(*file)
         .agg(
             F.array_except(
                 F.collect_set("report"), F.collect_set(F.when(~F.col("fits"), F.col("report")))
             ).alias("reports"),
+            usable.alias("usable"),
             error,
         )
     )
@@ -118,8 +126,11 @@ def _judged_blocks(files: DataFrame, layouts: Sequence[Layout], applies: Column)
 
 def _judged_rows(files: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     """The rows of each feed's sheet, cut to the required ``values``, or the ``reason`` for none."""
-    own_report = F.col("report") == F.col("layout.report")
-    usable = _judged_blocks(files.select(*FILE, "content"), layouts, own_report).withColumns(
+    applies, carried = F.col("report") == F.col("layout.report"), FILE
+    if "feeds" in files.columns:
+        applies &= F.coalesce(F.array_contains("feeds", F.col("feed")), F.lit(True))
+        carried = (*FILE, "feeds")
+    usable = _judged_blocks(files.select(*carried, "content"), layouts, applies).withColumns(
         {
             "detail": F.coalesce("error", sheets.missing_columns()),
             "rows": F.when(F.col("reason").isNull(), F.col("rows")),

@@ -1,18 +1,20 @@
 """Jobs that start from raw spreadsheet exports.
 
 Those that store results take an ``output_dir``; without one they use a new folder under the
-session's ``spark.checkpoint.dir``.
+session's ``spark.checkpoint.dir``. Those that take ``export_dirs`` read the files under these
+folders in place of the workbooks of ``data_dir``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockscope.functions.dates import is_one_of
-from stockscope.operators import health, identification, landing, live_lists, sheets
+from stockscope.operators import gathering, health, identification, landing, live_lists, sheets
 from stockscope.operators.publishing import LIST_HISTORY
 from stockscope.operators.relational import run_dates
 from stockscope.operators.workbook_feeds import FILE, Extract, check_workbooks, extract_feeds
@@ -44,15 +46,17 @@ def weekly_run_from_workbooks(
     layouts: Mapping[str, Layout] = LAYOUTS,
     naming: Naming | None = None,
     catalogue_dir: str | None = None,
+    export_dirs: Sequence[str] = (),
 ) -> DataFrame:
     """The whole weekly run, from workbook files to the stored lists of live goods and materials.
 
     Stores ``live_lists`` and, for each file or sheet it couldn't use, a row in
     ``live_lists_rejected``. A week that is run again is replaced in both; other weeks stay.
-    With the ``catalogue_dir`` of ``identify_export_files``, files go by that and not by name.
+    With the ``catalogue_dir`` of ``identify_export_files`` or ``gather_run_inputs``, files go by
+    that and not by name.
     """
     campus_map = read_feeds(spark, data_dir)["campus_map"]
-    files = _files(spark, data_dir, run_date, naming, catalogue_dir)
+    files = _files(spark, data_dir, run_date, naming, catalogue_dir, export_dirs)
     extract = extract_feeds(files, [layouts[feed] for feed in WEEKLY_FEEDS])
     lists = live_lists.both_lists({**extract.feeds, "campus_map": campus_map})
     return _publish(Store(spark, output_dir), LIST_HISTORY, lists, extract)
@@ -66,6 +70,7 @@ def health_run_from_workbooks(
     layouts: Mapping[str, Layout] = LAYOUTS,
     naming: Naming | None = None,
     catalogue_dir: str | None = None,
+    export_dirs: Sequence[str] = (),
 ) -> DataFrame:
     """The whole first-generation run, from health and status workbooks to the stored lists.
 
@@ -73,7 +78,7 @@ def health_run_from_workbooks(
     ``health_lists_rejected``. A week that is run again is replaced in both; other weeks stay.
     With the ``catalogue_dir`` of ``identify_export_files``, files go by that and not by name.
     """
-    files = _files(spark, data_dir, run_date, naming, catalogue_dir)
+    files = _files(spark, data_dir, run_date, naming, catalogue_dir, export_dirs)
     extract = extract_feeds(files, [layouts[feed] for feed in HEALTH_FEEDS])
     lists = health.both_lists(extract.feeds)
     return _publish(Store(spark, output_dir), HEALTH_LISTS, lists, extract)
@@ -85,31 +90,63 @@ def identify_export_files(
     output_dir: str | None = None,
     layouts: Mapping[str, Layout] = LAYOUTS,
     naming: Naming | None = None,
+    export_dirs: Sequence[str] = (),
 ) -> DataFrame:
     """Which report and weekly run each delivered file is, by its path and by the sheets in it.
 
     Stores ``export_catalogue``, which both runs from workbooks accept, and each other file with its
     path and the reason in ``unidentified_exports``.
     """
-    files = read_feeds(spark, data_dir)["workbooks"]
+    files = read_feeds(spark, data_dir, export_dirs=export_dirs)["workbooks"]
     found = identification.identify(files, naming or Naming(), list(layouts.values()))
-    found = scratch.checkpoint(found)
+    found = scratch.checkpoint(found.drop("usable"))
     identification.record(Store(spark, output_dir), found)
     return found.drop("file_path", "error")
 
 
+def gather_run_inputs(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    layouts: Mapping[str, Layout] = LAYOUTS,
+    naming: Naming | None = None,
+    export_dirs: Sequence[str] = (),
+    max_age_days: int = gathering.MAX_AGE_DAYS,
+    files: DataFrame | None = None,
+) -> DataFrame:
+    """The latest usable export of each feed for each weekly run, and which feeds have none.
+
+    A file outside any run's folder is dated by its name, as ``yyyy.MM.dd`` unless the ``naming``
+    says otherwise. ``files`` may give a table of ``file_path`` and ``content`` in place of folders.
+    Stores the choice as ``export_catalogue``, which the weekly run accepts, and each other file
+    with its path and the reason in ``untaken_exports``.
+    """
+    if files is None:
+        files = read_feeds(spark, data_dir, export_dirs=export_dirs)["workbooks"]
+    naming = naming or Naming()
+    naming = replace(naming, name_dates=naming.name_dates or ["yyyy.MM.dd"])
+    inputs = gathering.gather(files, naming, layouts, WEEKLY_FEEDS, max_age_days)
+    with Store(spark, output_dir).commit() as change:
+        change.replace(identification.CATALOGUE, inputs.catalogue)
+        change.replace(gathering.UNTAKEN, inputs.untaken)
+    return inputs.summary
+
+
 def _files(
     spark: SparkSession,
     data_dir: str,
     run_date: RunDate,
     naming: Naming | None,
     catalogue_dir: str | None,
+    export_dirs: Sequence[str],
 ) -> DataFrame:
-    files = read_feeds(spark, data_dir, naming=naming)["workbooks"]
-    if catalogue_dir is not None:
-        catalogue = Store(spark, catalogue_dir).read(identification.CATALOGUE)
-        files = identification.as_catalogued(files, catalogue)
-    return Feeds(lambda _: files).of_run(run_date)["workbooks"]
+    feeds = read_feeds(spark, data_dir, naming=naming, export_dirs=export_dirs)
+    if catalogue_dir is None:
+        return feeds.of_run(run_date)["workbooks"]
+    catalogue = Store(spark, catalogue_dir).read(identification.CATALOGUE)
+    files = identification.as_catalogued(feeds["workbooks"], catalogue)
+    week = F.col("snapshot_date")
+    return files if run_date is None else files.where(week.isNull() | (week == str(run_date)))
 
 
 def _publish(store: Store, table: str, lists: DataFrame, extract: Extract) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -187,16 +187,25 @@ class Feeds(Mapping[str, DataFrame]):
 
 
 def read_feeds(
-    spark: SparkSession, data_dir: str, run_date: RunDate = None, naming: Naming | None = None
+    spark: SparkSession,
+    data_dir: str,
+    run_date: RunDate = None,
+    naming: Naming | None = None,
+    export_dirs: Sequence[str] = (),
 ) -> Feeds:
     """The inputs in a folder, for one weekly run or for all.
 
     Each table is the Parquet file or folder ``<table>.parquet``. Two may instead be spreadsheets:
-    a folder ``workbooks`` of files that follow the ``naming``, and ``campus_map.xlsx``.
+    a folder ``workbooks`` of files that follow the ``naming``, and ``campus_map.xlsx``. With
+    ``export_dirs``, the workbooks are the files under those folders.
     """
     folder = Folder(spark, data_dir)
 
     def open_table(table: str) -> DataFrame:
+        if table == "workbooks" and export_dirs:
+            if absent := [path for path in export_dirs if not Folder(spark, path).has("")]:
+                raise InputError(f"there is no folder {absent[0]}")
+            return read_exports(spark, export_dirs, naming)
         if folder.has(f"{table}.parquet"):
             return spark.read.parquet(folder / f"{table}.parquet")
         if table == "workbooks" and folder.has("workbooks"):

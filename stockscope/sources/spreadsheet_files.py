@@ -6,13 +6,12 @@ import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockscope.functions.headers import column_names
-from stockscope.sources.files import Folder
 from stockscope.sources.layouts import LAYOUTS
+from stockscope.sources.listing import read_files
 from stockscope.sources.workbooks import decode
 
 _DATE_FIELDS = ("yyyy", "MM", "dd")
@@ -28,9 +27,11 @@ class Naming:
     """For each report, a regular expression to find in the file's name, ignoring ASCII case."""
     dates: Sequence[str] = ("yyyy-MM-dd", "MM.dd.yyyy")
     """How the folder of a run may be named: ``yyyy``, ``MM`` and ``dd`` amid any fixed text."""
+    name_dates: Sequence[str] = ()
+    """How a date may be written somewhere in the name of a file that lies in no run's folder."""
 
     def __post_init__(self) -> None:
-        for pattern in self.dates:
+        for pattern in (*self.dates, *self.name_dates):
             if any(pattern.count(part) != 1 for part in _DATE_FIELDS):
                 raise ValueError(f"the date pattern {pattern} must have yyyy, MM and dd once each")
 
@@ -51,6 +52,19 @@ class Naming:
 
         return F.try_element_at(F.array_compact(F.transform(folders, dated)), F.lit(-1))
 
+    def export_date(self, path: Column | str) -> Column:
+        """The date of the file's run, or else the last real one in its name; null without both."""
+        name = F.substring_index(path, "/", -1)
+
+        def dated(place: Column) -> Column:
+            readings = (_date(F.substring(name, place, len(p)), p) for p in self.name_dates)
+            return F.coalesce(*readings)
+
+        if not self.name_dates:
+            return self.run_date(path)
+        in_name = F.array_compact(F.transform(F.sequence(F.lit(1), F.length(name) + 1), dated))
+        return F.coalesce(self.run_date(path), F.try_element_at(in_name, F.lit(-1)))
+
 
 def _date(text: Column, pattern: str) -> Column:
     shape = re.sub("yyyy|MM|dd", lambda part: "[0-9]" * len(part[0]), re.escape(pattern))
@@ -59,28 +73,19 @@ def _date(text: Column, pattern: str) -> Column:
     return F.when(fits, F.concat_ws("-", year, month, day).try_cast("date"))
 
 
-def read_exports(spark: SparkSession, folder: str, naming: Naming | None = None) -> DataFrame:
-    """Every file at any depth under a folder, in the form of the ``workbooks`` table.
+def read_exports(
+    spark: SparkSession, folders: str | Sequence[str], naming: Naming | None = None
+) -> DataFrame:
+    """Every file at any depth under the folders, in the form of the ``workbooks`` table.
 
-    ``report`` and ``snapshot_date`` are null where the ``naming`` can't tell them. Spark skips
-    empty and hidden files, so these are added from a listing, the hidden ones with null content.
+    No name hides a file, and one that lies under several of the folders is taken once. ``report``
+    and ``snapshot_date`` are null where the ``naming`` can't tell them.
     """
     naming = naming or Naming()
-    files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
-    passed_over = [
-        {"path": file.path, "modified": file.modified, "content": None if file.size else b""}
-        for file in Folder(spark, folder).walk()
-        if file.hidden or not file.size
-    ]
-    if passed_over:
-        schema = pa.schema({"path": pa.string(), "modified": pa.int64(), "content": pa.binary()})
-        listed = spark.createDataFrame(pa.Table.from_pylist(passed_over, schema))
-        listed = listed.withColumn("modificationTime", F.timestamp_millis("modified"))
-        files = files.unionByName(listed, allowMissingColumns=True)
-    return files.select(
+    return read_files(spark, folders).select(
         F.xxhash64("path").alias("file_id"),
         naming.run_date("path").alias("snapshot_date"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("loaded_at"),
+        F.timestamp_millis("modified").cast("timestamp_ntz").alias("loaded_at"),
         naming.report("path").alias("report"),
         F.col("path").alias("file_path"),
         "content",

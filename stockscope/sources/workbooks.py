@@ -47,7 +47,7 @@ def decode(workbooks: DataFrame, top_rows: int = 0, block_rows: int = BLOCK_ROWS
 
     def blocks_of(content: bytes | None) -> Iterator[dict]:
         if content is None:
-            raise ValueError("the file wasn't fetched; Spark hides names that begin with _ or .")
+            raise ValueError("the file has gone, or may not be read")
         if not content:
             raise ValueError("the file is empty")
         for sheet_no, (name, rows) in enumerate(xlsx.read_sheets(content), start=1):

@@ -298,7 +298,6 @@ def test_a_run_can_start_from_a_folder_of_spreadsheets(spark, tmp_path):
 def test_every_file_in_a_folder_is_used_or_recorded(spark, tmp_path, output_dir):
     unusable = {
         "2025-01-07/inventory b.xlsx": (b"", "unreadable_file"),
-        "2025-01-07/_inventory.xlsx": (inventory("2A"), "unreadable_file"),
         "2025-01-07/inventory.csv": (b"10,3A,5", "unreadable_file"),
         "2025-01-07/stock.xlsx": (inventory("4A"), "unrecognised"),
         "2025-01-07/inventory and forecast.xlsx": (inventory("5A"), "unrecognised"),
@@ -306,6 +305,8 @@ def test_every_file_in_a_folder_is_used_or_recorded(spark, tmp_path, output_dir)
     }
     contents = {f"workbooks/{name}": content for name, (content, _) in unusable.items()}
     contents["workbooks/2025-01-07/plant3 inventory.xlsx"] = inventory("1A")
+    contents["workbooks/2025-01-07/_inventory.xlsx"] = inventory("2A")
+    contents["workbooks/_resent/2025-01-07/inventory.xlsx"] = inventory("3A")
     contents["campus_map.xlsx"] = workbook({"Map": [["Location", "Campus"]]})
     data_dir = folder_of(tmp_path / "in", contents)
 
@@ -313,7 +314,7 @@ def test_every_file_in_a_folder_is_used_or_recorded(spark, tmp_path, output_dir)
         lists = ingestion.weekly_run_from_workbooks(spark, data_dir, output_dir, run_date)
         rejected = Store(spark, output_dir).read("live_lists_rejected").collect()
 
-        assert refs(lists) == ["10_1A"]
+        assert refs(lists) == ["10_1A", "10_2A", "10_3A"]
         assert bag(
             (row.file_path.partition("workbooks/")[2], row.reason)
             for row in rejected
