@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockscope.operators import bom, finished_goods, raw_materials, requirements
+from stockscope.operators import bom, finished_goods, raw_materials, requirements, shortages
 from stockscope.operators.relational import run_dates
 from stockscope.sources.feeds import RunDate, read_feeds
 from stockscope.sources.store import Store
@@ -61,6 +61,13 @@ def material_requirements_plan(
     return plan.months
 
 
+def shortage_impact_on_orders(
+    spark: SparkSession, data_dir: str, run_date: RunDate = None
+) -> DataFrame:
+    """The open orders and customers that each short raw material puts at risk, at any level."""
+    return shortages.impact_on_orders(read_feeds(spark, data_dir, run_date))
+
+
 def rm_without_live_product(
     spark: SparkSession, data_dir: str, run_date: RunDate = None
 ) -> DataFrame:

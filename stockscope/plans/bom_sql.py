@@ -1,6 +1,8 @@
 """The bill-of-materials jobs, stated in DuckDB SQL by walking every chain."""
 
-from stockscope.plans.lists_sql import FG_UNIVERSE, RM_UNIVERSE
+from stockscope.plans.lists_sql import FG_OPEN_ORDERS, FG_UNIVERSE, RM_UNIVERSE
+from stockscope.plans.planning_sql import RM_SHORTFALL_BY_MONTH
+from stockscope.plans.sql_terms import ORDER_CASES, ORDER_ITEM, canonical, na
 
 _LINKS = """
 SELECT DISTINCT snapshot_date, parent_ref, comp_ref FROM bom_demand
@@ -98,3 +100,27 @@ SELECT snapshot_date, location, item,
 FROM (SELECT *, location || '-' || item AS node FROM ({RM_UNIVERSE})) m
 ANTI JOIN used USING (snapshot_date, node)
 """
+
+SHORTAGE_IMPACT_ON_ORDERS = f"""
+WITH RECURSIVE links AS ({_LINKS}), {_REACH}, uses AS (
+  SELECT DISTINCT snapshot_date, {canonical("string_split(below, '-')[1]")} AS campus,
+    {canonical("string_split(below, '-')[2]")} AS item,
+    replace(above[strpos(above, '-'):], '-', '') AS product
+  FROM reach WHERE contains(above, '-')
+), lines AS (
+  SELECT snapshot_date, item AS product, cases, customer_id, due_date FROM (
+    SELECT snapshot_date, {na("location")} AS location, {na(ORDER_ITEM)} AS item,
+      {ORDER_CASES} AS cases, customer_id, due_date
+    FROM open_orders)
+  JOIN ({FG_OPEN_ORDERS}) USING (snapshot_date, location, item)
+)
+SELECT snapshot_date, campus, item, first_month, shortfall, count(DISTINCT product) AS products,
+  CAST(coalesce(sum(cases), 0) AS DOUBLE) AS open_cases, count(DISTINCT customer_id) AS customers,
+  min(due_date) AS first_due
+FROM (
+  SELECT snapshot_date, campus, item, min(month_no) AS first_month,
+    arg_min(shortfall, month_no) AS shortfall
+  FROM ({RM_SHORTFALL_BY_MONTH}) GROUP BY ALL)
+LEFT JOIN (uses JOIN lines USING (snapshot_date, product)) USING (snapshot_date, campus, item)
+GROUP BY ALL
+"""

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockscope.operators import finished_goods, lots, planning
+from stockscope.operators import finished_goods, hindsight, lots, planning
 from stockscope.sources.feeds import RunDate, read_feeds
 
 
@@ -84,3 +84,14 @@ def campus_transfer_candidates(
     return planning.transfer_candidates(
         feeds["stock_fg"], feeds["open_orders"], feeds["campus_map"]
     )
+
+
+def stock_movement_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each key received and drew between two exports, from opening to closing stock."""
+    return hindsight.stock_ledger(read_feeds(spark, data_dir)["stock_lots"])
+
+
+def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each weekly forecast missed the orders of finished months, per location."""
+    feeds = read_feeds(spark, data_dir)
+    return hindsight.forecast_accuracy(feeds["forecast"], feeds["open_orders"])

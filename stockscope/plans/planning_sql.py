@@ -210,3 +210,58 @@ WHERE needy.net < 0 AND donor.net > 0
 QUALIFY row_number() OVER (PARTITION BY needy.snapshot_date, needy.location, needy.item
   ORDER BY donor.net DESC, neighbour) = 1
 """
+
+STOCK_MOVEMENT_LEDGER = f"""
+WITH lots AS (
+  SELECT snapshot_date, sheet, {LOT_SITE} AS site, {na("item")} AS item, lot_id, {BALANCE} AS held
+  FROM stock_lots WHERE sheet IN ('FG', 'RM')
+), periods AS (
+  SELECT *,
+    lag(snapshot_date) OVER (PARTITION BY sheet, site ORDER BY snapshot_date) AS previous_date
+  FROM (SELECT DISTINCT snapshot_date, sheet, site FROM lots) QUALIFY previous_date IS NOT NULL
+), changes AS (
+  SELECT p.snapshot_date, sheet, site, item, previous_date,
+    coalesce(sum(held) FILTER (l.snapshot_date = previous_date), 0) AS earlier,
+    coalesce(sum(held) FILTER (l.snapshot_date = p.snapshot_date), 0) AS later,
+    lot_id IS NOT NULL AND count(held) = count(*) AS traced
+  FROM periods p JOIN lots l USING (sheet, site)
+  WHERE l.snapshot_date IN (previous_date, p.snapshot_date) GROUP BY 1, 2, 3, 4, 5, lot_id
+)
+SELECT snapshot_date, sheet, site, item, previous_date, CAST(sum(earlier) AS DOUBLE) AS opening,
+  CAST(sum(if(traced, greatest(later - earlier, 0), 0)) AS DOUBLE) AS received,
+  CAST(sum(if(traced, greatest(earlier - later, 0), 0)) AS DOUBLE) AS drawn,
+  CAST(sum(if(traced, 0, later - earlier)) AS DOUBLE) AS unexplained,
+  CAST(sum(later) AS DOUBLE) AS closing
+FROM changes GROUP BY ALL
+"""
+
+FORECAST_ACCURACY = f"""
+WITH judged AS (
+  SELECT snapshot_date, CAST(strftime(first, '%Y%m') AS INT) AS month_id FROM (
+    SELECT min(snapshot_date) AS low, max(snapshot_date) AS high, unnest(generate_series(
+      date_trunc('month', min(snapshot_date)), max(snapshot_date), INTERVAL 1 MONTH)) AS first
+    FROM open_orders), (SELECT DISTINCT snapshot_date FROM forecast)
+  WHERE first >= low AND last_day(first) BETWEEN snapshot_date AND high
+), lines AS (
+  SELECT * FROM (
+    SELECT snapshot_date AS exported, order_line_id, {quantity("oo_cases")} AS cases, due_date,
+      {na(canonical("location"))} AS location, {na(ORDER_ITEM)} AS item
+    FROM open_orders WHERE order_line_id IS NOT NULL)
+  QUALIFY row_number() OVER (PARTITION BY order_line_id
+    ORDER BY exported DESC, cases DESC, due_date DESC NULLS LAST, location DESC, item DESC) = 1
+), items AS (
+  SELECT snapshot_date, month_id, location, sum(expected) AS expected, sum(ordered) AS ordered
+  FROM (
+    SELECT snapshot_date, judged.month_id, location, item, cases AS expected, 0 AS ordered
+    FROM judged JOIN ({FORECAST_MONTHS}) USING (snapshot_date, month_id)
+    UNION ALL
+    SELECT snapshot_date, month_id, location, item, 0, cases
+    FROM judged JOIN lines ON month_id = CAST(strftime(due_date, '%Y%m') AS INT))
+  GROUP BY 1, 2, 3, item
+)
+SELECT snapshot_date, month_id, location, CAST(sum(expected) AS DOUBLE) AS forecast_cases,
+  CAST(sum(ordered) AS DOUBLE) AS ordered_cases,
+  CAST(sum(abs(expected - ordered)) AS DOUBLE) AS absolute_error,
+  CASE WHEN ordered_cases > 0 THEN absolute_error / ordered_cases END AS error_share
+FROM items GROUP BY 1, 2, 3
+"""

@@ -30,6 +30,9 @@ EAGER = [
     "weekly_run_from_workbooks",
     "read_workbooks",
     "identify_export_files",
+    "gather_run_inputs",
+    "forecast_accuracy",
+    "shortage_impact_on_orders",
     "restate_late_weeks",
     "land_feeds_with_quarantine",
     "live_spells",
