@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +21,11 @@ _STAGED_FORMAT = {
     "parquet.enable.dictionary": "false",
 }
 
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_working_tables: ContextVar[list[DataFrame]] = ContextVar("working_tables")
+_settings_before: WeakKeyDictionary[SparkSession, list[str]] = WeakKeyDictionary()
+_settings_lock = threading.Lock()
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet file or folder ``<name>.parquet``."""
@@ -55,20 +64,61 @@ def keep_where(
     return operator(documents.toDF(*safe)).where(condition).select(*safe).toDF(*documents.columns)
 
 
-def stage(rows: DataFrame, *divided_by: str) -> DataFrame:
-    """Compute the rows once into a table in the shared folder, and free the shuffles behind it.
+def write_table(rows: DataFrame, folder: str, *divided_by: str) -> DataFrame:
+    """Write the rows to a new folder, free the shuffles behind them, and read them from there.
 
     Nothing reads those shuffles again, and for texts they are as large as the corpus.
     """
-    spark = rows.sparkSession
-    folder = scratch.new_folder(spark, "staged")
-    before = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
-    try:
+    with _freeing_shuffles(rows.sparkSession):
         rows.write.options(**_STAGED_FORMAT).partitionBy(*divided_by).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """The setting is the session's, so of writes that overlap only the last to end restores it."""
+    with _settings_lock:
+        _settings_before.setdefault(spark, []).append(spark.conf.get(_FREE_SHUFFLES))
+        spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        with _settings_lock:
+            spark.conf.set(_FREE_SHUFFLES, _settings_before[spark].pop())
+
+
+def stage(rows: DataFrame, *divided_by: str) -> DataFrame:
+    """Compute the rows once into a table in the shared folder."""
+    folder = scratch.new_folder(rows.sparkSession, "staged")
+    table = write_table(rows, folder, *divided_by)
+    _folders[table] = folder
+    _working_tables.get([]).append(table)
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that ``stage`` returned and that nothing will read again. Others stay."""
+    for table in tables:
+        if folder := _folders.pop(table, None):
+            scratch.discard(table.sparkSession, folder)
+
+
+@contextmanager
+def working_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Release all that is staged within the block, but for what is passed to the function given."""
+    staged, outer = [], _working_tables.get([])
+
+    def keep(table: DataFrame) -> DataFrame:
+        staged[:] = [other for other in staged if other is not table]
+        outer.append(table)
+        return table
+
+    token = _working_tables.set(staged)
+    try:
+        yield keep
     finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
-    return spark.read.schema(rows.schema).parquet(folder)
+        _working_tables.reset(token)
+        release(*staged)
 
 
 def stage_and_count(rows: DataFrame, counted: Column | None = None) -> tuple[DataFrame, int]:
