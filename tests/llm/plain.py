@@ -148,3 +148,59 @@ def pattern_spans(text: str | None) -> list[tuple[str, int, int]]:
         for match in re.finditer(pattern, text or "")
         if valid(match[0])
     ]
+
+
+def phrase_counts(rows: list[tuple], max_words: int = 5) -> tuple[Counter, Counter]:
+    """The count of each language's runs of words, and its number of words."""
+    counts, totals = Counter(), Counter()
+    for lang, text in rows:
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", lower(text)):
+            found = re.findall(r"[^\x20\x09]+", piece)
+            totals[lang or "und"] += len(found)
+            for size in range(1, max_words + 1):
+                counts.update((lang or "und", window) for window in windows(found, size))
+    return counts, totals
+
+
+def collocations(rows: list[tuple], min_count: int, best: int) -> list[tuple]:
+    """Language, rank, phrase, its count, those of its parts and of all words, and its score."""
+    counts, totals = phrase_counts(rows)
+    results = []
+    for lang, n in totals.items():
+        own = {words: a for (other, words), a in counts.items() if other == lang and a >= min_count}
+        scored = []
+        for words, a in own.items():
+            longer = (b for o, b in own.items() if o != words and words in windows(o, len(words)))
+            if len(words) > 1 and max(longer, default=0) < a:
+                parts = [(own[words[:cut]], own[words[cut:]]) for cut in range(1, len(words))]
+                cuts = [(*pair, n, 1000 * a * n // (pair[0] * pair[1])) for pair in parts]
+                scored.append((" ".join(words), a, *min(cuts, key=lambda cut: cut[-1])))
+        scored.sort(key=lambda row: (-row[-1], -row[1], row[0].encode()))
+        results += [(lang, rank, *row) for rank, row in enumerate(scored[:best], start=1)]
+    return results
+
+
+def conversations(rows: list[tuple]) -> dict[int, list[tuple[str, str]]]:
+    """Each conversation's roles and texts in order."""
+    found = defaultdict(list)
+    turns = ((c, t is not None, t or 0, role or "", text or "") for c, t, role, text in rows)
+    for conv_id, _, _, role, text in sorted(turns):
+        found[conv_id].append((role, text))
+    return dict(found)
+
+
+def trie(turns: dict[int, list[tuple[str, str]]]) -> list[tuple]:
+    """Smallest member, depth, the parent's, members, children, leaves, saved bytes and digest."""
+    members = defaultdict(list)
+    for conv_id, own in sorted(turns.items()):
+        for depth in range(len(own) + 1):
+            members[tuple(own[:depth])].append(conv_id)
+    children, results = Counter(node[:-1] for node in members if node), []
+    for node, ids in members.items():
+        below = [other for other in members if other[: len(node)] == node]
+        saved = sum((len(members[o]) - 1) * len(o[-1][1].encode()) for o in below if o)
+        ends = ",".join(str(conv_id) for conv_id in ids if len(turns[conv_id]) == len(node))
+        place = ids[0], len(node), members[node[:-1]][0] if node else None
+        sizes = len(ids), children[node], sum(not children[other] for other in below)
+        results.append((*place, *sizes, saved, sha256(ends)))
+    return results
