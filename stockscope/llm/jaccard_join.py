@@ -1,8 +1,9 @@
 """Grouping near duplicates by an exact Jaccard join on word shingles.
 
-Candidates must share a prefix shingle under each of several global orders. The first order is the
-join key across the cluster: all holders of a prefix shingle meet in the neighbourhood of the first
-of them. There the filters of all orders are intersected, and what remains is verified.
+Candidates must share a prefix shingle under each of several global orders. One order screens the
+whole corpus. The suspects that it leaves are signed under all orders, whose filters are intersected
+across the cluster, on signatures. Only then are texts sent to their neighbourhoods, where the
+filters are intersected again pair by pair, and what remains is verified.
 
 No pair of documents is ever a row. Tasks return only links that connect something new, so a
 million copies cost a million links. A neighbourhood too large for one task is joined in two rounds:
@@ -18,13 +19,22 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockscope.llm.batches import map_rows, portions, share, whole_groups, with_text_columns
 from stockscope.llm.components import connected_components, relabel
+from stockscope.llm.neighbourhoods import SIGNATURE, may_link, plan_visits
 from stockscope.llm.shingles import SLOT_BITS, PrefixFilter, shingle_sets, slots
-from stockscope.llm.tables import enclose, keep_where, numbered, stage, stage_and_count, utf8
+from stockscope.llm.tables import (
+    keep_where,
+    numbered,
+    stage,
+    stage_and_count,
+    utf8,
+    working_tables,
+)
 from stockscope.operators.skew import null_safe_join, task_count
 
 BLOCK_DOCUMENTS = 512
@@ -34,9 +44,6 @@ _SHINGLES_PER_PLACE = 512
 _COUNTED_BYTES = 4 * 2**20
 _COMMON_FROM = 3
 _COUNTS = pa.schema({"slot": pa.int32(), "holders": pa.int64()})
-_SIGNATURE = pa.schema(
-    {**dict.fromkeys(["n_shingles", "lead", "slack"], pa.int64()), "keys": pa.list_(pa.int64())}
-)
 _EDGES = pa.schema({"left": pa.int64(), "right": pa.int64()})
 
 
@@ -46,6 +53,7 @@ def with_components(
     threshold: float = 0.8,
     orders: int = 3,
     block_documents: int = BLOCK_DOCUMENTS,
+    precedence: Column | None = None,
 ) -> DataFrame:
     """Add ``n_shingles``, ``component_id``, ``component_size`` and ``is_representative``.
 
@@ -53,40 +61,35 @@ def with_components(
     distinct runs of ``shingle_words`` words, or all its words as one if it has fewer. Two documents
     link if their sets' intersection is at least ``threshold`` of their union. ``component_id`` is
     the smallest ``doc_id`` that links lead to, and exactly one row with it is the representative.
+    With a ``precedence``, only the rows for which that is least are considered for both.
 
     A text without words, or null, has no shingles and links with nothing. Rows link by their texts
     alone, whatever their ids; a null id names a component only if it has no other. Shingles are
-    compared as 64-bit fingerprints. ``orders`` and ``block_documents`` affect only the cost.
+    compared by their length and 57 bits of hash. ``orders`` and ``block_documents`` affect only the
+    cost.
     """
-    if not 0 < threshold <= 1 or min(shingle_words, orders, block_documents) < 1:
-        raise ValueError("the threshold must lie in (0, 1], and the other options be positive")
-    rows = enclose(documents, "n_shingles", "component_id", "component_size", "is_representative")
+    if not (0 < threshold <= 1 and 0 < orders < 64 and min(shingle_words, block_documents) > 0):
+        raise ValueError("the threshold must lie in (0, 1], orders below 64, and all be positive")
+    ratio = Fraction(str(threshold))
+    own = documents.drop("n_shingles", "component_id", "component_size", "is_representative")
+    standing = F.lit(0) if precedence is None else precedence
+    rows = own.select(F.struct("*").alias("document"), standing.alias("standing"))
     levels = _commonness(rows.select(utf8("document.text")), shingle_words)
-    prefixes = PrefixFilter(Fraction(str(threshold)), orders, levels)
-    shared = share(documents.sparkSession, prefixes)
-
-    def sign(texts: list[bytes]) -> Iterator:
-        sets = shingle_sets(texts, shingle_words)
-        return zip(*((len(shingles), *shared.value.signature(shingles)) for shingles in sets))
-
-    def link(rows: Iterator[tuple]) -> Iterator:
-        for tiles in whole_groups(rows, key_columns=2):
-            sets = iter(shingle_sets([row[3] for tile in tiles for row in tile], shingle_words))
-            links = []
-            for tile in tiles:
-                links += shared.value.links(list(islice(sets, len(tile))), [row[2] for row in tile])
-            yield zip(*links)
-
-    def connect(tiled: DataFrame) -> DataFrame:
-        tiled = tiled.select("home", "tile", "component", "content")
-        dealt = tiled.repartition(task_count(tiled), "home", "tile")
-        return connected_components(
-            map_rows(dealt.sortWithinPartitions("home", "tile"), _EDGES, link)
-        )
-
-    signed = with_text_columns(rows, _SIGNATURE, sign, "document.text")
+    screen = share(documents.sparkSession, PrefixFilter(ratio, 1, levels))
+    signed = _sign(rows, "document.text", shingle_words, screen)
     nodes = numbered(signed.withColumn("text_hash", F.xxhash64("document.text")), "node")
-    return _describe(nodes, _join_neighbourhoods(nodes, connect, block_documents))
+
+    with working_tables() as keep:
+        suspects, crowded = stage_and_count(_suspects(nodes), F.col("holders") > block_documents)
+        if crowded:
+            recounted = _commonness(_crowds(suspects, block_documents), shingle_words)
+            levels = np.maximum(levels, recounted)
+        prefixes = share(documents.sparkSession, PrefixFilter(ratio, orders, levels))
+        signed = stage(_sign(suspects, "text", shingle_words, prefixes).drop("text"))
+        texts = suspects.select("node", utf8().alias("content"))
+        connect = partial(_connect, width=shingle_words, prefixes=prefixes)
+        found = _join_neighbourhoods(plan_visits(signed, orders), texts, connect, block_documents)
+        return _describe(nodes, keep(stage(found)))
 
 
 def drop_near_duplicates(documents: DataFrame, **options) -> DataFrame:
@@ -113,49 +116,65 @@ def _commonness(texts: DataFrame, width: int) -> np.ndarray:
     return np.where(counts > np.quantile(counts, 0.9), np.frexp(counts)[1], 0).astype(np.uint8)
 
 
-def _neighbourhoods(nodes: DataFrame) -> DataFrame:
-    """``home`` and ``node`` for each neighbourhood that a document must visit.
+def _sign(rows: DataFrame, text: str, width: int, prefixes: Broadcast) -> DataFrame:
+    def sign(texts: list[bytes]) -> Iterator:
+        return zip(*map(prefixes.value.signature, shingle_sets(texts, width)))
 
-    It ``leads`` there if it came by a shingle of its lead; two that don't can't link there.
+    return with_text_columns(rows, SIGNATURE, sign, text)
 
-    Similar documents share more prefix shingles than their slack, and need meet by only one. Each
-    may skip the homes of half its slack, which spares it most visits for a mere common passage.
+
+def _suspects(nodes: DataFrame) -> DataFrame:
+    """The ``text`` of each ``node`` that one order can't clear, and its most crowded ``home``."""
+    fullest = F.max_by("home", "holders").alias("home"), F.max("holders").alias("holders")
+    visitors = stage(plan_visits(nodes, orders=1).groupBy("node").agg(*fullest))
+    return nodes.select("node", "document.text").join(visitors, "node")
+
+
+def _crowds(suspects: DataFrame, block_documents: int) -> DataFrame:
+    """The texts of the crowded neighbourhoods, a block of neighbours at a time.
+
+    Pages of one template may be so scattered that no stretch of the corpus has several. Side by
+    side they show what is common to them, which the final orders then put last.
     """
-    postings = nodes.select("node", "lead", F.posexplode("keys").alias("rank", "key")).select(
-        "node", "key", (F.col("rank") < F.col("lead")).alias("leads")
-    )
-    homes = postings.groupBy("key").agg(F.min("node").alias("home"), _may_link()).where("may_link")
-    document = Window.partitionBy("node")
-    weakest_first = document.orderBy("shared", F.desc("home"))
-    return (
-        null_safe_join(postings, homes, ["key"])
-        .groupBy("home", "node")
-        .agg(F.bool_or("leads").alias("leads"), F.count("*").alias("shared"))
-        .join(nodes.select("node", "n_shingles", "slack"), "node")
-        .withColumn("so_far", F.sum("shared").over(weakest_first))
-        .withColumn("in_all", F.sum("shared").over(document))
-        .where((F.col("in_all") > F.col("slack")) & (2 * F.col("so_far") > F.col("slack")))
-    )
+    crowded = suspects.where(F.col("holders") > block_documents)
+    block = F.pmod(F.xxhash64("node"), F.ceil(F.col("holders") / block_documents))
+    dealt = crowded.repartition(task_count(crowded), "home", block)
+    return dealt.sortWithinPartitions("home").select(utf8())
 
 
-def _may_link() -> Column:
-    return ((F.count("*") > 1) & F.bool_or("leads")).alias("may_link")
+def _connect(tiled: DataFrame, width: int, prefixes: Broadcast) -> DataFrame:
+    """Join the texts of each ``home`` and ``tile``, and merge the components that link."""
+
+    def link(rows: Iterator[tuple]) -> Iterator:
+        for tiles in whole_groups(rows, key_columns=2):
+            sets = iter(shingle_sets([row[3] for tile in tiles for row in tile], width))
+            links = []
+            for tile in tiles:
+                components = [row[2] for row in tile]
+                links += prefixes.value.links(list(islice(sets, len(tile))), components)
+            yield zip(*links)
+
+    tiled = tiled.select("home", "tile", "component", "content")
+    dealt = tiled.repartition(task_count(tiled), "home", "tile")
+    return connected_components(map_rows(dealt.sortWithinPartitions("home", "tile"), _EDGES, link))
 
 
 def _join_neighbourhoods(
-    nodes: DataFrame, connect: Callable[[DataFrame], DataFrame], block_documents: int
+    visits: DataFrame,
+    texts: DataFrame,
+    connect: Callable[[DataFrame], DataFrame],
+    block_documents: int,
 ) -> DataFrame:
     """``node`` and ``component`` of every document that links with another."""
     places = F.greatest(F.lit(1), F.col("n_shingles") / _SHINGLES_PER_PLACE)
     # A block has room for a few documents, however long they are.
     load = F.least(places, F.lit(max(1, block_documents // 4))).cast("long").alias("load")
-    visits = stage(_neighbourhoods(nodes).select("home", "node", "leads", load))
-    texts = nodes.select("node", utf8("document.text").alias("content"))
+    visits = stage(visits.select("home", "node", "leads", load))
 
     def blocks_for(load: Column) -> Column:
         return F.ceil(load / block_documents)
 
-    sizes = visits.groupBy("home").agg(blocks_for(F.sum("load")).alias("blocks"), _may_link())
+    sizes = visits.groupBy("home").agg(blocks_for(F.sum("load")).alias("blocks"), may_link())
     visits = null_safe_join(visits, sizes.where("may_link"), ["home"]).join(texts, "node")
     visits, crowded = stage_and_count(visits, F.col("blocks") > 1)
     visits = visits.withColumn("component", F.col("node"))
@@ -215,7 +234,7 @@ def _remaining_tiles(crowds: DataFrame, blocks_for: Callable[[Column], Column])
 def _describe(nodes: DataFrame, components: DataFrame) -> DataFrame:
     """The documents with their component's smallest id and size."""
     doc_id = F.col("document.doc_id")
-    precedence = F.struct(doc_id.isNull().alias("unnamed"), doc_id, "text_hash", "node")
+    precedence = F.struct("standing", doc_id.isNull().alias("unnamed"), doc_id, "text_hash", "node")
     linked = components.join(nodes.select("node", precedence.alias("precedence")), "node")
     groups = linked.groupBy("component").agg(
         F.min("precedence").alias("first"), F.count("*").alias("size")

@@ -24,10 +24,10 @@ _LONGEST = 127
 
 
 def shingle_sets(texts: Sequence[bytes], width: int) -> list[np.ndarray]:
-    """Each text's distinct runs of ``width`` words, as sorted 64-bit fingerprints.
+    """Each text's distinct runs of ``width`` words, as sorted fingerprints.
 
-    A text of fewer words has them all as its one shingle. The lowest seven bits of a fingerprint
-    hold the shingle's length in bytes.
+    A text of fewer words has them all as its one shingle. A fingerprint has 57 bits of hash, and
+    then seven with the shingle's length in bytes.
     """
     words = split_words(texts, _WORDS)
     # Blank words after each text keep shingles out of the next one, and fill up short texts.
@@ -65,19 +65,21 @@ class PrefixFilter:
         self._orders = orders
         self._levels = levels
 
-    def signature(self, shingles: np.ndarray) -> tuple[int, int, np.ndarray]:
-        """A set's lead size, slack and prefix under order 0, with lead and prefix lengthened.
+    def signature(self, shingles: np.ndarray) -> tuple:
+        """A set's size and slack, those of the smallest similar set, its lead size and prefixes.
 
-        Each added shingle guarantees a further common one, so a set shares more than its slack of
-        them with any similar set.
+        Lead and prefixes are lengthened by the slack. Each added shingle guarantees a further
+        common one between the lead and the prefix of a similar set that is no smaller.
         """
 
-        def added(size: int) -> int:
+        def slack(size: int) -> int:
             return size * self._part * (self._whole - self._part) // (2 * self._whole**2)
 
         size = len(shingles)
-        slack = added(size * self._part // self._whole)
-        return self._lead_size(size) + added(size), slack, self._prefix(shingles, 0, added(size))
+        least = size * self._part // self._whole
+        prefixes = [self._prefix(shingles, order, slack(size)) for order in range(self._orders)]
+        lead = self._lead_size(size) + slack(size)
+        return size, slack(size), least, slack(least), lead, np.concatenate(prefixes)
 
     def _prefix(self, shingles: np.ndarray, order: int, added: int = 0) -> np.ndarray:
         """The sort keys of a set's prefix, in order."""

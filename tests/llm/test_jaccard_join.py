@@ -6,10 +6,12 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from stockscope.llm import queries
+from stockscope.llm import jaccard_join, queries
 from stockscope.llm.components import connected_components
 from stockscope.llm.jaccard_join import drop_near_duplicates, with_components
+from stockscope.llm.neighbourhoods import SIGNATURE, plan_visits
 from stockscope.llm.shingles import SLOT_BITS, PrefixFilter, shingle_sets
 from tests.llm import plain
 from tests.llm.corpora import (
@@ -58,6 +60,59 @@ def test_crowded_neighbourhoods_lose_no_link(spark, block_documents):
     assert bag(found, *RESULT) == bag(plain.components(rows, 4, "0.85"))
 
 
+def templated_pages(spark, count: int):
+    """Pages of 178 shared words and 18 of their own, which just fail to link.
+
+    Every tenth has the own words of the page before it, but for the last.
+    """
+    source = F.when(F.col("id") % 10 == 9, F.col("id") - 1).otherwise(F.col("id"))
+    own = [F.format_string(f"w%dx{place}", source if place < 17 else "id") for place in range(18)]
+    text = F.concat_ws(" ", F.lit(prose(1, 178)), *own)
+    return spark.range(count).select(F.col("id").alias("doc_id"), text.alias("text"))
+
+
+@pytest.fixture
+def dealt_texts(monkeypatch):
+    """How many texts each round of the join has sent to tiles."""
+    counts, connect = [], jaccard_join._connect
+
+    def counted(tiled, **options):
+        counts.append(tiled.count())
+        return connect(tiled, **options)
+
+    monkeypatch.setattr(jaccard_join, "_connect", counted)
+    return counts
+
+
+@pytest.mark.parametrize("pages", [4_000, 16_000])
+def test_of_templated_pages_only_the_true_near_copies_move(spark, dealt_texts, pages):
+    expected = [(n, 193, n - (n % 10 == 9), 1 + (n % 10 >= 8)) for n in range(pages)]
+    some = list(map(tuple, templated_pages(spark, 100).collect()))
+    assert plain.components(some, 4, "0.85") == expected[:100]
+
+    found = with_components(templated_pages(spark, pages), 4, 0.85)
+
+    assert bag(found, *RESULT) == bag(expected)
+    assert sum(dealt_texts) <= pages / 4
+
+
+def test_a_template_that_the_first_count_misses_is_found_in_its_crowd(
+    spark, dealt_texts, monkeypatch
+):
+    counts = [jaccard_join._commonness, lambda *_: np.zeros(2**SLOT_BITS, np.uint8)]
+    monkeypatch.setattr(jaccard_join, "_commonness", lambda *given: counts.pop()(*given))
+    found = with_components(templated_pages(spark, 2_000), 4, 0.85, block_documents=64)
+    assert bag(found, "component_size") == {(1,): 1_600, (2,): 400}
+    assert sum(dealt_texts) <= 500
+
+
+def test_a_document_that_one_order_clears_makes_no_visit(spark):
+    prefixes = {1: [10, 11, 20, 21], 2: [10, 12, 20, 22], 3: [10, 13, 23, 24]}
+    rows = [(node, 10, 0, 8, 0, 1, keys) for node, keys in prefixes.items()]
+    signed = spark.createDataFrame(rows, ["node", *SIGNATURE.names])
+    assert bag(plan_visits(signed, orders=2), "node", "home") == bag([(1, 1), (2, 1)])
+
+
 def test_more_orders_verify_fewer_pairs_and_find_the_same_links():
     texts = [edited(prose(1, 100), seed, 1 + seed % 4).encode() for seed in range(80)]
     sets, verified, links = shingle_sets(texts, 4), Counter(), {}
