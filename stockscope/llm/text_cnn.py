@@ -7,12 +7,15 @@ its maximum over the whole text, and a logistic layer weighs these maxima.
 Max pooling passes a gradient to just one window per filter, so from few labels it memorises texts
 before it finds the words that matter. Some channels of the embedding therefore hold counted
 evidence for the positive class; the others are learned by descent along with the filters.
+
+For the same reason a step needs only each filter's best window. Those are sought a section at a
+time, so a very long example costs little more memory than its words' numbers.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import cached_property
+from collections.abc import Callable, Iterator, Sequence
+from functools import cached_property, partial
 
 import numpy as np
 
@@ -22,7 +25,6 @@ from stockscope.llm.arrays import (
     eight_bytes,
     leading_bytes,
     mix,
-    offsets,
     ranges,
     split_words,
 )
@@ -37,6 +39,7 @@ _VIEW_BITS = 21
 _CHANNELS = _VIEWS + LEARNED_CHANNELS
 _GAP = max(FILTER_WIDTHS)
 _WORDS_AT_ONCE = 2**14
+_BYTES_AT_ONCE = 2**17
 _TEXTS_PER_CLASS = 16
 _FOLDS = 8
 _FILTER_RATE = 0.02
@@ -119,11 +122,12 @@ class TextCnn:
         self, texts: Sequence[bytes], labels: np.ndarray, steps: int, draw: np.random.Generator
     ) -> None:
         self.slots = _recurring_slots(texts)
-        rows = [self._row_of_slot[hashed_words([text])[0]] for text in texts]
+        rows = list(map(self._rows_of, texts))
         folds = np.argsort(np.argsort(labels, kind="stable")) % _FOLDS
         by_fold = np.zeros((_FOLDS, 2, len(self.slots) + 1), np.float32)
-        for fold, label, own in zip(folds, labels, rows):
-            by_fold[fold, label, own] += 1
+        one = np.float32(1)
+        for fold, label, text in zip(folds, labels, texts):
+            np.add.at(by_fold[fold, label], self._row_of_slot[_distinct_words(text)].ravel(), one)
         by_fold[:, :, 0] = 0
         counts = by_fold.sum(axis=0)
         share = (counts[1].sum() + 1) / (counts.sum() + 2)
@@ -136,13 +140,22 @@ class TextCnn:
         dense = [*self.filters, self.thresholds, self.weights, self.bias]
         optimiser = Adam(dense, _FILTER_RATE)
         classes = [np.flatnonzero(labels == label) for label in (0, 1)]
-        for _ in range(steps):
+        windows, next_search = {}, np.zeros(len(texts), int)
+
+        def embed(text: int, used: np.ndarray) -> np.ndarray:
+            counted = others[folds[text]].take(used).T
+            return np.hstack([counted, learned.take(used, axis=0).sum(axis=0)])
+
+        for step in range(steps):
             batch = np.concatenate([draw.choice(members, _TEXTS_PER_CLASS) for members in classes])
-            bounds = offsets([rows[text].shape[1] for text in batch])
-            counted, _ = _with_gaps(np.hstack([others[folds[t]][rows[t]] for t in batch]), bounds)
-            used, bounds = _with_gaps(np.hstack([rows[text] for text in batch]), bounds)
-            vectors = np.hstack([counted.T, sum(learned.take(view, axis=0) for view in used)])
-            gradients, positions, by_position = self._gradients(vectors, bounds, labels[batch])
+            for text in np.unique(batch[next_search[batch] <= step]):
+                windows[text] = self._best_windows(rows[text], partial(embed, text))
+                # A text of many sections keeps its windows for a while, once the filters settle.
+                next_search[text] = step + min(rows[text].shape[1] // _WORDS_AT_ONCE, step // 4)
+            used = np.hstack([windows[text] for text in batch])
+            vectors = np.vstack([embed(text, windows[text]) for text in batch])
+            best = np.arange(0, len(vectors), _GAP).reshape(len(batch), -1)
+            gradients, positions, by_position = self._gradients(vectors, best, labels[batch])
             optimiser.step(gradients)
             for view in used:
                 np.subtract.at(learned, view[positions], _EMBEDDING_RATE * by_position[:, _VIEWS:])
@@ -151,12 +164,31 @@ class TextCnn:
         views = np.eye(_VIEWS, dtype=np.float32)[np.append(0, self.slots >> _VIEW_BITS)]
         self.embedding = np.hstack([views * _evidence(counts, share)[:, None], learned])
 
+    def _rows_of(self, text: bytes) -> np.ndarray:
+        """The embedding's rows for each view of a text's words, and for the gaps around it."""
+        sections = [self._row_of_slot[slots] for slots in _hashed_sections(text)]
+        gap = np.zeros((_VIEWS, _GAP), np.int32)
+        return np.hstack([gap, *sections, gap])
+
+    def _best_windows(self, rows: np.ndarray, embed: Callable) -> np.ndarray:
+        """The rows of the words to which each filter responds most, one window after another."""
+        filters = np.arange(len(self.weights))
+        peaks, places = np.full(len(filters), -np.inf), np.zeros_like(filters)
+        for first in range(0, rows.shape[1] - _GAP, _WORDS_AT_ONCE):
+            responses = self._convolve(embed(rows[:, first : first + _WORDS_AT_ONCE + _GAP]))
+            best = responses.argmax(axis=1)
+            places = np.where(responses[filters, best] > peaks, first + best, places)
+            peaks = np.maximum(peaks, responses[filters, best])
+        return rows[:, np.add.outer(places, np.arange(_GAP)).ravel()]
+
     def _gradients(
-        self, vectors: np.ndarray, bounds: np.ndarray, labels: np.ndarray
+        self, vectors: np.ndarray, best: np.ndarray, labels: np.ndarray
     ) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-        """Gradients of the mean log loss for the dense layers, and for vectors at positions."""
-        responses = self._convolve(vectors)
-        best = np.stack([a + responses[:, a:b].argmax(axis=1) for a, b in zip(bounds, bounds[1:])])
+        """Gradients of the mean log loss for the dense layers, and for vectors at positions.
+
+        ``best`` has the position of each text's best window for each filter.
+        """
+        responses = self._convolve(np.vstack([vectors, vectors[:_GAP]]))
         hidden = np.maximum(np.take_along_axis(responses.T, best, axis=0) - self.thresholds, 0)
         errors = (self._probabilities(hidden) - labels) / len(labels)
         by_maximum = errors[:, None] * self.weights * (hidden > 0)
@@ -172,17 +204,39 @@ class TextCnn:
         return dense, np.vstack(positions).ravel(), np.vstack(by_position).reshape(-1, _CHANNELS)
 
 
+def _hashed_sections(text: bytes) -> Iterator[np.ndarray]:
+    """The slots of a text's words, a section of whole words at a time."""
+    text, start = text.translate(BARE_WORDS), 0
+    while start < len(text):
+        end = text.find(b" ", start + _BYTES_AT_ONCE) + 1 or len(text)
+        yield hashed_words([text[start:end]])[0]
+        start = end
+
+
+def _distinct_words(text: bytes) -> np.ndarray:
+    """The slots of a text's distinct words. A stem thus counts once for each of its forms."""
+    found = np.empty((_VIEWS, 0), np.int32)
+    for slots in _hashed_sections(text):
+        found = np.hstack([found, slots])
+        found = found[:, np.unique(found[0], return_index=True)[1]]
+    return found
+
+
 def _recurring_slots(texts: Sequence[bytes]) -> np.ndarray:
-    """The slots that more than one text has. Adding by index counts a repeated index once."""
-    holders = np.zeros(_VIEWS << _VIEW_BITS, np.int32)
-    for text in texts:
-        holders[hashed_words([text])[0]] += 1
-    return np.flatnonzero(holders > 1).astype(np.int32)
+    """The slots that more than one text has."""
+    last_holder = np.zeros(_VIEWS << _VIEW_BITS, np.min_scalar_type(len(texts)))
+    recurs = np.zeros(len(last_holder), bool)
+    for number, text in enumerate(texts, start=1):
+        for slots in _hashed_sections(text):
+            holders = last_holder[slots]
+            recurs[slots[(holders > 0) & (holders < number)]] = True
+            last_holder[slots] = number
+    return np.flatnonzero(recurs).astype(np.int32)
 
 
 def _with_gaps(columns: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Put blank words after each text, so that no filter spans two, and once more at the end."""
-    gaps = np.repeat(np.append(bounds[1:], bounds[-1]), _GAP)
+    """Put blank words before each text, so that no filter spans two, and once more at the end."""
+    gaps = np.repeat(bounds, _GAP)
     return np.insert(columns, gaps, 0, axis=1), bounds + _GAP * np.arange(len(bounds))
 
 

@@ -1,26 +1,43 @@
 """Scoring documents for toxicity, and flagging them by a threshold for each language.
 
 The classifier sees nothing but the text. It is fitted on a bounded sample of the labelled
-documents; all other labelled documents then calibrate the thresholds.
+documents. All labelled documents then calibrate the thresholds, each scored by a model that hasn't
+seen it: those in the sample by one fitted without their fold.
 """
 
 from __future__ import annotations
 
+import pickle
+import zlib
+from collections.abc import Iterator
+from itertools import compress
+from typing import NamedTuple
+
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stockscope.llm.batches import share, with_text_columns
-from stockscope.llm.tables import numbered, stage, utf8
+from stockscope.llm.batches import map_rows, portions, share, with_text_columns
+from stockscope.llm.tables import numbered, release, stage, utf8
 from stockscope.llm.text_cnn import TextCnn
 from stockscope.operators.skew import broadcast_if_small, null_safe_join
 
 SAMPLE_ROWS = 8_000
 SAMPLE_BYTES = 32 * 2**20
 DEFAULT_THRESHOLD = 0.5
+FOLDS = 3
+PRIOR_EXAMPLES = 10
 
-_CALIBRATION_EVERY = 8
 _THRESHOLD_STEPS = 100
+_FITTED = pa.schema({"fold": pa.int64(), "result": pa.binary()})
+
+
+class Thresholds(NamedTuple):
+    by_language: DataFrame
+    """``lang`` and ``threshold`` of each language that has labels."""
+    pooled: float
+    """The threshold of all languages together, which is also that of any other."""
 
 
 def score_toxicity(
@@ -32,8 +49,8 @@ def score_toxicity(
     """``doc_id``, ``lang``, ``score``, the language's ``threshold`` and ``flagged`` for every row.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). The model is fitted on at most ``sample_rows``
-    whole texts of ``sample_bytes`` together, up to a third of them toxic. An eighth of the labels
-    is always left for calibration.
+    whole texts of ``sample_bytes`` together, up to a third of them toxic. A very long text is
+    fitted uncut if it is within that budget.
 
     Labels with a null in either column are ignored, and if a document's labels disagree it is
     toxic. A null or empty text gets the score of a text without telling words. Without examples of
@@ -47,12 +64,15 @@ def score_toxicity(
     chosen = _choose_examples(known, sample_rows)
     total, toxic = known.select(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
     examples = _fetch_examples(documents, chosen, sample_rows, sample_bytes)
-    model = TextCnn(*examples, prior=(toxic + 1) / (total + 3))
+    texts, classes = examples["content"].to_pylist(), examples["toxic"].to_pylist()
+    model, unseen_scores = _fit(documents.sparkSession, texts, classes, (toxic + 1) / (total + 3))
+    fitted = examples.drop_columns("content").append_column("score", pa.array(unseen_scores))
+    fitted = documents.sparkSession.createDataFrame(fitted)
 
     scored = stage(with_scores(documents.select("doc_id", "lang", "text"), model).drop("text"))
-    unseen = known.join(F.broadcast(chosen), "doc_id", "left_anti")
-    thresholds = stage(calibrate_thresholds(scored.join(unseen, "doc_id")))
-    threshold = F.coalesce("threshold", F.lit(DEFAULT_THRESHOLD))
+    others = known.join(F.broadcast(fitted), "doc_id", "left_anti").join(scored, "doc_id")
+    thresholds, pooled = calibrate_thresholds(others.unionByName(fitted))
+    threshold = F.coalesce("threshold", F.lit(pooled))
     return null_safe_join(scored, broadcast_if_small(thresholds), ["lang"], "left").select(
         *scored.columns,
         threshold.alias("threshold"),
@@ -67,49 +87,80 @@ def with_scores(documents: DataFrame, model: TextCnn) -> DataFrame:
     return with_text_columns(documents, schema, lambda texts: [shared.value.scores(texts)])
 
 
-def calibrate_thresholds(scored: DataFrame, min_examples: int = 10) -> DataFrame:
-    """The ``threshold`` with the best F1 for each ``lang`` of rows with ``score`` and ``toxic``.
+def calibrate_thresholds(scored: DataFrame, prior_examples: int = PRIOR_EXAMPLES) -> Thresholds:
+    """Thresholds for each ``lang`` of rows with ``score`` and ``toxic``, and for all together.
 
-    Thresholds are hundredths, and of equally good ones that nearest to one half wins. A language
-    needs ``min_examples`` of each class to get one.
+    A group's own threshold is the middle of the hundredths that give it the best F1. It counts for
+    as many examples as the group's rarer class has, against ``prior_examples`` for a more general
+    one: the pooled threshold for a language, and one half for the pooled threshold. So a language
+    with few labels moves only a little, and none is left out.
     """
     step = F.least(F.floor(F.col("score") * _THRESHOLD_STEPS), F.lit(_THRESHOLD_STEPS - 1))
-    histogram = scored.groupBy("lang", step.alias("step")).agg(
-        F.sum("toxic").alias("toxic"), F.count("*").alias("rows")
-    )
-    at_or_above = (
-        histogram.withColumn("step", F.explode(F.sequence(F.lit(0), "step")))
+    counts = F.sum("toxic").alias("toxic"), F.count("*").alias("rows")
+    histogram = stage(scored.groupBy("lang", step.alias("step")).agg(*counts))
+    overall = _shrunk(histogram.withColumn("lang", F.lit("")), DEFAULT_THRESHOLD, prior_examples)
+    _, pooled = overall.first() or (None, DEFAULT_THRESHOLD)
+    return Thresholds(stage(_shrunk(histogram, pooled, prior_examples)), pooled)
+
+
+def _shrunk(histogram: DataFrame, general: float, prior_examples: int) -> DataFrame:
+    language, toxic = Window.partitionBy("lang"), F.col("toxic")
+    own, examples = F.col("own"), F.least(toxic, F.col("rows") - toxic)
+    merit = F.struct(2 * F.col("caught") / (F.col("flagged") + toxic), own)
+    threshold = (examples * own + prior_examples * general) / (examples + prior_examples)
+    return (
+        histogram.repartition("lang")
+        .withColumn("step", F.explode(F.sequence(F.lit(0), "step")))
         .groupBy("lang", "step")
         .agg(F.sum("toxic").alias("caught"), F.sum("rows").alias("flagged"))
-    )
-    language = Window.partitionBy("lang")
-    toxic, threshold = F.col("toxic"), F.col("step") / _THRESHOLD_STEPS
-    f1 = 2 * F.col("caught") / (F.col("flagged") + toxic)
-    merit = F.struct(f1, -F.abs(threshold - DEFAULT_THRESHOLD), threshold)
-    return (
-        at_or_above.withColumn("toxic", F.max("caught").over(language))
-        .withColumn("clean", F.max("flagged").over(language) - toxic)
-        .where(F.least("toxic", "clean") >= min_examples)
+        .groupBy("lang", "caught", "flagged")
+        .agg((F.avg("step") / _THRESHOLD_STEPS).alias("own"))
+        .withColumn("toxic", F.max("caught").over(language))
+        .withColumn("rows", F.max("flagged").over(language))
         .groupBy("lang")
         .agg(F.max_by(threshold, merit).alias("threshold"))
     )
 
 
+def _fit(
+    spark: SparkSession, texts: list[bytes], labels: list[int], prior: float
+) -> tuple[TextCnn, np.ndarray]:
+    """The model of the whole sample, and each text's score by a model fitted without its fold.
+
+    The models are fitted side by side, a task each. Copies of a text share their fold.
+    """
+    sample = share(spark, texts)
+    folds = np.array([zlib.crc32(text) % FOLDS for text in texts])
+
+    def fit(rows: Iterator[tuple]) -> Iterator:
+        for (fold,) in rows:
+            seen = folds != fold
+            model = TextCnn(list(compress(sample.value, seen)), list(compress(labels, seen)), prior)
+            unseen = portions(compress(sample.value, ~seen))
+            scores = [score for part in unseen for score in model.scores(part)]
+            yield [fold], [pickle.dumps(scores if fold < FOLDS else model.__getstate__())]
+
+    tasks = spark.range(FOLDS + 1, numPartitions=FOLDS + 1)
+    results = {fold: pickle.loads(found) for fold, found in map_rows(tasks, _FITTED, fit).collect()}
+    sample.destroy()
+    model, scores = TextCnn([], [], prior), np.zeros(len(texts))
+    vars(model).update(results.pop(FOLDS))
+    for fold, found in results.items():
+        scores[folds == fold] = found
+    return model, scores
+
+
 def _choose_examples(known: DataFrame, rows: int) -> DataFrame:
-    draw = F.xxhash64("doc_id")
-    eligible = known.where(F.pmod(draw, _CALIBRATION_EVERY) != 0)
     toxic, clean = (
-        eligible.where(F.col("toxic") == label).orderBy(draw).limit(limit)
+        known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id")).limit(limit)
         for label, limit in ((1, rows // 3), (0, rows - rows // 3))
     )
     return stage(toxic.union(clean))
 
 
-def _fetch_examples(
-    documents: DataFrame, chosen: DataFrame, rows: int, budget: int
-) -> tuple[list[bytes], list[int]]:
-    """The texts and labels of as many chosen documents as fit, measured before they are fetched."""
-    texts = documents.select("doc_id", utf8().alias("content"))
+def _fetch_examples(documents: DataFrame, chosen: DataFrame, rows: int, budget: int) -> pa.Table:
+    """As many chosen documents as fit, with their labels, measured before they are fetched."""
+    texts = documents.select("doc_id", "lang", utf8().alias("content"))
     examples = numbered(texts.join(F.broadcast(chosen), "doc_id"), "row")
     draw = F.xxhash64("content", "doc_id").alias("draw")
     sizes = examples.groupBy(draw).agg(F.min("row"), F.max(F.length("content")))
@@ -119,6 +170,6 @@ def _fetch_examples(
             budget -= size
             fitting.append(row)
     wanted = examples.sparkSession.createDataFrame(pa.table({"row": pa.array(fitting, pa.int64())}))
-    fetched = examples.join(F.broadcast(wanted), "row").select(draw, "content", "toxic")
-    ordered = sorted(fetched.collect())
-    return [bytes(row.content) for row in ordered], [row.toxic for row in ordered]
+    fetched = examples.join(F.broadcast(wanted), "row").select(draw, "*").drop("row").toArrow()
+    release(examples)
+    return fetched.sort_by("draw").drop_columns("draw")

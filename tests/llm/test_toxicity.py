@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockscope.llm import queries
-from stockscope.llm.text_cnn import TextCnn
+from stockscope.llm.text_cnn import TextCnn, hashed_words
 from stockscope.llm.toxicity import calibrate_thresholds, score_toxicity
 from tests.llm.corpora import bag, frame, odd_rows, prose, table_rows, with_clashes
 
@@ -56,21 +57,65 @@ def test_gradients_agree_with_finite_differences(model):
         odds = np.maximum(pooled.T - model.thresholds, 0) @ model.weights + model.bias
         return np.logaddexp(0, np.where(labels, -odds, odds)).mean()
 
-    _, positions, by_position = model._gradients(vectors, bounds, labels)
+    responses = model._convolve(vectors)
+    best = np.stack([a + responses[:, a:b].argmax(axis=1) for a, b in zip(bounds, bounds[1:])])
+    _, positions, by_position = model._gradients(vectors, best, labels)
     nudge = draw.normal(0, 1e-6, vectors.shape)
     expected = loss(vectors + nudge) - loss(vectors)
     assert (by_position * nudge[positions]).sum() == pytest.approx(expected, rel=1e-3)
 
 
-def test_each_language_gets_the_threshold_that_separates_its_scores(spark):
-    scores = {"low": (0.105, 0.305), "high": (0.705, 1.0), None: (0.0, 0.9)}
-    rows = [(lang, pair[toxic], toxic) for lang, pair in scores.items() for toxic in (0, 1)] * 10
-    rows.append(("rare", 0.2, 1))
+def test_scores_equal_a_forward_pass_in_plain_loops(model):
+    row_of = {slot: row for row, slot in enumerate(model.slots.tolist(), start=1)}
+    texts = [b"", b"grubnik", *(labelled_text(seed)[0].encode() for seed in range(500, 506))]
+    expected = []
+    for text in texts:
+        words = [[None]] * 3 + hashed_words([text])[0].T.tolist()
+        vectors = [sum(model.embedding[row_of.get(slot, 0)] for slot in word) for word in words]
+        filters = [taps[:, number] for taps in model.filters for number in range(taps.shape[1])]
+        odds = float(model.bias[0])
+        for taps, threshold, weight in zip(filters, model.thresholds, model.weights):
+            starts = range(len(vectors))
+            peak = max(sum(tap @ word for tap, word in zip(taps, vectors[at:])) for at in starts)
+            odds += weight * max(peak - threshold, 0)
+        expected.append(1 / (1 + np.exp(-odds)))
+    assert model.scores(texts) == pytest.approx(expected, rel=1e-3)
+
+
+def test_a_huge_example_is_learned_from_uncut_and_in_little_memory():
+    texts, labels = zip(*map(labelled_text, range(36)))
+    texts = [text.encode() for text in (*texts, "quibbleton")]
+
+    def fit(padding: bytes) -> tuple[TextCnn, int]:
+        examples = [*texts, padding + b" quibbleton"]
+        tracemalloc.start()
+        try:
+            return TextCnn(examples, [*labels, 1, 1], 0.25, 10), tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    padding = (prose(1, 10_000).encode() * 110)[: 8 * 2**20]
+    (_, usual), (model, peak) = fit(b""), fit(padding)
+    assert peak - usual < 6 * len(padding)
+    assert set(hashed_words([b"quibbleton"])[0].ravel()) <= set(model.slots)
+
+
+def test_each_language_moves_from_the_pooled_threshold_as_far_as_its_labels_bear(spark):
+    scores = {"low": (0.105, 0.305), "high": (0.705, 1.0), None: (0.0, 0.905)}
+    rows = [(lang, pair[toxic], toxic) for lang, pair in scores.items() for toxic in (0, 1)] * 90
+    rows += [("rare", 0.405, 1), ("rare", 0.005, 0), ("all clean", 0.005, 0)]
     scored = spark.createDataFrame(rows, "lang string, score double, toxic int")
-    assert bag(calibrate_thresholds(scored)) == bag([("low", 0.3), ("high", 0.71), (None, 0.5)])
 
+    by_language, pooled = calibrate_thresholds(scored)
 
-def test_odd_rows_and_odd_labels(spark):
+    assert pooled == pytest.approx((271 * 0.205 + 10 * 0.5) / 281)
+    own = {"low": (90, 0.205), "high": (90, 0.85), None: (90, 0.455), "rare": (1, 0.205)}
+    expected = {lang: (n * best + 10 * pooled) / (n + 10) for lang, (n, best) in own.items()}
+    assert dict(by_language.collect()) == pytest.approx({**expected, "all clean": pooled})
+
+
+@pytest.mark.parametrize("sample_bytes", [100_000, 2**25])
+def test_odd_rows_and_odd_labels(spark, sample_bytes):
     examples = {number: labelled_text(number) for number in range(100, 300)}
     rows = [*odd_rows(), *((number, text) for number, (text, _) in examples.items())]
     labels = [(number, toxic) for number, (_, toxic) in examples.items()]
@@ -78,7 +123,7 @@ def test_odd_rows_and_odd_labels(spark):
     documents = with_clashes(frame(spark, rows), "score", "toxic").withColumn(
         "lang", F.when(F.col("doc_id") % 2 == 0, "en")
     )
-    found = score_toxicity(documents, label_table(spark, labels), sample_bytes=100_000).collect()
+    found = score_toxicity(documents, label_table(spark, labels), 8_000, sample_bytes).collect()
     assert bag(found, "doc_id", "flagged") == bag(
         (doc_id, any(insult in (text or "") for insult in INSULTS)) for doc_id, text in rows
     )
@@ -104,3 +149,6 @@ def test_the_job_on_held_out_documents(spark, medium_dir):
         for kind in (0, 1)
     )
     assert clean < 0.03 and toxic >= 0.7
+    langs = dict(table_rows(medium_dir, "documents", "doc_id", "lang"))
+    thresholds = {(langs[doc_id], row.language_threshold) for doc_id, row in found.items()}
+    assert len(thresholds) == 4 and len({value for _, value in thresholds} - {0.5}) >= 2
