@@ -8,13 +8,16 @@ import numpy as np
 
 from stockscope.llm.adam import Adam
 
+# A token whose own label is this near to certain adds nothing to the gradient.
+_NEGLIGIBLE = 1e-3
+
 
 class Chains:
     """Sequences of tokens laid end to end, arranged to be walked one position at a time."""
 
     def __init__(self, firsts: np.ndarray):
         """``firsts`` tells for each token whether it begins a sequence."""
-        starts = np.flatnonzero(firsts)
+        self.firsts, starts = firsts, np.flatnonzero(firsts)
         lengths = np.diff(starts, append=len(firsts))
         order = np.argsort(-lengths, kind="stable")
         self.starts = starts[order]
@@ -28,7 +31,23 @@ class Chains:
 
 
 def viterbi(emissions: np.ndarray, transitions: np.ndarray, chains: Chains) -> np.ndarray:
-    """Each token's label on the best path of its sequence, which starts as if after label 0."""
+    """Each token's label on the best path of its sequence, which starts as if after label 0.
+
+    Any path differs from that of label 0 alone by a sum with a term for each token of another
+    label. A sequence in which no such term can be positive keeps label 0, and isn't searched.
+    """
+    leaving = transitions[:, 0]
+    entering = (transitions - transitions[0, 0] + leaving - leaving[:, None]).max(axis=0)
+    gaining = np.flatnonzero(emissions + entering > emissions[:, :1] + entering[0]) // len(leaving)
+    sequences = np.cumsum(chains.firsts)
+    searched = np.isin(sequences, sequences[gaining])
+    labels = np.zeros(len(emissions), np.int64)
+    chains = Chains(chains.firsts[searched])
+    labels[searched] = _best_paths(emissions[searched], transitions, chains)
+    return labels
+
+
+def _best_paths(emissions: np.ndarray, transitions: np.ndarray, chains: Chains) -> np.ndarray:
     best = emissions.copy()
     best[chains.starts] += transitions[0]
     for tokens in chains.later_tokens():
@@ -70,7 +89,8 @@ class Crf:
     """The weights of a field whose tokens are described by several categorical attributes.
 
     An attribute is given as each token's code and the features of each code, so that the features
-    of a value are looked up once however often it occurs.
+    of a value are looked up once however often it occurs. Tokens cost nothing where their code is 0
+    and has no features.
     """
 
     def __init__(
@@ -79,8 +99,8 @@ class Crf:
         labels: np.ndarray,
         chains: Chains,
         allowed: np.ndarray,
-        steps: int = 60,
-        penalty: float = 1.5,
+        steps: int = 50,
+        penalty: float = 0.5,
     ):
         """Maximise the penalised likelihood of the labels, with only ``allowed`` transitions."""
         features = (feature for _, values in attributes for value in values for feature in value)
@@ -92,30 +112,35 @@ class Crf:
         previous[chains.starts] = 0
         observed = np.zeros(allowed.shape)
         np.add.at(observed, (previous, labels), 1)
+        known = [self._known_features(values) for _, values in attributes]
         optimiser = Adam([self.weights, learned], rate=0.2)
         for _ in range(steps):
-            emissions = self._emissions(attributes).astype(float)
+            emissions = self._emissions(attributes, known).astype(float)
             errors, expected = expectations(emissions, learned + barrier, chains)
             errors[np.arange(len(labels)), labels] -= 1
-            by_weight = penalty * self.weights
-            for codes, values in attributes:
-                by_value = np.stack([np.bincount(codes, e, len(values)) for e in errors.T], axis=1)
-                owners, rows = self._known_features(values)
-                np.add.at(by_weight, rows, by_value[owners])
+            mistaken = np.flatnonzero(errors[np.arange(len(labels)), labels] < -_NEGLIGIBLE)
+            errors, by_weight = np.asfortranarray(errors[mistaken]), penalty * self.weights
+            for (codes, values), (owners, rows) in zip(attributes, known):
+                codes = codes[mistaken]
+                described = _described(codes, values)
+                by_value = _sums(codes[described], errors[described], len(values))
+                by_weight += _sums(rows, by_value[owners], len(by_weight))
             optimiser.step([by_weight, expected - observed + penalty * learned])
         self.transitions = (learned + barrier).astype(np.float32)
 
     def decode(self, attributes: list[tuple[np.ndarray, list[list]]], chains: Chains) -> np.ndarray:
         """The most probable label of each token."""
-        return viterbi(self._emissions(attributes), self.transitions, chains)
+        known = [self._known_features(values) for _, values in attributes]
+        return viterbi(self._emissions(attributes, known), self.transitions, chains)
 
-    def _emissions(self, attributes: list[tuple[np.ndarray, list[list]]]) -> np.ndarray:
+    def _emissions(
+        self, attributes: list[tuple[np.ndarray, list[list]]], known: list[np.ndarray]
+    ) -> np.ndarray:
         emissions = np.zeros((len(attributes[0][0]), self.weights.shape[1]), np.float32)
-        for codes, values in attributes:
-            by_value = np.zeros((len(values), self.weights.shape[1]), np.float32)
-            owners, rows = self._known_features(values)
-            np.add.at(by_value, owners, self.weights[rows])
-            emissions += by_value.take(codes, axis=0)
+        for (codes, values), (owners, rows) in zip(attributes, known):
+            by_value = _sums(owners, self.weights[rows], len(values)).astype(np.float32)
+            described = _described(codes, values)
+            emissions[described] += by_value.take(codes[described], axis=0)
         return emissions
 
     def _known_features(self, values: list[list]) -> np.ndarray:
@@ -127,3 +152,14 @@ class Crf:
             if feature in self._rows
         ]
         return np.array(pairs, np.int64).reshape(-1, 2).T
+
+
+def _described(codes: np.ndarray, values: list[list]) -> np.ndarray | slice:
+    """The tokens for which an attribute may have features."""
+    return slice(None) if values[0] else np.flatnonzero(codes != 0)
+
+
+def _sums(groups: np.ndarray, rows: np.ndarray, count: int) -> np.ndarray:
+    """The sum of the rows in each of so many groups."""
+    groups = groups.astype(np.int64, copy=False)
+    return np.stack([np.bincount(groups, column, count) for column in rows.T], axis=1)

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from stockscope.llm.batches import share, with_text_columns
+from stockscope.llm.batches import portions, share, with_text_columns
 from stockscope.llm.pii_examples import SPAN
 from stockscope.llm.pii_patterns import Span, in_code_points, pattern_spans
 from stockscope.llm.pii_tagger import PiiTagger
@@ -18,6 +17,7 @@ from stockscope.llm.tables import stage, utf8
 MAX_EXAMPLE_BYTES = 4 * 2**20
 
 _SPAN_BYTES = 24
+_SECTION_BYTES = 2**19
 _FOUND = pa.schema({"spans": pa.list_(pa.struct([*SPAN, ("by_pattern", pa.bool_())]))})
 
 
@@ -50,21 +50,38 @@ def with_personal_data(documents: DataFrame, tagger: PiiTagger) -> DataFrame:
 
     Those ``by_pattern`` are all e-mail addresses, IPv4 addresses, card numbers that pass the Luhn
     check and international phone numbers. The tagger reads every word too, and adds what overlaps
-    none of them: national phone and id numbers, disguised addresses, IPv6 and the like. Spans are
-    ordered by kind, as in the tagger's ``kinds``, and then by start.
+    none of them: national phone and id numbers, disguised addresses, IPv6, secrets and the like.
+    Spans are ordered by kind, as in the tagger's ``kinds``, and then by start.
 
-    Each row is read alone, without any shuffle. Null and empty texts have no spans.
+    Each row is read alone, without any shuffle, and a long text some lines at a time. Null and
+    empty texts have no spans.
     """
     shared = share(documents.sparkSession, tagger)
 
     def find(texts: list[bytes]) -> list:
-        patterns = [pattern_spans(text) for text in texts]
-        merge = partial(_merge, kinds=shared.value.kinds)
-        return [list(map(merge, texts, patterns, shared.value.tag(texts, patterns)))]
+        found = [([], []) for _ in texts]
+        for sections in portions(_sections(texts), _SECTION_BYTES, lambda section: len(section[2])):
+            owners, starts, contents = zip(*sections)
+            patterns = list(map(pattern_spans, contents))
+            tagged = shared.value.tag(contents, patterns)
+            for owner, start, *own in zip(owners, starts, patterns, tagged):
+                for so_far, spans in zip(found[owner], own):
+                    so_far += (Span(kind, start + first, start + end) for kind, first, end in spans)
+        return [[_merge(text, *spans, shared.value.kinds) for text, spans in zip(texts, found)]]
 
     return with_text_columns(documents, _FOUND, find)
 
 
+def _sections(texts: Sequence[bytes]) -> Iterator[tuple[int, int, bytes]]:
+    """The texts in runs of whole lines, each with its text's number and its start there."""
+    for number, text in enumerate(texts):
+        start = 0
+        while start < len(text):
+            end = text.find(b"\n", start + _SECTION_BYTES) + 1 or len(text)
+            yield number, start, text[start:end]
+            start = end
+
+
 def _byte_spans(example: Row) -> list[Span]:
     text = example.content.decode()
     return [

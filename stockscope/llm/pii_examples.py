@@ -6,93 +6,81 @@ corpus. The labels are then right by construction, and the tagger holds no one's
 
 from __future__ import annotations
 
-import random
-import re
-import string
-from collections.abc import Iterator
+from collections.abc import Callable, Sequence
+from random import Random
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockscope.llm.batches import map_rows
-from stockscope.llm.pii_patterns import luhn_remainder, pattern_spans
+from stockscope.llm.pii_forms import CUES, FORMS, fill
+from stockscope.llm.pii_patterns import pattern_spans
 
 SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
-
-# In a form, # is a digit, N a number up to 255, H some hex digits, W a word and C a check digit.
-PERSONAL_FORMS = {
-    "email": ("W@W.W", "W.W##@W#.W.W", "W [at] W [dot] W", "W.W (at) W.W", "W[at]W.W", "W(at)W.W"),
-    "ip": ("N.N.N.N", "H:H:H:H:H:H:H:H", "H:H::H:H", "H:H:H::H", "H:H::H"),
-    "card": ("4##############C", "5### #### #### ###C", "4###-####-####-###C", "37## ###### ####C"),
-    "phone": (
-        *("+1 (###) ###-####", "+## ## #### ####", "+###########", "(###) ###-####"),
-        *("###-###-####", "###.###.####", "1-###-###-####", "0###/#######", "0#.##.##.##.##"),
-    ),
-    "national_id": ("###-##-####", "###.###.###-##"),
-}
-HARMLESS_FORMS = (
-    *("#", "##", "###", "####", "#####", "########", "##########", "##.##", "$#,###.##", "##%"),
-    *("####-##-##", "##/##/####", "##.##.####", "##:##", "##:##:##", "####-####", "###-###"),
-    *("N.N.N", "v#.##", "978-#-###-#####-#", "#.###.###", "###-####"),
-    *("(####)", "(###)", "[#]", "[W]", "(W)", "+#", "+## ###", "+# (###)", "@W", "W@W", "W.W"),
-    *("W [W] W", "W (W) W", "https://W.W/W", "W-W-W", "W::W", "W = \"HHHHHHHHHH\"", "|", "W:"),
-    *("#### ####", "## ## ##"),
-)
-# Shaped just like personal data, but failing its check.
-NEAR_MISSES = ("#" * 16, "#### #### #### ####", "####-####-####-####", "9##.N.N.N", "N.N.3##.N")
+EXAMPLES = 2_500
 
 _EXAMPLES = pa.schema({"text": pa.string(), "spans": pa.list_(SPAN)})
 _CONTEXT_WORDS = 16
+# Harmless values are drawn about as often as all others together, and phone numbers vary most.
+_KINDS = (*FORMS, "phone", "secret", "secret", *[None] * 8)
 
 
-def made_up_examples(documents: DataFrame, contexts: int = 500, examples: int = 2_500) -> DataFrame:
-    """So many rows of ``text`` and ``spans``, set in the words of about ``contexts`` documents.
+def made_up_examples(
+    documents: DataFrame, contexts: int = 500, examples: int = EXAMPLES
+) -> DataFrame:
+    """So many rows of ``text`` and ``spans``, set in the words of up to ``contexts`` documents.
 
-    Words with a digit or an at sign are left out of the contexts, as they may be personal data.
-    Without documents, or where they have no words, the contexts are made up too.
+    These are chosen by hash, and so alike however the table is stored. Words with a digit or an at
+    sign are left out, as they may be personal data. Without documents, or where they have no words,
+    the contexts are made up too.
     """
-
-    def compose(rows: Iterator[tuple]) -> Iterator:
-        phrases = sorted(words for (words,) in rows if words) or [[]]
-        draw = random.Random(0)
-        yield zip(*(_example(draw.choice(phrases), draw) for _ in range(examples)))
-
     words = F.regexp_extract_all("text", F.lit(r"(?<!\S)[^\s0-9@]{1,40}(?!\S)"), 0)
     start = F.pmod(F.hash("text"), F.greatest(F.size(words) - _CONTEXT_WORDS, F.lit(1))) + 1
-    sample = documents.sample(min(1.0, contexts / max(documents.count(), 1)), seed=0)
-    phrases = sample.select(F.slice(words, start, F.lit(_CONTEXT_WORDS)))
-    return map_rows(phrases.repartition(1), _EXAMPLES, compose)
-
-
-def _example(context: list[str], draw: random.Random) -> tuple[str, list[tuple]]:
-    """A line with up to three values between, before or after words of the context."""
-    text, spans = "", []
-    for remaining in reversed(range(draw.randint(1, 4))):
-        for _ in range(draw.randint(0, 3)):
-            text += (draw.choice(context) if context else _fill("W", draw)) + " "
-        if not remaining:
-            break
-        kind = draw.choice([*PERSONAL_FORMS, *[None] * len(PERSONAL_FORMS)])
-        forms = PERSONAL_FORMS.get(kind) or draw.choice([HARMLESS_FORMS] * 3 + [NEAR_MISSES])
-        value = _fill(draw.choice(forms), draw)
-        if kind:
-            spans.append((kind, len(text), len(text) + len(value)))
-        elif pattern_spans(value.encode()):
+    sample = documents.where(F.pmod(F.xxhash64("text"), documents.count() // contexts + 1) == 0)
+    phrases = sample.select(F.slice(words, start, F.lit(_CONTEXT_WORDS)).alias("words"))
+    phrases = phrases.dropna().distinct().orderBy(F.xxhash64("words")).limit(contexts)
+    lines = compose_examples([row.words for row in phrases.collect()], examples)
+    rows = [{"text": text, "spans": spans} for text, spans in lines]
+    return documents.sparkSession.createDataFrame(pa.Table.from_pylist(rows, _EXAMPLES))
+
+
+def compose_examples(
+    contexts: Sequence[list[str]],
+    count: int = EXAMPLES,
+    seed: int = 0,
+    admits: Callable[[str, str], bool] = lambda kind, form: True,
+) -> list[tuple[str, list[tuple]]]:
+    """Lines with up to three values between, before or after words of a context, and their spans.
+
+    Only forms that ``admits`` accepts for their kind are used, so others can be kept for a test.
+    """
+    draw, lines = Random(seed), []
+    for _ in range(count):
+        context, text, spans = draw.choice(contexts or [[]]), "", []
+        for remaining in reversed(range(draw.randint(1, 4))):
+            for _ in range(draw.randint(bool(text and remaining), 3)):
+                text += (draw.choice(context) if context else fill("W", draw)) + " "
+            kind = draw.choice(_KINDS)
+            form = FORMS[kind](draw)
+            value = fill(form, draw)
             # One random number in ten passes the card check, and so is no harmless example.
-            continue
-        text += value + draw.choice([" ", " ", " ", ", ", ". "])
-    return text, spans
-
-
-def _fill(form: str, draw: random.Random) -> str:
-    def part(sign: re.Match) -> str:
-        if sign[0] == "W":
-            return "".join(draw.choices(string.ascii_lowercase, k=draw.randint(2, 8)))
-        if sign[0] == "H":
-            return f"{draw.getrandbits(draw.choice([8, 16, 16])):x}"
-        return str(draw.randrange(256 if sign[0] == "N" else 10))
-
-    value = re.sub("[#NHW]", part, form)
-    digits = re.sub(r"\D", "", value.replace("C", "0")).encode()
-    return value.replace("C", str(-luhn_remainder(digits) % 10))
+            if remaining and (admits(kind, form) if kind else not pattern_spans(value.encode())):
+                before, after = _setting(kind, form, draw)
+                text += before
+                spans += [(kind, len(text), len(text) + len(value))] if kind else []
+                text += value + after + draw.choice([" ", " ", " ", ", ", ". "])
+        lines.append((text, spans))
+    return lines
+
+
+def _setting(kind: str | None, form: str, draw: Random) -> tuple[str, str]:
+    """What stands before and after a value. Only its cue tells a secret from a checksum."""
+    needs_cue = kind == "secret" and "X" in form
+    quotes = draw.choice(['""', "''", *[("", "")] * (2 if kind == "secret" else 10), "()", "()"])
+    if not needs_cue and draw.random() > (0.7 if kind == "secret" else 0.25):
+        return quotes[0], quotes[1]
+    is_decoy = kind is None and "X" not in form and draw.random() < 0.3
+    cue = draw.choice(CUES[draw.choice(list(CUES)) if is_decoy else kind])
+    cue = fill(draw.choice(["", "", "", "W_"]), draw) + cue
+    cue = draw.choice([cue, cue, cue.capitalize(), cue.upper()])
+    return cue + draw.choice([" ", " ", ": ", ": ", ":", " = ", "="]) + quotes[0], quotes[1]

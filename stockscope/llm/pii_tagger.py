@@ -1,31 +1,20 @@
-"""Tagging personal data by the shapes of words, with a conditional random field.
+"""Tagging personal data with a conditional random field.
 
-A word's shape has ``9`` for each digit and ``a`` or ``A`` for each run of letters, and keeps other
-signs: ``(974)`` is ``(999)``. Each line is one sequence, and its words are labelled as outside, or
-as the beginning or the inside of a kind of personal data.
+Each line is one sequence, and its tokens are labelled as outside, or as the beginning or the inside
+of a kind of personal data.
 """
 
 from __future__ import annotations
 
-import re
-import string
 from collections.abc import Sequence
 
 import numpy as np
 
-from stockscope.llm.arrays import Words, adjoining, changes, split_words, word_table
+from stockscope.llm.arrays import changes
 from stockscope.llm.crf import Chains, Crf
+from stockscope.llm.pii_features import Attribute, Tokens
 from stockscope.llm.pii_patterns import PATTERN_KINDS, Span, pattern_spans
 
-_CONTEXT = (-2, -1, 0, 1, 2)
-_OPENING, _CLOSING = b"\"'<", b"\"'>.,;:!?"
-_WORDS = word_table(lower=False)
-_SHAPES = bytes.maketrans(
-    (string.digits + string.ascii_uppercase + string.ascii_lowercase).encode()
-    + bytes(range(128, 256)),
-    b"9" * 10 + b"A" * 26 + b"a" * (26 + 128),
-)
-
 
 class PiiTagger:
     """A trained tagger. Label 0 is outside; kind ``k`` begins with ``2k + 1``, then ``2k + 2``."""
@@ -37,83 +26,45 @@ class PiiTagger:
         """
         labelled = {span.kind for own in spans for span in own}
         self.kinds = (*PATTERN_KINDS, *sorted(labelled.difference(PATTERN_KINDS)))
-        words = split_words(texts, _WORDS)
-        attributes, chains = _describe(texts, words, [pattern_spans(text) for text in texts])
+        tokens = Tokens(texts)
+        truth = _labels(tokens, spans, self.kinds)
+        self._cues = tokens.cues_of(truth % 2 == 1)
+        attributes, chains = self._describe(tokens, [pattern_spans(text) for text in texts])
         labels = np.arange(2 * len(self.kinds) + 1)
         same_kind = (labels[:, None] + 1) // 2 == (labels + 1) // 2
         allowed = same_kind | (labels % 2 == 1) | (labels == 0)
-        truth = _labels(words, spans, self.kinds)
         truth[chains.starts] -= ~allowed[0, truth[chains.starts]]
         self._field = Crf(attributes, truth, chains, allowed)
 
     def tag(self, texts: Sequence[bytes], patterns: Sequence[Sequence[Span]]) -> list[list[Span]]:
         """The byte spans found in each text, given its ``pattern_spans``."""
-        words = split_words(texts, _WORDS)
-        labels = np.append(self._field.decode(*_describe(texts, words, patterns)), 0)
+        tokens = Tokens(texts)
+        labels = np.append(self._field.decode(*self._describe(tokens, patterns)), 0)
         found = [[] for _ in texts]
         for first in np.flatnonzero(labels % 2).tolist():
             last = first
             while labels[last + 1] == labels[first] + 1:
                 last += 1
-            owner = np.searchsorted(words.bounds, first, "right") - 1
-            start = int(words.starts[first] - words.text_starts[owner])
-            end = int(words.starts[last] + words.lengths[last] - words.text_starts[owner])
-            value = texts[owner][start:end].lstrip(_OPENING)
-            start = end - len(value)
-            if size := len(value.rstrip(_CLOSING)):
-                found[owner].append(Span(self.kinds[labels[first] // 2], start, start + size))
+            owner = np.searchsorted(tokens.text_starts, tokens.starts[first], "right") - 1
+            edges = np.array([tokens.starts[first], tokens.ends[last]]) - tokens.text_starts[owner]
+            found[owner].append(Span(self.kinds[labels[first] // 2], *edges.tolist()))
         return found
 
+    def _describe(
+        self, tokens: Tokens, patterns: Sequence[Sequence[Span]]
+    ) -> tuple[list[Attribute], Chains]:
+        features = [[], *([("pattern", label)] for label in range(2 * len(PATTERN_KINDS)))]
+        matched = _labels(tokens, patterns, PATTERN_KINDS), features
+        return [*tokens.describe(self._cues), matched], Chains(changes(tokens.lines))
+
 
-def _labels(words: Words, spans: Sequence[Sequence[Span]], kinds: Sequence[str]) -> np.ndarray:
-    """The label of each word, by the spans that touch it."""
-    labels, ends = np.zeros(len(words.starts), np.int64), words.starts + words.lengths
-    for base, own in zip(words.text_starts.tolist(), spans):
+def _labels(tokens: Tokens, spans: Sequence[Sequence[Span]], kinds: Sequence[str]) -> np.ndarray:
+    """The label of each token, by the spans that touch it."""
+    labels = np.zeros(len(tokens.starts), np.int64)
+    for base, own in zip(tokens.text_starts.tolist(), spans):
         for kind, start, end in own:
-            first = np.searchsorted(ends, base + start, "right")
-            touched = labels[first : np.searchsorted(words.starts, base + end)]
+            touched = labels[tokens.touched(base + start, base + end)]
             if not touched.any():
                 touched[:] = 2 * kinds.index(kind) + 2
                 touched[:1] -= 1
     return labels
-
-
-def _describe(
-    texts: Sequence[bytes], words: Words, patterns: Sequence[Sequence[Span]]
-) -> tuple[list, Chains]:
-    """The words' attributes: the shapes around each on its line, and any pattern it matches."""
-    feeds = np.flatnonzero(np.frombuffer(b"\n".join([*texts, b""]), np.uint8) == ord("\n"))
-    following = np.searchsorted(words.starts, feeds)
-    lines = np.cumsum(np.bincount(following, minlength=len(words.starts) + 1))[:-1]
-    codes, shapes = _shapes(words)
-    features = [*map(_shape_features, shapes), ["line end"]]
-
-    reach = max(_CONTEXT)
-    places = np.arange(len(codes)) + reach * (lines + 1)
-    padded = np.full(places.max(initial=0) + reach + 1, len(shapes))
-    padded[places] = codes
-    attributes = [
-        (padded[places + shift], [[(shift, feature) for feature in own] for own in features])
-        for shift in _CONTEXT
-    ]
-    matched = [[("pattern", label)] for label in range(2 * len(PATTERN_KINDS) + 1)]
-    attributes.append((_labels(words, patterns, PATTERN_KINDS), matched))
-    return attributes, Chains(changes(lines))
-
-
-def _shapes(words: Words) -> tuple[np.ndarray, list[bytes]]:
-    """Each word's number in a list of the distinct shapes, and that list."""
-    signs = np.frombuffer(words.data.tobytes().translate(_SHAPES), np.uint8)
-    in_runs = (signs | 0x20 == ord("a")) | (signs == ord(" "))
-    signs = signs[changes(signs) | ~in_runs]
-    blank = signs == ord(" ")
-    starts = np.flatnonzero(~blank & np.append(True, blank[:-1]))
-    coded = adjoining(signs, np.append(starts, len(signs))).dictionary_encode()
-    return coded.indices.to_numpy(), [shape.rstrip(b" ") for shape in coded.dictionary.to_pylist()]
-
-
-def _shape_features(shape: bytes) -> list:
-    core = shape.lstrip(_OPENING).rstrip(_CLOSING)
-    outline = re.sub(rb"[aA9]+", b"w", core)
-    is_closed = not shape.endswith(core)
-    return [("shape", core), ("outline", outline, b"9" in core), ("closed", is_closed)]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import zlib
 from itertools import product
 
 import numpy as np
@@ -12,7 +14,7 @@ from hypothesis import strategies as st
 from stockscope.llm import queries
 from stockscope.llm.crf import Chains, expectations, viterbi
 from stockscope.llm.pii import train_tagger, with_personal_data
-from stockscope.llm.pii_examples import made_up_examples
+from stockscope.llm.pii_examples import compose_examples, made_up_examples
 from stockscope.llm.pii_patterns import PATTERN_KINDS, in_code_points, pattern_spans
 from tests.llm import plain
 from tests.llm.corpora import (
@@ -27,6 +29,16 @@ from tests.llm.corpora import (
 
 EXAMPLES = "text string, spans array<struct<kind: string, start: long, end: long>>"
 FRAGMENTS = [*"a_@.-+( \né019", "255", "256", "1.2.3.", "@b.c", "+49 30", "4111111111111111"]
+HAND_WRITTEN_PHONES = [
+    ("Ring {} today.", "202 555 0143"),
+    ("{}", "(202)555-0143"),
+    ("<a href='tel:{}'>", "202-555-0143"),
+    ("Our London desk is on {}, ask for Sam.", "020 7946 0958"),
+    ("Appelez le {} avant midi", "01 99 00 12 34"),
+    ("Rückfragen unter {}!", "030/23125000"),
+    ("Sydney office {}", "(02) 5550 1234"),
+    ("or text {} instead", "07700 900123"),
+]
 
 
 @pytest.fixture(scope="module")
@@ -89,6 +101,59 @@ def test_the_tagger_adds_what_patterns_miss(spark, tagger):
         assert findings(spark, tagger, texts) == [[value] for value in values]
 
 
+def layout(kind: str, form: str) -> str:
+    """A form, but for a phone number only the sizes of its groups, whatever is between them."""
+    sizes = [len(group) for group in re.findall("[0-9#!]+", form)]
+    return str(sizes) if kind == "phone" else form.lstrip("345")
+
+
+def is_held_out(kind: str, form: str) -> bool:
+    by_hand = [layout("phone", number) for _, number in HAND_WRITTEN_PHONES]
+    return layout(kind, form) in by_hand or zlib.crc32(layout(kind, form).encode()) % 4 == 0
+
+
+@pytest.fixture(scope="module")
+def tagger_of_other_forms(spark):
+    contexts = [prose(seed, 16).split() for seed in range(100)]
+    examples = compose_examples(contexts, admits=lambda *drawn: not is_held_out(*drawn))
+    return train_tagger(spark.createDataFrame(examples, EXAMPLES))
+
+
+def test_forms_kept_out_of_training_are_found(spark, tagger_of_other_forms):
+    contexts = [prose(seed, 16).split() for seed in range(100, 200)]
+    examples = compose_examples(contexts, 3_000, seed=1, admits=is_held_out)
+    texts = frame(spark, [(number, text) for number, (text, _) in enumerate(examples)])
+    rows = with_personal_data(texts, tagger_of_other_forms).collect()
+    added, by_pattern = (
+        {(row.doc_id, *span[:3]) for row in rows for span in row.spans if span.by_pattern == way}
+        for way in (False, True)
+    )
+    hidden = {(n, *span) for n, (_, spans) in enumerate(examples) for span in spans} - by_pattern
+    assert len(hidden) > 400
+    assert len(added & hidden) >= 0.9 * max(len(hidden), len(added))
+
+
+def test_hand_written_numbers_of_unseen_layouts_are_found(spark, tagger_of_other_forms):
+    texts = [setting.format(number) for setting, number in HAND_WRITTEN_PHONES]
+    expected = [[("phone", number, False)] for _, number in HAND_WRITTEN_PHONES]
+    assert findings(spark, tagger_of_other_forms, texts) == expected
+
+
+def test_a_secret_is_told_from_a_checksum_by_the_word_before_it(spark, tagger):
+    # This credential is made up for the test.
+    value = "0123456789abcdef" * 2 + "fedcba98"
+    secrets = [f'so token = "{value}" then', f"DB_PASSWORD={value}", f"'api_key': '{value}',"]
+    checksums = [f"in commit {value}.", f'sha256 = "{value}"', "the token is a secret key"]
+    expected = [[("secret", value, False)]] * 3 + [[]] * 3
+    assert findings(spark, tagger, secrets + checksums) == expected
+
+
+def test_spans_far_into_a_long_text_keep_their_places(spark, tagger):
+    text = f"{prose(1, 90_000, 12)}\né call 202-555-0143 or a@b.cc"
+    expected = [("email", "a@b.cc", True), ("phone", "202-555-0143", False)]
+    assert findings(spark, tagger, [text]) == [expected]
+
+
 def test_look_alikes_are_left_alone(spark, tagger):
     texts = [
         "On 2024-01-15 at 12:30:59 we shipped version 3.11.2 for $1,299.99 (2019) [4].",
@@ -126,13 +191,21 @@ def test_empty_tables(spark, tagger):
 
 
 def test_the_job_on_the_sample_corpus(spark, medium_dir):
-    expected = []
+    expected, certain, secrets = [], set(), set()
     for doc_id, text in table_rows(medium_dir, "documents", "doc_id", "text"):
         spans = plain.pattern_spans(text)
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = (sum(span[0] == kind for span in spans) for kind in PATTERN_KINDS)
-        expected.append((doc_id, *counts, plain.sha256(listed), listed))
-    assert bag(queries.personal_data(spark, medium_dir)) == bag(expected)
+        expected.append((doc_id, *counts, plain.sha256(listed)))
+        certain |= {(doc_id, span) for span in listed.split(",") if span}
+        tokens = re.finditer('token = "([0-9a-f]+)"', text, re.IGNORECASE)
+        secrets |= {(doc_id, "secret:{}:{}".format(*token.span(1))) for token in tokens}
+
+    found = queries.personal_data(spark, medium_dir).collect()
+
+    assert bag(row[:-1] for row in found) == bag(expected)
+    listed = {(row.doc_id, span) for row in found for span in row.spans.split(",") if span}
+    assert secrets and listed == certain | secrets
 
 
 def test_the_kinds_come_from_the_labelled_table_and_unusable_spans_are_ignored(spark):
