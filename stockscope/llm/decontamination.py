@@ -1,8 +1,9 @@
 """Finding benchmark text in training documents, through suffix arrays over their words.
 
-Each task cuts its documents into shards and sorts a shard's suffixes. Every suffix of every
-benchmark item is then looked up by binary search, which gives its longest verbatim match there.
-The documents are never shuffled for this: the benchmark comes to them, in blocks of bounded size.
+Each task cuts its documents into shards and sorts a shard's suffixes, once. Every suffix of every
+benchmark item is then looked up by binary search, a block of the benchmark at a time. The documents
+are never shuffled for this: the benchmark is measured and comes to them. One scan takes as many
+blocks as a worker can hold, so only a benchmark beyond that size needs another.
 
 Words are runs of digits, letters and non-ASCII characters, with A-Z in lower case.
 """
@@ -10,28 +11,26 @@ Words are runs of digits, letters and non-ASCII characters, with A-Z in lower ca
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from fractions import Fraction
 from functools import partial, reduce
-from typing import NamedTuple
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockscope.llm.arrays import BARE_WORDS, offsets, ranges, split_words
 from stockscope.llm.batches import map_rows, portions, share, with_text_columns
-from stockscope.llm.suffixes import PrefixComparer, suffix_array
-from stockscope.llm.tables import digest, enclose, keep_where, stage, utf8
+from stockscope.llm.suffix_search import Block, Search, Shard, Vocabulary, locate
+from stockscope.llm.tables import digest, enclose, keep_where, release, stage, utf8
 from stockscope.operators.skew import null_safe_join
 
-SHARD_BYTES = 4 * 2**20
+SHARD_BYTES = 8 * 2**20
 BLOCK_BYTES = 4 * 2**20
+BLOCKS_PER_SCAN = 16
 
-_OCCURRENCES_AT_ONCE = 2**20
 _MATCH = pa.struct(
     {"start": pa.int64(), "n_words": pa.int64(), "item_id": pa.string(), "item_start": pa.int64()}
 )
@@ -53,6 +52,7 @@ def with_contamination(
     window: int = 13,
     min_share: float = 0.05,
     block_bytes: int = BLOCK_BYTES,
+    blocks_per_scan: int = BLOCKS_PER_SCAN,
 ) -> DataFrame:
     """Add ``n_words``, ``matches``, ``n_hit`` and ``contaminated``.
 
@@ -63,22 +63,27 @@ def with_contamination(
     ``min_share`` of its words.
 
     Texts without words, null ones too, match nothing. Item ids are given as strings, null as the
-    empty one, and a repeated item counts once. Each document row is judged alone.
+    empty one, and a repeated item counts once. Each document row is judged alone. The last two
+    options affect only the cost: a worker needs three bytes for each byte of a scan's blocks.
     """
     rows = enclose(documents, "n_words", "matches", "n_hit", "contaminated")
 
-    def search(block: Broadcast) -> DataFrame:
+    def search(suite: Sequence[Broadcast]) -> DataFrame:
         def find(texts: list[bytes]) -> tuple:
-            shard = _Shard(texts, *block.value)
-            return np.diff(shard.bounds) - 1, shard.matches(window)
+            vocabulary, *blocks = (part.value for part in suite)
+            shard, found = Shard(texts, vocabulary), [[] for _ in texts]
+            for block in blocks:
+                for document, *match in Search(shard, block).matches(window):
+                    found[document].append(tuple(match))
+            return np.diff(shard.bounds) - 1, found
 
         return with_text_columns(rows, _FOUND, find, "document.text", SHARD_BYTES)
 
-    blocks = _blocks(benchmark, block_bytes)
-    found, text_key = search(next(blocks)), digest("document.text").alias("text_key")
+    suites = _suites(benchmark, window, block_bytes, blocks_per_scan)
+    found, text_key = search(next(suites)), digest("document.text").alias("text_key")
     further = [
-        _stage_and_release(search(block).select(text_key, F.explode("matches")), block)
-        for block in blocks
+        _stage_and_release(search(suite).select(text_key, F.explode("matches")), suite)
+        for suite in suites
     ]
     if further:
         more = reduce(DataFrame.union, further).groupBy("text_key")
@@ -103,25 +108,32 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options) ->
 
 
 def longest_matches(
-    documents: DataFrame, benchmark: DataFrame, block_bytes: int = BLOCK_BYTES
+    documents: DataFrame,
+    benchmark: DataFrame,
+    block_bytes: int = BLOCK_BYTES,
+    blocks_per_scan: int = BLOCKS_PER_SCAN,
 ) -> DataFrame:
     """The longest verbatim match of each benchmark suffix in the whole corpus, however short.
 
     A row has ``item_id``, ``item_start``, ``n_words``, and the ``doc_id`` and ``start`` of one
     place where the match lies. A suffix whose first word no document holds has no row.
+
+    Texts without words, null ones too, match nothing, and so an empty table of either kind gives no
+    rows. Items that share an id share its rows, and a null id is the empty string. A document's id
+    may be null or repeated. Other columns are ignored.
     """
 
-    def search(block: Broadcast) -> DataFrame:
+    def search(suite: Sequence[Broadcast]) -> DataFrame:
         def find(rows: Iterator[tuple]) -> Iterator:
-            item_ids, items = block.value
+            vocabulary, *blocks = (part.value for part in suite)
             for part in portions(rows, SHARD_BYTES, lambda row: len(row[1])):
                 doc_ids, texts = zip(*part)
-                shard = _Shard(texts, item_ids, items)
-                suffixes, lengths, positions = shard.longest()
-                item, item_start = _locate(items.bounds, suffixes)
-                document, start = _locate(shard.bounds, positions)
-                doc_ids = pa.array(doc_ids, pa.int64()).take(document)
-                yield item_ids.take(item), item_start, lengths, doc_ids, start
+                shard, doc_ids = Shard(texts, vocabulary), pa.array(doc_ids, pa.int64())
+                for block in blocks:
+                    suffixes, lengths, positions = Search(shard, block).longest()
+                    item, item_start = locate(block.bounds, suffixes)
+                    document, start = locate(shard.bounds, positions)
+                    yield block.ids.take(item), item_start, lengths, doc_ids.take(document), start
 
         return best(map_rows(documents.select("doc_id", utf8()), _LONGEST, find))
 
@@ -130,26 +142,36 @@ def longest_matches(
         suffix = ("item_id", "item_start")
         return found.groupBy(*suffix).agg(longest).select(*suffix, "longest.*")
 
-    blocks = _blocks(benchmark, block_bytes)
-    return best(reduce(DataFrame.union, (_stage_and_release(search(b), b) for b in blocks)))
+    suites = _suites(benchmark, None, block_bytes, blocks_per_scan)
+    return best(reduce(DataFrame.union, (_stage_and_release(search(s), s) for s in suites)))
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[Broadcast]:
-    """The benchmark, measured and dealt into as many broadcasts of ``block_bytes`` as it needs."""
+def _suites(
+    benchmark: DataFrame, window: int | None, block_bytes: int, blocks_per_scan: int
+) -> Iterator[list[Broadcast]]:
+    """The benchmark, measured and dealt into blocks: for each scan, a vocabulary and its blocks."""
+    spark = benchmark.sparkSession
     item_id = F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id")
     items = benchmark.select(item_id, utf8().alias("content")).distinct()
     (size,) = items.select(F.sum(F.length("content") + F.length("item_id") + 16)).first()
     count = math.ceil((size or 1) / block_bytes)
-    for number in range(count):
-        block = items.where(F.pmod(F.xxhash64("item_id", "content"), count) == number).collect()
-        ids = pa.array([item.item_id for item in block], pa.string())
-        coded = _Coded.of([bytes(item.content) for item in block])
-        yield share(benchmark.sparkSession, (ids, coded))
-
-
-def _stage_and_release(found: DataFrame, block: Broadcast) -> DataFrame:
+    items = items.withColumn("block", F.pmod(F.xxhash64("item_id", "content"), count))
+    items = stage(items, "block") if count > 1 else items
+    for numbers in batched(range(count), blocks_per_scan):
+        tables = [items.where(F.col("block") == number).toArrow() for number in numbers]
+        vocabulary = Vocabulary((table["content"].to_pylist() for table in tables), window)
+        blocks = (
+            Block(table["item_id"].combine_chunks(), table["content"].to_pylist(), vocabulary)
+            for table in tables
+        )
+        yield [share(spark, vocabulary), *(share(spark, block) for block in blocks)]
+    release(items)
+
+
+def _stage_and_release(found: DataFrame, suite: Sequence[Broadcast]) -> DataFrame:
     staged = stage(found)
-    block.destroy()
+    for part in suite:
+        part.destroy()
     return staged
 
 
@@ -163,84 +185,3 @@ def _covered_words(matches: Column) -> Column:
 
     zero = F.lit(0).cast("long")
     return F.aggregate(matches, F.struct(zero.alias("end"), zero.alias("words")), add)["words"]
-
-
-class _Coded(NamedTuple):
-    """Texts as numbers: a word's place in the vocabulary counted from 1, and 0 after each text."""
-
-    vocabulary: pa.Array
-    symbols: np.ndarray
-    bounds: np.ndarray
-
-    @classmethod
-    def of(cls, texts: list[bytes]) -> _Coded:
-        words = split_words(texts, BARE_WORDS)
-        coded = words.strings().dictionary_encode()
-        symbols = np.insert(coded.indices.to_numpy() + 1, words.bounds[1:], 0)
-        return cls(coded.dictionary, symbols, words.bounds + np.arange(len(words.bounds)))
-
-
-def _locate(bounds: np.ndarray, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The text in which each position lies, and the position within that text."""
-    texts = np.searchsorted(bounds, positions, "right") - 1
-    return texts, positions - bounds[texts]
-
-
-class _Shard:
-    """The suffix array of some documents, and the benchmark items in the same word numbers."""
-
-    def __init__(self, texts: list[bytes], item_ids: pa.Array, items: _Coded):
-        vocabulary, self.training, self.bounds = _Coded.of(texts)
-        self.order = suffix_array(self.training)
-        self.item_ids, self.items = item_ids, items
-        # Unknown words and the ends of items become -1, which equals nothing in a document.
-        known = pc.index_in(items.vocabulary, vocabulary).fill_null(-2).to_numpy() + 1
-        self.test = np.append(np.int32(-1), known)[items.symbols]
-        self.comparer = PrefixComparer(self.training, self.test)
-
-    def longest(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The test suffixes that match at all, and length and position of their longest match."""
-        suffixes = np.flatnonzero(self.test > 0)
-        whole = len(self.test) - suffixes
-        row = self._search(suffixes, whole, past_equal=False)
-        above, below = self.order[row - 1], self.order[np.minimum(row, len(self.order) - 1)]
-        upper, lower = (self.comparer.shared(side, suffixes, whole) for side in (above, below))
-        return suffixes, np.maximum(upper, lower), np.where(upper > lower, above, below)
-
-    def matches(self, window: int) -> list[list[tuple]]:
-        """For each document, all maximal matches of a window or of a whole shorter item."""
-        suffixes, lengths, _ = self.longest()
-        item, _ = _locate(self.items.bounds, suffixes)
-        needed = np.minimum(np.diff(self.items.bounds)[item] - 1, window)
-        suffixes, needed = suffixes[lengths >= needed], needed[lengths >= needed]
-        first = self._search(suffixes, needed, past_equal=False)
-        counts = self._search(suffixes, needed, past_equal=True) - first
-
-        found = [[] for _ in self.bounds[1:]]
-        turns = offsets(counts)[:-1] // _OCCURRENCES_AT_ONCE
-        for turn in np.unique(turns):
-            now = turns == turn
-            positions = self.order[ranges(first[now], counts[now])]
-            for document, *match in self._extend(positions, np.repeat(suffixes[now], counts[now])):
-                found[document].append(tuple(match))
-        return found
-
-    def _extend(self, positions: np.ndarray, suffixes: np.ndarray) -> Iterator[tuple]:
-        """Of the occurrences of windows, follow those that begin a match to its end."""
-        begins = self.training[positions - 1] != self.test[suffixes - 1]
-        positions, suffixes = positions[begins], suffixes[begins]
-        lengths = self.comparer.shared(positions, suffixes, len(self.test) - suffixes)
-        document, start = _locate(self.bounds, positions)
-        item, item_start = _locate(self.items.bounds, suffixes)
-        return zip(document, start, lengths, self.item_ids.take(item).to_pylist(), item_start)
-
-    def _search(self, suffixes: np.ndarray, depths: np.ndarray, past_equal: bool) -> np.ndarray:
-        """Binary search: the row of the array at which each suffix's first words belong."""
-        rows = np.zeros(len(suffixes), np.int64)
-        for power in reversed(range(len(self.order).bit_length())):
-            tried = np.minimum(rows + 2**power, len(self.order))
-            positions = self.order[tried - 1]
-            shared = self.comparer.shared(positions, suffixes, depths)
-            smaller = self.training[positions + shared] < self.test[suffixes + shared]
-            rows = np.where(np.where(shared < depths, smaller, past_equal), tried, rows)
-        return rows

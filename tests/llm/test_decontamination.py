@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from stockscope.llm import queries
+from stockscope.llm import decontamination, queries
 from stockscope.llm.decontamination import drop_contaminated, longest_matches, with_contamination
 from tests.llm import plain
 from tests.llm.corpora import (
@@ -44,13 +44,14 @@ def test_a_twentieth_of_the_words_is_enough_to_be_dropped(spark):
     assert clashes_survive(kept.collect(), "contaminated", "n_words")
 
 
-@pytest.mark.parametrize("block_bytes", [2**20, 500])
-def test_odd_rows_against_odd_items_in_one_block_or_several(spark, block_bytes):
+@pytest.mark.parametrize(("block_bytes", "blocks_per_scan"), [(2**20, 16), (500, 16), (250, 2)])
+def test_odd_rows_against_odd_items_in_one_block_or_several(spark, block_bytes, blocks_per_scan):
     items = [(1, None), (2, "?!"), (3, "Word"), (3, "Word"), (None, "ab " * 20), (10, prose(1, 30))]
     items += [(9, prose(1, 14)), (9, prose(2, 20)), (4, prose(3, 12) + " other")]
     documents = with_clashes(frame(spark, odd_rows()), "matches")
     benchmark = with_clashes(frame(spark, items, "item_id"))
-    found = with_contamination(documents, benchmark, block_bytes=block_bytes).collect()
+    sizes = {"block_bytes": block_bytes, "blocks_per_scan": blocks_per_scan}
+    found = with_contamination(documents, benchmark, **sizes).collect()
     assert summary(found) == bag(plain.contamination(odd_rows(), items))
     assert clashes_survive(found)
 
@@ -75,6 +76,38 @@ def test_every_suffix_gets_its_longest_match_in_any_shard(spark):
     assert summary(judged) == bag(plain.contamination(rows, items, 5))
 
 
+def test_ten_blocks_share_one_suffix_array_for_each_shard(spark, monkeypatch):
+    items = [(n, prose(n, 40)) for n in range(60)]
+    rows = [(n, f"{prose(n + 100, 30)} {prose(2 * n, 10 + n)}") for n in range(40)]
+    size = sum(len(text.encode()) + len(str(n)) + 16 for n, text in items)
+    calls = {name: spark.sparkContext.accumulator(0) for name in ("Shard", "Search")}
+
+    def counting(build, counter):
+        return lambda *given: counter.add(1) or build(*given)
+
+    for name, counter in calls.items():
+        build = getattr(decontamination, name)
+        monkeypatch.setattr(decontamination, name, counting(build, counter))
+    documents, benchmark = frame(spark, rows).repartition(2), frame(spark, items, "item_id")
+
+    found = with_contamination(documents, benchmark, block_bytes=-(-size // 10)).collect()
+
+    assert summary(found) == bag(plain.contamination(rows, items))
+    assert (calls["Shard"].value, calls["Search"].value) == (2, 20)
+
+
+def test_longest_matches_of_odd_rows_and_empty_tables(spark):
+    items = [(None, "WORD unheard"), (1, None), (2, "ab ab"), (2, "ab ab")]
+    documents = with_clashes(frame(spark, odd_rows()), "longest", "item_id")
+    benchmark = with_clashes(frame(spark, items, "item_id"), "block")
+    found = longest_matches(documents, benchmark)
+    assert bag(found, "item_id", "item_start", "n_words", "doc_id") == bag(
+        [("", 0, 1, 4), ("2", 0, 2, 10), ("2", 1, 1, 10)]
+    )
+    assert longest_matches(documents.limit(0), benchmark).collect() == []
+    assert longest_matches(documents, benchmark.limit(0)).collect() == []
+
+
 def test_empty_tables(spark):
     some, none = [(1, "some words")], []
     assert with_contamination(frame(spark, none), frame(spark, some, "item_id")).collect() == []
@@ -88,7 +121,16 @@ def test_the_job_on_the_sample_corpus(spark, medium_dir):
         table_rows(medium_dir, "benchmark", "item_id", "text"),
     )
     assert any(row[-1] for row in expected)
-    assert bag(queries.benchmark_contamination(spark, medium_dir)) == bag(
+    found = queries.benchmark_contamination(spark, medium_dir).collect()
+    texts = dict(table_rows(medium_dir, "documents", "doc_id", "text"))
+    items = {str(n): text for n, text in table_rows(medium_dir, "benchmark", "item_id", "text")}
+    for doc_id, _, n_hit, *_, size, start, item_id, item_start in found:
+        assert bool(size) == bool(n_hit)
+        if size:
+            passage = plain.bare_words(items[item_id])[item_start:][:size]
+            assert plain.bare_words(texts[doc_id])[start:][:size] == passage
+            assert len(passage) == size
+    assert bag(row[:6] for row in found) == bag(
         (doc_id, n_words, n_hit, len(ids), plain.sha256(",".join(ids)), verdict)
         for doc_id, n_words, n_hit, ids, verdict in expected
     )
