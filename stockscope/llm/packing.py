@@ -4,8 +4,8 @@ A document goes to the smallest tier whose window holds it, so short documents d
 attention of long windows. Tiers are packed from the longest down, and each closes its gaps with
 documents of the shorter ones. The sequences of a tier then form steps whose ranks have equal work.
 
-The texts are shuffled once, which mixes sources and evens out tasks. Token ids never are: each task
-encodes and packs its own share, one pool at a time.
+The texts are shuffled once, by hash, into groups whose number depends on the corpus's size alone.
+Token ids are never shuffled: each group is encoded and packed by itself, one pool at a time.
 """
 
 from __future__ import annotations
@@ -13,27 +13,27 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from itertools import count
+from itertools import count, groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockscope.llm.batches import map_rows, portions
 from stockscope.llm.tables import utf8
 from stockscope.llm.word_encoder import WordEncoder
-from stockscope.operators.skew import task_count
 
 POOL_TOKENS = 8 * 2**20
+GROUP_BYTES = 48 * 2**20
 
 _ID = np.dtype("<u4")
 _ENCODED_BYTES = 4 * 2**20
-# A task leaves one sequence unfilled and must learn its words anew, so it should not be small.
-_LEAST_TASK_BYTES = 3 * 2**20
-_USUAL_TASK_BYTES = 48 * 2**20
+# A small corpus is cut finer, into up to so many groups of at least this share of the usual size.
+_FEWEST_GROUPS = 6
+_SMALLEST_SHARE = 1 / 16
 _NUMBERS = "doc_id doc_tokens start length sequence_id offset window step_id rank".split()
 _PIECES = pa.schema({**dict.fromkeys(_NUMBERS, pa.int64()), "ids": pa.binary()})
 
@@ -46,6 +46,7 @@ def pack_documents(
     ranks: int = 8,
     rank_tokens: int = 8192,
     pool_tokens: int = POOL_TOKENS,
+    group_bytes: int = GROUP_BYTES,
 ) -> DataFrame:
     """One row for each piece of a document, with its place in a sequence.
 
@@ -55,7 +56,8 @@ def pack_documents(
     ``rank`` in the step ``step_id``. A step has one window size and ``rank_tokens`` for each rank.
 
     A document is cut only where it exceeds the longest window, or to close a gap that no whole
-    document fits. Of each task's output, only one sequence is not full, and one step in each tier.
+    document fits. Documents are packed in groups of up to about ``group_bytes``, each of which
+    leaves one sequence not full, and one step in each tier. The result is the same on any cluster.
 
     A null or empty text is just ``end_id``. Every row is packed, whatever its ``doc_id``.
     """
@@ -64,11 +66,11 @@ def pack_documents(
     encoder = WordEncoder(documents.sparkSession, tokenizer_file)
     end = np.array(end_id, _ID).tobytes()
 
-    def placed_pieces(rows: Iterator[tuple]) -> Iterator[tuple]:
+    def placed_pieces(group: int, rows: Iterator[tuple]) -> Iterator[tuple]:
         pool = _Pool(windows)
-        steps = _Steps(ranks, rank_tokens, first_id=TaskContext.get().partitionId() << 32)
-        for part in portions(rows, _ENCODED_BYTES, lambda row: len(row[1])):
-            doc_ids, texts = zip(*part)
+        steps = _Steps(ranks, rank_tokens, first_id=group << 32)
+        for part in portions(rows, _ENCODED_BYTES, lambda row: len(row[-1])):
+            _, doc_ids, texts = zip(*part)
             for doc_id, ids in zip(doc_ids, encoder.encode(texts)):
                 pool.route(_Piece(doc_id, len(ids) + 1, 0, ids.astype(_ID).tobytes() + end))
                 if pool.tokens >= pool_tokens:
@@ -76,18 +78,26 @@ def pack_documents(
         yield from steps.place(pool.pack(last=True), last=True)
 
     def pack(rows: Iterator[tuple]) -> Iterator:
-        for part in portions(placed_pieces(rows), size=lambda row: len(row[-1])):
-            yield zip(*part)
+        for group in groupby(rows, itemgetter(0)):
+            for part in portions(placed_pieces(*group), size=lambda row: len(row[-1])):
+                yield zip(*part)
 
     texts = documents.select(F.col("doc_id").cast("long"), utf8().alias("content"))
-    dealt = texts.repartition(_tasks_for(documents))
+    groups, tasks = _groups_and_tasks(documents, group_bytes)
+    draw = F.xxhash64(*texts.columns)
+    grouped = texts.select(F.pmod(draw, groups).cast("int").alias("group"), "*")
     # The fixed order makes a task that is run again pack exactly as before.
-    ordered = dealt.sortWithinPartitions(F.xxhash64(*texts.columns), *texts.columns)
+    dealt = grouped.repartitionById(tasks, "group")
+    ordered = dealt.sortWithinPartitions("group", draw, *texts.columns)
     return map_rows(ordered, _PIECES, pack)
 
 
 def sequences(pieces: DataFrame, pad_id: int = 0) -> DataFrame:
-    """One row for each sequence of ``pack_documents``: padded ``ids``, and where pieces start."""
+    """One row for each sequence of ``pack_documents``: padded ``ids``, and where pieces start.
+
+    A sequence holds no more than its window, however long its documents. Pieces count whatever
+    their ``doc_id``, other columns are ignored, and no pieces give no sequences.
+    """
     ordered = F.sort_array(F.collect_list(F.struct("offset", "ids")))
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, more: F.concat(joined, more))
     size = (F.col("window") * _ID.itemsize).cast("int")
@@ -100,11 +110,13 @@ def sequences(pieces: DataFrame, pad_id: int = 0) -> DataFrame:
     )
 
 
-def _tasks_for(documents: DataFrame) -> int:
-    size = documents.select(F.sum(F.octet_length("text")) + F.count("*")).first()[0] or 0
+def _groups_and_tasks(documents: DataFrame, group_bytes: int) -> tuple[int, int]:
+    """A task must learn its words anew, so it takes several small groups if cores are scarce."""
+    size = documents.select(F.sum(F.octet_length("text")) + F.count("*")).first()[0] or 1
+    finer = min(_FEWEST_GROUPS, int(size / (group_bytes * _SMALLEST_SHARE)))
+    groups = max(math.ceil(size / group_bytes), finer)
     cores = documents.sparkSession.sparkContext.defaultParallelism
-    wanted = min(cores * math.ceil(size / _USUAL_TASK_BYTES / cores), task_count(documents))
-    return max(1, min(wanted, size // _LEAST_TASK_BYTES))
+    return groups, min(groups, max(cores, math.ceil(size / GROUP_BYTES)))
 
 
 class _Piece(NamedTuple):

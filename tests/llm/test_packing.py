@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 from stockscope.llm import queries
 from stockscope.llm.packing import pack_documents, sequences
 from stockscope.llm.word_encoder import tokenizer_path
-from tests.llm.corpora import bag, frame, odd_rows, table_rows, with_clashes
+from tests.llm.corpora import bag, frame, odd_rows, prose, table_rows, with_clashes
 
 
 @pytest.fixture(scope="module")
@@ -90,6 +90,29 @@ def test_steps_have_one_window_and_even_work(spark, path, medium_dir):
     assert bag(again) == bag(pieces)
 
 
+def test_groups_go_by_size_alone_and_pack_alike_on_any_cluster(spark, path, settings, monkeypatch):
+    documents = frame(spark, [(n, prose(n, 40 + 3 * n)) for n in range(120)])
+
+    def packed(cores: int, rows):
+        settings("spark.sql.shuffle.partitions", 4 * cores)
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        return pack_documents(rows.repartition(cores), path, 1, group_bytes=20_000).collect()
+
+    pieces = packed(1, documents)
+    assert bag(packed(4, documents)) == bag(pieces)
+    size = sum(len(row.text.encode()) + 1 for row in documents.collect())
+    assert len({piece.sequence_id >> 32 for piece in pieces}) == -(-size // 20_000)
+
+
+def test_sequences_of_odd_rows_and_of_none(spark, path, encode):
+    pieces = pack_documents(frame(spark, odd_rows(3_000)), path, 1)
+    found = sequences(with_clashes(pieces, "pieces", "offsets"), pad_id=2**31).collect()
+    assert all(len(sequence.ids) == 4 * sequence.window for sequence in found)
+    held = sum((np.frombuffer(sequence.ids, "<u4") < 2**31).sum() for sequence in found)
+    assert held == sum(len(encode(text)) for _, text in odd_rows(3_000))
+    assert sequences(pieces.limit(0)).collect() == []
+
+
 def test_sequences_are_assembled_and_padded(spark, path, encode):
     pieces = pack_documents(frame(spark, [(1, "a b c"), (2, "d")]), path, 1, windows=(8,))
     (sequence,) = sequences(pieces, pad_id=9).collect()
