@@ -123,6 +123,17 @@ def resolve_revisits(records: DataFrame, tile_revisits: int = REVISITS_PER_TILE)
     )
 
 
+def describe_revisits(resolved: DataFrame) -> DataFrame:
+    """A report of ``resolve_revisits``, with the headers as lines and a digest of each payload."""
+    lines = F.transform("headers", lambda field: F.concat_ws(": ", field["name"], field["value"]))
+    return resolved.select(
+        *("record_id", "url", "fetched_at", "outcome", "response_id", "response_at"),
+        F.array_join(lines, "\n").alias("headers"),
+        F.length("payload").cast("long").alias("payload_bytes"),
+        F.sha2("payload", 256).alias("payload_sha256"),
+    )
+
+
 def _latest_earlier(captures: DataFrame) -> DataFrame:
     """The as-of join: for each ``url`` and ``fetched_at``, the row of the last ``response`` before.
 

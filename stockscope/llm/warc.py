@@ -5,7 +5,7 @@ from __future__ import annotations
 import gzip
 import io
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -32,47 +32,71 @@ _RECORDS = pa.schema(
         "payload": pa.binary(),
     }
 )
-_GZIP_MAGIC = b"\x1f\x8b"
 _READ_BYTES = 2**20
 
+GZIP_MAGIC = b"\x1f\x8b"
+VERSION = b"WARC/"
+
 
 def parse_records(files: DataFrame) -> DataFrame:
     """One row for each record of the files (``path``, ``content``), gzipped or not.
 
-    ``spark.read.format("binaryFile")`` gives such a table; files are the unit of parallel work. A
-    record that holds an HTTP response has its ``status``, its ``headers`` with lower-case names and
-    its body, as archived, in ``payload``. For others, ``payload`` is the whole block.
+    ``spark.read.format("binaryFile")`` gives such a table. Each file is held whole, so those of
+    more than some tens of megabytes are for ``warc_files.read_archives``. A record that holds an
+    HTTP response has its ``status``, its ``headers`` with lower-case names and its body, as
+    archived, in ``payload``. For others, ``payload`` is the whole block.
 
     A damaged file gives its records up to the damage and then one row with an ``error``. Null and
     empty files give no rows.
     """
 
+    def streams(rows: Iterator[tuple]) -> Iterator[tuple]:
+        return ((path, io.BufferedReader(io.BytesIO(content or b""))) for path, content in rows)
+
+    return parse_streams(files.select("path", "content"), streams)
+
+
+def parse_streams(
+    sources: DataFrame, streams: Callable[[Iterator[tuple]], Iterator[tuple]]
+) -> DataFrame:
+    """The records in the paths and buffered streams that are opened for a partition's rows."""
+
     def parse(rows: Iterator[tuple]) -> Iterator:
-        records = (record for path, content in rows for record in _records(path, content or b""))
+        records = (record for source in streams(rows) for record in _records(*source))
         for part in portions(records, size=lambda record: len(record[-1] or b"")):
             yield zip(*part)
 
-    records = map_rows(files.select("path", "content"), _RECORDS, parse)
+    records = map_rows(sources, _RECORDS, parse)
     return records.withColumn("fetched_at", F.col("fetched_at").try_cast("timestamp"))
 
 
-def _records(path: str | None, content: bytes) -> Iterator[tuple]:
-    stream = io.BytesIO(content)
-    if content.startswith(_GZIP_MAGIC):
+def _records(path: str | None, stream: io.BufferedReader) -> Iterator[tuple]:
+    if stream.peek(len(GZIP_MAGIC)).startswith(GZIP_MAGIC):
         stream = gzip.GzipFile(fileobj=stream)
     try:
-        for line in stream:
-            if line.isspace():
-                continue
-            if not line.startswith(b"WARC/"):
-                raise ValueError("a record doesn't begin with its version")
-            fields = dict(_header_fields(stream))
-            block = _read_exactly(stream, fields.get("content-length", ""))
+        while (fields := record_fields(stream)) is not None:
+            block = _read_exactly(stream, block_length(fields))
             yield path, None, *map(fields.get, _FIELDS.values()), *_http_response(block)
-    except (ValueError, EOFError, OSError, zlib.error) as damage:
+    except (ValueError, EOFError, gzip.BadGzipFile, zlib.error) as damage:
         yield path, f"{type(damage).__name__}: {damage}", *[None] * (len(_RECORDS) - 2)
 
 
+def record_fields(stream: BinaryIO) -> dict[str, str] | None:
+    """The header of the next record, or None at the end of the stream."""
+    while (line := stream.readline(_READ_BYTES)).isspace():
+        pass
+    if line and not line.startswith(VERSION):
+        raise ValueError("a record doesn't begin with its version")
+    return dict(_header_fields(stream)) if line else None
+
+
+def block_length(fields: dict[str, str]) -> int:
+    """How many bytes follow a record's header."""
+    if not fields.get("content-length", "").isdecimal():
+        raise ValueError("a record has no valid length")
+    return int(fields["content-length"])
+
+
 def _header_fields(stream: BinaryIO) -> list[tuple[str, str]]:
     """Names and values up to the next blank line. An indented line continues the one before."""
     fields = []
@@ -86,11 +110,9 @@ def _header_fields(stream: BinaryIO) -> list[tuple[str, str]]:
     return fields
 
 
-def _read_exactly(stream: BinaryIO, length: str) -> bytes:
+def _read_exactly(stream: BinaryIO, length: int) -> bytes:
     """A block, read in parts so that a damaged length can't claim memory."""
-    if not length.isdecimal():
-        raise ValueError("a record has no valid length")
-    parts, missing = [], int(length)
+    parts, missing = [], length
     while missing and (part := stream.read(min(missing, _READ_BYTES))):
         parts.append(part)
         missing -= len(part)

@@ -6,10 +6,14 @@ import gzip
 import random
 from datetime import UTC, datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
+from stockscope.llm import queries
 from stockscope.llm.revisits import canonical_url, resolve_revisits
 from stockscope.llm.warc import parse_records
+from stockscope.llm.warc_files import read_archives
+from tests.llm import plain
 from tests.llm.corpora import bag, with_clashes
 
 NOT_MODIFIED = "http://netpreserve.org/warc/1.1/revisit/server-not-modified"
@@ -154,3 +158,75 @@ def test_a_much_revisited_page_is_copied_by_many_tasks(spark, settings):
         ("no_earlier_response", None): 1,
     }
     assert max(bag(found, "task").values()) < revisits / 4
+
+
+@pytest.mark.parametrize("split_bytes", [333, 20_000])
+def test_splits_give_the_records_of_whole_files(spark, tmp_path, split_bytes):
+    draw = random.Random(split_bytes)
+    inner = [record(f"inner {n}", n, 200, body=draw.randbytes(300)) for n in range(8)]
+    bodies = [b"", draw.randbytes(3_000), b"".join(inner), b"".join(map(gzip.compress, inner))]
+    records = [record(f"r{n}", n, 200, body=draw.choice(bodies)) for n in range(30)]
+    # Stored without compression, the members of an archive in a payload show through.
+    plain_file, zipped = b"".join(records), b"".join(gzip.compress(r, 0) for r in records)
+    files = {
+        "a.warc": plain_file,
+        "_b/b.warc.gz": zipped,
+        "whole.WARC.GZ": gzip.compress(plain_file),
+        "blocks.warc.gz": b"".join(gzip.compress(r[:99]) + gzip.compress(r[99:]) for r in records),
+        "cut.warc.gz": zipped[:-2_000],
+        "torn.warc.gz": zipped[:30_000] + zipped[31_000:],
+        "torn.warc": plain_file[:30_000] + plain_file[31_000:],
+        "junk.warc": b"junk" * 500,
+        "empty.warc": b"",
+    }
+    (tmp_path / "_b").mkdir()
+    for name, content in {**files, "notes.txt": b"no archive"}.items():
+        (tmp_path / name).write_bytes(content)
+    table = [(f"file:{tmp_path}/{name}", content) for name, content in files.items()]
+
+    found = read_archives(spark, str(tmp_path), split_bytes)
+
+    rows = found.withColumn("task", F.spark_partition_id()).collect()
+    whole = parse_records(spark.createDataFrame(table, "path string, content binary"))
+    assert bag(rows, *found.columns) == bag(whole)
+    assert len({row.task for row in rows if row.path.endswith("b.warc.gz")}) > 1
+
+
+def test_the_job_resolves_a_random_crawl_as_a_plain_resolver_does(spark, tmp_path):
+    draw, captures, files = random.Random(7), [], [b""] * 3
+    for number in range(900):
+        page, minute, status = draw.randrange(40), draw.randrange(12), draw.choice([200, 304, 404])
+        tag, day = draw.choice([None, '"1"', '"2"', 'W/"1"']), draw.choice([None, "Mon", "Tue"])
+        fields = {"etag": tag, "last-modified": day, "content-type": f"text/{number}", "age": "1"}
+        fields = {name: value for name, value in fields.items() if value}
+        captures.append((minute, f"r{number}", page, status, fields))
+        url = draw.choice(["http://a.org/{}", "HTTP://A.org:80/{}?utm_source=x#y"]).format(page)
+        lines = "\r\n".join(f"{name}: {value}" for name, value in fields.items())
+        stored = record(f"r{number}", minute, status, lines, f"r{number}".encode(), url)
+        files[number % 3] += gzip.compress(stored)
+    for number, content in enumerate(files):
+        (tmp_path / f"{number}.warc.gz").write_bytes(content)
+
+    def resolve(minute: int, page: int, fresh: dict) -> tuple:
+        earlier = [other for other in captures if other[0] < minute and other[2:4] == (page, 200)]
+        if not earlier:
+            return "no_earlier_response", None, None, None
+        _, name, _, _, old = max(earlier)
+        shared = [field for field in ("etag", "last-modified") if field in old and field in fresh]
+        if not shared or fresh[shared[0]] not in (old[shared[0]], f"W/{old[shared[0]]}"):
+            return "validator_mismatch" if shared else "no_validator", name, None, None
+        merged = old | fresh | {"content-type": old["content-type"]}
+        return "resolved", name, plain.sha256(name), sorted(map(": ".join, merged.items()))
+
+    found = queries.revisit_resolution(spark, str(tmp_path))
+
+    found = found.withColumn("headers", F.sort_array(F.split("headers", "\n")))
+    assert bag(found, "record_id", "outcome", "response_id", "payload_sha256", "headers") == bag(
+        (name, *resolve(minute, page, fields))
+        for minute, name, page, status, fields in captures
+        if status == 304
+    )
+
+
+def test_a_folder_without_archives(spark, tmp_path):
+    assert read_archives(spark, str(tmp_path)).collect() == []
