@@ -16,7 +16,7 @@ SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 5
 
 _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
-_CONTROL_BYTES = bytes(range(0x20)).translate(None, WHITE_SPACE)
+CONTROL_BYTES = bytes(range(0x20)).translate(None, WHITE_SPACE)
 
 
 class Text:
@@ -110,7 +110,7 @@ def _mostly_digits(text: Text) -> bool:
 
 
 def _garbled(text: Text) -> bool:
-    broken = text.count(_CONTROL_BYTES) + text.content.count("�".encode())
+    broken = text.count(CONTROL_BYTES) + text.content.count("�".encode())
     return 100 * broken > 5 * text.word_chars
 
 
