@@ -1,7 +1,8 @@
 """The corpus jobs: each applies one operator, as used in production, to a folder of tables.
 
 The folder holds ``documents`` (``doc_id``, ``text``, ``lang``), ``benchmark`` (``item_id``,
-``text``) and ``labels`` (``doc_id``, ``toxic``). The jobs report digests in place of texts.
+``text``), ``labels`` (``doc_id``, ``toxic``) and ``conversations`` (``conv_id``, ``turn``,
+``role``, ``text``). The jobs report digests in place of texts.
 """
 
 from __future__ import annotations
@@ -9,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockscope.llm.collocations import best_of_each_language, mine_collocations
+from stockscope.llm.conversation_trie import build_trie, describe_nodes, number_turns
 from stockscope.llm.decontamination import with_contamination
 from stockscope.llm.jaccard_join import with_components
 from stockscope.llm.line_dedup import drop_shared_lines
@@ -18,15 +21,24 @@ from stockscope.llm.pii_examples import made_up_examples
 from stockscope.llm.pii_patterns import PATTERN_KINDS
 from stockscope.llm.quality import plan_cascade, with_verdicts
 from stockscope.llm.repeats import remove_repeats
+from stockscope.llm.revisits import describe_revisits, resolve_revisits
+from stockscope.llm.sharding import shuffle_into_shards
 from stockscope.llm.tables import read_table, spread
 from stockscope.llm.token_counts import count_tokens
 from stockscope.llm.toxicity import score_toxicity
+from stockscope.llm.warc_files import read_archives
 from stockscope.llm.word_encoder import tokenizer_path
 
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 TOKEN_LIMIT = 512
 PACKING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
+SHARDS = 16
+
+
+def revisit_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each revisit in the folder's WARC files, with its outcome, headers and page's digest."""
+    return describe_revisits(resolve_revisits(read_archives(spark, data_dir)))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,10 +75,17 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document lie in 13-word passages of benchmark items, and of which."""
+    """How many words of each document lie in 13-word passages of benchmark items, and of which.
+
+    The last columns give its longest such passage, the first of equally long ones: the number of
+    its words, where it starts among the document's, and the item and the word from which it is
+    taken.
+    """
     benchmark = read_table(spark, data_dir, "benchmark")
     found = with_contamination(_documents(spark, data_dir), benchmark)
     items = F.sort_array(F.array_distinct("matches.item_id"))
+    most = F.array_max("matches.n_words")
+    longest = F.get("matches", F.array_position("matches.n_words", most).cast("int") - 1)
     return found.select(
         "doc_id",
         "n_words",
@@ -74,6 +93,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size(items).cast("long").alias("n_items"),
         F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
         "contaminated",
+        *(longest[f].alias(f"longest_{f}") for f in ("n_words", "start", "item_id", "item_start")),
     )
 
 
@@ -139,5 +159,31 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2000 strongest phrases of two to five words that occur 100 times or more."""
+    found = mine_collocations(_documents(spark, data_dir, "lang"), min_count=100, max_words=5)
+    return best_of_each_language(found, 2000)
+
+
+def conversation_trie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct opening of the conversations, how many share it, and what that saves."""
+    return describe_nodes(build_trie(number_turns(read_table(spark, data_dir, "conversations"))))
+
+
+def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place after a uniform shuffle into 16 shards of equally many rows."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    content = F.coalesce("text", F.lit("")).cast("binary")
+    return shuffle_into_shards(documents, SHARDS).select(
+        "doc_id",
+        (F.length(content).cast("long") + 1).alias("size"),
+        F.crc32(content).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
 def _documents(spark: SparkSession, data_dir: str, *more_columns: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents").select("doc_id", "text", *more_columns))

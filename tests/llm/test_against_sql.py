@@ -8,11 +8,13 @@ import pytest
 from stockscope.llm import queries, queries_sql
 from tests.llm.corpora import bag
 
+STATED = [name for name in vars(queries) if name.islower() and hasattr(queries_sql, name.upper())]
 
-@pytest.mark.parametrize("name", ["line_dedup", "benchmark_contamination", "near_duplicates"])
+
+@pytest.mark.parametrize("name", STATED)
 def test_job_returns_what_its_sql_states(spark, small_dir, name):
     with duckdb.connect() as database:
-        for table in ("documents", "benchmark"):
+        for table in ("documents", "benchmark", "conversations"):
             database.sql(f"CREATE VIEW {table} AS FROM '{small_dir}/{table}.parquet'")
         stated = database.sql(getattr(queries_sql, name.upper()))
         columns, expected = stated.columns, stated.fetchall()

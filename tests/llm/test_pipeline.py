@@ -1,10 +1,14 @@
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from stockscope.llm.stages import run_stages
 from stockscope.llm.tables import stage
+from stockscope.sources import scratch
 from tests.llm.corpora import clashes_survive, edited, frame, odd_rows, prose, with_clashes
 
 FOOTER = "This footer is shared by several pages"
@@ -45,6 +49,54 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tables):
     assert clashes_survive(kept, *RESULT_NAMES)
 
 
+def test_hollowed_copies_and_stubs_are_not_packed(spark, tables):
+    lines = [prose(100 + n, 30) for n in range(10)]
+
+    def near_copy(number: int) -> str:
+        return "\n".join(edited(line, number, n % 5 == number) for n, line in enumerate(lines))
+
+    rows = [(number, near_copy(number)) for number in (1, 2, 3)]
+    rests = {4: "just three words", 5: prose(5, 12).upper(), 6: prose(6, 200), 7: prose(7, 200)}
+    rows += [(doc_id, f"{prose(50, 60)}\n{rest}") for doc_id, rest in rests.items()]
+
+    pieces = corpus_pipeline.run(spark, tables(rows, []))
+
+    assert {piece.doc_id for piece in pieces.collect()} == {3, 6, 7}
+
+
+def test_a_stopped_run_resumes_and_keeps_only_what_it_needs(spark, tables, output_dir):
+    calls, failing = [], ["third"]
+
+    def dropping(name: str, doc_id: int):
+        def apply(spark, docs, _):
+            calls.append(name)
+            working = stage(docs.where(F.col("doc_id") != doc_id))
+            if name in failing:
+                raise RuntimeError(failing.pop())
+            return working
+
+        return name, apply
+
+    def stored() -> list[str]:
+        return sorted(path.name.split("-")[0] for path in Path(output_dir).glob("*-*"))
+
+    stages = [dropping(name, n) for n, name in enumerate(["first", "second", "third", "fourth"])]
+    folder = tables([(n, "text") for n in range(5)], [])
+    shared = Path(scratch.shared_folder(spark).removeprefix("file:"))
+    before = set(shared.glob("staged-*"))
+
+    with pytest.raises(RuntimeError, match="third"):
+        run_stages(spark, stages, folder, output_dir)
+    assert stored() == ["second"]
+    kept = run_stages(spark, stages, folder, output_dir)
+
+    assert [row.doc_id for row in kept.collect()] == [4]
+    assert calls == ["first", "second", "third", "third", "fourth"]
+    assert stored() == ["fourth", "second"] and set(shared.glob("staged-*")) == before
+    with pytest.raises(ValueError, match="another run"):
+        run_stages(spark, stages[1:], folder, output_dir)
+
+
 def test_odd_rows_run_through(spark, tables):
     pieces = corpus_pipeline.run(spark, tables(odd_rows(), [(None, None)])).collect()
     assert {piece.doc_id for piece in pieces} == {None, 5, 8, 2**62}
