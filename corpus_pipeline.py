@@ -1,8 +1,7 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of input
-tables. All but the last return the columns of ``documents``. Null texts are empty and so fall to
-the quality rules; rows with null or repeated ids are documents like any others.
+tables. All but the last return the columns of ``documents``.
 """
 
 from __future__ import annotations
@@ -11,38 +10,67 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockscope.llm.decontamination import drop_contaminated
-from stockscope.llm.jaccard_join import drop_near_duplicates
-from stockscope.llm.line_dedup import without_shared_lines
+from stockscope.llm.line_dedup import drop_shared_lines
 from stockscope.llm.quality import keep_good_documents, plan_cascade
+from stockscope.llm.quality_columns import passes_default_rules
 from stockscope.llm.queries import training_pieces
-from stockscope.llm.tables import read_table, spread, stage
+from stockscope.llm.stages import run_stages
+from stockscope.llm.tables import keep_where, read_table, spread
+from stockscope.llm.versions import drop_near_duplicates_of_any_version
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a quality rule rejects."""
+    """Drop the documents that a quality rule rejects.
+
+    Each row is judged alone by its whole text, however long; null and empty texts go. Other columns
+    are carried whatever they are called, and an empty table stays empty.
+    """
     return keep_good_documents(spread(docs), plan_cascade(docs))
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove widely shared lines, and with them the documents that had no others."""
-    cleaned = without_shared_lines(docs)
+    """Remove widely shared lines, and the documents whose remains then fail the quality rules.
+
+    A text that loses nothing stays, a null one as empty, and a very long one is handled whole. Rows
+    of one id, or of null ids, count as one holder of a line. ``n_chars`` is brought up to date,
+    other columns are carried whatever they are called, and an empty table stays empty.
+    """
+    is_sound = (F.col("n_dropped") == 0) | passes_default_rules(F.col("text"))
+    cleaned = keep_where(docs, drop_shared_lines, is_sound)
     if "n_chars" not in docs.columns:
         return cleaned
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group whose 5-word shingles agree by 80 % or more."""
-    return drop_near_duplicates(spread(docs), shingle_words=5, threshold=0.8)
+    """Keep one of each group whose 5-word shingles agree by 80 %, now or before lines were removed.
+
+    The most complete document stays, and on a tie the smallest id, null last. Of repeated rows one
+    stays; texts without words all do. Texts are compared whole, however long. Other columns are
+    carried whatever they are called, and an empty table stays empty.
+    """
+    originals = read_table(spark, sf_dir, "documents")
+    return drop_near_duplicates_of_any_version(
+        spread(docs), originals, shingle_words=5, threshold=0.8
+    )
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more is benchmark text."""
+    """Drop the documents of which a twentieth or more is benchmark text.
+
+    Each row is judged alone by its whole text, however long; null and empty texts stay, as do all
+    if the benchmark is empty. Other columns are carried whatever they are called, and an empty
+    table stays empty.
+    """
     return drop_contaminated(spread(docs), read_table(spark, sf_dir, "benchmark"))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and pack them into sequences of up to 2048 tokens."""
+    """Tokenise the documents and pack them into sequences of up to 2048 tokens.
+
+    Every row is packed, whatever its id. A null or empty text is just the end token, and a long one
+    is cut into pieces. Other columns are ignored, and an empty table gives no pieces.
+    """
     return training_pieces(docs)
 
 
@@ -55,10 +83,6 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each reads the one before it from the shared folder."""
-    *cleaning, (_, last) = STAGES
-    docs = read_table(spark, sf_dir, "documents")
-    for _, apply in cleaning:
-        docs = stage(apply(spark, docs, sf_dir))
-    return last(spark, docs, sf_dir)
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Given the same ``work_dir``, a stopped run goes on."""
+    return run_stages(spark, STAGES, sf_dir, work_dir)
