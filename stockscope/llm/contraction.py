@@ -12,13 +12,11 @@ size, however deep it is, and all of them together handle each node a few times.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockscope.llm.tables import stage, stage_and_count
-from stockscope.operators.skew import null_safe_join
+from stockscope.llm.tables import stage_and_count
 
 _NUMBER_BITS = 48
 _ORDERLY_BITS = 10
@@ -39,39 +37,36 @@ def subtree_totals(forest: DataFrame, values: Sequence[str]) -> DataFrame:
     )
     n_children = F.coalesce("n_children", F.lit(0))
     held = [(n_children == 0).cast("long"), *(F.coalesce(value, F.lit(0)) for value in values)]
-    nodes = forest.join(children, "node", "left").select(
+    nodes = _joined(forest, children, "node").select(
         "node",
         "parent",
         n_children.alias("n_children"),
         n_children.alias("remaining"),
         "child",
         *(value.alias(name) for value, name in zip(held, sums)),
-        F.lit(False).alias("spliced"),
     )
 
-    is_leaf, goes_on = F.col("remaining") == 0, (F.col("remaining") > 0) & ~F.col("spliced")
-    nodes, unfinished = stage_and_count(nodes, goes_on)
-    rounds = [nodes]
-    while unfinished:
-        raked = _absorb(nodes.where(goes_on), _handed_up(nodes.where(is_leaf), sums), sums)
-        nodes, left = stage_and_count(_compress(raked, sums, len(rounds) - 1), goes_on)
-        if left == unfinished:
+    rounds, inner_nodes = [], None
+    stays = ~F.col("raked") & ~F.col("spliced")
+    while inner_nodes != 0:
+        contracted = _compress(_rake(nodes, sums), sums, len(rounds))
+        contracted, left = stage_and_count(contracted, stays & (F.col("remaining") > 0))
+        if left == inner_nodes:
             raise ValueError("the parents form a loop")
-        rounds.append(nodes)
-        unfinished = left
+        rounds.append(contracted)
+        nodes, inner_nodes = contracted.where(stays), left
 
-    totals = []
-    for nodes in reversed(rounds):
-        totals.append(nodes.where(is_leaf).select("node", "n_children", *sums))
-        if nodes is not rounds[0]:
-            known = reduce(DataFrame.union, totals)
-            totals.append(stage(_expand(nodes.where("spliced"), known, sums)))
-    return reduce(DataFrame.union, totals).toDF("node", "n_children", "n_leaves", *values)
+    totals = nodes
+    for contracted in reversed(rounds):
+        totals = _expand(contracted, totals, sums)
+    return totals.toDF("node", "n_children", "n_leaves", *values)
 
 
-def _handed_up(leaves: DataFrame, sums: Sequence[str]) -> DataFrame:
-    """The changes that raked leaves make to their parents."""
-    return leaves.select(F.inline(F.array(_change("parent", sums, 1, F.col("node")))))
+def _rake(nodes: DataFrame, sums: Sequence[str]) -> DataFrame:
+    """Mark the leaves as ``raked``, and hand what they hold to their parents."""
+    nodes = nodes.withColumn("raked", F.col("remaining") == 0)
+    upward = _change("parent", sums, 1, F.col("node"))
+    return _absorb(nodes, nodes.where("raked").select(F.inline(F.array(upward))), sums)
 
 
 def _compress(nodes: DataFrame, sums: Sequence[str], round_number: int) -> DataFrame:
@@ -121,11 +116,22 @@ def _absorb(nodes: DataFrame, changes: DataFrame, sums: Sequence[str]) -> DataFr
         "child": F.col("child").bitwiseXOR(F.zeroifnull("toggled")),
         "parent": F.coalesce("new_parent", "parent"),
     }
-    return nodes.join(combined, "node", "left").withColumns(changed).select(*nodes.columns)
+    return _joined(nodes, combined, "node").withColumns(changed).select(*nodes.columns)
 
 
-def _expand(spliced: DataFrame, known: DataFrame, sums: Sequence[str]) -> DataFrame:
-    """The totals of the nodes that one round spliced out, from those of their children."""
-    below = known.select(F.col("node").alias("child"), F.struct(*sums).alias("below"))
-    added = ((F.col(name) + F.col("below")[name]).alias(name) for name in sums)
-    return null_safe_join(spliced, below, ["child"]).select("node", "n_children", *added)
+def _expand(contracted: DataFrame, later: DataFrame, sums: Sequence[str]) -> DataFrame:
+    """The totals of all nodes of one round, from the totals of those that outlasted it."""
+    below = later.select(F.col("node").alias("heir"), F.struct(*sums).alias("below"))
+    heir = F.when(F.col("spliced"), F.col("child")).otherwise(F.col("node"))
+
+    def total(name: str) -> Column:
+        own = F.when(F.col("raked") | F.col("spliced"), F.col(name)).otherwise(0)
+        return (own + F.zeroifnull(F.col("below")[name])).alias(name)
+
+    joined = _joined(contracted.withColumn("heir", heir), below, "heir")
+    return joined.select("node", "n_children", *map(total, sums))
+
+
+def _joined(nodes: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """Both sides grow with the forest and no key is frequent, so neither is broadcast."""
+    return nodes.join(others.hint("merge"), key, "left")

@@ -49,19 +49,15 @@ def number_turns(conversations: DataFrame) -> DataFrame:
     content = digest(F.concat(F.octet_length(role), F.lit(":"), role, text)).alias("content")
     said = F.struct(role.alias("role"), text.alias("text")).alias("said")
     rows = conversations.select(*place, content, F.octet_length(text).alias("n_bytes"), said)
-    turns = hashed = stage(rows.drop("said"))
-
-    ties = turns.groupBy(*place).count().where(F.col("count") > 1)
-    ties, tied = stage_and_count(ties.select(*place))
-    order = ["turn"]
-    if tied:
+    turns, order = rows.drop("said"), ["turn"]
+    ties = turns.groupBy(*place).count().where(F.col("count") > 1).drop("count")
+    if not ties.isEmpty():
         spelled = null_safe_join(rows, ties, place, "left_semi")
         untied = null_safe_join(turns, ties, place, "left_anti")
         turns, order = spelled.unionByName(untied, allowMissingColumns=True), ["turn", "said"]
     ranged = turns.repartitionByRange("conv_id", *order).sortWithinPartitions("conv_id", *order)
     places = {"part": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
     ranged = stage(ranged.withColumns(places).drop(*order))
-    release(hashed, ties)
     counted = _with_running_sum(ranged, "place", F.lit(1), "depth")
     return counted.select("conv_id", "depth", "content", "n_bytes")
 
@@ -89,7 +85,7 @@ def build_trie(
     first = F.min("row").alias("node"), F.min("conv_id").alias("conv_id")
     shorter = (F.col("prefix") - F.col("hash")).alias("shorter")
     grouped = prefixes.groupBy("prefix", shorter, "depth", "n_bytes")
-    inner = stage(grouped.agg(*first, F.count("*").alias("n_convs")))
+    inner = grouped.agg(*first, F.count("*").alias("n_convs"))
 
     lasts = prefixes.select("conv_id", "depth", "prefix")
     at_root = F.lit(0).cast("long").alias("depth"), F.lit(0).alias("prefix")
@@ -102,7 +98,7 @@ def build_trie(
 
     parents = nodes.select("prefix", "node", "conv_id").toDF("shorter", "parent", "parent_conv_id")
     linked = stage(null_safe_join(nodes, parents, ["shorter"], "left").drop("shorter"))
-    release(prefixes, inner)
+    release(prefixes)
     saved = ((F.col("n_convs") - 1) * F.col("n_bytes")).alias("saved_bytes")
     totals = subtree_totals(linked.select("node", "parent", saved), ["saved_bytes"])
     ends = null_safe_join(lasts, linked.select("prefix", "node"), ["prefix"]).drop("prefix")
@@ -148,13 +144,14 @@ def _turn_hash() -> Column:
 def _with_running_sum(turns: DataFrame, order: str, value: Column, name: str) -> DataFrame:
     """Add the sum of a value over a conversation's turns so far.
 
-    Each ``part`` of a conversation is summed alone, starting from the totals of those before it.
+    Each ``part`` of a conversation is summed alone. The total of those before it joins it as one
+    more row, which has no ``order`` and so comes first.
     """
     part = ("conv_id", "part")
     earlier = Window.partitionBy("conv_id").orderBy("part")
     carried = F.sum("total").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
     carries = turns.groupBy(*part).agg(F.sum(value).alias("total"))
-    carries = carries.select(*part, carried.alias("carried")).where("carried IS NOT NULL")
+    carries = carries.select(*part, carried.alias("term")).dropna(subset="term")
+    terms = turns.withColumn("term", value).unionByName(carries, allowMissingColumns=True)
     so_far = Window.partitionBy(*part).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    running = F.zeroifnull("carried") + F.sum(value).over(so_far)
-    return null_safe_join(turns, carries, part, "left").withColumn(name, running)
+    return terms.withColumn(name, F.sum("term").over(so_far)).dropna(subset=order)
