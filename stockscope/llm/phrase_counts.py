@@ -107,7 +107,7 @@ def count_phrases(
 
     A null language is ``und``. Null and empty texts have no words, repeated rows count each time,
     and other columns are ignored. ``shards`` and ``slot_bits`` affect only the cost. The broadcast
-    table has ``2 ** slot_bits`` bytes, and should have several for each frequent phrase.
+    table has at most ``2 ** slot_bits`` bytes, and should have several for each frequent phrase.
     """
     if min(min_count, max_words, shards) < 1 or max_words * shards >= _NEVER:
         raise ValueError(f"the options must be positive, and words times shards below {_NEVER}")
@@ -117,9 +117,11 @@ def count_phrases(
     measured = Observation()
     texts = texts.observe(measured, F.sum(F.length("content")).alias("size"))
     corpus = stage(texts.sortWithinPartitions("shard", "lang"), "shard")
-    buckets = math.ceil((measured.get["size"] or 1) / _BUCKET_BYTES)
+    size = measured.get["size"] or 1
+    buckets = math.ceil(size / _BUCKET_BYTES)
 
-    frequent_since = np.full(2**slot_bits, _NEVER, np.uint8)
+    slots = min(2**slot_bits, 2**12 + max_words * size // min_count)
+    frequent_since = np.full(slots, _NEVER, np.uint8)
     counters, number, end = None, 0, shards
     while number < end:
         shared = documents.sparkSession.sparkContext.broadcast(frequent_since)

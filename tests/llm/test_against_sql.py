@@ -6,9 +6,10 @@ import duckdb
 import pytest
 
 from stockscope.llm import queries, queries_sql
+from stockscope.plans.catalog import jobs
 from tests.llm.corpora import bag
 
-STATED = [name for name in vars(queries) if name.islower() and hasattr(queries_sql, name.upper())]
+STATED = [name for name in jobs([queries]) if hasattr(queries_sql, name.upper())]
 
 
 @pytest.mark.parametrize("name", STATED)
