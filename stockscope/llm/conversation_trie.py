@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from stockscope.llm.batches import map_rows, portions
 from stockscope.llm.contraction import subtree_totals
-from stockscope.llm.tables import digest, numbered, release, stage, stage_and_count
+from stockscope.llm.tables import digest, numbered, release, stage
 from stockscope.operators.skew import null_safe_join
 
 ROOT = -1
