@@ -11,16 +11,18 @@ the step at which a phrase starts. Phrases that share a slot only start sooner t
 the counters themselves go by the phrases' text.
 
 Most counters are of rare pairs of words, far too many for a row each. They travel packed, as one
-row for each cohort: the phrases of one language, length and start that fall in one hash bucket.
+row for each cohort: the phrases of one language, length and start that fall in one hash bucket. No
+task splits its counts more than a fixed number of ways, which keeps the rows large. Where a corpus
+needs more buckets than that, the counts reach them through relays that add them up and split again.
 """
 
 from __future__ import annotations
 
 import math
 import zlib
-from collections.abc import Iterator, Sequence
-from functools import partial
-from itertools import groupby
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial, reduce
+from itertools import groupby, pairwise
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -47,14 +49,16 @@ from stockscope.operators.skew import task_count
 # No phrase reaches across punctuation or a line break.
 BREAKS = b".,;:!?\n\v\f\r"
 UNKNOWN_LANGUAGE = "und"
-SLOT_BITS = 24
+SLOT_BITS = 26
+BUCKET_BYTES = 64 * 2**20
+FAN_OUT = 64
 
 _WORDS = word_table(BREAKS + b" \t")
 _IS_BREAK = bytes(byte in BREAKS for byte in range(256))
 _NEVER = 255
 _SCANNED_BYTES = 4 * 2**20
-_MERGED_BYTES = 16 * 2**20
-_BUCKET_BYTES = 4 * 2**20
+_MERGED_BYTES = 8 * 2**20
+_SMALLEST_BUCKET_BYTES = 2 * 2**20
 # The phrases of a cohort each end in a line feed, and their counts are 64-bit numbers.
 _COHORT = pa.schema(
     {
@@ -87,6 +91,8 @@ class _Step(NamedTuple):
     number: int
     shards: int
     buckets: int
+    widths: Sequence[int]
+    """How many buckets travel together out of the scan, and out of each relay; at last one."""
     min_count: int
     max_words: int
     frequent_since: Broadcast
@@ -98,6 +104,8 @@ def count_phrases(
     max_words: int = 5,
     shards: int = 3,
     slot_bits: int = SLOT_BITS,
+    bucket_bytes: int = BUCKET_BYTES,
+    fan_out: int = FAN_OUT,
 ) -> PhraseCounts:
     """The phrases of up to ``max_words`` words that occur ``min_count`` times in their ``lang``.
 
@@ -106,11 +114,14 @@ def count_phrases(
     with single spaces.
 
     A null language is ``und``. Null and empty texts have no words, repeated rows count each time,
-    and other columns are ignored. ``shards`` and ``slot_bits`` affect only the cost. The broadcast
+    and other columns are ignored. The options from ``shards`` on affect only the cost. A task holds
+    the counters of ``bucket_bytes`` of text at a time. The broadcast
     table has at most ``2 ** slot_bits`` bytes, and should have several for each frequent phrase.
     """
-    if min(min_count, max_words, shards) < 1 or max_words * shards >= _NEVER:
-        raise ValueError(f"the options must be positive, and words times shards below {_NEVER}")
+    if min(min_count, max_words, shards, bucket_bytes) < 1 or fan_out < 2:
+        raise ValueError("the options must be positive, and the fan-out at least 2")
+    if max_words * shards >= _NEVER:
+        raise ValueError(f"words times shards must stay below {_NEVER}")
     lang = F.coalesce(F.make_valid_utf8(F.col("lang").cast("string")), F.lit(UNKNOWN_LANGUAGE))
     shard = F.pmod(F.monotonically_increasing_id(), shards)
     texts = documents.select(lang.alias("lang"), utf8().alias("content"), shard.alias("shard"))
@@ -118,14 +129,17 @@ def count_phrases(
     texts = texts.observe(measured, F.sum(F.length("content")).alias("size"))
     corpus = stage(texts.sortWithinPartitions("shard", "lang"), "shard")
     size = measured.get["size"] or 1
-    buckets = math.ceil(size / _BUCKET_BYTES)
+    buckets = max(math.ceil(size / bucket_bytes), min(fan_out, size // _SMALLEST_BUCKET_BYTES))
+    widths = [1]
+    while widths[0] * fan_out < buckets:
+        widths.insert(0, widths[0] * fan_out)
 
     slots = min(2**slot_bits, 2**12 + max_words * size // min_count)
     frequent_since = np.full(slots, _NEVER, np.uint8)
     counters, number, end = None, 0, shards
     while number < end:
         shared = documents.sparkSession.sparkContext.broadcast(frequent_since)
-        step = _Step(number, shards, buckets, min_count, max_words, shared)
+        step = _Step(number, shards, buckets, widths, min_count, max_words, shared)
         counters = _advance(counters, corpus.where(F.col("shard") == number % shards), step)
         shared.destroy()
         number += 1
@@ -145,6 +159,11 @@ def count_phrases(
 def _advance(counters: DataFrame | None, shard: DataFrame, step: _Step) -> DataFrame:
     """The counters after one more shard, stored in place of those before."""
     cohorts = map_rows(shard.select("lang", "content"), _COHORT, partial(_scan, step))
+    for width, narrower in pairwise(step.widths):
+        lane = F.pmod(F.xxhash64("phrases", "counts"), width)
+        dealt = cohorts.repartition(task_count(shard), "bucket", lane)
+        relay = partial(_relay, step, narrower)
+        cohorts = map_rows(dealt.sortWithinPartitions(*_COHORT_KEY), _COHORT, relay)
     if counters is not None:
         cohorts = cohorts.unionByName(counters.drop("reached"))
     dealt = cohorts.repartitionById(min(step.buckets, task_count(shard)), "bucket")
@@ -160,8 +179,12 @@ def _scan(step: _Step, rows: Iterator[tuple]) -> Iterator:
     for lang, own in groupby(rows, itemgetter(0)):
         for texts in portions((content for _, content in own), _SCANNED_BYTES):
             for n_words, phrases, hashes, starts in _active_phrases(step, lang, texts):
-                buckets, starts, *packed = _pack(phrases, _spot(hashes, step.buckets), starts)
-                yield buckets, [lang] * len(buckets), [n_words] * len(buckets), starts, *packed
+                coded = phrases.dictionary_encode()
+                codes, one = coded.indices.to_numpy(), np.empty(len(coded.dictionary), np.int64)
+                one[codes] = np.arange(len(codes))
+                lines = _joined(b"\n", coded.dictionary, pa.scalar(b"", pa.large_binary()))
+                buckets = _spot(hashes[one], step.buckets) // step.widths[0]
+                yield _cohorts(buckets, lang, n_words, starts[one], np.bincount(codes), lines)
 
 
 def _active_phrases(step: _Step, lang: str, texts: Sequence[bytes]) -> Iterator[tuple]:
@@ -188,19 +211,24 @@ def _active_phrases(step: _Step, lang: str, texts: Sequence[bytes]) -> Iterator[
         hashes = _extend(hashes[grown], word_hashes[firsts + n_words])
 
 
-def _pack(phrases: pa.Array, buckets: np.ndarray, starts: np.ndarray) -> tuple:
-    """Count equal phrases, and give each cohort's bucket, start, total, counts and phrases."""
-    coded = phrases.dictionary_encode()
-    codes = coded.indices.to_numpy()
-    cohorts = np.empty(len(coded.dictionary), np.int64)
-    cohorts[codes] = buckets << 8 | starts
+def _cohorts(
+    buckets: np.ndarray,
+    lang: str,
+    n_words: int,
+    starts: np.ndarray | int,
+    counts: np.ndarray,
+    lines: pa.Array,
+) -> tuple:
+    """Pack distinct phrases of one language and length into the columns of their cohorts."""
+    cohorts = buckets << 8 | starts
     order = np.argsort(cohorts)
-    cohorts, counts = cohorts[order], np.bincount(codes)[order]
-    lines = _joined(b"\n", coded.dictionary.take(order), pa.scalar(b"", pa.large_binary()))
+    cohorts, counts, lines = cohorts[order], counts[order], lines.take(order)
     firsts = np.flatnonzero(changes(cohorts))
     bounds = np.append(firsts, len(cohorts))
     return (
         cohorts[firsts] >> 8,
+        [lang] * len(firsts),
+        [n_words] * len(firsts),
         cohorts[firsts] & 255,
         np.add.reduceat(counts, firsts),
         adjoining(counts, bounds * counts.itemsize),
@@ -208,11 +236,24 @@ def _pack(phrases: pa.Array, buckets: np.ndarray, starts: np.ndarray) -> tuple:
     )
 
 
+def _by_cohort(rows: Iterator[tuple]) -> Iterator[tuple]:
+    return groupby(rows, itemgetter(slice(len(_COHORT_KEY))))
+
+
+def _relay(step: _Step, width: int, rows: Iterator[tuple]) -> Iterator:
+    """Add up counts on their way, and split them into ranges of so many buckets."""
+    for (_, lang, n_words, start), parts in _by_cohort(rows):
+        for some in portions(parts, _MERGED_BYTES, lambda part: len(part[-1])):
+            _, counts, lines = _add_up(some)
+            buckets = _spot(_hashes(lang, n_words, _packed(lines)), step.buckets) // width
+            yield _cohorts(buckets, lang, n_words, start, counts, lines)
+
+
 def _tally(step: _Step, rows: Iterator[tuple]) -> Iterator:
     """Add up each cohort. One that has completed its cycle keeps only its frequent phrases."""
 
     def tallied() -> Iterator[tuple]:
-        for cohort, parts in groupby(rows, itemgetter(slice(len(_COHORT_KEY)))):
+        for cohort, parts in _by_cohort(rows):
             _, lang, n_words, start = cohort
             occurrences, counts, phrases = _add_up(parts)
             is_frequent = counts >= step.min_count
@@ -227,7 +268,7 @@ def _tally(step: _Step, rows: Iterator[tuple]) -> Iterator:
         yield zip(*part)
 
 
-def _add_up(parts: Iterator[tuple]) -> tuple[int, np.ndarray, pa.Array]:
+def _add_up(parts: Iterable[tuple]) -> tuple[int, np.ndarray, pa.Array]:
     """The total, counts and distinct phrases of a cohort's parts, merged some at a time."""
     total, counts, phrases = 0, np.empty(0, np.int64), _lines(b"")
     for some in portions(parts, _MERGED_BYTES, lambda part: len(part[-1])):
@@ -244,13 +285,16 @@ def _newly_reached(step: _Step, lang: str, n_words: int, frequent: bytes) -> np.
     """The slots of those frequent phrases that can grow, as far as they aren't set yet."""
     if n_words == step.max_words or not frequent:
         return np.empty(0, np.int64)
-    frequent_since, hashes = step.frequent_since.value, _seed(lang)
-    for word_hashes in split_words([frequent], _WORDS).hashes().reshape(-1, n_words).T:
-        hashes = _extend(hashes, word_hashes)
-    slots = _spot(hashes, len(frequent_since))
+    frequent_since = step.frequent_since.value
+    slots = _spot(_hashes(lang, n_words, frequent), len(frequent_since))
     return slots[frequent_since[slots] == _NEVER]
 
 
+def _hashes(lang: str, n_words: int, packed: bytes) -> np.ndarray:
+    by_place = split_words([packed], _WORDS).hashes().reshape(-1, n_words).T
+    return reduce(_extend, by_place, _seed(lang))
+
+
 def _unpack(rows: Iterator[tuple]) -> Iterator:
     for cohorts in portions(rows, size=lambda cohort: len(cohort[-1])):
         yield zip(

@@ -24,10 +24,14 @@ def babble(seed: int) -> list[tuple]:
     return [(draw.choice(langs), " ".join(draw.choices(words, weights, k=60))) for _ in range(60)]
 
 
-@pytest.mark.parametrize(("shards", "slot_bits"), [(3, 16), (2, 5)])
-def test_counts_are_exact_even_if_most_phrases_share_slots(spark, shards, slot_bits):
+@pytest.mark.parametrize(
+    "options",
+    [{}, {"shards": 2, "slot_bits": 5, "bucket_bytes": 1_500, "fan_out": 2}],
+    ids=["as usual", "with crowded slots and two relays"],
+)
+def test_counts_are_exact(spark, options):
     counts, totals = plain.phrase_counts(babble(1), max_words=4)
-    found = count_phrases(corpus(spark, babble(1)), 6, 4, shards, slot_bits)
+    found = count_phrases(corpus(spark, babble(1)), min_count=6, max_words=4, **options)
     assert bag(found.frequent) == bag(
         (lang, len(words), " ".join(words), n) for (lang, words), n in counts.items() if n >= 6
     )
