@@ -1,13 +1,14 @@
 """Grouping near duplicates by an exact Jaccard join on word shingles.
 
-Candidates must share a prefix shingle under each of several global orders. One order screens the
-whole corpus. The suspects that it leaves are signed under all orders, whose filters are intersected
-across the cluster, on signatures. Only then are texts sent to their neighbourhoods, where the
-filters are intersected again pair by pair, and what remains is verified.
-
-No pair of documents is ever a row. Tasks return only links that connect something new, so a
-million copies cost a million links. A neighbourhood too large for one task is joined in two rounds:
-first within random blocks, which connects most of it, and then the rest against every block.
+Candidates must share a prefix shingle under each of several global orders. The first order screens
+the whole corpus, and gathers what it can't clear into neighbourhoods. Those that fit one task have
+the filters of all orders intersected there, pair by pair, and what remains is verified. The members
+of larger ones are first signed under all orders, whose filters are intersected across the cluster;
+only the texts that pass are sent to tasks.
+
+No pair of documents is ever a row. Tasks return only links that connect something new, so a million
+copies cost a million links. A neighbourhood that is still too large is joined in two rounds: first
+within random blocks, which connects most of it, and then the rest against every block.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ from stockscope.llm.shingles import SLOT_BITS, PrefixFilter, shingle_sets, slots
 from stockscope.llm.tables import (
     keep_where,
     numbered,
+    release,
     stage,
     stage_and_count,
     utf8,
@@ -80,15 +82,26 @@ def with_components(
     nodes = numbered(signed.withColumn("text_hash", F.xxhash64("document.text")), "node")
 
     with working_tables() as keep:
-        suspects, crowded = stage_and_count(_suspects(nodes), F.col("holders") > block_documents)
+        texts = nodes.select("node", "document.text")
+        visits = _sized(plan_visits(nodes, orders=1), block_documents)
+        visits, crowded = stage_and_count(visits, _crowded())
         if crowded:
-            recounted = _commonness(_crowds(suspects, block_documents), shingle_words)
-            levels = np.maximum(levels, recounted)
+            crowds = stage(_members(visits.where(_crowded()), texts))
+            levels = np.maximum(levels, _commonness(crowds.select(utf8()), shingle_words))
         prefixes = share(documents.sparkSession, PrefixFilter(ratio, orders, levels))
-        signed = stage(_sign(suspects, "text", shingle_words, prefixes).drop("text"))
-        texts = suspects.select("node", utf8().alias("content"))
+        if crowded:
+            signed = stage(_sign(crowds, "text", shingle_words, prefixes).drop("text"))
+            thinned = _sized(plan_visits(signed, orders), block_documents)
+            thinned = thinned.withColumn("home", -1 - F.col("home"))
+            visits = visits.where(~_crowded()).unionByName(thinned)
+            visits, crowded = stage_and_count(visits, _crowded())
+            release(crowds, signed)
+        visits = visits.join(texts.select("node", utf8().alias("content")), "node")
         connect = partial(_connect, width=shingle_words, prefixes=prefixes)
-        found = _join_neighbourhoods(plan_visits(signed, orders), texts, connect, block_documents)
+        if crowded:
+            found = _join_in_two_rounds(stage(visits), connect, block_documents)
+        else:
+            found = connect(_tiled(visits))
         return _describe(nodes, keep(stage(found)))
 
 
@@ -123,23 +136,31 @@ def _sign(rows: DataFrame, text: str, width: int, prefixes: Broadcast) -> DataFr
     return with_text_columns(rows, SIGNATURE, sign, text)
 
 
-def _suspects(nodes: DataFrame) -> DataFrame:
-    """The ``text`` of each ``node`` that one order can't clear, and its most crowded ``home``."""
-    fullest = F.max_by("home", "holders").alias("home"), F.max("holders").alias("holders")
-    visitors = stage(plan_visits(nodes, orders=1).groupBy("node").agg(*fullest))
-    return nodes.select("node", "document.text").join(visitors, "node")
+def _sized(visits: DataFrame, block_documents: int) -> DataFrame:
+    """The visits that may give a link, each with its ``load`` and its home's ``blocks``."""
+    places = F.greatest(F.lit(1), F.col("n_shingles") / _SHINGLES_PER_PLACE)
+    # A block has room for a few documents, however long they are.
+    load = F.least(places, F.lit(max(1, block_documents // 4))).cast("long").alias("load")
+    visits = stage(visits.select("home", "node", "leads", load))
+    blocks = F.ceil(F.sum("load") / block_documents).alias("blocks")
+    sizes = visits.groupBy("home").agg(blocks, may_link()).where("may_link")
+    return null_safe_join(visits, sizes, ["home"])
+
 
+def _crowded() -> Column:
+    return F.col("blocks") > 1
 
-def _crowds(suspects: DataFrame, block_documents: int) -> DataFrame:
-    """The texts of the crowded neighbourhoods, a block of neighbours at a time.
+
+def _members(visits: DataFrame, texts: DataFrame) -> DataFrame:
+    """The text of each visitor once, among a block of neighbours from its largest neighbourhood.
 
     Pages of one template may be so scattered that no stretch of the corpus has several. Side by
     side they show what is common to them, which the final orders then put last.
     """
-    crowded = suspects.where(F.col("holders") > block_documents)
-    block = F.pmod(F.xxhash64("node"), F.ceil(F.col("holders") / block_documents))
-    dealt = crowded.repartition(task_count(crowded), "home", block)
-    return dealt.sortWithinPartitions("home").select(utf8())
+    largest = F.max_by("home", "blocks").alias("home"), F.max("blocks").alias("blocks")
+    members = texts.join(stage(visits.groupBy("node").agg(*largest)), "node")
+    dealt = members.repartition(task_count(texts), "home", F.pmod(F.xxhash64("node"), "blocks"))
+    return dealt.sortWithinPartitions("home").select("node", "text")
 
 
 def _connect(tiled: DataFrame, width: int, prefixes: Broadcast) -> DataFrame:
@@ -159,33 +180,24 @@ def _connect(tiled: DataFrame, width: int, prefixes: Broadcast) -> DataFrame:
     return connected_components(map_rows(dealt.sortWithinPartitions("home", "tile"), _EDGES, link))
 
 
-def _join_neighbourhoods(
-    visits: DataFrame,
-    texts: DataFrame,
-    connect: Callable[[DataFrame], DataFrame],
-    block_documents: int,
+def _tiled(visits: DataFrame) -> DataFrame:
+    """Lying in two random blocks each, the copies of a text tie all blocks of a home together."""
+    two_blocks = (F.pmod(F.xxhash64("home", "node", F.lit(n)), F.col("blocks")) for n in (0, 1))
+    tile = F.explode(F.array_distinct(F.array(*two_blocks)))
+    return visits.withColumn("component", F.col("node")).withColumn("tile", tile)
+
+
+def _join_in_two_rounds(
+    visits: DataFrame, connect: Callable[[DataFrame], DataFrame], block_documents: int
 ) -> DataFrame:
     """``node`` and ``component`` of every document that links with another."""
-    places = F.greatest(F.lit(1), F.col("n_shingles") / _SHINGLES_PER_PLACE)
-    # A block has room for a few documents, however long they are.
-    load = F.least(places, F.lit(max(1, block_documents // 4))).cast("long").alias("load")
-    visits = stage(visits.select("home", "node", "leads", load))
 
     def blocks_for(load: Column) -> Column:
         return F.ceil(load / block_documents)
 
-    sizes = visits.groupBy("home").agg(blocks_for(F.sum("load")).alias("blocks"), may_link())
-    visits = null_safe_join(visits, sizes.where("may_link"), ["home"]).join(texts, "node")
-    visits, crowded = stage_and_count(visits, F.col("blocks") > 1)
-    visits = visits.withColumn("component", F.col("node"))
-
-    # Lying in two random blocks each, the copies of a text tie all blocks together.
-    two_blocks = (F.pmod(F.xxhash64("home", "node", F.lit(n)), F.col("blocks")) for n in (0, 1))
-    found = connect(visits.withColumn("tile", F.explode(F.array_distinct(F.array(*two_blocks)))))
-    if not crowded:
-        return found
-
-    crowds = relabel(visits.where(F.col("blocks") > 1), "component", found)
+    found = connect(_tiled(visits))
+    crowds = visits.where(_crowded()).withColumn("component", F.col("node"))
+    crowds = relabel(crowds, "component", found)
     # Of copies that are connected by now, one can stand for all.
     distinct = crowds.groupBy("home", "component", "load", "leads", "content")
     merged = connect(_remaining_tiles(stage(distinct.agg(F.min("node").alias("node"))), blocks_for))

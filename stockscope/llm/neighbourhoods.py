@@ -30,8 +30,7 @@ def plan_visits(signed: DataFrame, orders: int) -> DataFrame:
 
     Any two similar documents visit one together, in which the smaller one ``leads``. A document
     leads only if it has a key to probe with under every order, and follows only if it holds
-    another's probe under every order. The neighbourhoods are those of the first order's keys;
-    ``holders`` is how many hold the commonest key that brought the document there.
+    another's probe under every order. The neighbourhoods are those of the first order's keys.
     """
     shared = stage(_shared_keys(signed, orders))
     size, probes = F.col("n_shingles"), F.col("probes")
@@ -56,7 +55,7 @@ def plan_visits(signed: DataFrame, orders: int) -> DataFrame:
         .withColumns({"leads": under_every_order(probes), "follows": under_every_order(is_probed)})
         .where((F.col("ordering") == 0) & (F.col("leads") | F.col("follows")))
         .groupBy("node", "n_shingles", "home")
-        .agg(F.bool_or("leads").alias("leads"), F.max("holders").alias("holders"))
+        .agg(F.bool_or("leads").alias("leads"))
     )
 
 
@@ -97,5 +96,5 @@ def _shared_keys(signed: DataFrame, orders: int) -> DataFrame:
         .withColumns({"probes": probes, "in_all": F.count("*").over(own)})
         .where(F.col("in_all") > F.col("least_slack"))
         .withColumn("label", F.min(F.when(F.col("probes"), F.col("first"))).over(own))
-        .select("node", "n_shingles", "least_size", "ordering", "key", "holders", "probes", "label")
+        .select("node", "n_shingles", "least_size", "ordering", "key", "probes", "label")
     )

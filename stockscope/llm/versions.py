@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockscope.llm.jaccard_join import with_components
-from stockscope.llm.tables import keep_where, stage
+from stockscope.llm.tables import keep_where, release, stage
 
 MIN_LOSS = 0.1
 
@@ -35,6 +35,7 @@ def drop_near_duplicates_of_any_version(
         versions = current.unionByName(earlier.withColumn("is_earlier", F.lit(True)), True)
         first = F.struct(F.zeroifnull("loss"), F.isnull("doc_id"), "doc_id", "is_earlier")
         grouped = with_components(versions, precedence=first, **options)
+        release(earlier)
         outranked = grouped.where("is_earlier AND component_id IS DISTINCT FROM doc_id")
         return grouped.join(stage(outranked.select("doc_id")), "doc_id", "left_anti")
 
