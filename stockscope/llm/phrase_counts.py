@@ -58,6 +58,7 @@ _IS_BREAK = bytes(byte in BREAKS for byte in range(256))
 _NEVER = 255
 _SCANNED_BYTES = 4 * 2**20
 _MERGED_BYTES = 8 * 2**20
+_STORED_PHRASES = 2**13
 _SMALLEST_BUCKET_BYTES = 2 * 2**20
 # The phrases of a cohort each end in a line feed, and their counts are 64-bit numbers.
 _COHORT = pa.schema(
@@ -257,12 +258,16 @@ def _tally(step: _Step, rows: Iterator[tuple]) -> Iterator:
             _, lang, n_words, start = cohort
             occurrences, counts, phrases = _add_up(parts)
             is_frequent = counts >= step.min_count
-            frequent = _packed(phrases.filter(is_frequent))
-            reached = _newly_reached(step, lang, n_words, frequent)
-            if start + step.shards > step.number + 1:
-                yield *cohort, occurrences, counts.tobytes(), _packed(phrases), reached
-            elif frequent or n_words == 1:
-                yield *cohort, occurrences, counts[is_frequent].tobytes(), frequent, reached
+            frequent = phrases.filter(is_frequent)
+            reached = _newly_reached(step, lang, n_words, _packed(frequent))
+            if start + step.shards <= step.number + 1:
+                counts, phrases = counts[is_frequent], frequent
+            # A cohort of words stays even if it is empty, as it carries its part of their number.
+            for first in range(0, max(len(counts), n_words == 1), _STORED_PHRASES):
+                some = np.arange(first, min(first + _STORED_PHRASES, len(counts)))
+                packed = counts[some].tobytes(), _packed(phrases.take(some))
+                yield *cohort, occurrences, *packed, reached
+                occurrences, reached = 0, []
 
     for part in portions(tallied(), size=lambda cohort: len(cohort[-2])):
         yield zip(*part)
