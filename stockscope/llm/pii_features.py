@@ -1,9 +1,10 @@
 """Cutting lines into tokens, and describing each token to the tagger.
 
-A token is a run of letters and digits, or a single other sign. Its shape has ``9`` for each digit
-and ``a`` or ``A`` for each run of letters. A value such as a phone number spans several tokens, so
-each of them is also told about the whole run that it lies in: how many digits and groups that has,
-and whether it could be a date or an amount. Such facts hold for forms that no example has shown.
+A token is a run of letters and digits, or a single other sign; only a random key keeps its joining
+signs. Its shape has ``9`` for each digit and ``a`` or ``A`` for each run of letters. A value such
+as a phone number spans several tokens, so each of them is also told about the whole run that it
+lies in: how many digits and groups that has, and whether it could be a date or an amount. Such
+facts hold for forms that no example has shown.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 import re
 import string
 from bisect import bisect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property
 from itertools import product
 
@@ -42,6 +43,8 @@ _SHAPES = bytes.maketrans(
     (string.digits + string.ascii_uppercase + string.ascii_lowercase).encode() + _NON_ASCII,
     b"9" * 10 + b"A" * 26 + b"a" * (26 + 128),
 )
+# Brackets, quotes and joining signs are each written as the commonest of their family.
+_SIGN_FAMILIES = bytes.maketrans(b"[{<]}>'`_", b'((()))""-')
 _MEMBERS = {
     _SPACE: WHITE_SPACE,
     _LETTER: string.ascii_letters.encode(),
@@ -87,11 +90,15 @@ class Tokens:
         self.text_starts = offsets([len(text) + 1 for text in texts])
         self._classes = classes = np.frombuffer(self.content.translate(_CLASSES), np.uint8)
         pairs = (np.roll(classes, 1) << 4 | classes).tobytes()
-        self._joins = np.frombuffer(pairs.translate(_JOINS), bool)
+        self._joins = np.frombuffer(bytearray(pairs).translate(_JOINS), bool)
+        self._feeds = np.flatnonzero(np.frombuffer(self.content, np.uint8) == ord("\n"))
+        self._numeric_lines = np.searchsorted(self._feeds, np.flatnonzero(classes == _DIGIT))
+        for _, run in self._matches(_CODE, self._numeric_lines):
+            if ("random", True) in _code_facts(run[0]) and run[0][:1].isalnum():
+                self._joins[run.start() + 1 : run.end()] = True
         edges = np.flatnonzero(~self._joins)
         filled = np.flatnonzero(classes[edges] != _SPACE)
         self.starts, self.ends = edges[filled], edges[filled + 1]
-        self._feeds = np.flatnonzero(np.frombuffer(self.content, np.uint8) == ord("\n"))
         per_line = np.diff(np.searchsorted(self.starts, self._feeds), prepend=0)
         self.lines = np.repeat(np.arange(len(per_line)), per_line)
         self._is_word = classes[self.starts] != _SIGN
@@ -156,7 +163,7 @@ class Tokens:
 
     def _runs(self) -> list[Attribute]:
         """Runs are looked for only on the lines that have a digit, or a sign spelled as a word."""
-        numeric = np.searchsorted(self._feeds, np.flatnonzero(self._classes == _DIGIT))
+        numeric = self._numeric_lines
         at, dot = Tokens([b"at dot"])._word_keys
         is_closed = self._classes[self.ends[self._is_word]] == _SIGN
         is_spelled = (self._word_keys == dot) | (self._word_keys == at) & is_closed
@@ -168,20 +175,24 @@ class Tokens:
             self._runs_of("spelled", _SPELLED, _spelled_facts, spelled)[0],
         ]
 
+    def _matches(self, pattern: re.Pattern, lines: np.ndarray) -> Iterator[tuple[int, re.Match]]:
+        """The matches on the lines of these ordered numbers, each with the start of its line."""
+        lines = lines[changes(lines)]
+        for start, end in zip(np.append(0, self._feeds + 1)[lines], self._feeds[lines]):
+            yield from ((start, run) for run in pattern.finditer(self.content, start, end))
+
     def _runs_of(
         self, name: str, pattern: re.Pattern, facts_of: Callable[[bytes], tuple], lines: np.ndarray
     ) -> tuple[Attribute, Attribute]:
         """The facts about the match that each token lies in, and for its first the word before."""
-        lines = lines[changes(lines)]
         (codes, cues), known, words = np.zeros((2, len(self.starts)), np.int32), {(): 0}, {(): 0}
-        for start, end in zip(np.append(0, self._feeds + 1)[lines], self._feeds[lines]):
-            for run in pattern.finditer(self.content, start, end):
-                own = self.touched(*run.span())
-                codes[own] = 2 * known.setdefault(facts_of(run[0]), len(known)) + 1
-                codes[own.start] -= 1
-                lead = self.content[max(start, run.start() - _LEAD_BYTES) : run.start()]
-                before = tuple(re.findall(rb"[a-z0-9\x80-\xff]+", lead.lower())[-1:])
-                cues[own.start] = words.setdefault(before, len(words))
+        for line_start, run in self._matches(pattern, lines):
+            own = self.touched(*run.span())
+            codes[own] = 2 * known.setdefault(facts_of(run[0]), len(known)) + 1
+            codes[own.start] -= 1
+            lead = self.content[max(line_start, run.start() - _LEAD_BYTES) : run.start()]
+            before = tuple(re.findall(rb"[a-z0-9\x80-\xff]+", lead.lower())[-1:])
+            cues[own.start] = words.setdefault(before, len(words))
         places = product(known, ("first", "later"))
         features = [[(name, place, fact) for fact in facts] for facts, place in places]
         return (codes, features), (cues, [[(name, "after", word) for word in own] for own in words])
@@ -197,10 +208,11 @@ def _around(codes: np.ndarray, lines: np.ndarray, beyond: int) -> dict[int, np.n
 
 def _shape_features(shape: bytes) -> list:
     core = shape.rstrip(b" ")
-    makeup = bytes(sorted(set(core.translate(bytes.maketrans(b"[{<]}>'`", b'((()))""')))))
-    general = [("makeup", makeup), ("makeup", makeup, core == shape)]
+    makeup = bytes(sorted(set(core.translate(_SIGN_FAMILIES))))
     # A longer shape is seldom seen twice, and would only be learned by heart.
-    return [("shape", core), *general] if len(core) <= 8 else general
+    if len(core) > 8:
+        return [("long", core.isdigit())]
+    return [("shape", core), ("makeup", makeup), ("makeup", makeup, core == shape)]
 
 
 def _number_facts(run: bytes) -> tuple:
