@@ -8,7 +8,8 @@ Spark's part is to bring all occurrences of a string into one shard:
 2. Windows whose anchor occurs only once can't repeat. The others go to their anchor's home, one of
    the blocks of text that hold it. The copies of a passage thus travel whole, to the same place.
 3. A frequent anchor is its own home, divided into several shards if need be. Windows that match
-   nothing in such a shard go through the steps once more, each as its own anchor.
+   nothing in such a shard go through the steps again with longer anchors, which reach past a
+   common line into its surroundings. The few that are still open then are each their own anchor.
 
 Hashes only decide where bytes go; the index compares the bytes themselves.
 """
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from stockscope.llm.arrays import ODD_MULTIPLIER, changes, mix, offsets, ranges, true_runs
 from stockscope.llm.batches import map_rows, portions, whole_groups
 from stockscope.llm.run_index import RunLengthIndex
-from stockscope.llm.tables import digest, stage, stage_and_count, utf8
+from stockscope.llm.tables import digest, release, stage, stage_and_count, utf8, working_tables
 from stockscope.operators.skew import null_safe_join, task_count
 
 SHARD_PASSAGES = 4096
@@ -80,7 +81,7 @@ def remove_repeats(
     doc_id = F.col("doc_id").cast("long")
     texts = documents.select(doc_id, utf8().alias("content"))
     texts = texts.withColumns({"doubled": F.lit(False), "wanted": F.lit(True)})
-    planned, windows = _repeated_windows(texts, min_bytes, max(1, min_bytes // 3), shard_passages)
+    planned, windows = _repeated_windows(texts, _anchor_sizes(min_bytes), shard_passages)
 
     in_order = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("windows")
     by_text = windows.groupBy("text_key").agg(in_order)
@@ -91,19 +92,28 @@ def remove_repeats(
     )
 
 
+def _anchor_sizes(width: int) -> list[int]:
+    """The bytes in an anchor, pass by pass. The shorter it is, the more windows share one row."""
+    return sorted({max(1, width // 3), width - width // 8, width})
+
+
 def _repeated_windows(
-    texts: DataFrame, width: int, gram: int, shard_passages: int
+    texts: DataFrame, anchor_sizes: Sequence[int], shard_passages: int
 ) -> tuple[DataFrame, DataFrame]:
     """The texts, staged, and by ``text_key`` the runs of offsets at which repeated windows start.
 
     A text is ``doubled`` if it is known to repeat. If it isn't ``wanted``, it is there only for the
-    others to match.
+    others to match. The last of the ``anchor_sizes`` is that of a whole window.
     """
+    gram, width = anchor_sizes[0], anchor_sizes[-1]
     texts = texts.withColumn("text_key", digest("content"))
-    plans = _plan_passages(_anchors(texts, width, gram), shard_passages, divisible=gram < width)
-    # Staging the plans frees the anchors' shuffles before the texts are shuffled.
-    planned = null_safe_join(texts, stage(plans), ["text_key"], "left")
+    # Staging the plans frees the anchors and their shuffles before the texts are shuffled.
+    with working_tables() as keep:
+        anchors = _anchors(texts, width, gram)
+        plans = keep(stage(_plan_passages(anchors, shard_passages, divisible=gram < width)))
+    planned = null_safe_join(texts, plans, ["text_key"], "left")
     planned = stage(planned.withColumn("suspect", F.col("plan").isNotNull()), "suspect")
+    release(plans)
 
     size = F.col("end") - F.col("start") + width - 1
     passages = (
@@ -122,7 +132,7 @@ def _repeated_windows(
     if undecided:
         rest = runs.where(F.col("content").isNotNull()).groupBy("content")
         rest = rest.agg(_several("matched").alias("doubled"), (~F.every("matched")).alias("wanted"))
-        _, found = _repeated_windows(rest, width, width, shard_passages)
+        _, found = _repeated_windows(rest, anchor_sizes[1:], shard_passages)
         unmatched = runs.where(~F.col("matched")).withColumn("text_key", digest("content"))
         marks = marks.union(_in_wholes(found, unmatched, ["text_key"], passage))
     passages = passages.withColumn("passage_key", digest("content"))

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from stockscope.llm import queries
+from stockscope.llm import queries, repeats
 from stockscope.llm.repeats import remove_repeats
 from stockscope.llm.run_index import RunLengthIndex
 from stockscope.llm.suffixes import suffix_array
@@ -81,6 +81,24 @@ def test_splitting_frequent_anchors_loses_no_match(spark, width, shard_passages)
     assert bag(found) == bag(plain.without_repeats(rows, width))
 
 
+def test_common_short_lines_do_not_make_a_row_of_every_window(spark, monkeypatch):
+    draw = random.Random(0)
+    lines = [draw.randbytes(75).hex() for _ in range(3)]
+    rows = [(n, "".join(draw.randbytes(100).hex() + line for line in lines)) for n in range(300)]
+    find_anchors, anchor_rows = repeats._anchors, []
+
+    def counted(*arguments):
+        anchors = find_anchors(*arguments)
+        anchor_rows.append(anchors.count())
+        return anchors
+
+    monkeypatch.setattr(repeats, "_anchors", counted)
+    found = remove_repeats(frame(spark, rows), shard_passages=256)
+
+    assert bag(found) == bag(plain.without_repeats(rows, 200))
+    assert 0 < sum(anchor_rows[1:]) < 3 * anchor_rows[0]
+
+
 def test_an_empty_table(spark):
     assert remove_repeats(frame(spark, [])).collect() == []
 
