@@ -36,6 +36,8 @@ DUE_WITHIN_DAYS = 30
 STALE_AFTER_DAYS = 30
 TOP_IDLE_KEYS = 10
 
+_STRETCHES_PER_MONTH = 100
+
 
 def _net_stock(stock_fg: DataFrame) -> DataFrame:
     lots = finished_goods.stock_rows(stock_fg)
@@ -100,14 +102,37 @@ def live_by_stale_orders(
     )
 
 
+def _forecast_stretches(forecast: DataFrame) -> DataFrame:
+    """Each stretch of a key's month ids: first ``month``, ``cases``, and their running ``peak``.
+
+    Ids may have six decimals, so one key can have any number of them. It has at most 10,000
+    stretches, of at most 10,000 ids each, and so no window over either is large.
+    """
+    stretch = F.floor(F.col("month") * _STRETCHES_PER_MONTH)
+    in_stretch = Window.partitionBy(*ITEM_FIRST, "stretch").orderBy("month")
+    so_far = F.sum("cases").over(in_stretch.rowsBetween(Window.unboundedPreceding, 0))
+    return (
+        finished_goods.monthly_cases(forecast)
+        .withColumn("stretch", stretch)
+        .withColumn("so_far", so_far)
+        .groupBy(*KEY, "stretch")
+        .agg(
+            F.min("month").alias("month"),
+            F.sum("cases").alias("cases"),
+            F.max("so_far").alias("peak"),
+        )
+    )
+
+
 def runout_month(stock_fg: DataFrame, forecast: DataFrame) -> DataFrame:
     """For each forecast key, its months of cover and the month its stock is used up, if any."""
-    months = finished_goods.monthly_cases(forecast)
     by_month = Window.partitionBy(ITEM_FIRST).orderBy("month")
     needed_so_far = F.sum("cases").over(by_month.rowsBetween(Window.unboundedPreceding, 0))
+    most_needed = needed_so_far - F.col("cases") + F.col("peak")
     projected = (
-        months.join(_net_stock(stock_fg), ITEM_FIRST, "left")
-        .withColumn("is_short", needed_so_far > or_zero("on_hand"))
+        _forecast_stretches(forecast)
+        .join(_net_stock(stock_fg), ITEM_FIRST, "left")
+        .withColumn("is_short", most_needed > or_zero("on_hand"))
         .groupBy(*KEY)
         .agg(
             or_zero(F.max("on_hand")).alias("on_hand"),

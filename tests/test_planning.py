@@ -75,3 +75,20 @@ def test_codes_one_keystroke_apart_are_all_found(spark):
     assert bag(pairs) == bag(
         (code, other) for code in codes for other in one_keystroke_from(code) & codes
     )
+
+
+def test_stock_runs_out_at_a_fractional_month_id_even_if_the_next_takes_the_cases_back(spark):
+    plan = [("202502", "4"), ("202503.000001", "7"), ("202503.000002", "-7"), ("202504.5", "8")]
+    stock = {"1": "10.999999", "2": "11", "3": "12"}
+    feeds = feeds_of(
+        spark,
+        stock_lots=[lot("10", f"{base}A", balance) for base, balance in stock.items()],
+        forecast=[
+            forecast(month, "10", f"{base}-A", cases)
+            for base, (month, cases) in product(stock, plan)
+        ],
+    )
+    runout = planning.runout_month(feeds["stock_fg"], feeds["forecast"])
+    assert bag(runout, "item", "forecast_cases", "runout_month") == bag(
+        [("1A", 12, 202503), ("2A", 12, 202504), ("3A", 12, None)]
+    )
