@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -9,6 +10,9 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+# Finds a name in a relative path that Spark's readers pass over.
+HIDDEN_NAME = r"(^|/)(\.[^/]*|_[^/=]*|[^/]*\._COPYING_)(/|$)"
+
 
 class File(NamedTuple):
     path: str
@@ -57,7 +61,7 @@ class Folder:
             folder, in_hidden = pending.pop()
             for entry in self._system.listStatus(folder):
                 path = entry.getPath().toString()
-                hidden = in_hidden or _is_hidden(path.rpartition("/")[2])
+                hidden = in_hidden or bool(re.search(HIDDEN_NAME, path.rpartition("/")[2]))
                 if entry.isDirectory():
                     pending.append((entry.getPath(), hidden))
                 else:
@@ -114,8 +118,3 @@ class Folder:
 
     def _locate(self, name: str):
         return self._hadoop_path(self / name)
-
-
-def _is_hidden(name: str) -> bool:
-    marker = name.startswith("_") and "=" not in name
-    return marker or name.startswith(".") or name.endswith("._COPYING_")

@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from stockscope.sources import scratch
 from stockscope.sources.direct import DirectFiles
-from stockscope.sources.files import Folder
+from stockscope.sources.files import HIDDEN_NAME, Folder
 
 FOLDERS_PER_TASK = 256
 FETCHED_BYTES = 32 * 2**20
@@ -61,6 +61,16 @@ def list_files(
     return reduce(DataFrame.union, passes)
 
 
+def visible_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``list_files`` without those that Spark's readers pass over for their names."""
+    (root,) = distinct_roots(spark, folder)
+    if not DirectFiles().reaches(root):
+        entries = [file._asdict() for file in Folder(spark, root).walk() if not file.hidden]
+        return spark.createDataFrame(pa.Table.from_pylist(entries, _ENTRY))
+    below_root = F.substr("path", F.lit(len(root) + 1))
+    return list_files(spark, root).where(~below_root.rlike(HIDDEN_NAME))
+
+
 def read_files(spark: SparkSession, folders: str | Sequence[str], **options) -> DataFrame:
     """``list_files`` with each file's ``content``, which is null if it has gone since.
 

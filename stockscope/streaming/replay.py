@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -20,10 +20,12 @@ from stockscope.operators.relational import append
 from stockscope.operators.skew import task_count
 from stockscope.sources.feeds import Feeds, InputError, read_feeds
 from stockscope.sources.files import Folder
+from stockscope.sources.listing import visible_files
 from stockscope.sources.store import Store
 from stockscope.streaming.job import MAX_BATCH_BYTES, Source, StreamJob
 
 DELIVERIES = 3
+FOLLOWED_FILES = "followed_files"
 INBOX = "inbox"
 MIN_ROWS_PER_FILE = 50_000
 _PACKED = "replay.packed"
@@ -51,8 +53,8 @@ def replay(
         _require_growth_only(earlier, inputs)
 
     in_place = {}
-    for table, files in inputs["folders"].items():
-        batch_bytes = math.ceil(sum(size for size, _ in files.values()) / deliveries)
+    for table, size in _follow_folders(store, folder, inputs["folders"]).items():
+        batch_bytes = max(1, math.ceil(size / deliveries))
         in_place[table] = Source(folder / f"{table}.parquet", min(batch_bytes, MAX_BATCH_BYTES))
     job = job_type(spark, store.folder / INBOX, store.folder.path, archive, in_place)
 
@@ -72,15 +74,17 @@ def replay(
 
 
 def _describe_inputs(folder: Folder, archive: Feeds, job_type: type[StreamJob]) -> dict:
-    """Size and time of the streamed tables' files, and a fingerprint of each lookup's rows."""
-    inputs = {"files": {}, "folders": {}, "lookups": {}}
+    """Which tables are folders, size and time of the others, and a fingerprint of each lookup."""
+    inputs = {"files": {}, "folders": [], "lookups": {}}
     for table in job_type.tables:
         name = f"{table}.parquet"
         if not folder.has(name):
             raise InputError(f"feed {table} is not in {folder.path}")
-        visible = (file for file in folder.walk(name) if not file.hidden)
-        stamps = {file.path: [file.size, file.modified] for file in visible}
-        inputs["files" if folder.is_file(name) else "folders"][table] = stamps
+        if folder.is_file(name):
+            (file,) = folder.walk(name)
+            inputs["files"][table] = {file.path: [file.size, file.modified]}
+        else:
+            inputs["folders"].append(table)
     for table in job_type.lookups:
         row_hash = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(20, 0)")
         inputs["lookups"][table] = str(archive[table].select(F.sum_distinct(row_hash)).first()[0])
@@ -90,14 +94,39 @@ def _describe_inputs(folder: Folder, archive: Feeds, job_type: type[StreamJob])
 def _require_growth_only(earlier: dict, inputs: dict) -> None:
     altered = [table for table in earlier["files"] if table not in inputs["files"]]
     altered += [table for table, _ in earlier["lookups"].items() - inputs["lookups"].items()]
-    for table, files in earlier["folders"].items():
-        present = inputs["folders"].get(table, {})
-        if any(present.get(path) != stamp for path, stamp in files.items()):
-            altered.append(table)
+    altered += [table for table in earlier["folders"] if table not in inputs["folders"]]
     if altered:
         raise _refusal(altered[0])
 
 
+def _follow_folders(store: Store, folder: Folder, tables: Sequence[str]) -> dict[str, int]:
+    """Add the tables' new files to the stored ``followed_files``, and give each table's bytes.
+
+    Every file recorded earlier must still be there, with the same size and time.
+    """
+    if not tables:
+        return {}
+    listings = {table: visible_files(store.spark, folder / f"{table}.parquet") for table in tables}
+    present = append(*(files.withColumn("table", F.lit(name)) for name, files in listings.items()))
+    known = store.read(FOLLOWED_FILES) if store.has(FOLLOWED_FILES) else present.limit(0)
+    compared = present.withColumn("present", F.lit(True)).join(
+        known.withColumn("known", F.lit(True)), present.columns, "full"
+    )
+    census = compared.groupBy("table").agg(
+        F.sum("size").alias("size"),
+        F.bool_or(F.isnull("present")).alias("has_lost"),
+        F.bool_or(F.isnull("known")).alias("has_gained"),
+    )
+    totals = census.collect()
+    if altered := [total.table for total in totals if total.has_lost]:
+        raise _refusal(min(altered))
+    if any(total.has_gained for total in totals):
+        gained = compared.where(F.isnull("known")).select(*present.columns)
+        with store.commit() as change:
+            change.append_all({FOLLOWED_FILES: gained})
+    return dict.fromkeys(tables, 0) | {total.table: total.size for total in totals}
+
+
 def _gained_rows(store: Store, table: str, rows: DataFrame) -> DataFrame:
     """The rows of a rewritten file that the inbox doesn't hold yet."""
     delivered = read_feeds(store.spark, store.folder / INBOX)[table]

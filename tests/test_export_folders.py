@@ -59,6 +59,20 @@ def test_a_file_system_that_only_hadoop_opens_gives_the_same_rows(spark, tmp_pat
     assert relative(files, "content") == bag(AWKWARD_FILES.items())
 
 
+def test_visible_files_are_those_that_spark_reads_on_any_file_system(spark, tmp_path):
+    shown = ["a", "b_/c.d", "_week=1/e"]
+    hidden = ["_SUCCESS", ".a.tmp", "_temporary/f", "b_/.staging/g", "h._COPYING_"]
+    root = folder_of(tmp_path / "_above" / "tree", dict.fromkeys(shown + hidden, b"1"))
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.feeds.link./tree", f"file://{root}")
+    listings = [
+        spark.read.format("binaryFile").load(str(root), recursiveFileLookup=True),
+        listing.visible_files(spark, str(root)),
+        listing.visible_files(spark, "viewfs://feeds/tree"),
+    ]
+    for files in listings:
+        assert {file.path.partition("/tree/")[2] for file in files.collect()} == set(shown)
+
+
 def test_files_are_fetched_only_when_needed_and_may_have_gone(spark, tmp_path):
     files = read_exports(spark, folder_of(tmp_path, {"2025-01-07/inventory.xlsx": b"1"}))
     assert "Python" not in plan_of(files.select("snapshot_date", "report"))

@@ -21,6 +21,7 @@ from stockscope.streaming.intake import WorkbookIntake
 from stockscope.streaming.live_lists import FinishedGoodsList, RawMaterialsList
 from stockscope.streaming.monitors import HourlyLoad, UnlistedOrders
 from stockscope.streaming.registers import OrderBook
+from stockscope.streaming.replay import FOLLOWED_FILES
 from stockscope.streaming.upserts import UpsertTable
 from tests.tables import (
     arrival,
@@ -188,6 +189,26 @@ def test_a_folder_of_files_is_followed_in_place_in_several_batches(spark, inbox,
         streams.stream_new_listings(spark, str(inbox), output_dir)
 
 
+def test_followed_files_are_listed_by_tasks_and_recorded_once(
+    spark, inbox, output_dir, monkeypatch
+):
+    def run() -> list[str]:
+        streams.stream_new_listings(spark, str(inbox), output_dir)
+        recorded = Store(spark, output_dir).read(FOLLOWED_FILES).collect()
+        return sorted(Path(file.path).name for file in recorded)
+
+    monkeypatch.delattr(Folder, "walk")
+    table = inbox / "item_listing.parquet"
+    for item in ("1A", "22A"):
+        send(inbox, "item_listing", [listing("10", item)])
+        (table / "_SUCCESS").write_text(item)
+        assert run() == sorted(file.name for file in table.glob("*.parquet"))
+
+    next(table.glob("*.parquet")).unlink()
+    with pytest.raises(InputError, match="item_listing no longer holds"):
+        run()
+
+
 def test_a_rerun_with_another_campus_map_is_refused(spark, tmp_path, output_dir):
     def run(campus: str):
         data_dir = write_tables(tmp_path / "in", campus_map=[{"location": "10", "campus": campus}])
