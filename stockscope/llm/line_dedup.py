@@ -58,14 +58,17 @@ def drop_shared_lines(
     lost = F.coalesce("lost", F.array())
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), lost)
     reassembled = F.array_join(F.transform(kept, lambda position: F.get("lines", position)), "\n")
+    outcome = F.struct(
+        F.when(F.size(lost) == 0, text).otherwise(reassembled).alias("remains"),
+        F.size("lines").cast("long").alias("n_lines"),
+        F.size(lost).cast("long").alias("n_dropped"),
+    )
+    # The generator stops filters. One pushed further would split the text again for every line.
     return (
         null_safe_join(rows, losses, _ROW_KEY, "left")
         .withColumn("lines", F.split(text, "\n"))
-        .select(
-            F.col("document").withField("text", reassembled).alias("document"),
-            F.size("lines").cast("long").alias("n_lines"),
-            F.size(lost).cast("long").alias("n_dropped"),
-        )
+        .select("document", F.inline(F.array(outcome)))
+        .withColumn("document", F.col("document").withField("text", F.col("remains")))
         .select("document.*", "n_lines", "n_dropped")
     )
 

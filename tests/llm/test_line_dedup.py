@@ -55,3 +55,14 @@ def test_the_job_on_the_sample_corpus(spark, medium_dir):
         (doc_id, n_lines, n_dropped, plain.sha256(text))
         for doc_id, text, n_lines, n_dropped in expected
     )
+
+
+def test_a_filter_on_the_result_does_not_split_the_texts_again(spark):
+    footer = "A footer that three documents share"
+    lines = [f"line number {number} of a long document" for number in range(50_000)]
+    rows = [(1, "\n".join([footer, *lines])), (2, footer), (3, footer)]
+
+    left = drop_shared_lines(frame(spark, rows)).where("length(text) > 100")
+
+    assert left._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+    assert bag(left, "doc_id", "text", "n_dropped") == bag([(1, "\n".join(lines), 1)])
