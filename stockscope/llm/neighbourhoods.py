@@ -87,11 +87,13 @@ def _shared_keys(signed: DataFrame, orders: int) -> DataFrame:
     keys = postings.groupBy("key").agg(
         F.count("*").alias("holders"), F.min("node").alias("first"), may_link()
     )
+    # Both the count and the join shuffle all postings. Staging frees the first before the second.
+    keys = stage(keys.where("may_link").drop("may_link"))
     own = _document("ordering")
     commonest_first = own.orderBy(F.desc("leads"), F.desc("holders"), F.desc("key"))
     probes = F.col("leads") & (F.row_number().over(commonest_first) > F.col("slack"))
     return (
-        null_safe_join(postings, keys.where("may_link"), ["key"])
+        null_safe_join(postings, keys, ["key"])
         .join(signed.select("node", *_FACTS), "node")
         .withColumns({"probes": probes, "in_all": F.count("*").over(own)})
         .where(F.col("in_all") > F.col("least_slack"))
