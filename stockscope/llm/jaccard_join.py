@@ -32,6 +32,7 @@ from stockscope.llm.tables import (
     keep_where,
     numbered,
     release,
+    sifted,
     stage,
     stage_and_count,
     utf8,
@@ -96,7 +97,7 @@ def with_components(
             visits = visits.where(~_crowded()).unionByName(thinned)
             visits, crowded = stage_and_count(visits, _crowded())
             release(crowds, signed)
-        visits = visits.join(texts.select("node", utf8().alias("content")), "node")
+        visits = _with_texts(visits, texts.select("node", utf8().alias("content")))
         connect = partial(_connect, width=shingle_words, prefixes=prefixes)
         if crowded:
             found = _join_in_two_rounds(stage(visits), connect, block_documents)
@@ -151,6 +152,14 @@ def _crowded() -> Column:
     return F.col("blocks") > 1
 
 
+def _with_texts(visits: DataFrame, texts: DataFrame) -> DataFrame:
+    """The visits with their node's text. Other texts are sifted out before the shuffle.
+
+    Both sides grow with the corpus, so neither is broadcast.
+    """
+    return visits.join(sifted(texts, visits, "node").hint("merge"), "node")
+
+
 def _members(visits: DataFrame, texts: DataFrame) -> DataFrame:
     """The text of each visitor once, among a block of neighbours from its largest neighbourhood.
 
@@ -158,7 +167,7 @@ def _members(visits: DataFrame, texts: DataFrame) -> DataFrame:
     side they show what is common to them, which the final orders then put last.
     """
     largest = F.max_by("home", "blocks").alias("home"), F.max("blocks").alias("blocks")
-    members = texts.join(stage(visits.groupBy("node").agg(*largest)), "node")
+    members = _with_texts(stage(visits.groupBy("node").agg(*largest)), texts)
     dealt = members.repartition(task_count(texts), "home", F.pmod(F.xxhash64("node"), "blocks"))
     return dealt.sortWithinPartitions("home").select("node", "text")
 

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from stockscope.llm import jaccard_join, queries
+from stockscope.llm import jaccard_join, queries, tables
 from stockscope.llm.components import connected_components
 from stockscope.llm.jaccard_join import drop_near_duplicates, with_components
 from stockscope.llm.neighbourhoods import SIGNATURE, plan_visits
@@ -106,6 +106,25 @@ def test_a_template_that_the_first_count_misses_is_found_in_its_crowd(
     assert sum(dealt_texts) <= 500
 
 
+@pytest.mark.parametrize(("sieve_words", "moved"), [(2**19, 2), (1, 20)])
+def test_texts_are_sifted_before_the_shuffle_and_collisions_lose_none(
+    spark, monkeypatch, sieve_words, moved
+):
+    passed = []
+
+    def counted(*given):
+        rows = tables.sifted(*given)
+        passed.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(tables, "_SIEVE_WORDS", sieve_words)
+    monkeypatch.setattr(jaccard_join, "sifted", counted)
+    rows = [(n, f"word{n % 639}") for n in range(640)]
+    found = with_components(frame(spark, rows).coalesce(1)).where("component_size > 1")
+    assert bag(found, "doc_id", "component_id") == bag([(0, 0), (639, 0)])
+    assert passed == [moved]
+
+
 def test_a_document_that_one_order_clears_makes_no_visit(spark):
     prefixes = {1: [10, 11, 20, 21], 2: [10, 12, 20, 22], 3: [10, 13, 23, 24]}
     rows = [(node, 10, 0, 8, 0, 1, keys) for node, keys in prefixes.items()]
