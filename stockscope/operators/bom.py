@@ -67,35 +67,55 @@ def _peel(graph: DataFrame, end: str) -> list[DataFrame]:
     return steps
 
 
-def where_used(graph: DataFrame) -> DataFrame:
-    """Each component with everything that uses it, and the fewest links between the two.
+def _continued(heads: DataFrame, tails: DataFrame) -> DataFrame:
+    """Each chain of ``heads`` followed by each of ``tails`` that starts where it ends."""
+    heads = heads.withColumnRenamed(COMPONENT, "via")
+    tails = tails.select(WEEK, F.col(PARENT).alias("via"), COMPONENT, F.col("depth").alias("rest"))
+    depth = (F.col("depth") + F.col("rest")).alias("depth")
+    return fan_out_join(heads, tails, [WEEK, "via"]).select(*LINK, "is_top", depth)
+
+
+def _shortest(*chains: DataFrame) -> DataFrame:
+    """One row for each parent and component, with their least ``depth``."""
+    return append(*chains).groupBy(*LINK, "is_top").agg(F.min("depth").alias("depth"))
+
+
+def _shortest_chains(direct: DataFrame) -> DataFrame:
+    """The shortest chain between any two refs that these chains of depth 1 connect.
 
     Each pass doubles the depth covered: a longer shortest chain is one of exactly the depth
     reached so far followed by one that is already known. A pass stores only the pairs it adds.
     """
     reach = 1
-    graph, unfinished = save_and_count(graph)
-    pairs = newest = graph.withColumn("depth", F.lit(1))
+    newest, unfinished = save_and_count(direct)
+    pairs = newest
     while unfinished:
-        heads = newest.where(F.col("depth") == reach).select(
-            WEEK, PARENT, F.col(COMPONENT).alias("via")
-        )
-        tails = pairs.select(
-            WEEK, F.col(PARENT).alias("via"), COMPONENT, (F.col("depth") + reach).alias("depth")
-        )
-        longer = fan_out_join(heads, tails, [WEEK, "via"]).drop("via")
-        shortest = append(pairs, longer).groupBy(*LINK).agg(F.min("depth").alias("depth"))
+        longer = _continued(newest.where(F.col("depth") == reach), pairs.where(~F.col("is_top")))
         newest, unfinished = save_and_count(
-            shortest.where(F.col("depth") > reach), F.col("depth") == 2 * reach
+            _shortest(pairs, longer).where(F.col("depth") > reach), F.col("depth") == 2 * reach
         )
         pairs = append(pairs, newest)
         reach *= 2
-    return _flag(pairs, PARENT, _refs(graph, COMPONENT), "is_component").select(
-        WEEK,
-        COMPONENT,
-        F.col(PARENT).alias("used_in_ref"),
-        "depth",
-        (~F.col("is_component")).alias("is_top"),
+    return pairs
+
+
+def where_used(graph: DataFrame) -> DataFrame:
+    """Each component with everything that uses it, and the fewest links between the two.
+
+    Most links end in a bought material, where no chain goes on. Only the others are followed pass
+    by pass; the bought materials are attached once, to the finished chains above their parents.
+    """
+    graph, is_assembly = stage(graph), F.col("is_assembly")
+    graph = stage(_flag(graph, COMPONENT, _refs(graph, PARENT), "is_assembly"))
+    graph = _flag(graph, PARENT, _refs(graph.where(is_assembly), COMPONENT), "is_component")
+    is_top = (~F.col("is_component")).alias("is_top")
+    direct = stage(graph.select(*LINK, is_assembly, is_top, F.lit(1).alias("depth")))
+
+    assemblies = _shortest_chains(direct.where(is_assembly).drop("is_assembly"))
+    bought = direct.where(~is_assembly).drop("is_assembly")
+    materials = _shortest(bought, _continued(assemblies, bought.where(~F.col("is_top"))))
+    return append(assemblies, materials).select(
+        WEEK, COMPONENT, F.col(PARENT).alias("used_in_ref"), "depth", "is_top"
     )
 
 

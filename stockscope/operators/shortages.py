@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from stockscope.functions.keys import sku_to_item
 from stockscope.operators import bom, finished_goods, planning, raw_materials
+from stockscope.operators.sizing import bounded_tasks
 from stockscope.operators.skew import fan_out_join, null_safe_join
 from stockscope.sources import scratch
 
+_FEEDS = ("bom_demand", "stock_rm", "label_stock", "open_orders")
 _MATERIAL = list(raw_materials.KEY)
 _PRODUCT = ["snapshot_date", "product"]
 
@@ -23,6 +25,11 @@ def impact_on_orders(feeds: Mapping[str, DataFrame]) -> DataFrame:
     it. Orders are summed per product before they meet the materials; only customers, which must be
     counted across products, meet them one by one, and those of a hub do so in tiles.
     """
+    with bounded_tasks(*(feeds[name] for name in _FEEDS)):
+        return scratch.stage(_impact(feeds))
+
+
+def _impact(feeds: Mapping[str, DataFrame]) -> DataFrame:
     first = F.min(F.struct(F.col("month_no").alias("first_month"), "shortfall")).alias("first")
     short = planning.material_shortfall(feeds).groupBy(*_MATERIAL).agg(first)
     short = scratch.stage(short.select(*_MATERIAL, "first.*"))
@@ -35,7 +42,8 @@ def impact_on_orders(feeds: Mapping[str, DataFrame]) -> DataFrame:
     buyers = lines.groupBy(bom.WEEK, product, "customer_id").agg(F.min("due_date").alias("due"))
 
     products = _products_of(short, feeds["bom_demand"])
-    at_risk = scratch.stage(null_safe_join(products, totals, _PRODUCT))
+    # The join leaves a product's rows together, so dropping repeats takes no further shuffle.
+    at_risk = scratch.stage(products.join(totals, _PRODUCT).distinct())
     volumes = at_risk.groupBy(*_MATERIAL).agg(
         F.count("*").alias("products"), F.sum("open_cases").cast("double").alias("open_cases")
     )
@@ -49,9 +57,9 @@ def impact_on_orders(feeds: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _products_of(materials: DataFrame, bom_demand: DataFrame) -> DataFrame:
-    """Each material, however spelled, with each ``product`` that uses it at any level."""
+    """Each material with each ``product`` that uses it at any level, once for each spelling."""
     uses = bom.where_used(bom.links(bom_demand)).where(F.col("used_in_ref").contains("-"))
     keyed = raw_materials.canonical_keys(raw_materials.component_rows(uses))
     product = sku_to_item(F.get(F.split("used_in_ref", "-", 2), 1)).alias("product")
     of_materials = null_safe_join(keyed, materials, _MATERIAL, "left_semi")
-    return of_materials.select(*_MATERIAL, product).distinct()
+    return of_materials.select(*_MATERIAL, product)

@@ -31,6 +31,22 @@ def test_where_used_has_no_depth_limit_and_takes_the_shortest_chain(spark):
     assert depths["top", "61"] == (2, True)
 
 
+def test_where_used_joins_bought_materials_once_however_deep_the_bill(spark, monkeypatch):
+    joined, join = [], bom.fan_out_join
+
+    def counted(heads, tails, key):
+        joined.append(tails.where("comp_ref LIKE 'bought%'").count())
+        return join(heads, tails, key)
+
+    monkeypatch.setattr(bom, "fan_out_join", counted)
+    links = [*chains("abcd"), *(link("d", f"bought{n}") for n in range(50))]
+    used = bom.where_used(graph(spark, links)).where("comp_ref LIKE 'bought%'")
+
+    above = [("a", 4, True), ("b", 3, False), ("c", 2, False), ("d", 1, False)]
+    assert bag(used, "used_in_ref", "depth", "is_top") == bag(above * 50)
+    assert sum(joined) == 50
+
+
 def test_levels_tell_loops_from_what_lies_between_and_below_them(spark):
     links = chains("tuvw", "tw", "uaba", "bmxyzx", "zcc", "cn", "xpqp")
 
