@@ -22,6 +22,9 @@ from stockscope.sources.quantities import (
     HEALTH_STOCK,
 )
 
+# The weekly tables that the two lists are made from.
+INPUT_TABLES = ("health_fg", "health_rm", "item_status")
+
 # The one status that keeps a key live.
 ACTIVE = "ACTIVE"
 

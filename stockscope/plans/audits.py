@@ -8,6 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stockscope.operators import audits, health, live_lists, reconciliation, spelling
+from stockscope.operators.sizing import bounded_tasks
+from stockscope.sources import scratch
 from stockscope.sources.feeds import RunDate, read_feeds
 
 
@@ -16,7 +18,9 @@ def method_reconciliation(
 ) -> DataFrame:
     """Keys that are live by the raw feeds but not by the health sheets, or the other way."""
     feeds = read_feeds(spark, data_dir, run_date)
-    return reconciliation.list_differences(live_lists.live_refs(feeds), health.live_refs(feeds))
+    with bounded_tasks(*(feeds[name] for name in live_lists.INPUT_TABLES + health.INPUT_TABLES)):
+        lists = live_lists.live_refs(feeds), health.live_refs(feeds)
+        return scratch.stage(reconciliation.list_differences(*lists))
 
 
 def stock_reconciliation(spark: SparkSession, data_dir: str, run_date: RunDate = None) -> DataFrame:
