@@ -25,6 +25,7 @@ from stockscope.functions.numbers import (
 )
 from stockscope.operators import campuses, finished_goods, raw_materials
 from stockscope.operators.relational import append, append_labelled, run_dates
+from stockscope.operators.sizing import bounded_tasks
 from stockscope.operators.skew import with_running_total
 from stockscope.sources import scratch
 from stockscope.sources.quantities import BALANCE, DEMAND_MONTHS, FORECAST_CASES, ORDER_CASES
@@ -245,6 +246,11 @@ def largest_idle_stock(stock_and_demand: DataFrame, places: int = TOP_IDLE_KEYS)
 
 def forecast_revisions(forecast: DataFrame) -> DataFrame:
     """How each key's forecast changed since the export before, over the months both cover."""
+    with bounded_tasks(forecast):
+        return scratch.stage(_revisions(forecast))
+
+
+def _revisions(forecast: DataFrame) -> DataFrame:
     by_run = Window.partitionBy("item", "location", "month").orderBy("run")
     follows_on = F.lag("run").over(by_run) == F.col("run") - 1
     change = F.col("cases") - F.col("earlier_cases")
