@@ -21,6 +21,7 @@ from stockscope.functions.numbers import (
 )
 from stockscope.operators import finished_goods
 from stockscope.operators.relational import append, run_dates
+from stockscope.operators.sizing import bounded_tasks
 from stockscope.operators.skew import broadcast_if_small, null_safe_join
 from stockscope.sources import scratch
 from stockscope.sources.quantities import BALANCE, FORECAST_CASES
@@ -38,6 +39,11 @@ def stock_ledger(stock_lots: DataFrame) -> DataFrame:
     Lots are followed by their id. The changes of lots without one, or with an unreadable balance on
     either date, are ``unexplained``. Together the three lead from ``opening`` to ``closing``.
     """
+    with bounded_tasks(stock_lots):
+        return scratch.stage(_ledger(stock_lots))
+
+
+def _ledger(stock_lots: DataFrame) -> DataFrame:
     site = F.when(F.col("sheet") == "FG", F.col("location")).otherwise(F.col("campus_no"))
     rows = stock_lots.where(F.col("sheet").isin("FG", "RM"))
     rows = rows.withColumns({"site": or_missing(site), "item": or_missing("item")})

@@ -20,6 +20,7 @@ SIZED_JOBS = [
     "shortage_impact_on_orders",
     "method_reconciliation",
     "forecast_revisions",
+    "stock_movement_ledger",
 ]
 
 
