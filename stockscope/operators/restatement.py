@@ -14,6 +14,7 @@ from stockscope.operators import finished_goods, raw_materials
 from stockscope.operators.live_lists import INPUT_TABLES, KEY
 from stockscope.operators.publishing import LIST_HISTORY, WeekSizes, pending_weeks, record_input
 from stockscope.operators.relational import append_labelled, week_sizes
+from stockscope.operators.sizing import bounded_tasks
 from stockscope.sources import scratch
 from stockscope.sources.feeds import Feeds
 from stockscope.sources.quantities import BALANCE, FORECAST_CASES, ORDER_CASES
@@ -81,15 +82,17 @@ def restate(store: Store, feeds: Feeds) -> None:
     sizes = pending_weeks(store, MOVEMENTS, week_sizes(*tables))
     if store.has(MOVEMENTS) and not sizes:
         return
-    changes = scratch.checkpoint(presence_changes(feeds.in_weeks(sizes)))
-
-    unpublished = sizes.keys() - store.weeks(MOVEMENTS)
-    if unpublished or not store.has(MOVEMENTS):
-        on_time = (rows.where(is_one_of(unpublished) & (delay_days() <= 0)) for rows in tables)
-        first_known = changes.where(F.col("known_on") == F.col("snapshot_date"))
-        _publish(store, first_known, dict.fromkeys(unpublished, 0) | week_sizes(*on_time))
-    if grown := pending_weeks(store, MOVEMENTS, sizes):
-        _publish(store, changes, grown)
+    pending = feeds.in_weeks(sizes)
+    with bounded_tasks(*(pending[table] for table in INPUT_TABLES)):
+        changes = scratch.checkpoint(presence_changes(pending))
+
+        unpublished = sizes.keys() - store.weeks(MOVEMENTS)
+        if unpublished or not store.has(MOVEMENTS):
+            on_time = (rows.where(is_one_of(unpublished) & (delay_days() <= 0)) for rows in tables)
+            first_known = changes.where(F.col("known_on") == F.col("snapshot_date"))
+            _publish(store, first_known, dict.fromkeys(unpublished, 0) | week_sizes(*on_time))
+        if grown := pending_weeks(store, MOVEMENTS, sizes):
+            _publish(store, changes, grown)
 
 
 def _publish(store: Store, changes: DataFrame, sizes: WeekSizes) -> None:
