@@ -14,6 +14,7 @@ import uuid
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,7 +56,11 @@ class Store:
         if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", self.folder / table)
-        return reader.parquet(*(self.folder / name for name in folders)).select(*schema.names)
+        # One scan can't take both loads that are divided by week and loads that aren't.
+        divided = [self.folder / name for name in folders if f"/{_WEEK}=" in name]
+        undivided = [self.folder / name for name in folders if f"/{_WEEK}=" not in name]
+        scans = [reader.parquet(*paths) for paths in (divided, undivided) if paths]
+        return reduce(DataFrame.union, (scan.select(*schema.names) for scan in scans))
 
     def note(self, name: str, default: Any = None) -> Any:
         """A value that an earlier commit recorded."""
@@ -109,6 +114,14 @@ class Change:
             rows = rows.unionByName(self._store.read_folders(table, rows.schema, merged))
         self._write(table, rows, kept=folders[: len(folders) - len(merged)])
 
+    def append_undivided(self, table: str, rows: DataFrame) -> None:
+        """Add rows in one file per task, whatever their weeks, until the table is next replaced.
+
+        Dividing them would cost each task a sort and a file per week. ``replace_weeks`` goes by
+        folders and doesn't reach these rows.
+        """
+        self._write(table, rows, kept=self._folders(table), by_week=False)
+
     def append_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Add rows to tables that only ever grow, writing them side by side.
 
@@ -153,9 +166,9 @@ class Change:
     def _folders(self, table: str) -> list[str]:
         return self.state["tables"].get(table, {}).get("folders", [])
 
-    def _write(self, table: str, rows: DataFrame, kept: list[str]) -> None:
+    def _write(self, table: str, rows: DataFrame, kept: list[str], by_week: bool = True) -> None:
         load = f"{table}/load={self.load_id}"
-        if _WEEK in rows.columns:
+        if by_week and _WEEK in rows.columns:
             rows.write.partitionBy(_WEEK).parquet(self._folder / load)
             weeks = [name for name in self._folder.names(load) if name.startswith(f"{_WEEK}=")]
             written = [f"{load}/{week}" for week in weeks]

@@ -17,7 +17,7 @@ class UpsertTable:
 
     A batch writes only the rows it changed, so its cost doesn't depend on the size of the table.
     Reading passes over the rows that were superseded, and every so many batches the table is
-    rewritten without them.
+    rewritten without them. Only then are the rows divided by week.
     """
 
     def __init__(
@@ -37,8 +37,9 @@ class UpsertTable:
             # Spark saves a batch's aggregation state only if the batch is read to its end.
             changes.write.format("noop").mode("append").save()
             return
+        numbered = changes.withColumn("batch_id", F.lit(batch_id).cast("long"))
         with self._store.commit() as change:
-            change.append(self._name, changes.withColumn("batch_id", F.lit(batch_id).cast("long")))
+            change.append_undivided(self._name, numbered)
             change.note(self._progress, batch_id)
         if self._loose_batches() >= self._compact_every:
             self.compact()
@@ -65,5 +66,7 @@ class UpsertTable:
         if self._store.note(self._progress) == compacted:
             return stored
         values = F.struct(*(name for name in stored.columns if name not in self._key))
-        latest = stored.groupBy(*self._key).agg(F.max_by(values, "batch_id").alias("latest"))
+        # A load holds each key once, so grouping before the shuffle would sort and merge nothing.
+        by_key = stored.repartition(*self._key).groupBy(*self._key)
+        latest = by_key.agg(F.max_by(values, "batch_id").alias("latest"))
         return latest.select(*self._key, "latest.*")

@@ -31,6 +31,7 @@ from tests.tables import (
     listing,
     lot,
     order,
+    plan_of,
     refs,
     sql_rows,
     week,
@@ -230,6 +231,38 @@ def test_compaction_leaves_one_stored_row_per_key(spark, output_dir):
     assert store.read("latest").count() == 3
 
 
+def test_a_batch_takes_one_file_per_task_until_compaction_divides_it_by_week(spark, output_dir):
+    store = Store(spark, output_dir)
+    table = UpsertTable(store, "latest", ["snapshot_date", "item"])
+
+    def upsert(batch_id: int, rows: list[tuple]) -> None:
+        batch = spark.createDataFrame(rows, "snapshot_date date, item string, value int")
+        table.upsert(batch.coalesce(1), batch_id)
+
+    upsert(0, [(week(0), "1A", 1), (week(1), "1A", 1), (week(1), None, 1), (None, "1A", 1)])
+    assert len(store.read("latest").inputFiles()) == 1
+
+    table.compact()
+    assert all("/snapshot_date=" in file for file in store.read("latest").inputFiles())
+
+    changed = [(week(1), None, 2), (None, "1A", None), (week(2), "1A", 2)]
+    upsert(1, changed)
+    upsert(2, [])
+    expected = bag([(week(0), "1A", 1), (week(1), "1A", 1), *changed])
+    assert bag(table.read()) == expected
+    table.compact()
+    assert bag(table.read()) == expected
+
+
+def test_superseded_rows_are_passed_over_with_one_shuffle_and_one_sort(spark, output_dir):
+    table = UpsertTable(Store(spark, output_dir), "latest", ["key"])
+    for batch_id in range(2):
+        table.upsert(spark.createDataFrame([("a", batch_id)], "key string, value int"), batch_id)
+
+    plan = plan_of(table.read())
+    assert (plan.count("- Exchange ("), plan.count("- Sort (")) == (1, 1)
+
+
 def test_intake_lands_each_content_once_and_reports_every_file(spark, dirty_dir, output_dir):
     files = sql_rows(
         dirty_dir,
