@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 
 from stockscope.functions.dates import run_number
 from stockscope.functions.numbers import (
+    WHOLE_NUMBER,
     as_doubles,
     canonical_id,
     exact_sum,
     numbers_of,
     or_zero,
     ratio,
+    to_number,
 )
 from stockscope.operators import campuses, finished_goods, raw_materials
 from stockscope.operators.relational import append, append_labelled, run_dates
@@ -104,32 +106,39 @@ def live_by_stale_orders(
 
 
 def _forecast_stretches(forecast: DataFrame) -> DataFrame:
-    """Each stretch of a key's month ids: first ``month``, ``cases``, and their running ``peak``.
+    """Each stretch of a key's month ids: first ``month``, ``cases``, and their ``overshoot``.
+
+    The overshoot is how far the running total within the stretch peaks above its end. A whole id
+    is a stretch by itself and has none, so only ids with a fraction are shuffled into stretches.
 
     Ids may have six decimals, so one key can have any number of them. It has at most 10,000
     stretches, of at most 10,000 ids each, and so no window over either is large.
     """
+    month_id = "forecast_month_year_id"
+    is_whole = F.col(month_id).rlike(WHOLE_NUMBER) | (to_number(month_id) % 1 == 0)
     stretch = F.floor(F.col("month") * _STRETCHES_PER_MONTH)
     in_stretch = Window.partitionBy(*ITEM_FIRST, "stretch").orderBy("month")
     so_far = F.sum("cases").over(in_stretch.rowsBetween(Window.unboundedPreceding, 0))
-    return (
-        finished_goods.monthly_cases(forecast)
+    fractional = (
+        finished_goods.monthly_cases(forecast.where(~is_whole))
         .withColumn("stretch", stretch)
         .withColumn("so_far", so_far)
         .groupBy(*KEY, "stretch")
         .agg(
             F.min("month").alias("month"),
             F.sum("cases").alias("cases"),
-            F.max("so_far").alias("peak"),
+            (F.max("so_far") - F.sum("cases")).alias("overshoot"),
         )
+        .drop("stretch")
     )
+    return append(finished_goods.monthly_cases(forecast.where(is_whole)), fractional)
 
 
 def runout_month(stock_fg: DataFrame, forecast: DataFrame) -> DataFrame:
     """For each forecast key, its months of cover and the month its stock is used up, if any."""
     by_month = Window.partitionBy(ITEM_FIRST).orderBy("month")
     needed_so_far = F.sum("cases").over(by_month.rowsBetween(Window.unboundedPreceding, 0))
-    most_needed = needed_so_far - F.col("cases") + F.col("peak")
+    most_needed = needed_so_far + or_zero("overshoot")
     projected = (
         _forecast_stretches(forecast)
         .join(_net_stock(stock_fg), ITEM_FIRST, "left")

@@ -92,3 +92,31 @@ def test_stock_runs_out_at_a_fractional_month_id_even_if_the_next_takes_the_case
     assert bag(runout, "item", "forecast_cases", "runout_month") == bag(
         [("1A", 12, 202503), ("2A", 12, 202504), ("3A", 12, None)]
     )
+
+
+def test_month_ids_are_netted_by_value_and_odd_forecast_rows_keep_their_meaning(spark):
+    plans = {
+        "1-A": [("202502", "9"), ("202502.0", "-9"), (" 2.02503e5", "3"), ("202504", "3")],
+        "2-A": [("202502", "3"), ("202502.001", "3"), ("202502.002", "-3"), ("202503", "1")],
+        "3-A": [("202502", "4"), ("202502", "4"), (None, "9"), ("n/a", "9"), ("202503", None)],
+        None: [("202501", None), ("202502.5", "2")],
+    }
+    feeds = feeds_of(
+        spark,
+        stock_lots=[*(lot("10", f"{base}A", "5") for base in "123"), lot("10", None, "-1")],
+        forecast=[forecast(month, "10", sku, n) for sku in plans for month, n in plans[sku]],
+    )
+    runout = planning.runout_month(feeds["stock_fg"], feeds["forecast"])
+    assert bag(runout, "item", "forecast_cases", "runout_month") == bag(
+        [("1A", 6, 202504), ("2A", 4, 202502), ("3A", 8, 202502), ("NA", 2, 202501)]
+    )
+
+
+def test_whole_month_ids_are_not_shuffled_into_stretches(spark):
+    rows = [forecast(month, "10", "1-A", "1") for month in ("202502", "202503", "202504.0")]
+    feeds = feeds_of(spark, stock_lots=[lot("10", "1A", "2")], forecast=rows)
+    runout = planning.runout_month(feeds["stock_fg"], feeds["forecast"])
+    assert bag(runout.collect()) == bag([(week(0), "10", "1A", 2, 3, 8, 202504)])
+
+    executed = plan_of(runout).partition("== Initial Plan ==")[0]
+    assert executed.count("- Window (") == 1
