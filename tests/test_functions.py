@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stockscope.functions import keys, numbers
 from stockscope.functions.headers import column_names
+from tests.tables import bag, plan_of
 from tests.workbook_files import names_by_hand
 
 few_batches = settings(max_examples=8, deadline=None, derandomize=True, database=None)
@@ -71,6 +72,32 @@ def test_a_sum_stays_exact_beyond_the_range_of_a_long(spark):
     assert rows.agg(numbers.exact_sum("value")).first()[0] == Decimal("99999999999999.9")
 
 
+def test_huge_odd_and_missing_values_add_up_without_a_running_decimal(spark):
+    groups = {
+        "largest": ["999999999999999999.999999"] * 30,
+        "smallest": ["-999999999999999999.999999", "-1e9", "0.5"],
+        "cancelling": ["1000000000.000001", "-999999999.999999", " -2e-6 "],
+        "rounded": ["999999999.9999995", "-0.0000005", "+.5"],
+        "unreadable": [None, "", "n/a", "1e18"],
+        None: ["7", "7", None],
+    }
+    entries = [(key, text, "1") for key, texts in groups.items() for text in texts]
+    rows = spark.createDataFrame(entries, "key string, value string, one string")
+    totals = rows.groupBy("key").agg(numbers.exact_sum("value", "one"))
+
+    # Spark keeps this flag beside every running sum of decimals.
+    assert "isEmpty" not in plan_of(totals)
+    assert dict(totals.collect()) == {
+        "largest": Decimal("30000000000000000029.999970"),
+        "smallest": Decimal("-1000000000999999996.499999"),
+        "cancelling": 3,
+        "rounded": Decimal("1000000003.499999"),
+        "unreadable": 4,
+        None: 17,
+    }
+    assert bag(rows.limit(0).agg(numbers.exact_sum("value"))) == bag([(0,)])
+
+
 def test_canonical_ids_are_written_plainly(spark):
     cases = {"007": "7", "+7": "7", "7.0": "7", "1e5": "100000", "100": "100", "100.0": "100"}
     cases |= {".50": "0.5", "-0": "0", "000": "0", "0.000001": "0.000001", "X9": None, None: None}
