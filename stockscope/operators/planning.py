fg_runout_month: shuffle one row per key, not one per key and month twice

Symptom: The query wrote and read 196 MB of shuffle for 0.04 GB of input.
Evidence: 4.2 million monthly rows were shuffled by key and month (100 MB), which merged almost none, and again by key (87 MB) for the join and the window.
Fix: The horizon's calendar months are summed as columns of one row per key, which is shuffled once and draws down its stock within the row. Other month ids still go through bounded stretches. Turning the columns back into rows for a window was tried and took more memory. No broadcast is asked for.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1141 -> 657 s, shuffle 3.95 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.58 GB, longest task 30 -> 27 s, peak JVM execution memory of a task 1007 -> 386 MB; at 6 GB of input CPU 5143 -> 2875 s, shuffle 25.20 -> 3.16 GB, spill 0.00 -> 0.00 GB, read 2.02 -> 3.55 GB, longest task 25 -> 26 s, peak JVM execution memory of a task 705 -> 571 MB; with hot keys, at 1 GB of input CPU 1061 -> 733 s, shuffle 3.45 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.68 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 1074 -> 386 MB.

@@ -14,15 +14,16 @@ from operator import add
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from stockscope.functions.dates import run_number
+from stockscope.functions.dates import month_id, run_number
 from stockscope.functions.numbers import (
-    WHOLE_NUMBER,
+    TOTAL,
     as_doubles,
     canonical_id,
     exact_sum,
     numbers_of,
     or_zero,
     ratio,
+    to_double,
     to_number,
 )
 from stockscope.operators import campuses, finished_goods, raw_materials
@@ -39,6 +40,8 @@ DUE_WITHIN_DAYS = 30
 STALE_AFTER_DAYS = 30
 TOP_IDLE_KEYS = 10
 
+_CALENDAR_CASES = [f"cases_{ahead}" for ahead in range(finished_goods.HORIZON_MONTHS)]
+_MONTH_ID = "forecast_month_year_id"
 _STRETCHES_PER_MONTH = 100
 
 
@@ -105,50 +108,95 @@ def live_by_stale_orders(
     )
 
 
-def _forecast_stretches(forecast: DataFrame) -> DataFrame:
-    """Each stretch of a key's month ids: first ``month``, ``cases``, and their ``overshoot``.
+def _is_calendar_month(month: Column) -> Column:
+    """Whether a number is a proper ``yyyyMM``. 202413 and 202502.5 aren't, yet lie in a horizon."""
+    return F.pmod(month, 100).isin(*range(1, 13))
+
+
+def _calendar_cases(forecast: DataFrame) -> DataFrame:
+    """One row per forecast key: its ``first_month`` id, and a column of cases per calendar month.
+
+    The horizon has a fixed number of those, so a key crosses the shuffle once for all of them.
+    """
+    month = F.col("month")
+    years_ahead = F.floor(month / 100) - F.year("snapshot_date")
+    months_ahead = 12 * years_ahead + F.pmod(month, 100) - F.month("snapshot_date")
+    cases = {
+        name: F.when(F.col("ahead") == ahead, F.col(FORECAST_CASES))
+        for ahead, name in enumerate(_CALENDAR_CASES)
+    }
+    totals = [exact_sum(name).alias(name) for name in cases]
+    return (
+        finished_goods.horizon_rows(forecast)
+        .withColumn("month", to_double(_MONTH_ID))
+        .withColumn("ahead", F.when(_is_calendar_month(month), months_ahead))
+        .withColumns(cases)
+        .groupBy(*KEY)
+        .agg(F.min("month").alias("first_month"), *totals)
+    )
+
+
+def _stretch(month: Column, cases: Column, overshoot: Column) -> Column:
+    """Adjacent month ids: the first, their cases, and how far their total peaks above its end."""
+    return F.struct(month.alias("month"), cases.alias("cases"), overshoot.alias("overshoot"))
 
-    The overshoot is how far the running total within the stretch peaks above its end. A whole id
-    is a stretch by itself and has none, so only ids with a fraction are shuffled into stretches.
+
+def _forecast_stretches(forecast: DataFrame) -> DataFrame:
+    """Per key, the ``stretches`` of month ids that name no calendar month, and their ``odd_cases``.
 
     Ids may have six decimals, so one key can have any number of them. It has at most 10,000
-    stretches, of at most 10,000 ids each, and so no window over either is large.
+    stretches, of at most 10,000 ids each, and so neither its list nor the window is large.
     """
-    month_id = "forecast_month_year_id"
-    is_whole = F.col(month_id).rlike(WHOLE_NUMBER) | (to_number(month_id) % 1 == 0)
-    stretch = F.floor(F.col("month") * _STRETCHES_PER_MONTH)
-    in_stretch = Window.partitionBy(*ITEM_FIRST, "stretch").orderBy("month")
+    odd_rows = forecast.where(~_is_calendar_month(to_double(_MONTH_ID)))
+    in_stretch = Window.partitionBy(*ITEM_FIRST, "stretch_no").orderBy("month")
     so_far = F.sum("cases").over(in_stretch.rowsBetween(Window.unboundedPreceding, 0))
-    fractional = (
-        finished_goods.monthly_cases(forecast.where(~is_whole))
-        .withColumn("stretch", stretch)
+    stretch = _stretch(F.min("month"), F.sum("cases"), F.max("so_far") - F.sum("cases"))
+    return (
+        finished_goods.monthly_cases(odd_rows)
+        .withColumn("stretch_no", F.floor(F.col("month") * _STRETCHES_PER_MONTH))
         .withColumn("so_far", so_far)
-        .groupBy(*KEY, "stretch")
+        .groupBy(*KEY, "stretch_no")
+        .agg(stretch.alias("stretch"))
+        .groupBy(*KEY)
         .agg(
-            F.min("month").alias("month"),
-            F.sum("cases").alias("cases"),
-            (F.max("so_far") - F.sum("cases")).alias("overshoot"),
+            F.collect_list("stretch").alias("stretches"), F.sum("stretch.cases").alias("odd_cases")
         )
-        .drop("stretch")
     )
-    return append(finished_goods.monthly_cases(forecast.where(is_whole)), fractional)
+
+
+def _first_short_month() -> Column:
+    """The first of a key's calendar months and stretches by which more is needed than on hand."""
+    calendar = F.array(
+        *(
+            _stretch(month_id(F.add_months("snapshot_date", ahead)), F.col(name), F.lit(0))
+            for ahead, name in enumerate(_CALENDAR_CASES)
+        )
+    )
+    in_order = F.when(F.isnull("stretches"), calendar).otherwise(
+        F.sort_array(F.concat(calendar, "stretches"))
+    )
+
+    def stock(left: Column, short_in: Column) -> Column:
+        return F.struct(left.cast(TOTAL).alias("left"), short_in.cast("int").alias("short_in"))
+
+    def draw(before: Column, stretch: Column) -> Column:
+        left = before.left - stretch.cases
+        # Negative stock doesn't run out before the key's forecast begins.
+        is_short = (left < stretch.overshoot) & (stretch.month >= F.col("first_month"))
+        return stock(left, F.coalesce(before.short_in, F.when(is_short, stretch.month)))
+
+    return F.aggregate(in_order, stock(F.col("on_hand"), F.lit(None)), draw).short_in
 
 
 def runout_month(stock_fg: DataFrame, forecast: DataFrame) -> DataFrame:
     """For each forecast key, its months of cover and the month its stock is used up, if any."""
-    by_month = Window.partitionBy(ITEM_FIRST).orderBy("month")
-    needed_so_far = F.sum("cases").over(by_month.rowsBetween(Window.unboundedPreceding, 0))
-    most_needed = needed_so_far + or_zero("overshoot")
     projected = (
-        _forecast_stretches(forecast)
-        .join(_net_stock(stock_fg), ITEM_FIRST, "left")
-        .withColumn("is_short", most_needed > or_zero("on_hand"))
-        .groupBy(*KEY)
-        .agg(
-            or_zero(F.max("on_hand")).alias("on_hand"),
-            F.sum("cases").alias("forecast_cases"),
-            F.min(F.when(F.col("is_short"), F.col("month").cast("int"))).alias("runout_month"),
-        )
+        _calendar_cases(forecast)
+        .join(_forecast_stretches(forecast), KEY, "left")
+        .join(_net_stock(stock_fg), KEY, "left")
+        .withColumn("on_hand", or_zero("on_hand"))
+        .withColumn("forecast_cases", sum(map(F.col, _CALENDAR_CASES), or_zero("odd_cases")))
+        .withColumn("runout_month", _first_short_month())
     )
     cover = ratio(F.col("on_hand") * finished_goods.HORIZON_MONTHS, F.col("forecast_cases"))
     return projected.where(F.col("forecast_cases") > 0).select(

@@ -119,4 +119,36 @@ def test_whole_month_ids_are_not_shuffled_into_stretches(spark):
     assert bag(runout.collect()) == bag([(week(0), "10", "1A", 2, 3, 8, 202504)])
 
     executed = plan_of(runout).partition("== Initial Plan ==")[0]
-    assert executed.count("- Window (") == 1
+    assert executed.count("- Window (") == 0
+    assert executed.count("- Exchange (") == 2
+
+
+def test_months_without_rows_are_skipped_and_ids_between_the_years_keep_their_place(spark):
+    plans = {
+        "1-A": [("202505", "1")],
+        "2-A": [("202503", "-9"), ("202601", "10")],
+        "3-A": [("202512", "3"), ("202513", "3"), ("202601", "3")],
+        "4-A": [("202512", "4"), ("202600", "-3"), ("202601", "4")],
+        "5-A": [("202599", "6")],
+        "6-A": [("202504", None), ("202506", "1"), ("202506", "1")],
+    }
+    stock = {"1A": "-1", "2A": "-1", "3A": "5", "4A": "5", "6A": "-1", "7A": "5"}
+    in_february = {"snapshot_date": week(4)}
+    feeds = feeds_of(
+        spark,
+        stock_lots=[lot(None, item, balance, **in_february) for item, balance in stock.items()],
+        forecast=[
+            forecast(month, None, sku, n, **in_february) for sku in plans for month, n in plans[sku]
+        ],
+    )
+    runout = planning.runout_month(feeds["stock_fg"], feeds["forecast"])
+    assert bag(runout, "item", "forecast_cases", "runout_month") == bag(
+        [
+            ("1A", 1, 202505),
+            ("2A", 1, 202601),
+            ("3A", 9, 202513),
+            ("4A", 5, None),
+            ("5A", 6, 202599),
+            ("6A", 2, 202504),
+        ]
+    )
